@@ -12,13 +12,13 @@ NA = "NA"
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition holds, and so if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    """True where every condition holds."""
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def none_null(*columns: str) -> Column:
@@ -31,6 +31,11 @@ def any_missing(*columns: str) -> Column:
     return any_of(F.col(name).isNull() | F.col(name).isin("", NA) for name in columns)
 
 
+def varies(value: Column | str) -> Column:
+    """An aggregate: whether a group has several non-null values. Far cheaper than counting them."""
+    return F.min(value) < F.max(value)
+
+
 def names_where(conditions: Mapping[str, Column], separator: str = ",") -> Column:
     """The names of the conditions that hold, in order, joined by ``separator``."""
     return F.concat_ws(separator, *[F.when(holds, name) for name, holds in conditions.items()])

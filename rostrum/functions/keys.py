@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from rostrum.functions.conditions import none_null
 
 
+def quoted(column: str) -> str:
+    """A column's name as it has to be written in SQL text."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def composite_key(columns: Sequence[str], separator: str = "_") -> Column:
     """The columns as text, joined by ``separator``; null if any of them is null."""
     parts = [F.col(name).cast("string") for name in columns]
@@ -20,5 +25,5 @@ def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
     Among a trillion different rows, the chance that any two share a digest is about 1e-15.
     """
     # Spark's hashes skip nulls, so which columns are null has to be hashed as well.
-    parts = [*map(F.col, columns), *map(F.isnull, columns)]
-    return {f"_fingerprint_{seed}": F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)}
+    parts = ", ".join(f"{name}, isnull({name})" for name in map(quoted, columns))
+    return {f"_fingerprint_{seed}": F.expr(f"xxhash64({seed}, {parts})") for seed in (1, 2)}

@@ -10,6 +10,8 @@ from rostrum.functions.numbers import clamp
 
 # Smaller p-values are reported as this one: beyond it they differ by numerical noise only.
 SMALLEST_P_VALUE = 1e-8
+# With more degrees of freedom, the beta function loses more digits than the normal limit does.
+_MAX_BETA_DOF = 200_000
 
 
 def normal_p_value(z: Column) -> Column:
@@ -24,9 +26,10 @@ def chi_square_p_value(statistic: Column, dof: Column) -> Column:
 
 def student_p_value(t: Column, dof: Column) -> Column:
     """Two-sided p-value of a t statistic; ``dof`` need not be whole."""
-    # The usual form, dof / (dof + t²), loses its digits when dof runs into the billions.
     inside = _special("Beta", "regularizedBeta", t * t / (dof + t * t), F.lit(0.5), dof / 2)
-    return _reported(1 - inside)
+    # Abramowitz and Stegun, formula 26.7.8; its error falls with the square of dof.
+    as_normal = t * (1 - 1 / (4 * dof)) / F.sqrt(1 + t * t / (2 * dof))
+    return F.when(dof > _MAX_BETA_DOF, normal_p_value(as_normal)).otherwise(_reported(1 - inside))
 
 
 def _special(family: str, function: str, *arguments: Column) -> Column:

@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostrum.operators.gaps import null_counts
 from rostrum.operators.layout import partition_count, partition_profile, repartition_table
-from rostrum.operators.profile import null_counts
 from rostrum.operators.reshape import fan_out, literal_rows, union_all
 from rostrum.plans import analyses, upkeep
 from rostrum.plans.archive import Archive, raw_entries

@@ -1,20 +1,20 @@
 """Sizes, gaps, variety and ranges of the inputs and of the preparation stages."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.operators import profile, sketches
+from rostrum.operators import gaps, profile, sketches
 from rostrum.operators.duplicates import distinct_values
 from rostrum.operators.layout import partition_profile
 from rostrum.operators.reshape import union_all
 from rostrum.plans import preparation
 from rostrum.plans.archive import Archive, raw_entries
 from rostrum.plans.entries import MEASURES, with_numeric_measures
-from rostrum.plans.preparation import FINAL_COLUMNS
 from rostrum.sources.tables import scan_table
 
 SOURCE_TABLES = ("athlete_events", "noc_regions", "host_cities")
 NUMERIC_COLUMNS = ("year", *MEASURES)
+STAGES = ("conformed", "distinct")
 
 # The columns whose different values are counted, and the headings that the counts get.
 VARIETY_HEADINGS = {
@@ -73,22 +73,23 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls in every column, before and after removing duplicates."""
-    return profile.null_counts(Archive(spark, data_dir).counted(), FINAL_COLUMNS, _stages())
+    return gaps.null_counts(Archive(spark, data_dir).conformed(), stages=STAGES)
 
 
 def empty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null or empty values in every column, before and after removing duplicates."""
-    return profile.empty_counts(Archive(spark, data_dir).counted(), FINAL_COLUMNS, _stages())
+    return gaps.empty_counts(Archive(spark, data_dir).conformed(), stages=STAGES)
 
 
 def sentinel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null or 'NA' values in every column of the distinct stage."""
-    return profile.sentinel_counts(Archive(spark, data_dir).distinct())
+    counts = gaps.sentinel_counts(Archive(spark, data_dir).conformed(), stages=STAGES)
+    return counts.where(F.col("stage") == "distinct").drop("stage")
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every column's gaps and variety, before and after removing duplicates."""
-    return profile.quality_report(Archive(spark, data_dir).counted(), FINAL_COLUMNS, _stages())
+    return gaps.quality_report(Archive(spark, data_dir).conformed(), STAGES)
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +116,3 @@ def measure_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, standard deviation and range of the clean year and measures."""
     return profile.summary_stats(Archive(spark, data_dir).clean(*NUMERIC_COLUMNS))
-
-
-def _stages() -> dict[str, Column]:
-    """Weights under which the counted distinct rows stand for both stages in a single pass."""
-    return {"conformed": F.col("copies"), "distinct": F.lit(1)}

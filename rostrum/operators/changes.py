@@ -26,7 +26,7 @@ def apply_changes(
     ``changes`` has one row per key and at least the columns of ``table``.
     """
     changed = Lookup(changes, keys)
-    replacements = changed.rows.where(~is_delete).select(*table.columns)
+    replacements = changed.rows.where(~is_delete.eqNullSafe(True)).select(*table.columns)
     return changed.join(table, "anti").unionByName(replacements)
 
 

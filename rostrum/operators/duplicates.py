@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.conditions import names_where
+from rostrum.functions.conditions import any_of, names_where, varies
 from rostrum.functions.keys import fingerprint
+from rostrum.operators.skew import Lookup
 
 
 def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,14 +54,24 @@ def find_duplicates(
 
 
 def find_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys whose rows disagree, with ``n_rows``, ``n_versions`` and the ``differing_columns``."""
-    # A struct around a null is not null, so min and max see null as a value like any other.
-    differs = {
-        name: F.min(F.struct(name)) != F.max(F.struct(name))
-        for name in rows.columns
-        if name not in keys
-    }
-    summary = count_copies(rows).groupBy(*keys).agg(
+    """Keys whose rows disagree, with ``n_rows``, ``n_versions`` and the ``differing_columns``.
+
+    A first pass over hashes finds the few suspect keys; only their rows are compared in full.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    halves = fingerprint(others)
+    suspects = (
+        hashed.withColumns(halves)
+        .groupBy("_key_hash")
+        .agg(any_of(map(varies, halves)).alias("_varies"))
+        .where("_varies")
+        .drop("_varies")
+    )
+    versions = count_copies(Lookup(suspects, ["_key_hash"]).join(hashed, "semi"))
+    # A struct around a null is not null, so null counts as a value like any other.
+    differs = {name: varies(F.struct(name)) for name in others}
+    summary = versions.groupBy(*keys).agg(
         F.sum("copies").alias("n_rows"),
         F.count("*").alias("n_versions"),
         names_where(differs).alias("differing_columns"),

@@ -1,4 +1,4 @@
-"""Describing a table: its size, gaps, variety and ranges. Each profile reads its input once."""
+"""Describing a table: its size, variety and ranges. Each profile reads its input once."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from rostrum.functions.conditions import NA
-from rostrum.operators.reshape import fan_out, to_cells, union_all, with_blank_row
+from rostrum.operators.reshape import fan_out, to_cells, union_all
 
 
 def row_count(rows: DataFrame) -> DataFrame:
@@ -45,65 +44,6 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def null_counts(
-    rows: DataFrame,
-    columns: Sequence[str] | None = None,
-    stages: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """One row with the number of nulls in each column.
-
-    ``stages`` names several ways to weight the rows; the result then has one row per ``stage``.
-    """
-    return _gap_counts(rows, None, columns, stages)
-
-
-def empty_counts(
-    rows: DataFrame,
-    columns: Sequence[str] | None = None,
-    stages: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Like :func:`null_counts`, for values that are null or empty text. A space is not empty."""
-    return _gap_counts(rows, "", columns, stages)
-
-
-def sentinel_counts(
-    rows: DataFrame,
-    sentinel: str = NA,
-    columns: Sequence[str] | None = None,
-    stages: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Like :func:`null_counts`, for values that are null or exactly ``sentinel``."""
-    return _gap_counts(rows, sentinel, columns, stages)
-
-
-def _gap_counts(
-    rows: DataFrame,
-    sentinel: str | None,
-    columns: Sequence[str] | None,
-    stages: Mapping[str, Column] | None,
-) -> DataFrame:
-    gaps = {name: F.isnull(name) for name in columns or rows.columns}
-    if sentinel is not None:
-        gaps = {name: gap | (F.col(name).cast("string") == sentinel) for name, gap in gaps.items()}
-    if stages is None:
-        return rows.agg(*[F.count_if(gap).alias(name) for name, gap in gaps.items()])
-    return rows.agg(_stage_totals(stages, gaps).alias("stages")).select(F.inline("stages"))
-
-
-def _stage_totals(stages: Mapping[str, Column], conditions: Mapping[str, Column]) -> Column:
-    """An aggregate with one struct per stage: the summed weight of each condition's rows."""
-
-    def totals(weight: Column) -> list[Column]:
-        return [
-            F.coalesce(F.sum(F.when(condition, weight)), F.lit(0)).alias(name)
-            for name, condition in conditions.items()
-        ]
-
-    return F.array(
-        *[F.struct(F.lit(name).alias("stage"), *totals(weight)) for name, weight in stages.items()]
-    )
-
-
 def distinct_counts(
     rows: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -119,29 +59,6 @@ def distinct_counts(
     return values.groupBy(*by).agg(*counts)
 
 
-def quality_report(
-    rows: DataFrame, columns: Sequence[str], stages: Mapping[str, Column]
-) -> DataFrame:
-    """Per ``stage`` and ``col_name``: rows, nulls, empty text, 'NA', and different other values.
-
-    ``stages`` names the ways to weight the rows; weights must be positive.
-    """
-    weights = {f"_weight_{index}": weight for index, weight in enumerate(stages.values())}
-    cells = to_cells(with_blank_row(rows.withColumns(weights)), columns, keep=list(weights))
-    values = cells.groupBy("col_name", "value").agg(*[F.sum(name).alias(name) for name in weights])
-    value = F.col("value")
-    totals = _stage_totals(
-        dict(zip(stages, map(F.col, weights))),
-        {"n_rows": F.lit(True), "n_null": value.isNull(), "n_empty": value == "", "n_na": value == NA},
-    )
-    return (
-        values.groupBy("col_name")
-        .agg(totals.alias("stages"), F.count_if(~value.isin("", NA)).alias("n_distinct"))
-        .select("col_name", "n_distinct", F.inline("stages"))
-        .select("stage", "col_name", "n_rows", "n_null", "n_empty", "n_na", "n_distinct")
-    )
-
-
 def min_max(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``min_<column>`` and ``max_<column>`` of each column, overall or ``by`` group."""
     bounds = [

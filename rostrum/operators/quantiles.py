@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.functions.conditions import any_of
+from rostrum.operators.aggregates import count_by
 from rostrum.operators.filters import filter_not_null
 from rostrum.operators.skew import join_nulls_equal
+from rostrum.sources.checkpoints import checkpoint
 
 # A band holds values that lie within about a thousandth of each other.
 _BANDS_PER_LOG_UNIT = 1024
@@ -23,12 +25,8 @@ def exact_quantiles(
     """
     value = F.col(column)
     band = F.signum(value) * F.floor(F.log1p(F.abs(value.cast("double"))) * _BANDS_PER_LOG_UNIT)
-    values = (
-        filter_not_null(rows, column)
-        .groupBy(*keys, column)
-        .agg(F.count("*").alias("_n"))
-        .withColumn("_band", band)
-    )
+    counts = count_by(filter_not_null(rows, column), [*keys, column], alias="_n")
+    values = checkpoint(counts.withColumn("_band", band))
     positions = {
         name: F.greatest(F.ceil(F.col("_total") * fraction), F.lit(1))
         for name, fraction in fractions.items()

@@ -31,8 +31,9 @@ def fan_out(
 
 def to_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``col_name`` and ``value``, as text, for each of ``columns`` in each row."""
-    as_text = [F.col(name).cast("string").alias(name) for name in columns]
-    return rows.select(*keep, *as_text).unpivot(list(keep), list(columns), "col_name", "value")
+    to_cast = [name for name, kind in rows.select(*columns).dtypes if kind != "string"]
+    as_text = rows.withColumns({name: F.col(name).cast("string") for name in to_cast})
+    return as_text.unpivot(list(keep), list(columns), "col_name", "value")
 
 
 def with_blank_row(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.conditions import names_where
@@ -20,11 +20,12 @@ def approx_distinct_counts(rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("col_name"),
             F.count(name).alias("non_null"),
-            F.hll_sketch_estimate(_distinct_sketch(name)).alias("approx_distinct"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(name, REGISTER_BITS)).alias("approx_distinct"),
         )
         for name in rows.columns
     ]
-    return rows.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+    hashes = _hashed(rows, rows.columns)
+    return hashes.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
 
 
 def approx_distinct_cube(rows: DataFrame, keys: Sequence[str], column: str, alias: str) -> DataFrame:
@@ -35,9 +36,9 @@ def approx_distinct_cube(rows: DataFrame, keys: Sequence[str], column: str, alia
     """
     in_use = names_where({key: F.grouping(key) == 0 for key in keys}, separator="_")
     return (
-        filter_not_null(rows, column)
+        _hashed(filter_not_null(rows, column), [column])
         .groupBy(*keys)
-        .agg(_distinct_sketch(column).alias("_sketch"))
+        .agg(F.hll_sketch_agg(column, REGISTER_BITS).alias("_sketch"))
         .cube(*keys)
         .agg(
             F.when(in_use == "", "all").otherwise(in_use).alias("grain"),
@@ -61,6 +62,6 @@ def approx_quantiles(
     )
 
 
-def _distinct_sketch(column: str) -> Column:
-    # Hashing first admits every type, and empty text, which the sketch itself would skip.
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), REGISTER_BITS)
+def _hashed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Hashing first admits every type, and empty text, which a sketch itself would skip."""
+    return rows.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns})

@@ -51,5 +51,7 @@ def _find_centres(
     )
     if measured["n_cells"] == 0:
         return [[0.0, 0.0]]
-    model = KMeans(k=n_types, weightCol="n_athletes", seed=seed, maxIter=100, tol=3e-3).fit(cells)
+    # Only the row solver copes with fewer different bodies than types.
+    means = KMeans(k=n_types, weightCol="n_athletes", seed=seed, maxIter=100, tol=3e-3, solver="row")
+    model = means.fit(cells)
     return sorted(centre.tolist() for centre in model.clusterCenters())

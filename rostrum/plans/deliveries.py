@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from rostrum.functions.conditions import NA
 from rostrum.functions.numbers import is_number, parse_number
 from rostrum.operators.aggregates import conditional_counts
-from rostrum.operators.reshape import with_blank_row
+from rostrum.operators.reshape import literal_rows
 from rostrum.operators.skew import Lookup
 from rostrum.sources import csv_files
 from rostrum.sources.checkpoints import checkpoint
@@ -44,12 +44,12 @@ def infer_field_types(files: DataFrame, n_fields: int) -> DataFrame:
 
     Only records with exactly ``n_fields`` fields count. One 'NA' is enough to keep a field text.
     """
-    names = [f"field_{number}" for number in range(n_fields)]
-    records = csv_files.split_fields(csv_files.split_records(files), names).where("fits")
-    cells = with_blank_row(records).select("fits", F.posexplode(F.array(*names)))
-    classified = cells.select(
-        (F.col("pos") + 1).alias("field_no"),
-        F.when(F.col("fits"), _kind_of(F.col("col"))).alias("kind"),
+    records = csv_files.split_fields(csv_files.split_records(files))
+    cells = records.where(F.size("fields") == n_fields).select(F.posexplode("fields"))
+    kinds = cells.select((F.col("pos") + 1).alias("field_no"), _kind_of(F.col("col")).alias("kind"))
+    every_field = [(number + 1,) for number in range(n_fields)]
+    classified = kinds.unionByName(
+        literal_rows(files.sparkSession, every_field, "field_no int"), allowMissingColumns=True
     )
     kind = F.col("kind")
     reported = {
@@ -71,11 +71,12 @@ def infer_field_types(files: DataFrame, n_fields: int) -> DataFrame:
 
 
 def _kind_of(value: Column) -> Column:
+    whole = parse_number(value, "bigint", padded=False)
     return (
         F.when(value.isNull(), "empty")
         .when(value == NA, "na")
         .when(~is_number(value, "double", padded=False), "text")
-        .when(parse_number(value, "int", padded=False).isNotNull(), "int")
-        .when(parse_number(value, "bigint", padded=False).isNotNull(), "bigint")
+        .when(whole.between(-(2**31), 2**31 - 1), "int")
+        .when(whole.isNotNull(), "bigint")
         .otherwise("double")
     )

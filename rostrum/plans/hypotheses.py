@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rostrum.functions.conditions import varies
 from rostrum.functions.numbers import clamp, ratio
 from rostrum.functions.significance import chi_square_p_value, normal_p_value, student_p_value
 from rostrum.operators.aggregates import conditional_counts
@@ -120,7 +121,7 @@ def medalist_physique(entries: DataFrame) -> DataFrame:
 def _describe_side(side: str, belongs: Column) -> list[Column]:
     value = F.when(belongs, F.col("value"))
     # Merging partial variances of equal values can leave a tiny residue in place of 0.
-    variance = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_samp(value))
+    variance = F.when(varies(value), F.var_samp(value)).otherwise(0.0)
     return [
         F.count(value).alias(f"n_{side}"),
         F.avg(value).alias(f"mean_{side}"),

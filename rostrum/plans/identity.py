@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.conditions import all_of, any_missing
+from rostrum.functions.conditions import all_of, any_missing, varies
 from rostrum.functions.names import name_words, typo_keys
 from rostrum.functions.numbers import parse_number
 from rostrum.operators.components import connected_components, links_within_groups
@@ -101,8 +101,8 @@ def _words_with_rivals(registrations: DataFrame) -> DataFrame:
         .select("*", _cohort())
         .withColumn("slot", F.xxhash64("sex", "noc", "cohort", other_words))
     )
-    has_several = [F.min(value) < F.max(value) for value in (F.col("id"), F.xxhash64("name"))]
-    contested = slots.groupBy("slot").agg(all_of(has_several).alias("contested")).where("contested")
+    has_rivals = varies("id") & varies(F.xxhash64("name"))
+    contested = slots.groupBy("slot").agg(has_rivals.alias("has_rivals")).where("has_rivals")
     return Lookup(contested.select("slot"), ["slot"]).join(slots, "semi")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.conditions import all_of
+from rostrum.functions.conditions import all_of, varies
 from rostrum.functions.numbers import parse_number
 from rostrum.operators.aggregates import histogram
 from rostrum.operators.duplicates import fingerprinted
@@ -65,7 +65,7 @@ def trends(entries: DataFrame) -> DataFrame:
             F.count("*").alias("n_entries"),
             F.regr_slope("value", decades_since_2000).alias("slope_per_decade"),
             F.regr_intercept("value", decades_since_2000).alias("fitted_2000"),
-            (F.min("year") < F.max("year")).alias("spans_years"),
+            varies("year").alias("spans_years"),
         )
         .where("spans_years")
         .drop("spans_years")

@@ -10,7 +10,6 @@ Clearing comes after deduplication, so two rows that differ only by 'NA' against
 
 from pyspark.sql import DataFrame
 
-from rostrum.operators.aggregates import count_by
 from rostrum.operators.cleaning import (
     Rule,
     nullify_sentinels,
@@ -63,9 +62,8 @@ def host_countries(hosts: DataFrame) -> DataFrame:
 
 
 def present_day_hosts(hosts: DataFrame) -> DataFrame:
-    """Host countries under today's names, with the ``n_spellings`` that merged into each."""
-    renamed = replace_values(host_countries(hosts), "country", COUNTRY_SUCCESSORS)
-    return count_by(renamed, ["city", "country"], alias="n_spellings")
+    """Like :func:`host_countries`, with countries under today's names."""
+    return host_countries(replace_values(hosts, "country", COUNTRY_SUCCESSORS))
 
 
 def join_lookups(entries: DataFrame, regions: DataFrame, countries: DataFrame) -> DataFrame:
@@ -89,7 +87,7 @@ def with_region(entries: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def with_host_country(entries: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Add the conformed ``country``, and its ``n_spellings``. Distinct entries stay distinct."""
+    """Add the conformed ``country``. Distinct entries stay distinct."""
     return left_lookup(entries, present_day_hosts(hosts), "city")
 
 

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.functions.conditions import varies
 from rostrum.functions.numbers import clamp
 from rostrum.operators.skew import Lookup
 from rostrum.plans.entries import ENTRY_KEY, MEASURES, PLAUSIBLE, is_plausible, unique_entries
@@ -41,7 +42,7 @@ def impute_weights(entries: DataFrame) -> DataFrame:
         age=F.avg(_if_plausible("age")),
         height=F.avg(height),
         weight=F.avg(weight),
-        slope=F.when(F.min(height) < F.max(height), F.regr_slope(weight, height)).otherwise(0.0),
+        slope=F.when(varies(height), F.regr_slope(weight, height)).otherwise(0.0),
     )
     mean = {name: F.lit(common[name]).cast("double") for name in MEASURES}
     taller = _if_plausible("height") - mean["height"]

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from rostrum.functions.conditions import any_of
 from rostrum.functions.numbers import parse_number
@@ -22,7 +22,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_UNPARSED = "_unparsed"
+# One field and the comma after it: quoted with inner quotes doubled, or else plain.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
 def read_csv(
@@ -70,13 +71,16 @@ def split_records(files: DataFrame) -> DataFrame:
     return in_place.unionByName(dealt_out).where(F.col("record_no") > 0)
 
 
-def split_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add one text column per name, by position, and ``fits``: whether the field count matches."""
-    as_text = ", ".join(f"`{name}` string" for name in (*names, _UNPARSED))
-    options = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED}
-    # A generator is evaluated once per record; a plain column would be parsed anew by each filter.
-    fields = F.inline(F.array(F.from_csv("record", as_text, options)))
-    return records.select("*", fields).withColumn("fits", F.isnull(_UNPARSED)).drop(_UNPARSED)
+def split_fields(records: DataFrame) -> DataFrame:
+    """Add ``fields``: the unquoted values of each record, with null for the empty ones.
+
+    ``from_csv`` does not serve here: it hides the number of fields, and loses NUL and U+FFFF.
+    """
+    record = F.col("record")
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    fields = F.when(record.contains('"'), as_written).otherwise(F.split(record, ","))
+    # A generator is evaluated once per record; a plain column would be split anew by each filter.
+    return records.withColumn("fields", F.explode(F.array(F.transform(fields, _unquoted))))
 
 
 def parse_deliveries(files: DataFrame, schema: StructType) -> DataFrame:
@@ -85,22 +89,19 @@ def parse_deliveries(files: DataFrame, schema: StructType) -> DataFrame:
     The result has the columns of :func:`split_records`, those of ``schema`` and ``problem``,
     which is null for a sound record and otherwise ``BAD_WIDTH`` or ``BAD_NUMBER``.
     """
-    has_bad_number = any_of(
-        F.col(field.name).isNotNull() & _typed(field).isNull()
+    texts = {field.name: F.get("fields", index) for index, field in enumerate(schema)}
+    numbers = {
+        field.name: parse_number(texts[field.name], field.dataType.simpleString(), padded=False)
         for field in schema
         if field.dataType != StringType()
-    )
-    problem = F.when(~F.col("fits"), BAD_WIDTH).when(has_bad_number, BAD_NUMBER)
-    records = split_records(files)
-    return split_fields(records, schema.names).select(
-        *records.columns,
-        *[_typed(field).alias(field.name) for field in schema],
-        problem.alias("problem"),
-    )
-
-
-def _typed(field: StructField) -> Column:
-    text = F.col(field.name)
-    if field.dataType == StringType():
-        return text
-    return parse_number(text, field.dataType.simpleString(), padded=False)
+    }
+    has_bad_number = any_of(texts[name].isNotNull() & numbers[name].isNull() for name in numbers)
+    problem = F.when(F.size("fields") != len(schema), BAD_WIDTH).when(has_bad_number, BAD_NUMBER)
+    records = split_fields(split_records(files))
+    return records.withColumns({**texts, **numbers, "problem": problem}).drop("fields")
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
