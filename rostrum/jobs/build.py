@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rostrum.operators.gaps import null_counts
 from rostrum.operators.layout import partition_count, partition_profile, repartition_table
 from rostrum.operators.reshape import fan_out, literal_rows, union_all
-from rostrum.plans import analyses, upkeep
+from rostrum.plans import analyses, preparation, upkeep
 from rostrum.plans.archive import Archive, raw_entries
 from rostrum.session import run_concurrently
 from rostrum.sources.tables import temp_view
@@ -39,9 +39,11 @@ def build_host_countries(
 def build_joined_entries(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store every raw entry with its region, notes and host country."""
-    rows = Archive(spark, data_dir).joined()
-    return Warehouse(spark, warehouse_dir).materialize(rows, upkeep.JOINED)
+    """Store the host country lookup, then every raw entry with its region, notes and country."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse(spark, warehouse_dir)
+    countries = warehouse.materialize(archive.host_countries(), upkeep.HOST_COUNTRIES)
+    rows = preparation.join_lookups(archive.entries, archive.regions, countries)
+    return warehouse.materialize(rows, upkeep.JOINED)
 
 
 def build_conformed_entries(
@@ -74,10 +76,11 @@ def clear_sentinels(
 ) -> DataFrame:
     """Store the conformed and distinct tables, clear 'NA' in both, and report the effect."""
     archive, warehouse = Archive(spark, data_dir), Warehouse(spark, warehouse_dir)
+    conformed, distinct = warehouse.table(upkeep.CONFORMED), warehouse.table(upkeep.DISTINCT)
     reports = run_concurrently(
         spark,
-        partial(_store_and_clear, "conformed", archive.conformed(), warehouse.table(upkeep.CONFORMED)),
-        partial(_store_and_clear, "distinct", archive.distinct(), warehouse.table(upkeep.DISTINCT)),
+        partial(_store_and_clear, "conformed", archive.conformed(), conformed),
+        partial(_store_and_clear, "distinct", archive.distinct(), distinct),
     )
     return union_all(reports)
 

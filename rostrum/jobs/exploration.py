@@ -151,6 +151,6 @@ def weight_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _teams_and_medals(archive: Archive) -> DataFrame:
-    """Clean medal entries, and the teams of all others, which count 0 and so may keep their copies."""
+    """Clean medal entries, and all other raw ones: those count 0, so their copies can stay."""
     others = filter_equals(clear_sentinels(archive.entries.select("team", "medal")), "medal", None)
     return filter_not_null(archive.clean("team", "medal"), "medal").unionByName(others)

@@ -55,7 +55,8 @@ def export_joined_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Export the joined entries as CSV files and read them back."""
-    return _export(Archive(spark, data_dir).joined(), Warehouse(spark, warehouse_dir), upkeep.JOINED)
+    joined = Archive(spark, data_dir).joined()
+    return _export(joined, Warehouse(spark, warehouse_dir), upkeep.JOINED)
 
 
 def export_clean_csv(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostrum.plans import identity
+from rostrum.plans import identity, name_variants
 from rostrum.plans.archive import raw_entries
 
 
@@ -11,9 +11,9 @@ def link_athlete_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.link_athlete_ids(raw_entries(spark, data_dir))
 
 
-def match_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_name_variants(spark: SparkSession, data_dir: str, max_birth_gap: int = 2) -> DataFrame:
     """List athletes who seem registered twice under differently written names."""
-    return identity.name_variants(raw_entries(spark, data_dir))
+    return name_variants.find_variants(raw_entries(spark, data_dir), max_birth_gap)
 
 
 def squad_networks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the different values of 14 clean columns exactly. Copies do not matter, so they stay."""
+    """Count the different values of 14 clean columns exactly."""
     rows = preparation.clear_sentinels(Archive(spark, data_dir).conformed())
     return profile.distinct_counts(rows, list(VARIETY_HEADINGS)).toDF(*VARIETY_HEADINGS.values())
 

@@ -70,7 +70,9 @@ def physique_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return physique.trends(raw_entries(spark, data_dir))
 
 
-def sample_entries_for_charts(spark: SparkSession, data_dir: str, per_sex: int = 2_000) -> DataFrame:
+def sample_entries_for_charts(
+    spark: SparkSession, data_dir: str, per_sex: int = 2_000
+) -> DataFrame:
     """Draw an even, repeatable sample of each sex for a chart of height against weight."""
     return physique.chart_sample(raw_entries(spark, data_dir), per_sex)
 

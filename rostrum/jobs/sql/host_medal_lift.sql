@@ -1,5 +1,7 @@
 WITH medal_entries AS (
-    SELECT year::BIGINT AS year, season, region FROM clean WHERE medal IN ('Gold', 'Silver', 'Bronze')
+    SELECT year::BIGINT AS year, season, region
+    FROM clean
+    WHERE medal IN ('Gold', 'Silver', 'Bronze')
 )
 SELECT
     year,

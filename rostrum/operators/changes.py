@@ -1,11 +1,12 @@
-"""Applying a stream of changes to a large table without shuffling it, as long as they are few."""
+"""Applying additions, corrections and deletions to a large table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.operators.skew import Lookup, join_nulls_equal
+from rostrum.functions.keys import fingerprint
+from rostrum.operators.skew import Lookup
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,8 +32,11 @@ def apply_changes(
 
 
 def absent_rows(table: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``candidates`` that ``table`` lacks, nulls being equal. Neither may repeat a row."""
-    offered = Lookup(candidates, candidates.columns)
-    # An anti-join cannot broadcast the side it keeps, so the table is first cut down to its matches.
-    present = offered.join(table, "semi")
-    return join_nulls_equal(offered.rows, present, candidates.columns, "anti")
+    """The ``candidates`` that a ``table`` of distinct rows lacks, nulls being equal.
+
+    Of the table only fingerprints are shuffled, and those of distinct rows spread evenly.
+    """
+    digest = fingerprint(candidates.columns)
+    # Spark takes so narrow a projection for a small table, and would be tempted to broadcast it.
+    present = table.withColumns(digest).select(*digest).hint("merge")
+    return candidates.withColumns(digest).join(present, list(digest), "anti").drop(*digest)

@@ -44,7 +44,7 @@ def nullify_sentinels(
 ) -> DataFrame:
     """Turn placeholder values into null. They must match exactly, compared as text."""
     return rows.withColumns(
-        {name: F.when(~F.col(name).cast("string").isin(*sentinels), F.col(name)) for name in columns}
+        {c: F.when(~F.col(c).cast("string").isin(*sentinels), F.col(c)) for c in columns}
     )
 
 

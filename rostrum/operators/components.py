@@ -1,8 +1,8 @@
 """Connected components: which ids belong together through chains of links.
 
 Large graphs shrink by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Each step removes a constant share of the nodes on average, so even a
-single long chain takes only logarithmically many steps.
+component analysis", 2020). Each new ranking removes a constant share of the nodes on average, so
+even one long chain takes only logarithmically many steps.
 """
 
 from collections.abc import Iterator, Sequence
@@ -43,7 +43,7 @@ def connected_components(
     steps = []
     links, measured = checkpoint_and_measure(links, n_links=F.count("*"))
     while measured["n_links"] > max_links_in_task:
-        merges = Lookup(_choose_roots(links, seed=len(steps)), ["id"])
+        merges = Lookup(_choose_roots(links, step=len(steps)), ["id"])
         links, measured = checkpoint_and_measure(_contract(links, merges), n_links=F.count("*"))
         steps.append(merges.rows)
 
@@ -63,11 +63,16 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _choose_roots(links: DataFrame, seed: int) -> DataFrame:
-    """Let every ``id`` merge into a ``root``: the first of itself and its neighbours by hash."""
+def _choose_roots(links: DataFrame, step: int) -> DataFrame:
+    """Let every ``id`` merge into a ``root``: the first in rank of itself and its neighbours.
+
+    Ranking by id at first collapses each group onto its least id at once. Random ranks then break
+    up chains. Each is used twice, since a node that has just absorbed many will absorb many more.
+    """
+    seed = step // 2
 
     def rank(column: str) -> Column:
-        return F.xxhash64(F.lit(seed), column)
+        return F.xxhash64(F.lit(seed), column) if seed else F.col(column)
 
     first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     ends = links.select(first_end.alias("root"), F.explode(F.array("a", "b")).alias("id"))

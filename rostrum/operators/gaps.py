@@ -83,7 +83,8 @@ def _count_gaps(
 ) -> DataFrame:
     patterns = _patterns(rows, [test.format(quoted(name)) for name in columns], stages)
     keys = ["stage"] if stages else []
-    return patterns.groupBy(*keys).agg(*map(_rows_passing, range(len(columns)))).toDF(*keys, *columns)
+    counts = [_rows_passing(index) for index in range(len(columns))]
+    return patterns.groupBy(*keys).agg(*counts).toDF(*keys, *columns)
 
 
 def _patterns(rows: DataFrame, tests: Sequence[str], stages: Stages | None) -> DataFrame:
@@ -91,7 +92,8 @@ def _patterns(rows: DataFrame, tests: Sequence[str], stages: Stages | None) -> D
     words = {}
     for start in range(0, len(tests), _BITS_PER_WORD):
         chunk = enumerate(tests[start : start + _BITS_PER_WORD])
-        words[f"_bits_{start}"] = F.expr(" | ".join(f"if({t}, {1 << bit}L, 0L)" for bit, t in chunk))
+        bits = [f"if({test}, {1 << position}L, 0L)" for position, test in chunk]
+        words[f"_bits_{start}"] = F.expr(" | ".join(bits))
     tested = rows.withColumns(words)
     if stages is None:
         counts = with_blank_row(count_by(tested, list(words), alias="n_rows"))

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def sort_by(
-    rows: DataFrame, column: str, *, descending: bool = False, tie_break: Sequence[str] | None = None
+    rows: DataFrame,
+    column: str,
+    *,
+    descending: bool = False,
+    tie_break: Sequence[str] | None = None,
 ) -> DataFrame:
     """Sort all rows by ``column``, then ascending by ``tie_break`` (default: all other columns).
 
@@ -19,8 +23,10 @@ def sort_by(
     return rows.orderBy(F.desc(column) if descending else F.asc(column), *tie_break)
 
 
-def top_k(rows: DataFrame, column: str, k: int, tie_break: Sequence[str] | None = None) -> DataFrame:
-    """The ``k`` rows with the largest ``column``. Each task keeps ``k``; nothing is fully sorted."""
+def top_k(
+    rows: DataFrame, column: str, k: int, tie_break: Sequence[str] | None = None
+) -> DataFrame:
+    """The ``k`` rows with the largest ``column``. Each task keeps ``k``; there is no full sort."""
     return sort_by(rows, column, descending=True, tie_break=tie_break).limit(k)
 
 

@@ -24,7 +24,7 @@ def stratified_sample(
     # One row per listed stratum, whatever the size of the table.
     sizes = F.broadcast(count_by(eligible, [column], alias="n_eligible"))
     ticket = F.xxhash64(F.lit(seed), *rows.columns) / 2.0**64 + 0.5
-    # Only a shortlist is shuffled and ranked. The chance that it comes out too short is below 1e-20.
+    # Only a shortlist is shuffled and ranked. The chance that it is too short is below 1e-20.
     shortlist_size = size + 10 * math.sqrt(size) + 100
     shortlist = eligible.join(sizes, column).where(ticket * F.col("n_eligible") <= shortlist_size)
     drawn = top_k_per_group(shortlist, [column], [ticket, *rows.columns], size)

@@ -28,7 +28,9 @@ def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     return hashes.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
 
 
-def approx_distinct_cube(rows: DataFrame, keys: Sequence[str], column: str, alias: str) -> DataFrame:
+def approx_distinct_cube(
+    rows: DataFrame, keys: Sequence[str], column: str, alias: str
+) -> DataFrame:
     """Estimate the different non-null values of ``column`` for every subset of ``keys``.
 
     ``grain`` joins the names of the keys in use by underscores, or is 'all'. Subtotals merge the
@@ -51,7 +53,7 @@ def approx_distinct_cube(rows: DataFrame, keys: Sequence[str], column: str, alia
 def approx_quantiles(
     rows: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, the exact ``n_values`` and, for each named fraction, a value near that quantile."""
+    """Per group, the exact ``n_values`` and, per named fraction, a value near that quantile."""
     estimates = F.percentile_approx(column, list(fractions.values()), QUANTILE_ACCURACY)
     named = [F.col("_estimates")[index].alias(name) for index, name in enumerate(fractions)]
     return (

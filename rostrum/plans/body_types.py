@@ -15,7 +15,7 @@ _GRID_STEPS = 200
 
 
 def assign_body_types(entries: DataFrame, n_types: int = 5, seed: int = 0) -> DataFrame:
-    """Each athlete's mean plausible height and weight, and a ``body_type`` from 0, shortest first."""
+    """Each athlete's mean plausible height and weight, and ``body_type``; 0 is the shortest."""
     bodies = unique_entries(entries, "id", *_BODY).where(
         F.isnotnull("id") & is_plausible("height") & is_plausible("weight")
     )
@@ -52,6 +52,8 @@ def _find_centres(
     if measured["n_cells"] == 0:
         return [[0.0, 0.0]]
     # Only the row solver copes with fewer different bodies than types.
-    means = KMeans(k=n_types, weightCol="n_athletes", seed=seed, maxIter=100, tol=3e-3, solver="row")
+    means = KMeans(
+        k=n_types, weightCol="n_athletes", seed=seed, maxIter=100, tol=3e-3, solver="row"
+    )
     model = means.fit(cells)
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -28,7 +28,7 @@ def audit_files(files: DataFrame, schema: StructType) -> DataFrame:
 
 
 def find_repeat_deliveries(files: DataFrame) -> DataFrame:
-    """Every ``file_name`` with ``copy_of``: an earlier name with the same content, the first one."""
+    """Every ``file_name`` with ``copy_of``: the least name with the same content, if another."""
     digests = checkpoint(files.select("file_name", F.sha2("content", 256).alias("digest")))
     originals = (
         digests.groupBy("digest")

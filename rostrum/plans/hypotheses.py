@@ -57,7 +57,10 @@ def host_medal_lift(clean: DataFrame) -> DataFrame:
         .groupBy("year", "season", "country")
         .agg(
             F.bool_or(F.col("role") == "host").alias("is_host"),
-            *[F.sum(F.when(F.col("role") == r, F.col("medals")).otherwise(0)).alias(r) for r in offsets],
+            *[
+                F.sum(F.when(F.col("role") == role, F.col("medals")).otherwise(0)).alias(role)
+                for role in offsets
+            ],
         )
     )
     edition = Window.partitionBy("year", "season")

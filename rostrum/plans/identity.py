@@ -3,20 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.conditions import all_of, any_missing, varies
-from rostrum.functions.names import name_words, typo_keys
+from rostrum.functions.conditions import all_of, any_missing
 from rostrum.functions.numbers import parse_number
 from rostrum.operators.components import connected_components, links_within_groups
 from rostrum.operators.filters import filter_not_null
-from rostrum.operators.skew import Lookup
-from rostrum.sources.checkpoints import checkpoint
 
 # Athletes whose entries agree in these columns are teammates.
 SQUAD = ("games", "event", "noc", "team")
 
-# Ways in which two spellings of a name differ, from the surest match to the least sure.
-DIFFERENCES = ("case or spacing", "accents or punctuation", "word order", "one letter")
-
 
 def squad_networks(entries: DataFrame) -> DataFrame:
     """Each ``id`` with the network that it reaches through teammates, and that network's size."""
@@ -32,44 +26,15 @@ def link_athlete_ids(entries: DataFrame) -> DataFrame:
     Ids are linked by the same name (but for case and outer spaces), sex and committee, and birth
     years at most one apart. Links chain.
     """
-    dated = filter_not_null(_registrations(entries), "birth_year")
-    members = dated.select("id", F.lower(F.trim("name")).alias("name"), "sex", "noc", _cohort())
+    dated = filter_not_null(registrations(entries), "birth_year")
+    plain_name = F.lower(F.trim("name")).alias("name")
+    members = dated.select("id", plain_name, "sex", "noc", cohorts(max_birth_gap=1))
     links = links_within_groups(members, ["name", "sex", "noc", "cohort"])
     people = connected_components(filter_not_null(entries, "id"), links)
     return people.toDF("id", "person_id", "n_ids")
 
 
-def name_variants(entries: DataFrame) -> DataFrame:
-    """Ids that look like a lower ``matched_id`` registered again under another spelling.
-
-    Both have the same sex and committee, and birth years at most one apart or both unknown. Their
-    names have the same words, regardless of order, case, accents and punctuation, except for at
-    most one letter added, dropped, changed or moved. ``difference`` says how the names differ, and
-    ``same_sport`` is further evidence for whoever checks the list.
-
-    Matching names share a hash key, and each is paired only with the least id under that key. So
-    no names are compared pairwise, and a name held by a million ids gives at most a million rows.
-    """
-    person = ["id", "name", "birth_year", "sport"]
-    registrations = _registrations(entries).select(*person, "sex", "noc").distinct()
-    candidates = _words_with_rivals(checkpoint(registrations.withColumn("words", _word_set("name"))))
-    keyed = checkpoint(
-        candidates.select(*person, "sex", "noc", "slot", F.explode(typo_keys(F.col("word"))))
-        .withColumn("key", F.xxhash64("slot", "col"))
-        .drop("slot", "col")
-    )
-    block = ["sex", "noc", "key"]
-    anchors = (
-        keyed.groupBy(*block)
-        .agg(F.min(F.struct(*person)).alias("anchor"), F.max("id").alias("greatest_id"))
-        .where(F.col("anchor.id") < F.col("greatest_id"))
-        .select(*block, *[F.col("anchor")[name].alias(f"matched_{name}") for name in person])
-    )
-    is_variant = (F.col("id") != F.col("matched_id")) & (F.col("name") != F.col("matched_name"))
-    return _best_evidence(Lookup(anchors, block).join(keyed).where(is_variant))
-
-
-def _registrations(entries: DataFrame) -> DataFrame:
+def registrations(entries: DataFrame) -> DataFrame:
     """Entries that say who the athlete is, with a ``birth_year`` where year and age give one."""
     told = ("name", "sex", "noc")
     is_complete = F.isnotnull("id") & ~any_missing(*told) & all_of(F.trim(c) != "" for c in told)
@@ -77,55 +42,7 @@ def _registrations(entries: DataFrame) -> DataFrame:
     return entries.where(is_complete).withColumn("birth_year", birth_year)
 
 
-def _cohort() -> Column:
-    """Two rows each, so that birth years share a ``cohort`` exactly if at most one apart."""
-    return F.explode(F.array("birth_year", F.col("birth_year") + 1)).alias("cohort")
-
-
-def _word_set(name: str) -> Column:
-    return F.sort_array(F.array_distinct(name_words(F.col(name))))
-
-
-def _words_with_rivals(registrations: DataFrame) -> DataFrame:
-    """One row per ``word`` whose ``slot`` (cohort and other words) is filled by other ids too.
-
-    Few words are, which saves making the many typo keys of all the others.
-    """
-    all_words = F.aggregate(
-        "words", F.lit(0).cast("bigint"), lambda total, word: total.bitwiseXOR(F.xxhash64(word))
-    )
-    other_words = F.col("all_words").bitwiseXOR(F.xxhash64("word"))
-    slots = (
-        registrations.withColumn("all_words", all_words)
-        .select("*", F.explode("words").alias("word"))
-        .select("*", _cohort())
-        .withColumn("slot", F.xxhash64("sex", "noc", "cohort", other_words))
-    )
-    has_rivals = varies("id") & varies(F.xxhash64("name"))
-    contested = slots.groupBy("slot").agg(has_rivals.alias("has_rivals")).where("has_rivals")
-    return Lookup(contested.select("slot"), ["slot"]).join(slots, "semi")
-
-
-def _best_evidence(pairs: DataFrame) -> DataFrame:
-    """One row per pair of ids, showing the two registrations that match best."""
-
-    def tidied(name: str) -> Column:
-        return F.regexp_replace(F.lower(name), r"\s", "")
-
-    distance = (
-        F.when(tidied("name") == tidied("matched_name"), 0)
-        .when(name_words(F.col("name")) == name_words(F.col("matched_name")), 1)
-        .when(_word_set("name") == _word_set("matched_name"), 2)
-        .otherwise(3)
-    )
-    other_sport = ~(F.col("sport") == F.col("matched_sport")).eqNullSafe(True)
-    shown = ["name", "matched_name", "sex", "noc", "birth_year", "matched_birth_year"]
-    evidence = F.struct(other_sport.alias("other_sport"), distance.alias("distance"), *shown)
-    best = pairs.groupBy("id", "matched_id").agg(F.min(evidence).alias("best"))
-    return best.select(
-        "id",
-        "matched_id",
-        *[f"best.{name}" for name in shown],
-        F.lit(list(DIFFERENCES))[F.col("best.distance")].alias("difference"),
-        (~F.col("best.other_sport")).alias("same_sport"),
-    )
+def cohorts(max_birth_gap: int) -> Column:
+    """One row per ``cohort``; two birth years share one exactly if at most that far apart."""
+    years = [F.col("birth_year") + later for later in range(max_birth_gap + 1)]
+    return F.explode(F.array(*years)).alias("cohort")

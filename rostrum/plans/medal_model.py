@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rostrum.functions.numbers import parse_number
 from rostrum.operators.aggregates import conditional_counts
 from rostrum.operators.duplicates import drop_duplicates
+from rostrum.operators.reshape import fan_out
 from rostrum.operators.skew import Lookup
 from rostrum.plans.entries import MEASURE_TYPES, PLAUSIBLE, won_medal
 
@@ -27,8 +28,9 @@ _SCORE_STEPS = 10_000
 class Factor(NamedTuple):
     """Features whose combinations each get a medal rate.
 
-    A rate is pulled towards that of the ``parent`` factor, or the overall one, as if it had been
-    seen for ``prior_entries`` further entries. Rare and unseen combinations thus have no effect.
+    A rate is pulled towards that of the ``parent`` factor, as if ``prior_entries`` further entries
+    had won at that rate. Without a parent it is pulled towards the plain mean over combinations:
+    a rarely seen committee resembles the typical committee, not the few that enter and win most.
     """
 
     name: str
@@ -50,14 +52,21 @@ class MedalModel:
 
     def __init__(self, entries: DataFrame):
         rows = drop_duplicates(entries, ["noc", "sport", "sex", "age", "height", "medal"])
-        levels = _with_bands(rows).select(
-            "medal", F.explode(F.array(*map(_level, FACTORS))).alias("level")
+        variants = [{"factor": index, "level": _level(f)} for index, f in enumerate(FACTORS)]
+        counts = conditional_counts(
+            fan_out(_with_bands(rows), variants, keep=["medal"]),
+            ["factor", "level"],
+            {"seen": F.lit(True), "won": won_medal()},
         )
-        counts = conditional_counts(levels, ["level"], {"seen": F.lit(True), "won": won_medal()})
-        self._counts = Lookup(counts, ["level"], seen=F.sum("seen"), won=F.sum("won"))
-        seen, won = ((self._counts.totals[name] or 0) / len(FACTORS) for name in ("seen", "won"))
+        per_factor = F.array(*[_totals(index) for index in range(len(FACTORS))])
+        self._counts = Lookup(counts, ["level"], factors=per_factor)
+        totals = self._counts.totals["factors"]
         # Half a medal keeps the rate off 0 and 1, where log-odds do not exist.
-        self.overall_rate = (won + 0.5) / (seen + 1)
+        self.overall_rate = (totals[0].won + 0.5) / (totals[0].seen + 1)
+        self._typical_rates = {
+            factor.name: (float(total.rate) + self.overall_rate) / (total.levels + 1)
+            for factor, total in zip(FACTORS, totals)
+        }
 
     def score(self, entries: DataFrame) -> DataFrame:
         """Add ``medal_probability``, and ``baseline_probability``: the committee's plain rate."""
@@ -68,8 +77,9 @@ class MedalModel:
         for factor in FACTORS:
             seen, won = f"{factor.name}_seen", f"{factor.name}_won"
             rows = self._counts.join(rows.withColumn("level", _level(factor)), "left")
-            rows = rows.withColumnsRenamed({"seen": seen, "won": won})
-            prior_medals = factor.prior_entries * rates[factor.parent]
+            rows = rows.drop("factor").withColumnsRenamed({"seen": seen, "won": won})
+            prior = rates[factor.parent] if factor.parent else self._typical_rates[factor.name]
+            prior_medals = factor.prior_entries * prior
             rate = (F.zeroifnull(won) + prior_medals) / (F.zeroifnull(seen) + factor.prior_entries)
             log_odds += _log_odds(rate) - _log_odds(rates[factor.parent])
             rates[factor.name] = rate
@@ -119,5 +129,18 @@ def _level(factor: Factor) -> Column:
     return F.xxhash64(F.lit(factor.name), *factor.features, *map(F.isnull, factor.features))
 
 
+def _totals(factor_index: int) -> Column:
+    """An aggregate over one factor's levels. Rates add up as decimals, in any order alike."""
+    terms = {
+        "levels": F.lit(1),
+        "seen": F.col("seen"),
+        "won": F.col("won"),
+        "rate": (F.col("won") / F.col("seen")).cast("decimal(16, 12)"),
+    }
+    is_own = F.col("factor") == factor_index
+    sums = [F.coalesce(F.sum(F.when(is_own, term)), F.lit(0)) for term in terms.values()]
+    return F.struct(*[total.alias(name) for total, name in zip(sums, terms)])
+
+
 def _log_odds(rate: Column) -> Column:
     return F.log(rate / (1 - rate))

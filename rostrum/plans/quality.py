@@ -25,7 +25,8 @@ def validate(entries: DataFrame, regions: DataFrame, hosts: DataFrame) -> DataFr
         for lookup, key in ((regions, "noc"), (hosts, "city"))
     ]
     broken = {rule: ~holds.eqNullSafe(True) for rule, holds in _validity_rules().items()}
-    return enrich(entries, listed).select(*entries.columns, names_where(broken).alias("failed_rules"))
+    failed_rules = names_where(broken).alias("failed_rules")
+    return enrich(entries, listed).select(*entries.columns, failed_rules)
 
 
 def failures_per_rule(validated: DataFrame) -> DataFrame:
@@ -104,4 +105,5 @@ def recode_audit(entries: DataFrame, regions: DataFrame, hosts: DataFrame) -> Da
         keep=["n_rows"],
     )
     changed = values.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-    return changed.groupBy("col_name", "old_value", "new_value").agg(F.sum("n_rows").alias("n_rows"))
+    total = F.sum("n_rows").alias("n_rows")
+    return changed.groupBy("col_name", "old_value", "new_value").agg(total)

@@ -22,7 +22,7 @@ _SPECIALITY_PRIOR_AWARDS = 10
 
 
 def recommend_sports(entries: DataFrame, k: int = 3) -> DataFrame:
-    """Each committee's ``k`` best sports to grow, among those it has entered and that are still held.
+    """Each committee's ``k`` best sports to grow, among the current ones that it has entered.
 
     ``medal_rate`` is the expected awards per entry. It multiplies how many awards the sport has per
     entry (few in crew sports), how the committee does in general, and how it does in this sport

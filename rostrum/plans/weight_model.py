@@ -70,10 +70,13 @@ def assess(imputed: DataFrame) -> Fit:
     """Measure the result of :func:`impute_weights`."""
     error = F.when(_is_training(), F.col("predicted_weight") - F.col("weight"))
     was_filled = F.isnull("weight") & F.isnotnull("filled_weight")
-    return Fit(*imputed.agg(F.count(error), F.sqrt(F.avg(error**2)), F.count_if(was_filled)).first())
+    figures = imputed.agg(F.count(error), F.sqrt(F.avg(error**2)), F.count_if(was_filled))
+    return Fit(*figures.first())
 
 
-def _fit_corrections(training: DataFrame, target: Column, taller: Column, older: Column) -> DataFrame:
+def _fit_corrections(
+    training: DataFrame, target: Column, taller: Column, older: Column
+) -> DataFrame:
     """Per group, the ridge regression of ``target`` on two features, solved by Cramer's rule."""
     n = F.count("*")
 

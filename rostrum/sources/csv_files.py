@@ -1,7 +1,5 @@
 """CSV with a header: in folders, or delivered as rows of ``file_name`` and ``content``."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType

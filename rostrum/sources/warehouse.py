@@ -61,9 +61,12 @@ class Table:
         return any(write.batch_id >= batch_id for write in self._writes())
 
     def read(self) -> DataFrame:
-        """The rows as they are now; the DataFrame does not follow later writes."""
+        """The rows as they are now; the DataFrame does not follow later writes.
+
+        A table that has a ``schema`` but was never written is empty.
+        """
         folders = self.folders()
-        if not folders:
+        if not folders and self.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return self._load(folders)
 

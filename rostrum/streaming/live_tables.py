@@ -1,17 +1,14 @@
 """The tables that are kept current as entries and messages arrive.
 
-Each function starts or resumes one query; for ``every``, see :func:`rostrum.streaming.sinks.start`.
+Each function starts or resumes one query; for ``every``, see :mod:`rostrum.streaming.sinks`.
 Arrival order, repeat deliveries, batching and restarts do not change the resulting table.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rostrum.functions.conditions import NA
-from rostrum.operators.aggregates import conditional_counts
 from rostrum.operators.duplicates import fingerprinted
 from rostrum.plans import feed, preparation
 from rostrum.plans.entries import medal_kinds
@@ -22,13 +19,17 @@ from rostrum.streaming.state import first_sightings
 
 
 def follow_clean_entries(
-    messages: DataFrame, regions: DataFrame, hosts: DataFrame, table: Table, every: str | None = None
+    messages: DataFrame,
+    regions: DataFrame,
+    hosts: DataFrame,
+    table: Table,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each newly reported entry to ``table`` once, enriched and cleaned."""
     new_entries = first_sightings(feed.added_entries(messages))
     located = preparation.with_host_country(preparation.with_region(new_entries, regions), hosts)
     clean = preparation.clean(located.select(*preparation.FINAL_COLUMNS))
-    return sinks.start(clean, table, Table.append, every)
+    return sinks.append_rows(clean, table, every)
 
 
 def follow_team_standings(
@@ -36,12 +37,8 @@ def follow_team_standings(
 ) -> StreamingQuery:
     """Keep each team's numbers of distinct entries and medals in ``table``."""
     figures = {"n_entries": F.lit(True), **medal_kinds(), "medal_count": F.col("medal") != NA}
-
-    def add_batch(standings: Table, batch: DataFrame, batch_id: int) -> None:
-        sinks.add_counts(standings, conditional_counts(batch, ["team"], figures), batch_id, ["team"])
-
     new_entries = first_sightings(fingerprinted(entries, ["team", "medal"]))
-    return sinks.start(new_entries, table, add_batch, every)
+    return sinks.keep_counts(new_entries, table, ["team"], figures, every)
 
 
 def follow_daily_quality(
@@ -50,12 +47,7 @@ def follow_daily_quality(
     """Keep the feed's volume and defects per day of sending in ``table``."""
     new_messages = first_sightings(feed.quality_flags(messages, regions)).drop("message_id")
     figures = {name: F.col(name) for name in new_messages.columns if name != "sent_day"}
-
-    def add_batch(days: Table, batch: DataFrame, batch_id: int) -> None:
-        counts = conditional_counts(batch, ["sent_day"], figures)
-        sinks.add_counts(days, counts, batch_id, ["sent_day"])
-
-    return sinks.start(new_messages, table, add_batch, every)
+    return sinks.keep_counts(new_messages, table, ["sent_day"], figures, every)
 
 
 def follow_current_entries(
@@ -65,8 +57,7 @@ def follow_current_entries(
 
     The stream's state remembers withdrawals, so an older message cannot revive a deleted row.
     """
-    upsert = partial(sinks.upsert, resolve=_standing_messages)
-    return sinks.start(feed.latest_messages(messages), table, upsert, every)
+    return sinks.upsert_rows(feed.latest_messages(messages), table, _standing_messages, every)
 
 
 def read_current_entries(table: Table) -> DataFrame:

@@ -2,21 +2,24 @@
 
 A batch's number is part of the write that stores it, so a batch that Spark replays after a stop is
 recognised and skipped. The stream's own progress and state are kept inside the table's folder.
+
+Each function starts or resumes a query that works off what has arrived and then ends. With an
+interval such as '1 minute' for ``every``, it keeps looking for more.
 """
 
 import posixpath
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rostrum.operators.aggregates import conditional_counts
 from rostrum.sources import filesystem
 from rostrum.sources.warehouse import Table
 
-BatchWriter = Callable[[Table, DataFrame, int], object]
 Resolver = Callable[[DataFrame], DataFrame]
 
 # A keyed table up to this size is simply rewritten with every batch.
@@ -33,21 +36,67 @@ _STATE_SETTINGS = {
 _SETTINGS_LOCK = threading.Lock()
 
 
-def start(
-    updates: DataFrame, table: Table, write: BatchWriter, every: str | None = None
+def append_rows(rows: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+    """Append a stream's rows to ``table``."""
+    table.schema = rows.schema
+    return _start(rows, table, table.append, every)
+
+
+def keep_counts(
+    rows: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    conditions: Mapping[str, Column],
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume feeding ``table``.
+    """Keep in ``table`` how many of a stream's rows met each named condition, per key."""
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = conditional_counts(batch, keys, conditions)
+        if table.exists():
+            sums = [F.sum(name).alias(name) for name in conditions]
+            counts = counts.unionByName(table.read()).groupBy(*keys).agg(*sums)
+        table.replace(counts, batch_id)
+
+    table.schema = conditional_counts(rows, keys, conditions).schema
+    return _start(rows, table, add_batch, every)
 
-    The query works off what has arrived and ends. With an interval such as '1 minute' for
-    ``every``, it keeps looking for more.
+
+def upsert_rows(
+    changes: DataFrame, table: Table, resolve: Resolver, every: str | None = None
+) -> StreamingQuery:
+    """Apply a stream of changes; ``resolve`` reduces rows and their changes to the current rows.
+
+    A large table is not rewritten for every batch. Changes are appended to it until they are as
+    large as the rest and then folded in, so the total work stays proportional to the stream.
+    Read such a table with :func:`read_resolved`.
     """
 
+    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
+        sizes = [filesystem.size_in_bytes(table.spark, folder) for folder in table.folders()]
+        if sizes and sizes[0] > max(REWRITE_LIMIT_BYTES, sum(sizes[1:])):
+            table.append(batch, batch_id)
+        else:
+            table.replace(resolve(batch.unionByName(table.read())), batch_id)
+
+    table.schema = changes.schema
+    return _start(changes, table, upsert_batch, every)
+
+
+def read_resolved(table: Table, resolve: Resolver) -> DataFrame:
+    """The current rows of a table fed by :func:`upsert_rows`."""
+    return resolve(table.read()) if len(table.folders()) > 1 else table.read()
+
+
+def _start(
+    updates: DataFrame, table: Table, write: Callable[[DataFrame, int], object], every: str | None
+) -> StreamingQuery:
     def write_once(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             # The batch still has to run, since that is what brings the stream's state up to date.
             batch.write.format("noop").mode("append").save()
         else:
-            write(table, batch, batch_id)
+            write(batch, batch_id)
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -59,35 +108,6 @@ def start(
         return writer.start()
 
 
-def add_counts(table: Table, counts: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
-    """Add a batch's counts per key to the stored totals."""
-    if table.exists():
-        sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
-        counts = counts.unionByName(table.read()).groupBy(*keys).agg(*sums)
-    table.replace(counts, batch_id)
-
-
-def upsert(table: Table, changes: DataFrame, batch_id: int, resolve: Resolver) -> None:
-    """Store a batch of changes; ``resolve`` reduces rows and their changes to the current rows.
-
-    A large table is not rewritten for every batch. Changes are appended to it until they are as
-    large as the rest and then folded in, so the total work stays proportional to the stream.
-    Read such a table with :func:`read_resolved`.
-    """
-    sizes = [filesystem.size_in_bytes(table.spark, folder) for folder in table.folders()]
-    if not sizes:
-        table.replace(resolve(changes), batch_id)
-    elif sizes[0] > max(REWRITE_LIMIT_BYTES, sum(sizes[1:])):
-        table.append(changes, batch_id)
-    else:
-        table.replace(resolve(changes.unionByName(table.read())), batch_id)
-
-
-def read_resolved(table: Table, resolve: Resolver) -> DataFrame:
-    """The current rows of a table fed by :func:`upsert`."""
-    return resolve(table.read()) if len(table.folders()) > 1 else table.read()
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back right after."""

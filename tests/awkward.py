@@ -49,15 +49,15 @@ _ODD_NUMBERS = [
     *["-1", "-0.5", "+30", " 31 ", "007", "24.5", "5.", ".5", "1e2", "72,5", "60-64", "NaN"],
     *["Infinity", "25\n", "\t25", "٢٥", "2147483648", "1" + "0" * 400, "1750", "0"],
 ]
-_ODD_TEXT = ['say "hi", then', "two\nlines", "cr\rlf\r\n", " padded ", "back\\slash\\", "#1", "é", "😀"]
+_ODD_TEXT = ['say "hi", then', "a\nb", "cr\rlf\r\n", " padded ", "back\\slash\\", "#1", "é", "😀"]
 _ODD_VALUES = {
     "id": [None, None, -5, 0, 704, 2449, 2**63 - 1, -(2**63)],
-    "name": [*_GAPS, *_ODD_TEXT, "ATHLETE 1", "Athlete 1 ", "é"],
+    "name": [*_GAPS, *_ODD_TEXT, "ATHLETE 1", "Athlete 1 ", "e\u0301"],
     "sex": [*_GAPS, "m", "F "],
     "age": _GAPS + _ODD_NUMBERS,
     "height": _GAPS + _ODD_NUMBERS,
     "weight": _GAPS + _ODD_NUMBERS,
-    "team": [*_GAPS, "Tuvalu", "Tuvalu", "France-1", "￮", "😀"],
+    "team": [*_GAPS, "Tuvalu", "Tuvalu", "France-1", "\uffee", "😀"],
     "noc": [*_GAPS, "SGP", "SGP", "TUV", "REF", "LOW", "NUL", "XXX", "nor"],
     "games": [*_GAPS, "2001 summer"],
     "year": [None, None, 1901, -3],
@@ -67,7 +67,13 @@ _ODD_VALUES = {
     "event": _GAPS + _ODD_TEXT,
     "medal": [*_GAPS, "gold", "Bronze "],
 }
-_CITIES = {1997: "Westport", 2001: "Northport", 2005: "Southport", 2009: "Border Town", 2013: "Old Town"}
+_CITIES = {
+    1997: "Westport",
+    2001: "Northport",
+    2005: "Southport",
+    2009: "Border Town",
+    2013: "Old Town",
+}
 _TEAMS = {"NOR": "Sweden", "SOU": "France", "AME": "United States", "BRI": "Wales", "SRB": "Serbia"}
 
 
@@ -122,7 +128,9 @@ def _sound_entry(chance: random.Random) -> dict:
 
 
 def _damage(chance: random.Random, row: dict, rate: float) -> dict:
-    return row | {name: chance.choice(odd) for name, odd in _ODD_VALUES.items() if chance.random() < rate}
+    return row | {
+        name: chance.choice(odd) for name, odd in _ODD_VALUES.items() if chance.random() < rate
+    }
 
 
 def _feed(chance: random.Random, known: list[dict]) -> list[dict]:
@@ -158,7 +166,7 @@ def _entry_files(chance: random.Random) -> list[tuple]:
 
 
 def _lookup_files() -> list[tuple]:
-    regions = ["NOC,region,notes", 'AAA,"Left, Right",', "AAA,NA,\"\"", "B,short", 'C, c ,"a ""b"""']
+    regions = ["NOC,region,notes", 'AAA,"Left, Right",', 'AAA,NA,""', "B,short", 'C, c ,"a ""b"""']
     hosts = [
         "City,Country,Continent,Summer (Edition),Winter,Year,Opening,Closing",
         "Eastport,Eastland,East,XX,-,2041,9-Jul, 2 August",

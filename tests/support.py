@@ -42,10 +42,13 @@ def entry(**changes) -> dict:
 
 def message(message_id: int, change_kind: str | None, day: int | None = 1, **changes) -> dict:
     sent_at = day and datetime(2025, 7, day, 12)
-    return {"message_id": message_id, "sent_at": sent_at, "change_kind": change_kind} | entry(**changes)
+    envelope = {"message_id": message_id, "sent_at": sent_at, "change_kind": change_kind}
+    return envelope | entry(**changes)
 
 
-def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], schema: StructType | str) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[Mapping | tuple], schema: StructType | str
+) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(_arrow_table(rows, schema), schema)
 
@@ -77,7 +80,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in schemas.BY_TABLE:
             path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

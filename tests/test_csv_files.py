@@ -18,7 +18,7 @@ DELIVERIES = "file_name string, content string"
 
 def all_texts(alphabet, longest):
     sizes = range(longest + 1)
-    return ["".join(letters) for size in sizes for letters in itertools.product(alphabet, repeat=size)]
+    return ["".join(text) for size in sizes for text in itertools.product(alphabet, repeat=size)]
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
@@ -33,11 +33,12 @@ def test_files_on_disk_are_read_whatever_their_line_endings(spark, tmp_path, end
 
     delivered = csv_files.read_deliveries(spark, str(tmp_path))
     parsed = csv_files.parse_deliveries(delivered, inferred.schema)
-    assert_same_rows(parsed.select("file_name", *inferred.columns), [("regions.csv", *row) for row in expected])
+    with_origin = [("regions.csv", *row) for row in expected]
+    assert_same_rows(parsed.select("file_name", *inferred.columns), with_origin)
 
 
 def test_an_export_preserves_every_short_mix_of_special_characters(spark, tmp_path):
-    texts = all_texts('a ,"\\\r\n', 4) + all_texts("#\t\0﻿ 😀", 2) + ["first", "NA", None]
+    texts = all_texts('a ,"\\\r\n', 4) + all_texts("#\t\0\ufeff\u2028😀", 2) + ["first", "NA", None]
     rows = frame(spark, [(text, text) for text in texts], "first string, last string")
     csv_files.write_csv(rows, str(tmp_path / "export"))
     back = csv_files.read_csv(spark, str(tmp_path / "export"), rows.schema, multiline=True)
@@ -46,12 +47,13 @@ def test_an_export_preserves_every_short_mix_of_special_characters(spark, tmp_pa
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_deliveries_are_parsed_as_python_wrote_them(spark, quoting):
-    texts = all_texts('a ,"\\', 4) + all_texts("#\t\0﻿￿ 😀", 2)
+    texts = all_texts('a ,"\\', 4) + all_texts("#\t\0\ufeff\uffff\u2028😀", 2)
     content = io.StringIO()
-    csv.writer(content, quoting=quoting).writerows([("a", "b", "c"), *[(text,) * 3 for text in texts]])
+    csv.writer(content, quoting=quoting).writerows([text] * 3 for text in ["header", *texts])
     delivery = frame(spark, [("file", content.getvalue())], DELIVERIES)
 
-    parsed = csv_files.parse_deliveries(delivery, StructType.fromDDL("a string, b string, c string"))
+    schema = StructType.fromDDL("a string, b string, c string")
+    parsed = csv_files.parse_deliveries(delivery, schema)
 
     expected = [(*[text or None] * 3, None) for text in texts]
     assert_same_rows(parsed.select("a", "b", "c", "problem"), expected)

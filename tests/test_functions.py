@@ -36,7 +36,7 @@ def test_parse_number(spark, data_type, expected):
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text("019+-. e\n", max_size=5), min_size=50, max_size=200))
 def test_parse_number_agrees_with_python(spark, texts):
-    expected = [float(t) if re.fullmatch(r"[+-]?\d+(\.\d+)?", t.strip(" ")) else None for t in texts]
+    expected = [float(t) if re.fullmatch(r" *[+-]?\d+(\.\d+)? *", t) else None for t in texts]
     assert evaluate(spark, lambda text: parse_number(text, "double"), texts) == expected
 
 
@@ -65,7 +65,8 @@ def test_conditions(spark):
 
 def test_composite_key_is_null_if_a_part_is(spark):
     rows = frame(spark, [(-7, "A "), (7, ""), (7, None), (None, "A")], "id bigint, noc string")
-    assert tuples(rows.select(composite_key(["id", "noc"]))) == [("-7_A ",), ("7_",), (None,), (None,)]
+    keys = tuples(rows.select(composite_key(["id", "noc"])))
+    assert keys == [("-7_A ",), ("7_",), (None,), (None,)]
 
 
 def test_fingerprint_sees_where_values_and_nulls_stand(spark):
@@ -79,7 +80,7 @@ def test_name_words_ignore_case_accents_and_punctuation(spark):
     # Made-up names.
     expected = {
         "Zoë  d'Årlø-Łuk, Jr.": ["zoe", "darlo", "luk", "jr"],
-        "ZOË ИВЁ": ["zoe", "иве"],
+        "ZOE\u0308 ИВЁ": ["zoe", "иве"],
         "山田 花": ["山田", "花"],
         "?": [],
     }
@@ -99,7 +100,7 @@ def test_p_values_match_closed_forms(spark):
     closed_forms = [
         (significance.normal_p_value, lambda z: math.erfc(z / math.sqrt(2))),
         (lambda x: significance.chi_square_p_value(x, F.lit(2)), lambda x: math.exp(-x / 2)),
-        (lambda t: significance.student_p_value(-t, F.lit(2)), lambda t: 1 - t / math.hypot(t, 2**0.5)),
+        (lambda t: significance.student_p_value(-t, F.lit(2)), lambda t: 1 - t / (t * t + 2)**0.5),
         (lambda t: significance.student_p_value(t, F.lit(1e12)), lambda t: math.erfc(t / 2**0.5)),
     ]
     for p_value, closed_form in closed_forms:

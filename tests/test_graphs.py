@@ -49,7 +49,8 @@ def test_squad_networks(spark, awkward_dir):
     def are_teammates(a, b):
         return all(a[key] == b[key] and a[key] not in MISSING for key in identity.SQUAD)
 
-    expected = brute_force.components_of_rows(brute_force.unique_entries(awkward_dir), are_teammates)
+    rows = brute_force.unique_entries(awkward_dir)
+    expected = brute_force.components_of_rows(rows, are_teammates)
     assert_same_rows(linkage.squad_networks(spark, awkward_dir), expected)
 
 
@@ -90,7 +91,8 @@ def test_committee_strength(spark, request, folder):
 
 def test_ratings_of_too_many_competitors_for_a_matrix(spark):
     chance = random.Random(2)
-    tiers = {contest: {name: chance.randint(1, 4) for name in "abcdefghijkl"} for contest in range(40)}
+    names = "abcdefghijkl"
+    tiers = {contest: {name: chance.randint(1, 4) for name in names} for contest in range(40)}
     tiers |= {40: {"unbeaten": 4, "a": 1}, 41: {"alone": 1}}
     listed = [(contest, *result) for contest, field in tiers.items() for result in field.items()]
     results = frame(spark, listed, "contest int, competitor string, tier int")

@@ -59,7 +59,8 @@ def welch_test(first, second):
     if not any(noises):
         return None, None, None
     t = (statistics.mean(first) - statistics.mean(second)) / math.sqrt(sum(noises))
-    dof = sum(noises) ** 2 / (noises[0] ** 2 / (len(first) - 1) + noises[1] ** 2 / (len(second) - 1))
+    spreads = [noise**2 / (len(side) - 1) for noise, side in zip(noises, (first, second))]
+    dof = sum(noises) ** 2 / sum(spreads)
     scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi)
     inside = 2 * scale * integral(lambda x: (1 + x * x / dof) ** (-(dof + 1) / 2), abs(t))
     return t, dof, max(1 - inside, 1e-8)
@@ -86,5 +87,6 @@ def test_sides_that_do_not_vary_give_no_statistic(spark):
 
 def test_a_region_that_always_or_never_wins_gives_no_statistic(spark):
     rows = [("A", "A", "Gold"), ("A", "B", "Bronze"), ("B", "B", None), ("B", "A", "gold")]
-    tested = hypotheses.home_advantage(frame(spark, rows, "region string, country string, medal string"))
+    clean = frame(spark, rows, "region string, country string, medal string")
+    tested = hypotheses.home_advantage(clean)
     assert_same_rows(tested, [("A", 1, 1, 1, 1, None, None), ("B", 1, 0, 1, 0, None, None)])

@@ -22,7 +22,8 @@ def test_medal_model_beats_committee_rates_on_later_editions(spark, medium_dir,
     entries = [row for row in unique_entries(medium_dir) if row["year"] is not None]
     earlier = [row for row in entries if row["year"] < 2009]
     overall = np.mean([row["won"] for row in earlier])
-    rates = {noc: np.mean([r["won"] for r in rows]) for (noc,), rows in grouped(earlier, "noc").items()}
+    committees = grouped(earlier, "noc")
+    rates = {noc: np.mean([row["won"] for row in rows]) for (noc,), rows in committees.items()}
 
     with caplog.at_level(logging.INFO, "rostrum"):
         scored = models.predict_medals(spark, medium_dir).toArrow().to_pylist()
@@ -62,10 +63,11 @@ def test_ranking_quality_gives_ties_half_credit(spark):
 
 
 def test_hidden_weights_are_recovered_better_than_by_one_line(spark, medium_dir):
-    known = [row for row in unique_entries(medium_dir) if is_plausible(row) and row["id"] is not None]
+    known = measured_athletes(medium_dir)
     shown = np.array([(row["height"], row["weight"]) for row in known if row["id"] % 4])
     hidden = {(r["id"], r["games"], r["height"]): r["weight"] for r in known if r["id"] % 4 == 0}
-    entries = raw_entries(spark, medium_dir).withColumn("weight", F.expr("if(id % 4 = 0, 'NA', weight)"))
+    hiding_some = F.expr("if(id % 4 = 0, 'NA', weight)")
+    entries = raw_entries(spark, medium_dir).withColumn("weight", hiding_some)
 
     imputed = weight_model.impute_weights(entries).toArrow().to_pylist()
 
@@ -84,7 +86,8 @@ def test_every_awkward_entry_gets_a_plausible_weight(spark, awkward_dir):
     assert_same_rows([tuple(row[name] for name in kept) for row in rows], expected)
     for row in rows:
         assert 25 <= row["predicted_weight"] <= 220
-        assert row["filled_weight"] == row["predicted_weight" if row["weight"] is None else "weight"]
+        source = "predicted_weight" if row["weight"] is None else "weight"
+        assert row["filled_weight"] == row[source]
     for alike in grouped(rows, "sex", "sport", "age", "height").values():
         assert len({row["predicted_weight"] for row in alike}) == 1
 
@@ -104,9 +107,9 @@ def test_weights_from_one_training_entry_or_none(spark, known_weight, prediction
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_body_types_are_tighter_than_slices_by_height(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    bodies = [row for row in unique_entries(data_dir) if is_plausible(row) and row["id"] is not None]
+    bodies = measured_athletes(data_dir)
     means = [
-        (athlete, np.mean([row["height"] for row in rows]), np.mean([row["weight"] for row in rows]))
+        (athlete, *np.mean([(row["height"], row["weight"]) for row in rows], axis=0))
         for (athlete,), rows in grouped(bodies, "id").items()
     ]
     athletes = sorted(tuples(models.physique_clusters(spark, data_dir)), key=lambda row: row[1])
@@ -139,9 +142,11 @@ def test_recommendations_find_a_planted_speciality(spark):
         for won in [chance.random() < (0.45 if specialities.get(noc) == sport else 0.15)]
     ]
     one_lucky_medal = [entry(noc="AAA", sport="Archery", medal="Gold")] * 50
-    long_ended = [entry(id=n, noc="AAA", sport="Tug", event=str(n), year=1901, medal="Gold") for n in range(9)]
+    tug = {"noc": "AAA", "sport": "Tug", "year": 1901, "medal": "Gold"}
+    long_ended = [entry(id=n, event=str(n), **tug) for n in range(9)]
 
-    advice = recommendations.recommend_sports(entries_frame(spark, rows + one_lucky_medal + long_ended), 9)
+    entries = entries_frame(spark, rows + one_lucky_medal + long_ended)
+    advice = recommendations.recommend_sports(entries, k=9)
 
     places = {(row.noc, row.sport): row.place for row in advice.collect()}
     assert all(places[pair] == 1 for pair in specialities.items())

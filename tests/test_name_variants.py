@@ -3,7 +3,7 @@
 import random
 import string
 
-from rostrum.plans.identity import name_variants
+from rostrum.plans.name_variants import find_variants
 from tests.support import assert_same_rows, entries_frame, entry, tuples
 
 NAME = "Renée Maria Kolbrück"
@@ -13,7 +13,7 @@ def test_each_kind_of_variant_is_found_and_lookalikes_are_not(spark):
     variants = {
         "RENÉE  MARIA KOLBRÜCK ": "case or spacing",
         "Renee-Maria Kolbruck": "accents or punctuation",
-        "Renée Maria Kolbrück": "accents or punctuation",
+        "Rene\u0301e Maria Kolbru\u0308ck": "accents or punctuation",
         "Kolbrück, Renée Maria": "word order",
         "Renée Maria Kolbrückk": "one letter",
         "Zolbrück Renée Maria": "one letter",
@@ -24,16 +24,16 @@ def test_each_kind_of_variant_is_found_and_lookalikes_are_not(spark):
         entry(id=1, name=NAME),
         entry(id=1, name=NAME),
         *[entry(id=number, name=name) for number, name in enumerate(variants, 10)],
-        entry(id=20, name=slip, year=2005, age="29", sport="Fencing"),
+        entry(id=20, name=slip, year=2005, age="30", sport="Fencing"),
         entry(id=30, name=NAME),
-        entry(id=31, name=slip, age="40"),
+        entry(id=31, name=slip, age="27"),
         entry(id=32, name=slip, sex="M"),
         entry(id=33, name=slip, noc="SOU"),
         entry(id=34, name="Renée Marta Kolbrand"),
         entry(id=None, name=slip),
-        *[entry(id=number, name=name) for number, name in enumerate([None, "", "NA", "?", "!"], 40)],
+        *[entry(id=n, name=name) for n, name in enumerate([None, "", "NA", "?", "!"], 40)],
     ]
-    found = name_variants(entries_frame(spark, rows))
+    found = find_variants(entries_frame(spark, rows))
     expected = [(number, 1, kind, True) for number, kind in enumerate(variants.values(), 10)]
     assert_same_rows(
         found.select("id", "matched_id", "difference", "same_sport"),
@@ -41,6 +41,15 @@ def test_each_kind_of_variant_is_found_and_lookalikes_are_not(spark):
     )
 
 
+def test_without_birth_years_a_match_needs_the_same_sport(spark):
+    rows = [
+        entry(id=1, name=NAME, age="NA", sport="Fencing"),
+        entry(id=2, name=NAME.upper(), age=None),
+        entry(id=3, name=NAME.lower(), year=None),
+    ]
+    assert tuples(find_variants(entries_frame(spark, rows)).select("id", "matched_id")) == [(3, 2)]
+
+
 def test_planted_slips_are_all_found_anywhere_in_a_name(spark):
     chance = random.Random(4)
 
@@ -53,13 +62,14 @@ def test_planted_slips_are_all_found_anywhere_in_a_name(spark):
         rows.append(entry(id=number, name=" ".join(words)))
         if number % 2 == 0:
             at = chance.randrange(7)
-            words[-1] = words[-1][:at] + chance.choice(["", "7", f"7{words[-1][at]}"]) + words[-1][at + 1 :]
+            slip = chance.choice(["", "7", f"7{words[-1][at]}"])
+            words[-1] = words[-1][:at] + slip + words[-1][at + 1 :]
             rows.append(entry(id=1_000 + number, name=" ".join(chance.sample(words, len(words)))))
             planted.add((1_000 + number, number))
-    assert_same_rows(name_variants(entries_frame(spark, rows)).select("id", "matched_id"), planted)
+    assert_same_rows(find_variants(entries_frame(spark, rows)).select("id", "matched_id"), planted)
 
 
 def test_a_name_held_by_many_ids_gives_one_row_per_variant(spark):
     rows = [entry(id=number, name=NAME.upper() if number % 2 else NAME) for number in range(2_000)]
-    found = tuples(name_variants(entries_frame(spark, rows)).select("id", "matched_id"))
+    found = tuples(find_variants(entries_frame(spark, rows)).select("id", "matched_id"))
     assert sorted(found) == [(number, 0) for number in range(1, 2_000, 2)]

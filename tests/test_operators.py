@@ -28,13 +28,15 @@ def test_select_columns_orders_and_renames(spellings):
 
 def test_recode_takes_the_first_matching_rule_and_looks_past_nulls(spark):
     rows = frame(spark, [("a", "b"), (None, "b"), ("a", None), ("z", "z"), (None, None)], PAIRS)
-    recoded = cleaning.recode(rows, "value", [Rule("key", "a", "first"), Rule("value", "b", "second")])
+    rules = [Rule("key", "a", "first"), Rule("value", "b", "second")]
+    recoded = cleaning.recode(rows, "value", rules)
     assert [value for _, value in tuples(recoded)] == ["first", "second", "first", "z", None]
 
 
 def test_replace_values_does_not_chain(spark):
     rows = frame(spark, [("a", "a"), ("a", "b")], PAIRS)
-    assert tuples(cleaning.replace_values(rows, "value", {"a": "b", "b": "c"})) == [("a", "b"), ("a", "c")]
+    replaced = cleaning.replace_values(rows, "value", {"a": "b", "b": "c"})
+    assert tuples(replaced) == [("a", "b"), ("a", "c")]
 
 
 def test_sentinels_must_match_exactly_and_numbers_are_left_alone(spellings):
@@ -81,7 +83,7 @@ def test_duplicates_treat_nulls_as_equal(spark):
 
 
 def test_conflicts_count_null_as_a_version(spark):
-    listed = [(1, "a", 1), (1, "a", 1), (1, None, 1), (2, "a", 1), (2, "a", 1), (3, "", 1), (3, "b", 2)]
+    listed = [(1, "a", 1), (2, "a", 1)] * 2 + [(1, None, 1), (3, "", 1), (3, "b", 2)]
     conflicts = duplicates.find_conflicts(frame(spark, listed, "key int, x string, y int"), ["key"])
     assert_same_rows(conflicts, [(1, 3, 2, "x"), (3, 2, 2, "x,y")])
 
@@ -123,7 +125,8 @@ def test_grouped_aggregates_keep_null_keys_and_skip_null_values(spark):
     assert_same_rows(aggregates.count_by(rows, ["key"], "value"), [("a", 3), (None, 0)])
     assert_same_rows(aggregates.mean_by(rows, ["key"], ["value"]), [("a", 3.0), (None, None)])
     assert_same_rows(aggregates.check_dependency(rows, ["key"], "value"), [("a", 2)])
-    assert_same_rows(aggregates.histogram(rows, "value", ["key"], 5), [("a", 0.0, 2), ("a", 5.0, 1)])
+    bins = aggregates.histogram(rows, "value", ["key"], 5)
+    assert_same_rows(bins, [("a", 0.0, 2), ("a", 5.0, 1)])
     large = aggregates.conditional_counts(rows, ["key"], {"large": F.col("value") > 5})
     assert_same_rows(large, [("a", 1), (None, 0)])
 

@@ -21,7 +21,8 @@ def largest_partition_share(rows):
 
 
 def columns_read(plan):
-    return [re.findall(r"(\w+):", fields) for fields in re.findall(r"ReadSchema: struct<(.*)>", plan)]
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    return [re.findall(r"(\w+):", fields) for fields in schemas]
 
 
 @pytest.mark.parametrize(
@@ -48,7 +49,12 @@ def test_counts_that_copies_cannot_change_read_only_their_columns(spark, small_d
 
 @pytest.mark.parametrize(
     "job",
-    [profiling.null_counts, profiling.summary_stats, reports.host_medal_lift, reports.physique_trends],
+    [
+        profiling.null_counts,
+        profiling.summary_stats,
+        reports.host_medal_lift,
+        reports.physique_trends,
+    ],
 )
 def test_deduplicating_reports_scan_once_and_shuffle_no_names(spark, small_dir, job):
     plan = physical_plan(job(spark, small_dir))
@@ -120,5 +126,5 @@ def test_spark_can_split_a_hot_key_when_a_stored_lookup_is_large(spark, no_broad
         updates.merge_entry_corrections,
     ],
 )
-def test_jobs_give_the_same_rows_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcasts, job):
+def test_results_hold_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcasts, job):
     assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)

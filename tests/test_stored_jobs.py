@@ -59,7 +59,7 @@ def test_clearing_twice_changes_nothing(spark, awkward_dir, warehouse):
     assert_matches_sql(table.read(), extracts.cleared_entries, awkward_dir)
 
 
-def test_published_analyses_equal_the_single_jobs_and_replace_old_ones(spark, awkward_dir, warehouse):
+def test_publishing_replaces_results_with_those_of_the_single_jobs(spark, awkward_dir, warehouse):
     warehouse.materialize(spark.range(3), "top_teams")
     listing = tuples(build.publish_analyses(spark, awkward_dir, warehouse.root))
     assert len(listing) == 24
@@ -107,7 +107,8 @@ def test_late_entries_are_appended_once_without_a_rewrite(spark, awkward_dir, wa
     for _ in range(2):
         result = job(spark, awkward_dir, warehouse.root)
     assert_matches_sql(result, job, awkward_dir)
-    n_late = expected_size(job, awkward_dir) - expected_size(build.build_distinct_entries, awkward_dir)
+    n_before = expected_size(build.build_distinct_entries, awkward_dir)
+    n_late = expected_size(job, awkward_dir) - n_before
     assert [record.args[0] for record in log.records if "inserted" in record.msg] == [n_late, 0]
     assert warehouse.table("distinct_entries_to_date").superseded_folders() == []
 

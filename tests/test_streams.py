@@ -8,7 +8,14 @@ from rostrum.sources.tables import stream_table
 from rostrum.sources.warehouse import Table
 from rostrum.streaming import live_tables, sinks
 from tests import awkward
-from tests.support import add_file, assert_matches_sql, assert_same_rows, entry, message, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    entry,
+    message,
+    write_tables,
+)
 
 STREAMS = [
     (updates.stream_clean_entries, "entry_feed"),
@@ -19,7 +26,7 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("job", "source"), STREAMS)
-def test_a_stream_resumes_after_stops_before_and_after_a_write(spark, tmp_path, warehouse, job, source):
+def test_a_stream_survives_stops_before_and_after_a_write(spark, tmp_path, warehouse, job, source):
     tables = awkward.tables()
     arriving = tables[source]
     data_dir = write_tables(tmp_path, **{**tables, source: arriving[0::3]})
@@ -44,28 +51,45 @@ def test_a_stream_resumes_after_stops_before_and_after_a_write(spark, tmp_path,
     assert_matches_sql(job(spark, data_dir, warehouse.root), job, data_dir)
 
 
+@pytest.mark.parametrize(("job", "source"), STREAMS)
+def test_a_stream_without_files_yet_has_an_empty_table(spark, tmp_path, empty_dir, job, source):
+    (tmp_path / f"{source}.parquet").mkdir()
+    for lookup in ("noc_regions", "host_cities"):
+        add_file(tmp_path, lookup, [])
+    assert_matches_sql(job(spark, str(tmp_path)), job, empty_dir)
+
+
 @pytest.mark.parametrize("rewrite_limit", [sinks.REWRITE_LIMIT_BYTES, 0], ids=["small", "large"])
-def test_late_messages_neither_overwrite_nor_revive(spark, tmp_path, warehouse, monkeypatch, rewrite_limit):
+def test_late_messages_neither_overwrite_nor_revive(
+    spark, tmp_path, warehouse, monkeypatch, rewrite_limit
+):
     monkeypatch.setattr(sinks, "REWRITE_LIMIT_BYTES", rewrite_limit)
     table = warehouse.table("current")
     batches = [
         ([message(n, "add", day=5, id=n) for n in (1, 2, 3)], [(1, 1), (2, 2), (3, 3)]),
         ([message(4, "withdraw", day=6, id=1), message(5, "withdraw", day=5, id=2)], [(3, 3)]),
-        ([message(6, "correct", day=4, id=3), message(7, "correct", day=None, id=4)], [(3, 3), (7, 4)]),
-        ([message(8, "add", day=2, id=1), message(9, "add", day=9, id=2)], [(3, 3), (7, 4), (9, 2)]),
+        (
+            [message(6, "correct", day=4, id=3), message(7, "correct", day=None, id=4)],
+            [(3, 3), (7, 4)],
+        ),
+        (
+            [message(8, "add", day=2, id=1), message(9, "add", day=9, id=2)],
+            [(3, 3), (7, 4), (9, 2)],
+        ),
     ]
     n_folders = []
     for messages, standing in batches:
         add_file(tmp_path, "entry_feed", messages)
         feed = stream_table(spark, str(tmp_path), "entry_feed")
         live_tables.follow_current_entries(feed, table).awaitTermination()
-        assert_same_rows(live_tables.read_current_entries(table).select("message_id", "id"), standing)
+        current = live_tables.read_current_entries(table)
+        assert_same_rows(current.select("message_id", "id"), standing)
         n_folders.append(len(table.folders()))
     assert (max(n_folders) > 1) == (rewrite_limit == 0)
     assert 1 in n_folders[1:]
 
 
-def test_a_running_stream_picks_up_new_files_and_leaves_the_session_alone(spark, tmp_path, warehouse):
+def test_a_running_stream_picks_up_new_files_and_changes_no_settings(spark, tmp_path, warehouse):
     table = warehouse.table("standings")
     settings_before = spark.conf.getAll
     add_file(tmp_path, "athlete_events", [entry(medal="Gold")] * 2)
