@@ -31,11 +31,6 @@ def any_missing(*columns: str) -> Column:
     return any_of(F.col(name).isNull() | F.col(name).isin("", NA) for name in columns)
 
 
-def varies(value: Column | str) -> Column:
-    """An aggregate: whether a group has several non-null values. Far cheaper than counting them."""
-    return F.min(value) < F.max(value)
-
-
 def names_where(conditions: Mapping[str, Column], separator: str = ",") -> Column:
     """The names of the conditions that hold, in order, joined by ``separator``."""
     return F.concat_ws(separator, *[F.when(holds, name) for name, holds in conditions.items()])

@@ -1,4 +1,4 @@
-"""Reading numbers from free text, more strictly than a cast does."""
+"""Reading numbers from free text, and arithmetic that never raises."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,10 @@ _NOTATION = {
     "bigint": r"[+-]?[0-9]+",
     "double": r"[+-]?[0-9]+(?:\.[0-9]+)?",
 }
+# A number or a range of two, perhaps followed by a metric unit or by years.
+_LOOSE_NOTATION = (
+    r"(?i)\A *([0-9]+(?:\.[0-9]+)?)(?: *- *([0-9]+(?:\.[0-9]+)?))? *(?:mm|cm|m|kg|years)? *\z"
+)
 
 
 def is_number(text: Column, data_type: str, *, padded: bool = True) -> Column:
@@ -28,6 +32,14 @@ def parse_number(text: Column, data_type: str, *, padded: bool = True) -> Column
     return F.when(well_written, number)
 
 
+def parse_loosely(text: Column) -> Column:
+    """What a person would read: '72,5' is 72.5, '180 cm' is 180 and '60-64' is 62."""
+    with_point = F.replace(text, F.lit(","), F.lit("."))
+    parts = [F.regexp_extract(with_point, _LOOSE_NOTATION, group) for group in (1, 2)]
+    first, second = (F.nullif(part, F.lit("")).cast("double") for part in parts)
+    return F.coalesce((second + first) / 2, first)
+
+
 def bin_start(value: Column, width: float) -> Column:
     """The greatest multiple of ``width`` not above ``value``, also beyond the range of integers."""
     remainder = value.cast("double") % width

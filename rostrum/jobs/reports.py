@@ -43,6 +43,11 @@ def athlete_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     return participation.athlete_careers(raw_entries(spark, data_dir))
 
 
+def athlete_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each edition's newcomers, and how many of its athletes came back."""
+    return participation.athlete_retention(raw_entries(spark, data_dir))
+
+
 def approx_athlete_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate athletes per committee and edition, with subtotals that count nobody twice."""
     entries = raw_entries(spark, data_dir)

@@ -39,7 +39,9 @@ def mean_by(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
 
 def check_dependency(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The keys that should fix one value of ``column`` but have ``n_values`` of them."""
-    return count_distinct_by(rows, keys, column, "n_values").where(F.col("n_values") > 1)
+    # In sorted order, a check and its reverse have the same first step, which Spark then shares.
+    combinations = rows.select(*sorted({*keys, column})).distinct()
+    return count_by(combinations, keys, column, "n_values").where(F.col("n_values") > 1)
 
 
 def histogram(rows: DataFrame, column: str, by: Sequence[str], width: float) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.conditions import any_of, names_where, varies
+from rostrum.functions.aggregates import varies
+from rostrum.functions.conditions import any_of, names_where
 from rostrum.functions.keys import fingerprint
 from rostrum.operators.skew import Lookup
 

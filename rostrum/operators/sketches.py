@@ -51,16 +51,26 @@ def approx_distinct_cube(
 
 
 def approx_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, the exact ``n_values`` and, per named fraction, a value near that quantile."""
-    estimates = F.percentile_approx(column, list(fractions.values()), QUANTILE_ACCURACY)
-    named = [F.col("_estimates")[index].alias(name) for index, name in enumerate(fractions)]
+    """Per group and ``col_name``: the exact ``n_values``, and a value near each named quantile."""
+    summaries = [
+        F.struct(
+            F.lit(name).alias("col_name"),
+            F.count(name).alias("n_values"),
+            F.percentile_approx(name, list(fractions.values()), QUANTILE_ACCURACY)
+            .cast("array<double>")
+            .alias("estimates"),
+        )
+        for name in columns
+    ]
+    named = [F.col("estimates")[index].alias(name) for index, name in enumerate(fractions)]
     return (
-        filter_not_null(rows, column)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_values"), estimates.alias("_estimates"))
-        .select(*keys, "n_values", *named)
+        rows.groupBy(*keys)
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(*keys, F.inline("summaries"))
+        .where(F.col("n_values") > 0)
+        .select(*keys, "col_name", "n_values", *named)
     )
 
 

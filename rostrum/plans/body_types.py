@@ -1,59 +1,24 @@
-"""Grouping athletes into body types by k-means on standardised height and weight."""
+"""Grouping athletes into body types by height and weight."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.operators.clustering import assign_clusters
 from rostrum.plans.entries import is_plausible, unique_entries
-from rostrum.sources.checkpoints import checkpoint_and_measure
 
 _BODY = ("height", "weight")
-# Athletes are pooled on a grid with this many steps per measure, and k-means iterates over its
-# weighted cells. However many athletes there are, that takes one pass over them.
-_GRID_STEPS = 200
 
 
-def assign_body_types(entries: DataFrame, n_types: int = 5, seed: int = 0) -> DataFrame:
+def assign_body_types(entries: DataFrame, n_types: int = 5) -> DataFrame:
     """Each athlete's mean plausible height and weight, and ``body_type``; 0 is the shortest."""
     bodies = unique_entries(entries, "id", *_BODY).where(
         F.isnotnull("id") & is_plausible("height") & is_plausible("weight")
     )
-    athletes, spread = checkpoint_and_measure(
-        bodies.groupBy("id").agg(*[F.avg(name).alias(name) for name in _BODY]),
-        **{f"stddev_{name}": F.stddev_pop(name) for name in _BODY},
-        **{f"range_{name}": F.max(name) - F.min(name) for name in _BODY},
-    )
-    position = [F.col(name) / (spread[f"stddev_{name}"] or 1) for name in _BODY]
-    cell = [F.floor(F.col(name) * _GRID_STEPS / (spread[f"range_{name}"] or 1)) for name in _BODY]
-    centres = _find_centres(athletes, position, cell, n_types, seed)
-    distances = F.array(*[F.hypot(position[0] - x, position[1] - y) for x, y in centres])
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return athletes.withColumn("body_type", nearest.cast("int"))
+    athletes = bodies.groupBy("id").agg(*[F.avg(name).alias(name) for name in _BODY])
+    return assign_clusters(athletes, _BODY, n_types).withColumnRenamed("cluster", "body_type")
 
 
 def describe_body_types(athletes: DataFrame) -> DataFrame:
     """Per ``body_type``: ``n_athletes``, ``avg_height`` and ``avg_weight``."""
     means = [F.avg(name).alias(f"avg_{name}") for name in _BODY]
     return athletes.groupBy("body_type").agg(F.count("*").alias("n_athletes"), *means)
-
-
-def _find_centres(
-    athletes: DataFrame, position: list[Column], cell: list[Column], n_types: int, seed: int
-) -> list[list[float]]:
-    pooled = athletes.groupBy(F.array(*cell).alias("cell")).agg(
-        array_to_vector(F.array(*map(F.avg, position))).alias("features"),
-        F.count("*").alias("n_athletes"),
-    )
-    # The grid's size is fixed. In one sorted partition it gives the same start under any layout.
-    cells, measured = checkpoint_and_measure(
-        pooled.repartition(1).sortWithinPartitions("cell"), n_cells=F.count("*")
-    )
-    if measured["n_cells"] == 0:
-        return [[0.0, 0.0]]
-    # Only the row solver copes with fewer different bodies than types.
-    means = KMeans(
-        k=n_types, weightCol="n_athletes", seed=seed, maxIter=100, tol=3e-3, solver="row"
-    )
-    model = means.fit(cells)
-    return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.functions.numbers import parse_number
 from rostrum.operators.cleaning import cast_measures
 from rostrum.operators.duplicates import drop_duplicates
 from rostrum.operators.filters import filter_not_null
@@ -34,6 +35,11 @@ def medal_kinds() -> dict[str, Column]:
     return {medal.lower(): F.col("medal") == medal for medal in MEDALS}
 
 
+def birth_year() -> Column:
+    """A raw entry's year less its age."""
+    return (F.col("year").cast("bigint") - parse_number(F.col("age"), "int")).alias("birth_year")
+
+
 def is_plausible(measure: str) -> Column:
     """Whether a measure, already a number, lies in its plausible range."""
     return F.col(measure).between(*PLAUSIBLE[measure])

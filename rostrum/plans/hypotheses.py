@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostrum.functions.conditions import varies
+from rostrum.functions.aggregates import varies
 from rostrum.functions.numbers import clamp, ratio
 from rostrum.functions.significance import chi_square_p_value, normal_p_value, student_p_value
 from rostrum.operators.aggregates import conditional_counts

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.conditions import all_of, any_missing
-from rostrum.functions.numbers import parse_number
 from rostrum.operators.components import connected_components, links_within_groups
 from rostrum.operators.filters import filter_not_null
+from rostrum.plans.entries import birth_year
 
 # Athletes whose entries agree in these columns are teammates.
 SQUAD = ("games", "event", "noc", "team")
@@ -38,8 +38,7 @@ def registrations(entries: DataFrame) -> DataFrame:
     """Entries that say who the athlete is, with a ``birth_year`` where year and age give one."""
     told = ("name", "sex", "noc")
     is_complete = F.isnotnull("id") & ~any_missing(*told) & all_of(F.trim(c) != "" for c in told)
-    birth_year = F.col("year").cast("bigint") - parse_number(F.col("age"), "int")
-    return entries.where(is_complete).withColumn("birth_year", birth_year)
+    return entries.where(is_complete).select("*", birth_year())
 
 
 def cohorts(max_birth_gap: int) -> Column:

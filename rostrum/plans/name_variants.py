@@ -7,7 +7,7 @@ names are compared pairwise, and a name held by a million ids gives about a mill
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.conditions import varies
+from rostrum.functions.aggregates import varies
 from rostrum.functions.names import name_words, typo_keys
 from rostrum.operators.skew import Lookup
 from rostrum.plans.identity import cohorts, registrations

@@ -1,8 +1,9 @@
 """Who took part: overviews of editions and careers, from raw entries."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rostrum.functions.aggregates import value_with_greatest
 from rostrum.functions.conditions import none_null
 from rostrum.operators.aggregates import conditional_counts
 from rostrum.operators.duplicates import distinct_values
@@ -31,7 +32,7 @@ def games_summary(entries: DataFrame, hosts: DataFrame) -> DataFrame:
         {"n_entries": F.lit(True), "n_medals": won_medal()},
     )
     size = per_city.groupBy("games").agg(
-        _value_with_greatest("city", F.col("n_entries")).alias("main_city"),
+        value_with_greatest("city", F.col("n_entries")).alias("main_city"),
         F.sum("n_entries").alias("n_entries"),
         F.sum("n_medals").alias("n_medals"),
     )
@@ -72,8 +73,8 @@ def athlete_careers(entries: DataFrame) -> DataFrame:
     """
     entries = filter_not_null(entries, "id")
     span = entries.groupBy("id").agg(
-        _value_with_greatest("name", F.col("year")).alias("latest_name"),
-        _value_with_greatest("noc", F.col("year")).alias("latest_noc"),
+        value_with_greatest("name", F.col("year")).alias("latest_name"),
+        value_with_greatest("noc", F.col("year")).alias("latest_noc"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
@@ -85,7 +86,18 @@ def athlete_careers(entries: DataFrame) -> DataFrame:
     return span.join(breadth, "id").join(medals, "id", "left").fillna(0, list(kinds))
 
 
-def _value_with_greatest(column: str, number: Column) -> Column:
-    """An aggregate: the non-null value with the greatest ``number``, ties going to the least."""
-    order = F.struct(number.isNull(), -number.cast("bigint"), column)
-    return F.min(F.when(F.isnotnull(column), order))[column]
+def athlete_retention(entries: DataFrame) -> DataFrame:
+    """Per season and year: its athletes, how many were new to the season and how many returned."""
+    usable = entries.where(none_null("id", "year") & F.col("season").isin(*SEASONS))
+    # An athlete has one row per year here, however many entries they made.
+    career = Window.partitionBy("id", "season").orderBy("year")
+    appearances = distinct_values(usable, ["id", "season", "year"]).withColumns(
+        {"previous": F.lag("year").over(career), "next": F.lead("year").over(career)}
+    )
+    figures = {
+        "n_athletes": F.lit(True),
+        "n_debutants": F.isnull("previous"),
+        "n_returned": F.isnotnull("next"),
+    }
+    counts = conditional_counts(appearances, ["season", "year"], figures)
+    return counts.withColumn("return_rate", F.col("n_returned") / F.col("n_athletes"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.conditions import all_of, varies
+from rostrum.functions.aggregates import varies
+from rostrum.functions.conditions import all_of
 from rostrum.functions.numbers import parse_number
 from rostrum.operators.aggregates import histogram
 from rostrum.operators.duplicates import fingerprinted
@@ -32,8 +33,9 @@ def measure_histograms(clean: DataFrame, width: float = 5) -> DataFrame:
 
 def box_plot_quantiles(entries: DataFrame) -> DataFrame:
     """Estimated box-plot quantiles of each ``measure`` among the distinct entries of peers."""
-    values = measure_values(unique_entries(entries, *PEERS, *MEASURES), PEERS)
-    return approx_quantiles(values, [*PEERS, "measure"], "value", BOX_PLOT)
+    rows = unique_entries(entries, *PEERS, *MEASURES)
+    quantiles = approx_quantiles(rows, PEERS, MEASURES, BOX_PLOT)
+    return quantiles.withColumnRenamed("col_name", "measure")
 
 
 def outliers(entries: DataFrame, reach: float = 3) -> DataFrame:

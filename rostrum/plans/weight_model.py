@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.conditions import varies
+from rostrum.functions.aggregates import varies
 from rostrum.functions.numbers import clamp
 from rostrum.operators.skew import Lookup
 from rostrum.plans.entries import ENTRY_KEY, MEASURES, PLAUSIBLE, is_plausible, unique_entries

@@ -47,7 +47,7 @@ HOSTS = [
 _GAPS = [None, "", "NA", " ", "na", "NA "]
 _ODD_NUMBERS = [
     *["-1", "-0.5", "+30", " 31 ", "007", "24.5", "5.", ".5", "1e2", "72,5", "60-64", "NaN"],
-    *["Infinity", "25\n", "\t25", "٢٥", "2147483648", "1" + "0" * 400, "1750", "0"],
+    *["Infinity", "25\n", "\t25", "٢٥", "2147483648", "1" + "0" * 400, "1750", "1.82", "0"],
 ]
 _ODD_TEXT = ['say "hi", then', "a\nb", "cr\rlf\r\n", " padded ", "back\\slash\\", "#1", "é", "😀"]
 _ODD_VALUES = {

@@ -11,13 +11,28 @@ from rostrum.jobs import models
 from rostrum.plans import body_types, medal_model, recommendations, weight_model
 from rostrum.plans.archive import raw_entries
 from tests.brute_force import MEDALS, area_under_roc, grouped, unique_entries
-from tests.support import assert_same_rows, entries_frame, entry, frame, tuples
+from tests.support import assert_same_rows, entries_frame, entry, frame, tuples, write_tables
 
 
 def is_plausible(row):
     return 120 <= (row["height"] or 0) <= 230 and 25 <= (row["weight"] or 0) <= 220
 
 
+def measured_athletes(data_dir):
+    return [row for row in unique_entries(data_dir) if is_plausible(row) and row["id"] is not None]
+
+
+@pytest.fixture
+def lopsided_dir(tmp_path):
+    """A third of the athletes share one body, and four lie in the far corners."""
+    chance = random.Random(6)
+    heights = [chance.gauss(175, 8) for _ in range(4_000)]
+    bodies = [(height, height - 105 + chance.gauss(0, 2)) for height in heights]
+    bodies += [(181, 77)] * 2_000 + [(120, 25), (120, 220), (230, 25), (230, 220)]
+    rows = [entry(id=n, height=f"{h:.2f}", weight=f"{w:.2f}") for n, (h, w) in enumerate(bodies)]
+    return write_tables(tmp_path, athlete_events=rows)
+
+
 def test_medal_model_beats_committee_rates_on_later_editions(spark, medium_dir, caplog):
     entries = [row for row in unique_entries(medium_dir) if row["year"] is not None]
     earlier = [row for row in entries if row["year"] < 2009]
@@ -104,7 +119,7 @@ def test_weights_from_one_training_entry_or_none(spark, known_weight, prediction
     assert_same_rows(imputed.select("predicted_weight"), [(prediction,)] * 2)
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
+@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir", "lopsided_dir"])
 def test_body_types_are_tighter_than_slices_by_height(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     bodies = measured_athletes(data_dir)
