@@ -25,10 +25,22 @@ def name_words(name: Column) -> Column:
     return F.regexp_extract_all(unmarked, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def half_keys(word: Column) -> Column:
+    """Hashes of a word's two halves. One slip spoils only one half, so the other key still meets.
+
+    A slip is a letter added, dropped or changed, or swapped with its neighbour. Halves are cut for
+    the word's own length and for one letter less, and leave out the middle, where a swap may lie.
+    """
+    sizes = [F.shiftright(F.length(word) - shorter_by, 1) for shorter_by in (1, 2)]
+    fronts = [F.xxhash64(F.lit("front"), F.left(word, size)) for size in sizes]
+    backs = [F.xxhash64(F.lit("back"), F.right(word, size)) for size in sizes]
+    return F.array_distinct(F.array(*fronts, *backs))
+
+
 def typo_keys(word: Column, shortest: int = 3) -> Column:
     """Hashes of a word and of each way to drop one letter that leaves ``shortest`` or more.
 
-    Two words share a key if they differ by one letter added, dropped, changed or moved.
+    Two words share a key if they are equal after dropping at most one letter from each.
     """
 
     def without_letter(position: Column) -> Column:

@@ -9,6 +9,8 @@ _NOTATION = {
     "bigint": r"[+-]?[0-9]+",
     "double": r"[+-]?[0-9]+(?:\.[0-9]+)?",
 }
+_DIGITS_TO_OVERFLOW = 309
+
 # A number or a range of two, perhaps followed by a metric unit or by years.
 _LOOSE_NOTATION = (
     r"(?i)\A *([0-9]+(?:\.[0-9]+)?)(?: *- *([0-9]+(?:\.[0-9]+)?))? *(?:mm|cm|m|kg|years)? *\z"
@@ -28,7 +30,9 @@ def parse_number(text: Column, data_type: str, *, padded: bool = True) -> Column
     well_written = is_number(text, data_type, padded=padded)
     number = text.try_cast(data_type)
     if data_type == "double":
-        return F.when(well_written & (F.abs(number) < float("inf")), number)
+        # Testing the length first spares all ordinary values a second conversion.
+        fits = (F.octet_length(text) < _DIGITS_TO_OVERFLOW) | (F.abs(number) < float("inf"))
+        return F.when(well_written & fits, number)
     return F.when(well_written, number)
 
 

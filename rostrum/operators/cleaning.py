@@ -22,8 +22,8 @@ def select_columns(
     rows: DataFrame, columns: Sequence[str], rename: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Pick ``columns`` in that order, renaming some of them."""
-    new_names = rename or {}
-    return rows.select(*columns).toDF(*[new_names.get(name, name) for name in columns])
+    picked = rows.select(*columns)
+    return picked.toDF(*[rename.get(name, name) for name in columns]) if rename else picked
 
 
 def recode(rows: DataFrame, target: str, rules: Sequence[Rule]) -> DataFrame:
@@ -36,7 +36,7 @@ def recode(rows: DataFrame, target: str, rules: Sequence[Rule]) -> DataFrame:
 
 def replace_values(rows: DataFrame, column: str, mapping: Mapping[Any, Any]) -> DataFrame:
     """Replace the listed values of one column."""
-    return recode(rows, column, [Rule(column, old, new) for old, new in mapping.items()])
+    return rows.replace(dict(mapping), subset=[column])
 
 
 def nullify_sentinels(

@@ -12,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.functions.aggregates import varies
+from rostrum.functions.keys import fingerprint
 from rostrum.operators.skew import Lookup
 from rostrum.sources.checkpoints import checkpoint, checkpoint_and_measure
 
-# Contraction goes on until this many links are left: 4 MB, which one task resolves in a moment.
-MAX_LINKS_IN_TASK = 250_000
+# Contraction goes on until this many links are left: 16 MB, which one task resolves in seconds.
+MAX_LINKS_IN_TASK = 1_000_000
 
 
 def links_within_groups(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,13 +26,16 @@ def links_within_groups(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Every member is linked to its group's least id only, so n members make n - 1 links.
     """
+    digest = fingerprint(keys)
+    memberships = members.withColumns(digest).select("id", *digest)
     leaders = (
-        members.groupBy(*keys)
-        .agg(F.min("id").alias("b"), F.max("id").alias("_greatest"))
-        .where(F.col("b") < F.col("_greatest"))
-        .drop("_greatest")
+        memberships.groupBy(*digest)
+        .agg(F.min("id").alias("b"), varies("id").alias("_has_several"))
+        .where("_has_several")
+        .drop("_has_several")
     )
-    return _distinct_links(Lookup(leaders, keys).join(members).withColumnRenamed("id", "a"))
+    led = Lookup(leaders, list(digest)).join(memberships)
+    return _distinct_links(led.withColumnRenamed("id", "a"))
 
 
 def connected_components(

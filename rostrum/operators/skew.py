@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 # A key with more than this share of the facts is hot. At most 1 / HOT_SHARE keys can be.
 HOT_SHARE = 0.001
 
+# Salts are hashed to tasks, so it takes several per task to load the tasks about evenly.
+_SALTS_PER_TASK = 8
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
@@ -51,7 +53,7 @@ class Lookup:
         key_hash = F.xxhash64(*self.keys)
         hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
         n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_salts = F.when(key_hash.isin(hot_hashes), n_tasks).otherwise(1)
+        n_salts = F.when(key_hash.isin(hot_hashes), n_tasks * _SALTS_PER_TASK).otherwise(1)
         # The source partition separates even identical rows, and a retried task repeats its salt.
         salted = facts.withColumn(_SALT, F.spark_partition_id() % n_salts)
         repeated = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -61,7 +63,11 @@ class Lookup:
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null, as in grouping. Keys are kept from ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    # Spark hashes a null-safe key as two fields, so plain equality is used where it is the same.
+    same_keys = all_of(
+        F.equal_null(key, other) if right.schema[key].nullable else F.col(key) == F.col(other)
+        for key, other in renamed.items()
+    )
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 

@@ -41,7 +41,10 @@ def registrations(entries: DataFrame) -> DataFrame:
     return entries.where(is_complete).select("*", birth_year())
 
 
-def cohorts(max_birth_gap: int) -> Column:
-    """One row per ``cohort``; two birth years share one exactly if at most that far apart."""
-    years = [F.col("birth_year") + later for later in range(max_birth_gap + 1)]
-    return F.explode(F.array(*years)).alias("cohort")
+def cohorts(max_birth_gap: int, width: int = 1) -> Column:
+    """One row per ``cohort`` of ``width`` years; birth years at most that far apart share one.
+
+    At a width of 1, no other birth years do.
+    """
+    years = [F.floor((F.col("birth_year") + later) / width) for later in range(max_birth_gap + 1)]
+    return F.explode(F.array_distinct(F.array(*years))).alias("cohort")

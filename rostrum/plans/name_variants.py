@@ -4,11 +4,13 @@ Names that match share a hash key, and each is paired only with the least id und
 names are compared pairwise, and a name held by a million ids gives about a million rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.aggregates import varies
-from rostrum.functions.names import name_words, typo_keys
+from rostrum.functions.names import half_keys, name_words, typo_keys
 from rostrum.operators.skew import Lookup
 from rostrum.plans.identity import cohorts, registrations
 from rostrum.sources.checkpoints import checkpoint
@@ -18,6 +20,7 @@ DIFFERENCES = ("case or spacing", "accents or punctuation", "word order", "one l
 
 _SHARED = ("sex", "noc")
 _OWN = ("id", "name", "birth_year", "sport")
+_ROUGH_COHORT_YEARS = 6
 
 
 def find_variants(entries: DataFrame, max_birth_gap: int = 2) -> DataFrame:
@@ -25,26 +28,28 @@ def find_variants(entries: DataFrame, max_birth_gap: int = 2) -> DataFrame:
 
     Both have the same sex and committee. Their birth years are at most ``max_birth_gap`` apart, or
     both are unknown and the sport is the same. Their names have the same words, regardless of
-    order, case, accents and punctuation, but for at most one letter added, dropped, changed or
-    moved. ``difference`` says how the names differ, and ``same_sport`` is further evidence for
-    whoever checks the list.
+    order, case, accents and punctuation, but for one letter added, dropped, changed or swapped.
+    ``difference`` says how the names differ, and ``same_sport`` is further evidence for whoever
+    checks the list.
     """
     people = registrations(entries).select(*_OWN, *_SHARED).distinct()
-    worded = checkpoint(people.withColumn("words", _word_set("name")))
-    keyed = checkpoint(
-        _words_with_rivals(worded, max_birth_gap)
-        .withColumn("typo_key", F.explode(typo_keys(F.col("word"))))
-        .select(*_OWN, *_SHARED, F.xxhash64("slot", "typo_key").alias("key"))
-    )
-    block = [*_SHARED, "key"]
+    words = _words_in_slots(checkpoint(people.withColumn("words", _word_set("name"))))
+    # Few words share a half with a contemporary's. Dropping the others loses no match, and saves
+    # making their many typo keys.
+    halves = _with_keys(words, half_keys, cohorts(max_birth_gap, _ROUGH_COHORT_YEARS))
+    contested = halves.groupBy("key").agg(_has_rivals()).where("has_rivals").select("key")
+    candidates = checkpoint(Lookup(contested, ["key"]).join(halves, "semi").drop("key").distinct())
+
+    keyed = _with_keys(candidates, typo_keys, cohorts(max_birth_gap))
     anchors = (
-        keyed.groupBy(*block)
+        keyed.groupBy("key")
         .agg(F.min(F.struct(*_OWN)).alias("anchor"), _has_rivals())
         .where("has_rivals")
-        .select(*block, *[F.col("anchor")[name].alias(f"matched_{name}") for name in _OWN])
+        .select("key", *[F.col("anchor")[name].alias(f"matched_{name}") for name in _OWN])
     )
     is_variant = (F.col("id") != F.col("matched_id")) & (F.col("name") != F.col("matched_name"))
-    return _best_evidence(Lookup(anchors, block).join(keyed).where(is_variant))
+    pairs = Lookup(anchors, ["key"]).join(keyed).where(is_variant)
+    return _best_evidence(pairs.drop("word", "slot", "key").distinct())
 
 
 def _word_set(name: str) -> Column:
@@ -55,24 +60,22 @@ def _has_rivals() -> Column:
     return (varies("id") & varies(F.xxhash64("name"))).alias("has_rivals")
 
 
-def _words_with_rivals(people: DataFrame, max_birth_gap: int) -> DataFrame:
-    """One row per ``word`` whose ``slot`` (cohort and other words) someone else fills too.
+def _with_keys(words: DataFrame, keys_of: Callable[[Column], Column], cohort: Column) -> DataFrame:
+    """One row per ``key``: a slot, a cohort and one of the word's own keys."""
+    expanded = words.withColumn("key", F.explode(keys_of(F.col("word")))).select("*", cohort)
+    return expanded.withColumn("key", F.xxhash64("slot", "cohort", "key")).drop("cohort")
 
-    Few words have a rival, which saves making the many typo keys of all the others.
-    """
+
+def _words_in_slots(people: DataFrame) -> DataFrame:
+    """One row per ``word``, with a ``slot`` for all that must be equal, the other words too."""
     all_words = F.aggregate(
         "words", F.lit(0).cast("bigint"), lambda total, word: total.bitwiseXOR(F.xxhash64(word))
     )
     other_words = F.col("all_words").bitwiseXOR(F.xxhash64("word"))
     sport_if_undated = F.when(F.isnull("birth_year"), F.col("sport"))
-    slots = (
-        people.withColumn("all_words", all_words)
-        .select("*", F.explode("words").alias("word"))
-        .select("*", cohorts(max_birth_gap))
-        .withColumn("slot", F.xxhash64(*_SHARED, "cohort", sport_if_undated, other_words))
-    )
-    contested = slots.groupBy("slot").agg(_has_rivals()).where("has_rivals").select("slot")
-    return Lookup(contested, ["slot"]).join(slots, "semi")
+    slot = F.xxhash64(*_SHARED, sport_if_undated, other_words).alias("slot")
+    words = people.withColumn("all_words", all_words).withColumn("word", F.explode("words"))
+    return words.select(*_OWN, *_SHARED, "word", slot)
 
 
 def _best_evidence(pairs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rostrum.functions import significance
 from rostrum.functions.conditions import all_of, any_missing, any_of, names_where
 from rostrum.functions.keys import composite_key, fingerprint
-from rostrum.functions.names import name_words, typo_keys
+from rostrum.functions.names import half_keys, name_words, typo_keys
 from rostrum.functions.numbers import bin_start, clamp, parse_number, ratio
 from tests.support import frame, tuples
 
@@ -95,6 +95,23 @@ def test_typo_keys_meet_for_one_slip_only(spark):
     assert not keys[-2] & keys[-1]
 
 
+def test_half_keys_survive_every_single_slip(spark):
+    pairs = [
+        (word, slipped)
+        for word in ("abcdefghij"[:length] for length in range(2, 11))
+        for head, tail in ((word[:at], word[at:]) for at in range(len(word) + 1))
+        for slipped in (
+            head + "x" + tail,
+            head + tail[1:],
+            head + "x" + tail[1:],
+            head + tail[1::-1] + tail[2:],
+        )
+    ]
+    words = frame(spark, pairs, "word string, slipped string")
+    meet = F.arrays_overlap(half_keys(F.col("word")), half_keys(F.col("slipped")))
+    assert tuples(words.where(~meet)) == []
+
+
 def test_p_values_match_closed_forms(spark):
     statistics = [0.0, 0.5, 2.0, 4.0]
     closed_forms = [

@@ -96,11 +96,10 @@ def test_both_ways_of_joining_a_lookup_agree(spark, limit):
 
 
 def test_identical_facts_of_a_hot_key_are_shared_between_tasks(spark, no_broadcasts):
-    facts = spark.range(0, 48_000, 1, 16).selectExpr("if(id % 2 = 0, 0, id) AS id")
+    facts = spark.range(0, 48_000, 1, 64).selectExpr("if(id % 2 = 0, 0, id) AS id")
     lookup = Lookup(spark.range(48_000), ["id"])
     with settings(spark, FIXED_PARTITIONS):
         assert largest_partition_share(facts.join(lookup.rows, "id")) > 0.5
-        # Salts are hashed to tasks, so a task may get two of the hot key's eight parts.
         assert largest_partition_share(lookup.join(facts)) < 0.2
 
 
