@@ -61,7 +61,7 @@ def measure_histograms(spark: SparkSession, data_dir: str, width: float = 5) ->
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate box-plot quantiles of age, height and weight per sport and sex."""
+    """Give box-plot quantiles of age, height and weight per sport and sex."""
     return physique.box_plot_quantiles(raw_entries(spark, data_dir))
 
 

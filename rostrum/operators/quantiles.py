@@ -18,7 +18,7 @@ _BANDS_PER_LOG_UNIT = 1024
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Per group and named fraction q, the value at position ceil(q * n) of its n sorted values.
+    """Per group: ``n_values``, and for each named fraction q the value at position ceil(q * n).
 
     Equal values are counted, and neighbouring ones pooled into bands. A running total over a
     group's bands finds those that hold a wanted position, and only they are looked into.
@@ -47,10 +47,11 @@ def exact_quantiles(
         "_last_position", F.col("_before") + F.sum("_n").over(within_band)
     )
     return ranked.groupBy(*keys).agg(
+        F.max("_total").alias("n_values"),
         *[
             F.min(F.when(F.col("_last_position") >= position, value)).alias(name)
             for name, position in positions.items()
-        ]
+        ],
     )
 
 

@@ -1,17 +1,18 @@
-"""Estimates from sketches of fixed size, which need no shuffle of the values themselves."""
+"""Distinct counts from sketches of fixed size, which need no shuffle of the values themselves."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.conditions import names_where
 from rostrum.operators.filters import filter_not_null
+from rostrum.operators.reshape import with_blank_row
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8 percent.
 REGISTER_BITS = 14
-# A quantile's position is off by at most 1 / QUANTILE_ACCURACY of its group.
-QUANTILE_ACCURACY = 1_000
+# Sketches are merged in two steps, so that no task has to take one from every other task.
+_TASKS_PER_BUNDLE = 1_000
 
 
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
@@ -20,12 +21,22 @@ def approx_distinct_counts(rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("col_name"),
             F.count(name).alias("non_null"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(name, REGISTER_BITS)).alias("approx_distinct"),
+            F.hll_sketch_agg(name, REGISTER_BITS).alias("sketch"),
         )
         for name in rows.columns
     ]
-    hashes = _hashed(rows, rows.columns)
-    return hashes.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+    return (
+        _in_bundles(with_blank_row(rows), rows.columns)
+        .groupBy("_bundle")
+        .agg(F.array(*profiles).alias("columns"))
+        .select(F.inline("columns"))
+        .groupBy("col_name")
+        .agg(
+            F.sum("non_null").alias("non_null"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+        .orderBy(F.array_position(F.lit(rows.columns), F.col("col_name")))
+    )
 
 
 def approx_distinct_cube(
@@ -38,8 +49,8 @@ def approx_distinct_cube(
     """
     in_use = names_where({key: F.grouping(key) == 0 for key in keys}, separator="_")
     return (
-        _hashed(filter_not_null(rows, column), [column])
-        .groupBy(*keys)
+        _in_bundles(filter_not_null(rows, column).select(*keys, column), [column])
+        .groupBy(*keys, "_bundle")
         .agg(F.hll_sketch_agg(column, REGISTER_BITS).alias("_sketch"))
         .cube(*keys)
         .agg(
@@ -50,30 +61,8 @@ def approx_distinct_cube(
     )
 
 
-def approx_quantiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Mapping[str, float]
-) -> DataFrame:
-    """Per group and ``col_name``: the exact ``n_values``, and a value near each named quantile."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("col_name"),
-            F.count(name).alias("n_values"),
-            F.percentile_approx(name, list(fractions.values()), QUANTILE_ACCURACY)
-            .cast("array<double>")
-            .alias("estimates"),
-        )
-        for name in columns
-    ]
-    named = [F.col("estimates")[index].alias(name) for index, name in enumerate(fractions)]
-    return (
-        rows.groupBy(*keys)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(*keys, F.inline("summaries"))
-        .where(F.col("n_values") > 0)
-        .select(*keys, "col_name", "n_values", *named)
-    )
-
-
-def _hashed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Hashing first admits every type, and empty text, which a sketch itself would skip."""
-    return rows.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns})
+def _in_bundles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Hash ``columns``, which admits every type and empty text, and add each task's ``_bundle``."""
+    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns}
+    bundle = F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE)
+    return rows.withColumns({**hashes, "_bundle": bundle})

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from rostrum.functions.conditions import all_of
+from rostrum.operators.aggregates import count_by
+from rostrum.operators.ordering import top_k
 from rostrum.sources.checkpoints import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.rostrum.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 
-# A key with more than this share of the facts is hot. At most 1 / HOT_SHARE keys can be.
-HOT_SHARE = 0.001
+# The most frequent keys are salted. Any other key has few facts, or under a thousandth of them.
+MAX_HOT_KEYS = 1_000
+MIN_HOT_FACTS = 1_000
 
 # Salts are hashed to tasks, so it takes several per task to load the tasks about evenly.
 _SALTS_PER_TASK = 8
@@ -51,7 +54,9 @@ class Lookup:
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
         key_hash = F.xxhash64(*self.keys)
-        hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+        sizes = count_by(facts.select(key_hash.alias("key")), ["key"])
+        hot = top_k(sizes.where(F.col("count") >= MIN_HOT_FACTS), "count", MAX_HOT_KEYS)
+        hot_hashes = [row.key for row in hot.collect()]
         n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_salts = F.when(key_hash.isin(hot_hashes), n_tasks * _SALTS_PER_TASK).otherwise(1)
         # The source partition separates even identical rows, and a retried task repeats its salt.

@@ -10,7 +10,6 @@ from rostrum.operators.aggregates import histogram
 from rostrum.operators.duplicates import fingerprinted
 from rostrum.operators.quantiles import exact_quantiles
 from rostrum.operators.sampling import stratified_sample
-from rostrum.operators.sketches import approx_quantiles
 from rostrum.operators.skew import Lookup
 from rostrum.plans.entries import (
     ENTRY_KEY,
@@ -32,17 +31,18 @@ def measure_histograms(clean: DataFrame, width: float = 5) -> DataFrame:
 
 
 def box_plot_quantiles(entries: DataFrame) -> DataFrame:
-    """Estimated box-plot quantiles of each ``measure`` among the distinct entries of peers."""
-    rows = unique_entries(entries, *PEERS, *MEASURES)
-    quantiles = approx_quantiles(rows, PEERS, MEASURES, BOX_PLOT)
-    return quantiles.withColumnRenamed("col_name", "measure")
+    """Box-plot quantiles of each ``measure`` among the distinct entries of peers.
+
+    Estimates would do, but measures take so few values that counting them is cheaper than merging
+    a sketch from every task, and the quantiles come out exact.
+    """
+    return _peer_quantiles(entries, BOX_PLOT)
 
 
 def outliers(entries: DataFrame, reach: float = 3) -> DataFrame:
     """Measures more than ``reach`` interquartile ranges outside the exact quartiles of peers."""
     group = [*PEERS, "measure"]
-    values = measure_values(unique_entries(entries, *PEERS, *MEASURES), PEERS)
-    quartiles = Lookup(exact_quantiles(values, group, "value", {"q1": 0.25, "q3": 0.75}), group)
+    quartiles = Lookup(_peer_quantiles(entries, {"q1": 0.25, "q3": 0.75}), group)
 
     # The second pass tests raw rows, and so has only the few outliers to deduplicate.
     rows = fingerprinted(entries, [*ENTRY_KEY, *PEERS, *MEASURES])
@@ -81,3 +81,8 @@ def chart_sample(entries: DataFrame, per_sex: int = 2_000) -> DataFrame:
     eligible = fingerprinted(entries.where(has_body), shown).distinct()
     sample = stratified_sample(eligible, "sex", SEXES, per_sex)
     return with_numeric_measures(sample.select(*shown, "n_eligible"))
+
+
+def _peer_quantiles(entries: DataFrame, fractions: dict[str, float]) -> DataFrame:
+    values = measure_values(unique_entries(entries, *PEERS, *MEASURES), PEERS)
+    return exact_quantiles(values, [*PEERS, "measure"], "value", fractions)

@@ -85,10 +85,16 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add ``rows``, all or none of them, and return their number."""
-        if self.exists() and self.read().dtypes != rows.dtypes:
+        latest = self.folders()[-1:]
+        if latest and self._load(latest).dtypes != rows.dtypes:
             raise ValueError(f"columns {rows.dtypes} do not match those of table {self.name}")
         return self._write(rows, "append", batch_id)
 
+    def compact(self) -> int:
+        """Fold all appends into one write, which keeps track of the last batch of a stream."""
+        last_batch = max((write.batch_id for write in self._writes()), default=-1)
+        return self.replace(self.read(), last_batch if last_batch >= 0 else None)
+
     def _write(self, rows: DataFrame, mode: str, batch_id: int | None) -> int:
         number = max((write.number for write in self._writes()), default=0) + 1
         batch = "" if batch_id is None else f"-batch{batch_id}"

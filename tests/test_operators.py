@@ -159,7 +159,8 @@ def test_exact_quantiles_equal_those_of_a_sorted_list(spark):
     def quantiles(values):
         return [sorted(values)[max(math.ceil(q * len(values)), 1) - 1] for q in fractions.values()]
 
-    assert set(tuples(found)) == {(key, *quantiles(values)) for key, values in groups.items()}
+    expected = {(key, len(values), *quantiles(values)) for key, values in groups.items()}
+    assert set(tuples(found)) == expected
 
 
 def test_changes_replace_delete_and_insert(spark):

@@ -9,7 +9,7 @@ from rostrum.jobs import audits, exploration, files, profiling, reports, updates
 from rostrum.operators.joins import left_lookup
 from rostrum.operators.layout import partition_profile
 from rostrum.operators.ordering import sort_by
-from rostrum.operators.skew import BROADCAST_LIMIT_SETTING, Lookup
+from rostrum.operators.skew import BROADCAST_LIMIT_SETTING, MIN_HOT_FACTS, Lookup
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, settings
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
@@ -84,11 +84,11 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, no_broadcasts):
 
 @pytest.mark.parametrize("limit", [10_000, -1], ids=["broadcast", "salted"])
 def test_both_ways_of_joining_a_lookup_agree(spark, limit):
-    facts = frame(spark, [("hot",)] * 50 + [(None,), ("other",)], "key string")
+    facts = frame(spark, [("hot",)] * MIN_HOT_FACTS + [(None,), ("other",)], "key string")
     attributes = frame(spark, [("hot", 1), (None, 2), ("unused", 3)], "key string, value int")
     with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
         lookup = Lookup(attributes, ["key"])
-    matches = [("hot", 1)] * 50 + [(None, 2)]
+    matches = [("hot", 1)] * MIN_HOT_FACTS + [(None, 2)]
     assert_same_rows(lookup.join(facts), matches)
     assert_same_rows(lookup.join(facts, "left"), [*matches, ("other", None)])
     assert_same_rows(lookup.join(facts, "semi"), [(key,) for key, _ in matches])

@@ -27,6 +27,17 @@ def test_a_table_is_its_last_replacement_plus_later_appends(spark, warehouse):
     assert ids(table) == ids(warehouse.table("numbers")) == [0, 1, 5]
 
 
+def test_compacting_keeps_the_rows_and_the_last_batch(spark, warehouse):
+    table = warehouse.table("numbers")
+    for batch_id in range(3):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    for _ in range(2):
+        assert table.compact() == 3
+    assert len(table.folders()) == len(table.superseded_folders()) == 1
+    assert ids(table) == [0, 1, 2]
+    assert table.has_batch(2) and not table.has_batch(3)
+
+
 def test_a_table_can_be_rewritten_from_itself(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(3))
