@@ -33,7 +33,7 @@ def find_variants(entries: DataFrame, max_birth_gap: int = 2) -> DataFrame:
     checks the list.
     """
     people = registrations(entries).select(*_OWN, *_SHARED).distinct()
-    words = _words_in_slots(checkpoint(people.withColumn("words", _word_set("name"))))
+    words = _words_in_slots(people)
     # Few words share a half with a contemporary's. Dropping the others loses no match, and saves
     # making their many typo keys.
     halves = _with_keys(words, half_keys, cohorts(max_birth_gap, _ROUGH_COHORT_YEARS))
@@ -52,12 +52,10 @@ def find_variants(entries: DataFrame, max_birth_gap: int = 2) -> DataFrame:
     return _best_evidence(pairs.drop("word", "slot", "key").distinct())
 
 
-def _word_set(name: str) -> Column:
-    return F.sort_array(F.array_distinct(name_words(F.col(name))))
-
-
 def _has_rivals() -> Column:
-    return (varies("id") & varies(F.xxhash64("name"))).alias("has_rivals")
+    """Whether a key has several ids, and several words or, for the blank word, several names."""
+    spelling = F.when(F.col("word") == "", F.col("name")).otherwise(F.col("word"))
+    return (varies("id") & varies(F.xxhash64(spelling))).alias("has_rivals")
 
 
 def _with_keys(words: DataFrame, keys_of: Callable[[Column], Column], cohort: Column) -> DataFrame:
@@ -67,14 +65,19 @@ def _with_keys(words: DataFrame, keys_of: Callable[[Column], Column], cohort: Co
 
 
 def _words_in_slots(people: DataFrame) -> DataFrame:
-    """One row per ``word``, with a ``slot`` for all that must be equal, the other words too."""
+    """One row per ``word``, with a ``slot`` for all that must be equal, the other words too.
+
+    Every name also gets a blank word, in whose slot the names with the very same words meet.
+    """
+    with_blank = F.array_union(name_words(F.col("name")), F.lit([""]))
+    worded = checkpoint(people.withColumn("words", with_blank)).where(F.size("words") > 1)
     all_words = F.aggregate(
         "words", F.lit(0).cast("bigint"), lambda total, word: total.bitwiseXOR(F.xxhash64(word))
     )
     other_words = F.col("all_words").bitwiseXOR(F.xxhash64("word"))
     sport_if_undated = F.when(F.isnull("birth_year"), F.col("sport"))
     slot = F.xxhash64(*_SHARED, sport_if_undated, other_words).alias("slot")
-    words = people.withColumn("all_words", all_words).withColumn("word", F.explode("words"))
+    words = worded.withColumn("all_words", all_words).withColumn("word", F.explode("words"))
     return words.select(*_OWN, *_SHARED, "word", slot)
 
 
@@ -84,16 +87,22 @@ def _best_evidence(pairs: DataFrame) -> DataFrame:
     def tidied(name: str) -> Column:
         return F.regexp_replace(F.lower(name), r"\s", "")
 
+    words, matched_words = F.col("words"), F.col("matched_words")
+    n_new_words = F.size(F.array_except(words, matched_words))
     distance = (
         F.when(tidied("name") == tidied("matched_name"), 0)
-        .when(name_words(F.col("name")) == name_words(F.col("matched_name")), 1)
-        .when(_word_set("name") == _word_set("matched_name"), 2)
+        .when(words == matched_words, 1)
+        .when(n_new_words == 0, 2)
         .otherwise(3)
     )
+    # Keys are hashes, so unrelated names can meet by chance in a very large archive.
+    confirmed = pairs.withColumns(
+        {"words": name_words(F.col("name")), "matched_words": name_words(F.col("matched_name"))}
+    ).where(n_new_words <= 1)
     other_sport = ~(F.col("sport") == F.col("matched_sport")).eqNullSafe(True)
     shown = ["name", "matched_name", *_SHARED, "birth_year", "matched_birth_year"]
     evidence = F.struct(other_sport.alias("other_sport"), distance.alias("distance"), *shown)
-    best = pairs.groupBy("id", "matched_id").agg(F.min(evidence).alias("best"))
+    best = confirmed.groupBy("id", "matched_id").agg(F.min(evidence).alias("best"))
     return best.select(
         "id",
         "matched_id",

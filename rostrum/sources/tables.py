@@ -27,7 +27,8 @@ def stream_table(
     # A stream's path must be a folder or a pattern. Braces make a pattern that fits a file too.
     pattern = posixpath.join(data_dir, f"{{{name}.parquet}}")
     reader = spark.readStream.schema(schemas.BY_TABLE[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default Spark would silently skip a late file that is a week older than the newest one.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(pattern)
 
 
 def temp_view(rows: DataFrame, name: str) -> DataFrame:

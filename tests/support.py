@@ -64,12 +64,13 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path, table: str, rows: Iterable[Mapping | tuple]) -> None:
+def add_file(folder: Path, table: str, rows: Iterable[Mapping | tuple]) -> Path:
     """Let one more file of a table arrive."""
     table_folder = folder / f"{table}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     file = table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet"
     pq.write_table(_arrow_table(rows, schemas.BY_TABLE[table]), file)
+    return file
 
 
 def read_rows(data_dir: str, table: str = "athlete_events") -> list[dict]:

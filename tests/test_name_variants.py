@@ -69,6 +69,12 @@ def test_planted_slips_are_all_found_anywhere_in_a_name(spark):
     assert_same_rows(find_variants(entries_frame(spark, rows)).select("id", "matched_id"), planted)
 
 
+def test_a_very_long_name_is_matched_as_a_whole(spark):
+    name = " ".join(f"word{number}" for number in range(20_000))
+    rows = [entry(id=n, name=text) for n, text in enumerate([name, name.upper(), f"{name} junior"])]
+    assert tuples(find_variants(entries_frame(spark, rows)).select("id", "matched_id")) == [(1, 0)]
+
+
 def test_a_name_held_by_many_ids_gives_one_row_per_variant(spark):
     rows = [entry(id=number, name=NAME.upper() if number % 2 else NAME) for number in range(2_000)]
     found = tuples(find_variants(entries_frame(spark, rows)).select("id", "matched_id"))

@@ -1,5 +1,7 @@
 """Streams end in the same table however their input is batched, stopped and replayed."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -89,6 +91,14 @@ def test_late_messages_neither_overwrite_nor_revive(
     assert 1 in n_folders[1:]
 
 
+def test_a_file_that_arrives_years_late_still_counts(spark, tmp_path, warehouse):
+    job = updates.stream_medals_by_team
+    data_dir = write_tables(tmp_path, athlete_events=[entry(id=1)])
+    job(spark, data_dir, warehouse.root)
+    os.utime(add_file(tmp_path, "athlete_events", [entry(id=2)]), (1, 1))
+    assert job(spark, data_dir, warehouse.root).first().n_entries == 2
+
+
 def test_a_running_stream_picks_up_new_files_and_changes_no_settings(spark, tmp_path, warehouse):
     table = warehouse.table("standings")
     settings_before = spark.conf.getAll
