@@ -39,9 +39,13 @@ def parse_number(text: Column, data_type: str, *, padded: bool = True) -> Column
 def parse_loosely(text: Column) -> Column:
     """What a person would read: '72,5' is 72.5, '180 cm' is 180 and '60-64' is 62."""
     with_point = F.replace(text, F.lit(","), F.lit("."))
-    parts = [F.regexp_extract(with_point, _LOOSE_NOTATION, group) for group in (1, 2)]
-    first, second = (F.nullif(part, F.lit("")).cast("double") for part in parts)
-    return F.coalesce((second + first) / 2, first)
+    first, second = (F.regexp_extract(with_point, _LOOSE_NOTATION, group) for group in (1, 2))
+    return (
+        F.when(is_number(text, "double"), text.cast("double"))
+        .when(first == "", None)
+        .when(second == "", first.cast("double"))
+        .otherwise((first.cast("double") + second.cast("double")) / 2)
+    )
 
 
 def bin_start(value: Column, width: float) -> Column:

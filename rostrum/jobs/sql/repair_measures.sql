@@ -2,10 +2,13 @@ WITH loose AS (
     SELECT
         text,
         number,
-        list_avg([n::DOUBLE FOR n IN regexp_extract_all(replace(text, ',', '.'), '[0-9.]+')]) AS x
+        coalesce(
+            number,
+            list_avg([n::DOUBLE FOR n IN regexp_extract_all(replace(text, ',', '.'), '[0-9.]+')])
+        ) AS x
     FROM (
         SELECT * FROM readings
-        WHERE lower(text) SIMILAR TO
+        WHERE number IS NOT NULL OR lower(text) SIMILAR TO
             ' *[0-9]+([.,][0-9]+)?( *- *[0-9]+([.,][0-9]+)?)? *(mm|cm|m|kg|years)? *'
     )
 ),

@@ -6,7 +6,7 @@ from tests.support import assert_same_rows, entries_frame, entry, frame, tuples
 
 def test_measures_are_recovered_where_a_person_could(spark):
     cases = {
-        ("24", " 170", "60.5"): (24, 170.0, 60.5, "", ""),
+        ("+24", " 170", "60.5"): (24, 170.0, 60.5, "", ""),
         ("24.5", "180 cm", "72,5"): (24, 180.0, 72.5, "age,height,weight", ""),
         ("NA", "1.75 M", "60-64"): (None, 175.0, 62.0, "height,weight", ""),
         ("240", "1750", "705"): (None, 175.0, 70.5, "height,weight", "age"),
