@@ -1,8 +1,8 @@
 """Connected components: which ids belong together through chains of links.
 
-Large graphs shrink by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Each new ranking removes a constant share of the nodes on average, so
-even one long chain takes only logarithmically many steps.
+The graph shrinks by randomised contraction until no link is left (Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020). Each new ranking removes a constant share of the
+nodes on average, so even one long chain takes only logarithmically many steps.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,9 +17,6 @@ from rostrum.functions.keys import fingerprint
 from rostrum.operators.skew import Lookup
 from rostrum.sources.checkpoints import checkpoint, checkpoint_and_measure
 
-# Contraction goes on until this many links are left: 16 MB, which one task resolves in seconds.
-MAX_LINKS_IN_TASK = 1_000_000
-
 
 def links_within_groups(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Links ``a``, ``b`` that connect all ``id`` values that share the ``keys``.
@@ -38,23 +35,21 @@ def links_within_groups(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _distinct_links(led.withColumnRenamed("id", "a"))
 
 
-def connected_components(
-    ids: DataFrame, links: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK
-) -> DataFrame:
+def connected_components(ids: DataFrame, links: DataFrame) -> DataFrame:
     """For each distinct ``id``: its ``component``, named by its least id, and that one's ``size``.
 
     ``links`` has two 64-bit id columns, ``a`` and ``b``. An id without links stands alone.
     """
     steps = []
-    links, measured = checkpoint_and_measure(links, n_links=F.count("*"))
-    while measured["n_links"] > max_links_in_task:
+    links = checkpoint(links)
+    while True:
         merges = Lookup(_choose_roots(links, step=len(steps)), ["id"])
-        links, measured = checkpoint_and_measure(_contract(links, merges), n_links=F.count("*"))
         steps.append(merges.rows)
+        links, measured = checkpoint_and_measure(_contract(links, merges), n_links=F.count("*"))
+        if not measured["n_links"]:
+            break
 
-    components = _resolve_in_task(links)
-    if steps:
-        components = _name_components(_undo_contraction(components, steps))
+    components = _name_components(_undo_contraction(steps))
     labelled = Lookup(components, ["id"]).join(ids.select("id").distinct(), "left")
     return labelled.select(
         "id",
@@ -69,19 +64,34 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _choose_roots(links: DataFrame, step: int) -> DataFrame:
-    """Let every ``id`` merge into a ``root``: the first in rank of itself and its neighbours.
+    """Let every ``id`` merge into a ``root``: the first in rank that it reaches in any one batch.
 
-    Ranking by id at first collapses each group onto its least id at once. Random ranks then break
-    up chains. Each is used twice, since a node that has just absorbed many will absorb many more.
+    That is at least the first among its neighbours. Ranking by id at first collapses each group
+    onto its least id at once, and random ranks then break up chains.
     """
-    seed = step // 2
+
+    # Defined here so that it travels with the task and executors need not import this package.
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A hash of one 64-bit number is a permutation, so a rank stands for one id.
+            ranks = np.column_stack([batch["a_rank"], batch["b_rank"]])
+            _, first_seen, ends = np.unique(ranks, return_index=True, return_inverse=True)
+            ids = np.column_stack([batch["a"], batch["b"]]).ravel()[first_seen]
+            ends, parent = ends.reshape(-1, 2), np.arange(len(ids))
+            while len(ends):
+                np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
+                while (parent != parent[parent]).any():
+                    parent = parent[parent]
+                ends = parent[ends]
+                ends = ends[ends[:, 0] != ends[:, 1]]
+            yield pa.record_batch([ids, ids[parent]], names=["id", "root"])
 
     def rank(column: str) -> Column:
-        return F.xxhash64(F.lit(seed), column) if seed else F.col(column)
+        return F.xxhash64(F.lit(step), column) if step else F.col(column)
 
-    first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = links.select(first_end.alias("root"), F.explode(F.array("a", "b")).alias("id"))
-    return ends.groupBy("id").agg(F.min_by("root", rank("root")).alias("root"))
+    ranked = links.select("a", "b", rank("a").alias("a_rank"), rank("b").alias("b_rank"))
+    offers = ranked.mapInArrow(combine, "id bigint, root bigint")
+    return offers.groupBy("id").agg(F.min_by("root", rank("root")).alias("root"))
 
 
 def _contract(links: DataFrame, merges: Lookup) -> DataFrame:
@@ -91,10 +101,10 @@ def _contract(links: DataFrame, merges: Lookup) -> DataFrame:
     return _distinct_links(links)
 
 
-def _undo_contraction(remainder: DataFrame, steps: Sequence[DataFrame]) -> DataFrame:
-    """Carry labels from the contracted graph back to every original ``id``, as its ``root``."""
-    labels = remainder.select("id", F.col("component").alias("root"))
-    for merges in reversed(steps):
+def _undo_contraction(steps: Sequence[DataFrame]) -> DataFrame:
+    """Carry the last roots back to every original ``id``, as its ``root``."""
+    *earlier, labels = steps
+    for merges in reversed(earlier):
         later = Lookup(labels.toDF("root", "label"), ["root"])
         labels = later.join(merges, "left").select("id", F.coalesce("label", "root").alias("root"))
     return checkpoint(labels)
@@ -103,26 +113,3 @@ def _undo_contraction(remainder: DataFrame, steps: Sequence[DataFrame]) -> DataF
 def _name_components(labels: DataFrame) -> DataFrame:
     names = labels.groupBy("root").agg(F.min("id").alias("component"), F.count("*").alias("size"))
     return Lookup(names, ["root"]).join(labels).drop("root")
-
-
-def _resolve_in_task(links: DataFrame) -> DataFrame:
-    """``id``, ``component`` and ``size`` for a graph known to be small."""
-
-    # Defined here so that it travels with the task and executors need not import this package.
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        ids, positions = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends = positions.reshape(-1, 2)
-        parent = np.arange(len(ids))
-        while len(ends):
-            np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-            ends = parent[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        sizes = np.bincount(parent)[parent]
-        yield pa.record_batch([ids, ids[parent], sizes], names=["id", "component", "size"])
-
-    return links.coalesce(1).mapInArrow(resolve, "id bigint, component bigint, size bigint")

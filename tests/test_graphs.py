@@ -11,7 +11,7 @@ from rostrum.operators.rating import rate_competitors
 from rostrum.plans import identity
 from tests import brute_force
 from tests.brute_force import MEDALS, MISSING
-from tests.support import assert_same_rows, entries_frame, entry, frame, read_rows
+from tests.support import assert_same_rows, entries_frame, entry, frame, read_rows, settings
 
 
 def tangled_graph():
@@ -23,20 +23,19 @@ def tangled_graph():
     return ids, [*chain, *star, *scattered, chain[0], (ids[399], ids[399])]
 
 
-@pytest.mark.parametrize("max_links_in_task", [1_000, 40], ids=["in one task", "contracted"])
-def test_components_of_chains_stars_and_strays(spark, max_links_in_task):
+@pytest.mark.parametrize("links_per_batch", [1, 10_000])
+def test_components_of_chains_stars_and_strays(spark, links_per_batch):
     ids, links = tangled_graph()
-    found = connected_components(
-        frame(spark, [(node,) for node in ids * 2], "id bigint"),
-        frame(spark, links, "a bigint, b bigint"),
-        max_links_in_task,
-    )
+    nodes = frame(spark, [(node,) for node in ids * 2], "id bigint")
+    edges = frame(spark, links, "a bigint, b bigint")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
+        found = connected_components(nodes, edges)
     assert_same_rows(found, brute_force.components(ids, links))
 
 
-def test_contraction_alone_finishes_without_broadcasts(spark, no_broadcasts):
+def test_contraction_finishes_without_broadcasts(spark, no_broadcasts):
     links = [(0, 1), (1, 2), (2, 3), (3, 4), (6, 7)]
-    found = connected_components(spark.range(9), frame(spark, links, "a bigint, b bigint"), 0)
+    found = connected_components(spark.range(9), frame(spark, links, "a bigint, b bigint"))
     assert_same_rows(found, brute_force.components(range(9), links))
 
 
