@@ -1,5 +1,7 @@
 """Joining facts to a computed table, when neither its size nor the spread of keys is known."""
 
+import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +16,14 @@ from rostrum.sources.checkpoints import checkpoint_and_measure
 BROADCAST_LIMIT_SETTING = "spark.rostrum.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 
-# The most frequent keys are salted. Any other key has few facts, or under a thousandth of them.
+# A key with more facts than this is hot, and gets one salt for every so many.
+ROWS_PER_TASK_SETTING = "spark.rostrum.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+# Only the most frequent keys are salted; any other has under a thousandth of the facts.
 MAX_HOT_KEYS = 1_000
-MIN_HOT_FACTS = 1_000
 
-# Salts are hashed to tasks, so it takes several per task to load the tasks about evenly.
-_SALTS_PER_TASK = 8
+# Hot keys are found in a sample that holds this many facts for each salt.
+_SAMPLED_PER_SALT = 1_000
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
@@ -28,7 +32,7 @@ class Lookup:
     """Rows with a unique key, computed once and measured, for joining to any number of facts.
 
     Up to ``spark.rostrum.broadcastLimitBytes`` the rows are broadcast and the facts stay where they
-    are. Beyond it both sides are shuffled, with the facts of hot keys salted over all tasks.
+    are. Beyond it both sides are shuffled, with hot keys salted in proportion to their facts.
 
     Further named aggregates over the rows are evaluated in the same pass and kept in ``totals``.
     """
@@ -53,18 +57,25 @@ class Lookup:
         return self._salted_join(facts, how)
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
-        key_hash = F.xxhash64(*self.keys)
-        sizes = count_by(facts.select(key_hash.alias("key")), ["key"])
-        hot = top_k(sizes.where(F.col("count") >= MIN_HOT_FACTS), "count", MAX_HOT_KEYS)
-        hot_hashes = [row.key for row in hot.collect()]
-        n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_salts = F.when(key_hash.isin(hot_hashes), n_tasks * _SALTS_PER_TASK).otherwise(1)
+        key_hash = F.xxhash64(*self.keys).cast("string")
+        hot = F.from_json(F.lit(json.dumps(salts_of_hot_keys(facts, key_hash))), "map<string, int>")
+        n_salts = F.coalesce(hot[key_hash], F.lit(1))
         # The source partition separates even identical rows, and a retried task repeats its salt.
         salted = facts.withColumn(_SALT, F.spark_partition_id() % n_salts)
         repeated = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return join_nulls_equal(salted, repeated, [*self.keys, _SALT], how).drop(_SALT)
 
 
+def salts_of_hot_keys(facts: DataFrame, key: Column) -> dict:
+    """For each hot value of ``key``, the number of tasks that its facts would fill."""
+    conf = facts.sparkSession.conf
+    rows_per_task = int(conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    per_salt = min(rows_per_task, _SAMPLED_PER_SALT)
+    sample = facts.select(key.alias("key")).sample(per_salt / rows_per_task, seed=0)
+    hot = top_k(count_by(sample, ["key"]).where(F.col("count") > per_salt), "count", MAX_HOT_KEYS)
+    return {value: math.ceil(count / per_salt) for value, count in hot.collect()}
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null, as in grouping. Keys are kept from ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostrum.jobs import audits, exploration, files, profiling, reports, updates
+from rostrum.operators import skew
 from rostrum.operators.joins import left_lookup
 from rostrum.operators.layout import partition_profile
 from rostrum.operators.ordering import sort_by
-from rostrum.operators.skew import BROADCAST_LIMIT_SETTING, MIN_HOT_FACTS, Lookup
+from rostrum.operators.skew import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING, Lookup
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, settings
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
@@ -84,21 +85,29 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, no_broadcasts):
 
 @pytest.mark.parametrize("limit", [10_000, -1], ids=["broadcast", "salted"])
 def test_both_ways_of_joining_a_lookup_agree(spark, limit):
-    facts = frame(spark, [("hot",)] * MIN_HOT_FACTS + [(None,), ("other",)], "key string")
+    facts = frame(spark, [("hot",)] * 1_000 + [(None,), ("other",)], "key string")
     attributes = frame(spark, [("hot", 1), (None, 2), ("unused", 3)], "key string, value int")
     with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
         lookup = Lookup(attributes, ["key"])
-    matches = [("hot", 1)] * MIN_HOT_FACTS + [(None, 2)]
-    assert_same_rows(lookup.join(facts), matches)
-    assert_same_rows(lookup.join(facts, "left"), [*matches, ("other", None)])
-    assert_same_rows(lookup.join(facts, "semi"), [(key,) for key, _ in matches])
-    assert_same_rows(lookup.join(facts, "anti"), [("other",)])
+    matches = [("hot", 1)] * 1_000 + [(None, 2)]
+    with settings(spark, {ROWS_PER_TASK_SETTING: 100}):
+        assert_same_rows(lookup.join(facts), matches)
+        assert_same_rows(lookup.join(facts, "left"), [*matches, ("other", None)])
+        assert_same_rows(lookup.join(facts, "semi"), [(key,) for key, _ in matches])
+        assert_same_rows(lookup.join(facts, "anti"), [("other",)])
+
+
+@pytest.mark.parametrize("n_tasks", [2, 500])
+def test_copies_of_lookup_rows_follow_key_counts_not_the_number_of_tasks(spark, n_tasks):
+    facts = frame(spark, [("hot",)] * 950 + [("warm",)] * 101 + [("cold",)] * 100, "key string")
+    with settings(spark, {ROWS_PER_TASK_SETTING: 100, "spark.sql.shuffle.partitions": n_tasks}):
+        assert skew.salts_of_hot_keys(facts, F.col("key")) == {"hot": 10, "warm": 2}
 
 
 def test_identical_facts_of_a_hot_key_are_shared_between_tasks(spark, no_broadcasts):
     facts = spark.range(0, 48_000, 1, 64).selectExpr("if(id % 2 = 0, 0, id) AS id")
     lookup = Lookup(spark.range(48_000), ["id"])
-    with settings(spark, FIXED_PARTITIONS):
+    with settings(spark, FIXED_PARTITIONS | {ROWS_PER_TASK_SETTING: 375}):
         assert largest_partition_share(facts.join(lookup.rows, "id")) > 0.5
         assert largest_partition_share(lookup.join(facts)) < 0.2
 
