@@ -91,7 +91,8 @@ def _row_bytes(schema: StructType) -> Column:
     size = F.lit(_BYTES_PER_FIELD * len(schema)).cast("bigint")
     for field in schema:
         if not isinstance(field.dataType, AtomicType):
-            raise ValueError(f"cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, StringType | BinaryType):
+            # A number of eight bytes takes at least two characters of JSON.
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name))).cast("bigint") * 4
+        elif isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
     return size
