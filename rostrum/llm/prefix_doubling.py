@@ -9,15 +9,15 @@ suffix that starts within them or right after them.
 """
 
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.llm.frames import Scratch
-from rostrum.operators.skew import Lookup
 
 DOCUMENT = ["doc_key", "variant"]
 POSITION = [*DOCUMENT, "start"]
@@ -50,25 +50,42 @@ def rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     """Sort suffixes by their pair of ranks, give equal pairs one new ``rank``, drop unique ones.
 
     The position is part of the sort key, so a very frequent pair spreads over many tasks. Runs that
-    touch the edge of a batch are joined up afterwards, from one aggregated row each.
+    cross from one task to the next are joined up afterwards, from the tasks' first and last rows.
     """
     ordered = pairs.repartitionByRange(*PAIR, *POSITION).sortWithinPartitions(*PAIR)
-    schema = pairs.withColumns({"rank": F.lit(0).cast("bigint"), "at_edge": F.lit(True)}).schema
+    edge_pair = F.lit(None).cast("struct<first_rank: bigint, second_rank: bigint>")
+    added = {"rank": F.lit(0).cast("bigint"), "is_tied": F.lit(True), "edge_pair": edge_pair}
+    schema = pairs.withColumns(added).drop(*PAIR).schema
     ranked = scratch.store(ordered.mapInArrow(_rank_runs, schema))
 
-    at_edge = ranked.where("at_edge")
-    runs = at_edge.groupBy(*PAIR).agg(F.min("rank").alias("rank"), F.count("*").alias("size"))
-    joined_up = Lookup(runs.where("size > 1").drop("size"), PAIR).join(at_edge.drop("rank"))
-    return ranked.where("NOT at_edge").unionByName(joined_up).drop(*PAIR, "at_edge")
+    whole_run = Window.partitionBy("edge_pair")
+    shared_rank = F.when(F.count("*").over(whole_run) > 1, F.min("rank").over(whole_run))
+    edges = ranked.where("edge_pair IS NOT NULL").select("rank", shared_rank.alias("shared"))
+    # There are at most two rows for each task of the sort.
+    seams = F.broadcast(scratch.store(edges.dropna().distinct()))
+    tied = ranked.join(seams, "rank", "left").where("is_tied OR shared IS NOT NULL")
+    tied = tied.withColumn("rank", F.coalesce("shared", "rank"))
+    return tied.drop("shared", "is_tied", "edge_pair")
 
 
 def _rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    next_rank = TaskContext.get().partitionId() * _RANKS_PER_TASK
-    for batch in filter(len, batches):
+    """Rank a task's sorted rows. Its first and last row also keep their pair, as ``edge_pair``."""
+    rank, previous = TaskContext.get().partitionId() * _RANKS_PER_TASK, None
+    for batch, following in pairwise(chain(filter(len, batches), [None])):
         first, second = (batch[name].to_numpy() for name in PAIR)
-        run = np.append(0, np.cumsum((first[1:] != first[:-1]) | (second[1:] != second[:-1])))
-        at_edge = (run == 0) | (run == run[-1])
-        ranked = batch.append_column("rank", pa.array(next_rank + run))
-        ranked = ranked.append_column("at_edge", pa.array(at_edge))
-        yield ranked.filter(at_edge | (np.bincount(run)[run] > 1))
-        next_rank += len(batch)
+        same = (first[1:] == first[:-1]) & (second[1:] == second[:-1])
+        tied = np.concatenate([[_continues(previous, batch)], same, [_continues(batch, following)]])
+        ranks = rank + np.cumsum(~tied[:-1])
+        at_edge = np.zeros(len(batch), bool)
+        at_edge[0] = previous is None
+        at_edge[-1] |= following is None
+        edge_pair = pa.StructArray.from_arrays([first, second], PAIR, mask=pa.array(~at_edge))
+        is_tied = tied[:-1] | tied[1:]
+        ranked = batch.drop_columns(PAIR).append_column("rank", pa.array(ranks))
+        ranked = ranked.append_column("is_tied", pa.array(is_tied))
+        yield ranked.append_column("edge_pair", edge_pair).filter(is_tied | at_edge)
+        rank, previous = ranks[-1], batch
+
+
+def _continues(earlier: pa.RecordBatch | None, later: pa.RecordBatch | None) -> bool:
+    return bool(earlier and later) and all(earlier[name][-1] == later[name][0] for name in PAIR)
