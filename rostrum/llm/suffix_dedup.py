@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rostrum.llm.arrays import flatten
-from rostrum.llm.frames import Scratch, store, text_bytes
+from rostrum.llm.frames import Scratch, text_bytes
 from rostrum.llm.prefix_doubling import DOCUMENT, PAIR, pair_with_successors, rerank
+from rostrum.operators.skew import Lookup
 
 # At most about this many equally ranked anchors are compared in memory at a time.
 ANCHORS_PER_SLICE = 1_000
@@ -89,8 +90,8 @@ def remove_repeats(
         text_bytes().alias("text"),
     )
     spans = _repeated_spans(texts, _Sampling.for_window(min_length), anchors_per_slice)
-    no_spans = F.array().cast(spans.schema["spans"].dataType)
-    marked = texts.join(spans, DOCUMENT, "left").withColumn("spans", F.coalesce("spans", no_spans))
+    no_spans = F.array().cast(spans.rows.schema["spans"].dataType)
+    marked = spans.join(texts, "left").withColumn("spans", F.coalesce("spans", no_spans))
     gaps = F.zip_with(
         F.array_prepend("spans.end", 0),
         F.array_append("spans.start", F.octet_length("text")),
@@ -104,7 +105,7 @@ def remove_repeats(
     )
 
 
-def _repeated_spans(texts: DataFrame, sampling: _Sampling, anchors_per_slice: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, sampling: _Sampling, anchors_per_slice: int) -> Lookup:
     """The sorted ``spans`` of each document that has any."""
     texts = texts.select(*DOCUMENT, "text").where(F.octet_length("text") >= sampling.window)
     is_past = F.col("length") >= sampling.window
@@ -124,7 +125,7 @@ def _repeated_spans(texts: DataFrame, sampling: _Sampling, anchors_per_slice: in
         anchors = _anchors_to_compare(cores, settled, sampling, anchors_per_slice, scratch)
         spans = _merge_spans(settled.unionByName(_exact_ends(anchors, texts, sampling, scratch)))
         in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-        return store(spans.groupBy(*DOCUMENT).agg(in_order.alias("spans")))
+        return Lookup(spans.groupBy(*DOCUMENT).agg(in_order.alias("spans")), DOCUMENT)
 
 
 def _anchors(sampling: _Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
