@@ -9,6 +9,7 @@ suffix that starts within them or right after them.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -26,24 +27,14 @@ PAIR = ["first_rank", "second_rank"]
 _RANKS_PER_TASK = 1 << 36
 
 
-def pair_with_successors(suffixes: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Pair the rank of each of ``suffixes`` with that found ``hop`` bytes on in ``ranked``.
+def pair_with_successors(ranked: DataFrame, threshold: int) -> DataFrame:
+    """Pair each rank that is short of ``threshold`` bytes with that found ``hop`` bytes on.
 
     The pair stands for about twice the bytes. A suffix whose successor is gone is unique as well.
     """
-    successors = ranked.dropDuplicates(POSITION).select(
-        *DOCUMENT, F.col("start").alias("next"), F.struct("rank", "hop", "length").alias("later")
-    )
-    hop = F.col("hop")
-    paired = suffixes.withColumn("next", F.col("start") + hop).join(successors, [*DOCUMENT, "next"])
-    return paired.withColumns(
-        {
-            "first_rank": F.col("rank"),
-            "second_rank": F.col("later.rank"),
-            "length": hop + F.col("later.length"),
-            "hop": hop + F.col("later.hop"),
-        }
-    ).drop("rank", "next", "later")
+    in_text_order = ranked.repartition(*DOCUMENT).sortWithinPartitions(*POSITION)
+    schema = ranked.withColumns(dict.fromkeys(PAIR, F.col("rank"))).drop("rank").schema
+    return in_text_order.mapInArrow(partial(_pair_up, threshold), schema)
 
 
 def rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -68,6 +59,30 @@ def rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     return tied.drop("shared", "is_tied", "edge_pair")
 
 
+def _pair_up(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    recent = None
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([recent, batch]) if recent else batch
+        own = {name: rows[name].to_numpy() for name in rows.column_names}
+        is_new = np.any([own[name][1:] != own[name][:-1] for name in DOCUMENT], axis=0)
+        place = (np.append(0, np.cumsum(is_new)) << 32) + own["start"]
+        # Two copies of a repeated row are enough to stay tied.
+        is_needed = np.arange(len(place)) - place.searchsorted(place) < 2
+        recent = rows.filter(is_needed & (place + own["hop"] > place[-1]))
+
+        later = place[:-1].searchsorted(place + own["hop"])
+        is_found = (place[later] == place + own["hop"]) & (later >= len(rows) - len(batch))
+        rank = own.pop("rank")
+        paired = {
+            "length": own["hop"] + own["length"][later],
+            "hop": own["hop"] + own["hop"][later],
+            "first_rank": rank,
+            "second_rank": rank[later],
+        }
+        is_short = own["length"] < threshold
+        yield pa.record_batch(own | paired).filter(is_needed & is_found & is_short)
+
+
 def _rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rank a task's sorted rows. Its first and last row also keep their pair, as ``edge_pair``."""
     rank, previous = TaskContext.get().partitionId() * _RANKS_PER_TASK, None

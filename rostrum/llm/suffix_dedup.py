@@ -114,10 +114,10 @@ def _repeated_spans(texts: DataFrame, sampling: _Sampling, anchors_per_slice: in
             seeds = texts.mapInArrow(partial(_anchors, sampling), from_arrow_schema(_ANCHORS))
             ranked = rerank(unranked.store(seeds), scratch)
         ranked = ranked.withColumn("length", F.lit(sampling.seed))
-        cores = ranked = rerank(pair_with_successors(ranked, ranked), scratch)
+        cores = ranked = rerank(pair_with_successors(ranked, sampling.window), scratch)
         repeats = ranked.where(is_past)
-        while not (short := ranked.where(~is_past)).isEmpty():
-            ranked = rerank(pair_with_successors(short, ranked), scratch)
+        while not ranked.where(~is_past).isEmpty():
+            ranked = rerank(pair_with_successors(ranked, sampling.window), scratch)
             repeats = repeats.unionByName(ranked.where(is_past))
 
         ends = (F.col("start") + F.col("length")).alias("end")
