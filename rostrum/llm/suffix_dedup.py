@@ -13,11 +13,11 @@ windows have their anchors at the same offset, and no repeat can be missed.
    equally ranked prefixes are compared.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rostrum.llm.arrays import flatten
 from rostrum.llm.frames import Scratch, text_bytes
-from rostrum.llm.prefix_doubling import DOCUMENT, PAIR, pair_with_successors, rerank
+from rostrum.llm.prefix_doubling import DOCUMENT, PAIR, POSITION, pair_with_successors, rerank
 from rostrum.operators.skew import Lookup
 
 # At most about this many equally ranked anchors are compared in memory at a time.
@@ -233,33 +233,46 @@ def _exact_ends(
 
 
 def _compare_slices(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    anchors = (anchor for batch in batches for anchor in batch.to_pylist())
-    slices = groupby(anchors, itemgetter("rank", "slice"))
-    findings = (found for _, members in slices for found in _compare_flanks(list(members), window))
-    while rows := list(islice(findings, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*rows)), schema=_FINDINGS)
-
-
-def _compare_flanks(anchors: list[dict], window: int) -> Iterator[tuple]:
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        parts = [("rank", "slice", "n_slices", "length"), ("before", "flanks"), POSITION]
+        values = {name: np.asarray(batch[name]).tolist() for name in batch.column_names}
+        return zip(*[zip(*[values[name] for name in part]) for part in parts])
+
+    def findings() -> Iterator[tuple]:
+        rows = chain.from_iterable(map(rows_of, batches))
+        for (rank, _, n_slices, length), members in groupby(rows, itemgetter(0)):
+            positions = defaultdict(list)
+            for _, context, position in members:
+                positions[context].append(position)
+            yield from _compare_flanks(positions, window, length, rank if n_slices > 1 else None)
+
+    found = findings()
+    while spans := list(islice(found, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*spans)), schema=_FINDINGS)
+
+
+def _compare_flanks(
+    positions: dict[tuple[int, bytes], list], window: int, length: int, split_rank: int | None
+) -> Iterator[tuple]:
     """The repeated spans around equally ranked anchors, whose windows differ only in the flanks.
 
     If the rank has further slices, each different window is also reported once, with a digest.
     """
-    rank, n_slices, length = itemgetter("rank", "n_slices", "length")(anchors[0])
     width = window - length
     windows = [
         [(before - n, flanks[n : n + width]) for n in range(len(flanks) - width + 1)]
-        for before, flanks in map(itemgetter("before", "flanks"), anchors)
+        for before, flanks in positions
     ]
-    counts = Counter(each for around in windows for each in around)
-    unreported = set(counts) if n_slices > 1 else set()
-    for anchor, around in zip(anchors, windows):
-        *document, start = itemgetter(*DOCUMENT, "start")(anchor)
-        if leads := [each[0] for each in around if counts[each] > 1]:
-            yield *document, start - leads[0], start - leads[-1] + window, None
-        for lead, flanks in unreported.intersection(around) if unreported else ():
-            unreported.remove((lead, flanks))
-            digest = _digest(b"%d %d %b" % (rank, lead, flanks))
+    counts = Counter(chain.from_iterable(windows))
+    for around, alike in zip(windows, positions.values()):
+        if repeated := around if len(alike) > 1 else [each for each in around if counts[each] > 1]:
+            for *document, start in alike:
+                yield *document, start - repeated[0][0], start - repeated[-1][0] + window, None
+    if split_rank is not None:
+        pairs = zip(windows, positions.values())
+        examples = {each: alike[0] for around, alike in pairs for each in around}
+        for (lead, flanks), (*document, start) in examples.items():
+            digest = _digest(b"%d %d %b" % (split_rank, lead, flanks))
             yield *document, start - lead, start - lead + window, digest
 
 
