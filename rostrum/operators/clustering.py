@@ -1,20 +1,23 @@
-"""K-means on two columns in a single pass over the rows.
+"""K-means on two columns, with every step an aggregate over all points.
 
-Spark pools the rows on a grid of fixed size, and the centres are refined on that weighted summary.
-Iterating over the rows themselves would take dozens of passes to move the centres by less than a
-cell, and MLlib's random start can spend clusters on a few outliers.
+Several fixed starts are refined side by side in the same passes. A random start, as in MLlib, can
+spend clusters on a few outliers, and does not give the same result twice.
 """
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.sources.checkpoints import checkpoint_and_measure
+from rostrum.operators.reshape import fan_out
+from rostrum.sources.checkpoints import checkpoint, checkpoint_and_measure
 
-# Steps per column, so the summary has some 65,000 cells at most, however many rows there are.
-GRID_STEPS = 256
+# Each start cuts the points into equal slices along one of these, so the result beats any such cut.
+_DIRECTIONS = [(1, 0), (0, 1), (1, 1), (1, -1)]
+# Refining ends when no start lowers its summed squared distances by more than this share.
+_TOLERANCE = 1e-4
 _MAX_REFINEMENTS = 500
 
 
@@ -23,57 +26,74 @@ def assign_clusters(rows: DataFrame, columns: Sequence[str], k: int) -> DataFram
 
     Distances are Euclidean after dividing each column by its standard deviation.
     """
-    rows, spread = checkpoint_and_measure(
-        rows,
-        deviations=F.array(*map(F.stddev_pop, columns)),
-        ranges=F.array(*[F.max(name) - F.min(name) for name in columns]),
-    )
+    rows, spread = checkpoint_and_measure(rows, deviations=F.array(*map(F.stddev_pop, columns)))
+    if None in spread["deviations"]:
+        return rows.withColumn("cluster", F.lit(0))
     x, y = (F.col(name) / (unit or 1) for name, unit in zip(columns, spread["deviations"]))
-    cell = [
-        F.floor(F.col(name) * GRID_STEPS / (extent or 1))
-        for name, extent in zip(columns, spread["ranges"])
+    points = checkpoint(rows.groupBy(x.alias("x"), y.alias("y")).agg(F.count("*").alias("n")))
+
+    centres, costs = _slice_means(points, k), np.inf
+    for _ in range(_MAX_REFINEMENTS):
+        earlier_costs = costs
+        centres, costs = _refine(points, centres)
+        if (costs >= (1 - _TOLERANCE) * earlier_costs).all():
+            break
+    best = _constant(sorted(centres[costs.argmin()].tolist()))
+    return rows.withColumn("cluster", _nearest(x, y, best, k)["cluster"])
+
+
+def _slice_means(points: DataFrame, k: int) -> np.ndarray:
+    """For each direction, k centres. One whose slice is empty lies on that of another."""
+    along = [a * F.col("x") + b * F.col("y") for a, b in _DIRECTIONS]
+    fractions = [(n + 1) / k for n in range(k)]
+    cuts = points.agg(*[F.percentile_approx(value, fractions) for value in along]).first()
+    variants = [
+        {"start": start, "cluster": sum(((value > cut).cast("int") for cut in own[:-1]), F.lit(0))}
+        for start, (value, own) in enumerate(zip(along, cuts))
     ]
-    pooled = rows.groupBy(*cell).agg(
-        F.avg(x).alias("x"), F.avg(y).alias("y"), F.count("*").alias("n")
-    )
-    grid = pooled.select("x", "y", "n").toArrow().sort_by([("x", "ascending"), ("y", "ascending")])
-    if not len(grid):
-        return rows.withColumn("cluster", F.lit(0))
+    slices = fan_out(points, variants, keep=points.columns).groupBy("start", "cluster")
+    means = sorted(slices.agg(*_means()).collect())
+    centres = np.tile(means[0][2:], (len(_DIRECTIONS), k, 1))
+    for start, cluster, *mean in means:
+        centres[start, cluster] = mean
+    return centres
 
-    centres = _best_centres(np.column_stack([grid["x"], grid["y"]]), grid["n"].to_numpy(), k)
-    distances = F.array(*[F.hypot(x - at_x, y - at_y) for at_x, at_y in sorted(centres.tolist())])
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return rows.withColumn("cluster", nearest.cast("int"))
 
+def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One step of Lloyd's algorithm: the new centres, and each start's cost with the old ones."""
+    x, y = F.col("x"), F.col("y")
+    variants = [
+        {"start": start, "nearest": _nearest(x, y, _constant(own.tolist()), len(own))}
+        for start, own in enumerate(centres)
+    ]
+    cost = F.col("nearest.distance") * F.col("n")
+    clusters = fan_out(points, variants, keep=points.columns).groupBy("start", "nearest.cluster")
+    summary = clusters.agg(F.sum(cost), F.max(F.struct(cost, x, y)), *_means()).collect()
 
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Start from equal slices along each axis and diagonal, so the result beats any of those."""
-    directions = [(1, 0), (0, 1), (1, 1), (1, -1)]
-    outcomes = [_refine(points, weights, _slice_means(points, weights, d, k)) for d in directions]
-    return min(outcomes, key=lambda outcome: outcome[0])[1]
+    moved, costs = np.empty_like(centres), np.zeros(len(centres))
+    # A centre that nothing is nearest to restarts at the point that costs most.
+    for start, _, _, (_, *costliest), *_ in sorted(summary, key=lambda row: row[3]):
+        moved[start] = costliest
+    for start, cluster, total, _, *mean in sorted(summary):
+        moved[start, cluster] = mean
+        costs[start] += total
+    return moved, costs
 
 
-def _slice_means(points: np.ndarray, weights: np.ndarray, direction: tuple, k: int) -> np.ndarray:
-    order = np.argsort(points @ direction, kind="stable")
-    mass = np.cumsum([0, *weights[order]])
-    cuts = np.linspace(0, mass[-1], k + 1)
-    sums = [np.interp(cuts, mass, np.cumsum([0, *(axis * weights)[order]])) for axis in points.T]
-    return np.diff(np.column_stack(sums), axis=0) * k / mass[-1]
+def _nearest(x: Column, y: Column, centres: Column, k: int) -> Column:
+    """The squared ``distance`` to the nearest of ``centres``, and that ``cluster``'s number."""
+    distances = [(x - centres[n][0]) ** 2 + (y - centres[n][1]) ** 2 for n in range(k)]
+    options = [
+        F.struct(distance.alias("distance"), F.lit(n).alias("cluster"))
+        for n, distance in enumerate(distances)
+    ]
+    return F.array_min(F.array(*options))
 
 
-def _refine(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Lloyd's algorithm; returns the summed squared distances and the centres."""
-    for _ in range(_MAX_REFINEMENTS):
-        distances = np.square(points[:, None] - centres).sum(axis=2)
-        nearest, costs = distances.argmin(axis=1), distances.min(axis=1) * weights
-        sizes = np.bincount(nearest, weights, len(centres))
-        sums = np.column_stack([np.bincount(nearest, a * weights, len(centres)) for a in points.T])
-        means = sums / np.maximum(sizes, 1)[:, None]
-        # A centre that nothing is nearest to restarts where it helps most.
-        means[sizes == 0] = points[costs.argmax()]
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return costs.sum(), centres
+def _constant(centres: list[list[float]]) -> Column:
+    """Unlike single numbers, an array stays out of generated code, which every pass can reuse."""
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+
+
+def _means() -> list[Column]:
+    return [F.sum(F.col(axis) * F.col("n")) / F.sum("n") for axis in "xy"]

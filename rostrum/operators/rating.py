@@ -1,117 +1,75 @@
 """Rating competitors by whom they beat: PageRank on links from each loser to its winners."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.operators.aggregates import count_by
 from rostrum.operators.skew import Lookup
 from rostrum.sources.checkpoints import checkpoint
 
 DAMPING = 0.85
-# Up to this many competitors, the matrix of wins between them (8 MB) is built and solved directly.
-MAX_MATRIX_SIDE = 1_024
-# Otherwise strengths are refined until they move by less than this in total.
+# Strengths are refined until they move by less than this in total.
 TOLERANCE = 1e-12
 
 
-def rate_competitors(
-    results: DataFrame, contest: Sequence[str], max_matrix_side: int = MAX_MATRIX_SIDE
-) -> DataFrame:
+def rate_competitors(results: DataFrame, contest: Sequence[str]) -> DataFrame:
     """Each ``competitor`` with its ``n_contests`` and ``strength``; the strengths add up to 1.
 
     ``results`` has one row per ``competitor`` and contest, the latter named by the ``contest``
-    columns, and a ``tier``: one of a few positive integers, higher being better. A competitor
-    hands its strength to those that beat it, in proportion to how often they did; an unbeaten one
-    shares it among all. Neither way of computing this lists the pairs in a contest.
+    columns, and a ``tier``: 1 for the unplaced, and higher for better places. A competitor hands
+    its strength to those that beat it, in proportion to how often they did; an unbeaten one shares
+    it among all. The wins are counted once, and the iteration then runs over those counts.
     """
     results = checkpoint(results)
-    entered = results.groupBy("competitor").agg(F.count("*").alias("n_contests"))
-    roster = entered.orderBy("competitor").limit(max_matrix_side + 1).toArrow()
-    if len(roster) > max_matrix_side:
-        return entered.join(_iterate_strengths(results, contest), "competitor")
-    wins = _count_wins(results, contest, roster["competitor"].to_pylist())
-    rated = roster.append_column("strength", pa.array(_solve_strengths(wins)))
-    return results.sparkSession.createDataFrame(rated)
-
-
-def _count_wins(results: DataFrame, contest: Sequence[str], competitors: list) -> np.ndarray:
-    """The matrix whose cell [a, b] counts the contests in which b did better than a."""
-    side = len(competitors)
-
-    # Defined here so that it travels with the task and executors need not import this package.
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wins = np.zeros((side, side))
-        for batch in batches:
-            entrants = pc.list_flatten(batch["field"])
-            columns = pc.index_in(entrants.field("competitor"), pa.array(competitors))
-            tiers = np.zeros((batch.num_rows, side), np.int8)
-            tiers[pc.list_parent_indices(batch["field"]), columns] = entrants.field("tier")
-            for tier in range(2, tiers.max() + 1):
-                beaten = (tiers > 0) & (tiers < tier)
-                wins += beaten.T.astype(np.float32) @ (tiers == tier).astype(np.float32)
-        cells = np.flatnonzero(wins)
-        yield pa.record_batch([cells, wins.flat[cells]], names=["cell", "wins"])
-
-    # A contest's field is no longer than the checked list of competitors.
-    field = F.collect_list(F.struct("competitor", "tier")).alias("field")
-    partial = results.groupBy(*contest).agg(field).select("field")
-    cells = partial.mapInArrow(add_up, "cell bigint, wins double")
-    total = cells.groupBy("cell").agg(F.sum("wins").alias("wins")).toArrow()
-    wins = np.zeros((side, side))
-    wins.flat[total["cell"].to_numpy()] = total["wins"].to_numpy()
-    return wins
-
-
-def _solve_strengths(wins: np.ndarray) -> np.ndarray:
-    side = len(wins)
-    uniform = np.ones(side) / side
-    defeats = wins.sum(axis=1, keepdims=True)
-    shares = np.where(defeats > 0, wins / np.maximum(defeats, 1), uniform)
-    return np.linalg.solve(np.eye(side) - DAMPING * shares.T, (1 - DAMPING) * uniform)
-
-
-def _iterate_strengths(results: DataFrame, contest: Sequence[str]) -> DataFrame:
-    """Power iteration in which strength flows through the contests, tier by tier."""
-    one_each = results.withColumn("amount", F.lit(1))
-    defeats = _sum_over_rivals(results, one_each, contest, F.desc("tier"))
-    roster = Lookup(defeats.toDF("competitor", "defeats"), ["competitor"], size=F.count("*"))
-    size = roster.totals["size"]
+    entered = count_by(results, ["competitor"], alias="n_contests")
+    shares = checkpoint(_shares(results, entered, contest))
+    size = entered.count() or 1
 
     def measure(strengths: DataFrame) -> Lookup:
         return Lookup(
             strengths,
             ["competitor"],
-            unbeaten=F.sum(F.when(F.col("defeats") == 0, F.col("strength")).otherwise(0.0)),
-            movement=F.sum(F.abs(F.col("strength") - F.col("previous"))),
+            unbeaten=F.zeroifnull(F.sum(F.when(F.col("is_unbeaten"), F.col("strength")))),
+            movement=F.zeroifnull(F.sum(F.abs(F.col("strength") - F.col("previous")))),
         )
 
-    state = measure(roster.rows.withColumns({"previous": F.lit(0.0), "strength": F.lit(1 / size)}))
+    is_own = F.col("competitor") == F.col("winner")
+    roster = shares.where(is_own).select("competitor", F.isnull("share").alias("is_unbeaten"))
+    state = measure(roster.withColumns({"previous": F.lit(0.0), "strength": F.lit(1 / size)}))
     # Every step shrinks the error by the damping factor at least, which bounds their number.
     for _ in range(math.ceil(math.log(TOLERANCE / 2, DAMPING))):
-        stakes = state.join(results).withColumn("amount", F.try_divide("strength", "defeats"))
-        gains = _sum_over_rivals(results, stakes, contest, F.asc("tier"))
         base = (1 - DAMPING + DAMPING * state.totals["unbeaten"]) / size
-        update = {"previous": F.col("strength"), "strength": base + DAMPING * F.col("amount")}
-        state = measure(state.rows.join(gains, "competitor").withColumns(update).drop("amount"))
+        gained = F.zeroifnull(F.sum(F.col("strength") * F.col("share")))
+        strengths = (
+            state.join(shares)
+            .groupBy("winner")
+            .agg(
+                F.max(is_own & F.col("is_unbeaten")).alias("is_unbeaten"),
+                F.max(F.when(is_own, F.col("strength"))).alias("previous"),
+                (base + DAMPING * gained).alias("strength"),
+            )
+        )
+        state = measure(strengths.withColumnRenamed("winner", "competitor"))
         if state.totals["movement"] < TOLERANCE:
             break
-    return state.rows.select("competitor", "strength")
+    return state.join(entered).select("competitor", "n_contests", "strength")
 
 
-def _sum_over_rivals(
-    results: DataFrame, amounts: DataFrame, contest: Sequence[str], order: Column
-) -> DataFrame:
-    """Per competitor, the summed ``amount`` of its rivals whose tier comes earlier in ``order``."""
-    earlier = Window.partitionBy(*contest).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    tiers = (
-        amounts.groupBy(*contest, "tier")
-        .agg(F.sum("amount").alias("amount"))
-        .withColumn("amount", F.coalesce(F.sum("amount").over(earlier), F.lit(0)))
+def _shares(results: DataFrame, entered: DataFrame, contest: Sequence[str]) -> DataFrame:
+    """The ``share`` of each ``competitor``'s defeats that are owed to each ``winner``.
+
+    Everyone also has a row with itself, whose share is 0, or null if it was never beaten.
+    """
+    # Only the placed are joined to a contest's field, which has each competitor once.
+    placed = results.where(F.col("tier") > 1).select(
+        *contest, F.col("competitor").alias("winner"), F.col("tier").alias("winning_tier")
     )
-    rivals = Lookup(tiers, [*contest, "tier"]).join(results)
-    return rivals.groupBy("competitor").agg(F.sum("amount").alias("amount"))
+    defeats = results.join(placed, list(contest)).where(F.col("tier") < F.col("winning_tier"))
+    with_itself = entered.select("competitor", F.col("competitor").alias("winner"), F.lit(0))
+    wins = checkpoint(count_by(defeats, ["competitor", "winner"]).union(with_itself))
+    totals = Lookup(wins.groupBy("competitor").agg(F.sum("count").alias("total")), ["competitor"])
+    share = F.try_divide("count", "total").alias("share")
+    return totals.join(wins).select("competitor", "winner", share)

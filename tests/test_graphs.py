@@ -88,11 +88,11 @@ def test_committee_strength(spark, request, folder):
     assert_same_rows(reports.committee_strength(spark, data_dir), brute_force.strengths(tiers))
 
 
-def test_ratings_of_too_many_competitors_for_a_matrix(spark):
+def test_ratings_with_an_unbeaten_and_a_lone_competitor(spark):
     chance = random.Random(2)
     names = "abcdefghijkl"
     tiers = {contest: {name: chance.randint(1, 4) for name in names} for contest in range(40)}
     tiers |= {40: {"unbeaten": 4, "a": 1}, 41: {"alone": 1}}
     listed = [(contest, *result) for contest, field in tiers.items() for result in field.items()]
     results = frame(spark, listed, "contest int, competitor string, tier int")
-    assert_same_rows(rate_competitors(results, ["contest"], 3), brute_force.strengths(tiers))
+    assert_same_rows(rate_competitors(results, ["contest"]), brute_force.strengths(tiers))
