@@ -19,11 +19,10 @@ def composite_key(columns: Sequence[str], separator: str = "_") -> Column:
     return F.when(none_null(*columns), F.concat_ws(separator, *parts))
 
 
-def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
-    """A 128-bit digest of the columns, as two named 64-bit halves.
+def fingerprint(columns: Sequence[str]) -> Column:
+    """The SHA-256 of text and number columns, as 32 bytes; different rows cannot be made to agree.
 
-    Among a trillion different rows, the chance that any two share a digest is about 1e-15.
+    A bar always starts a mark of two signs: for a bar in the text, for null, or between columns.
     """
-    # Spark's hashes skip nulls, so which columns are null has to be hashed as well.
-    parts = ", ".join(f"{name}, isnull({name})" for name in map(quoted, columns))
-    return {f"_fingerprint_{seed}": F.expr(f"xxhash64({seed}, {parts})") for seed in (1, 2)}
+    texts = [f"ifnull(replace(string({name}), '|', '||'), '|-')" for name in map(quoted, columns)]
+    return F.expr(f"unhex(sha2(concat_ws('|,', {', '.join(texts)}), 256))")

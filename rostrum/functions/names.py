@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 _ACCENTED_BLOCKS = (range(0x00C0, 0x0250), range(0x0370, 0x0500), range(0x1E00, 0x2000))
 # Letters with a stroke or a special shape, which Unicode does not decompose, and their plain forms.
 _SPECIAL_LETTERS = {"đ": "d", "ħ": "h", "ı": "i", "ł": "l", "ø": "o", "ς": "σ"}
+# Letters and ligatures that are also written as two letters.
+_DOUBLE_LETTERS = {"ß": "ss", "æ": "ae", "þ": "th", "ĳ": "ij", "œ": "oe", "ﬁ": "fi", "ﬂ": "fl"}
 
 _PLAIN_LETTERS = _SPECIAL_LETTERS | {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -21,6 +23,8 @@ _PLAIN_LETTERS = _SPECIAL_LETTERS | {
 def name_words(name: Column) -> Column:
     """The words of a name in written order, in lower case, without accents or punctuation."""
     plain = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    for letter, pair in _DOUBLE_LETTERS.items():
+        plain = F.replace(plain, F.lit(letter), F.lit(pair))
     unmarked = F.regexp_replace(plain, r"[\p{M}'’]", "")
     return F.regexp_extract_all(unmarked, F.lit(r"[\p{L}\p{N}]+"), 0)
 
@@ -37,8 +41,8 @@ def half_keys(word: Column) -> Column:
     return F.array_distinct(F.array(*fronts, *backs))
 
 
-def typo_keys(word: Column, shortest: int = 3) -> Column:
-    """Hashes of a word and of each way to drop one letter that leaves ``shortest`` or more.
+def typo_keys(word: Column) -> Column:
+    """Hashes of a word and of each way to drop one letter.
 
     Two words share a key if they are equal after dropping at most one letter from each.
     """
@@ -46,7 +50,5 @@ def typo_keys(word: Column, shortest: int = 3) -> Column:
     def without_letter(position: Column) -> Column:
         return F.xxhash64(F.overlay(word, F.lit(""), position, 1))
 
-    length = F.length(word)
     # Dropping the letter after the last one leaves the word as it is.
-    first = F.when(length > shortest, 1).otherwise(length + 1)
-    return F.array_distinct(F.transform(F.sequence(first, length + 1), without_letter))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(word) + 1), without_letter))

@@ -23,15 +23,14 @@ def links_within_groups(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Every member is linked to its group's least id only, so n members make n - 1 links.
     """
-    digest = fingerprint(keys)
-    memberships = members.withColumns(digest).select("id", *digest)
+    memberships = members.select("id", fingerprint(keys).alias("group"))
     leaders = (
-        memberships.groupBy(*digest)
+        memberships.groupBy("group")
         .agg(F.min("id").alias("b"), varies("id").alias("_has_several"))
         .where("_has_several")
         .drop("_has_several")
     )
-    led = Lookup(leaders, list(digest)).join(memberships)
+    led = Lookup(leaders, ["group"]).join(memberships)
     return _distinct_links(led.withColumnRenamed("id", "a"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.aggregates import varies
-from rostrum.functions.conditions import any_of, names_where
+from rostrum.functions.conditions import names_where
 from rostrum.functions.keys import fingerprint
 from rostrum.operators.skew import Lookup
 
@@ -21,16 +21,17 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fingerprinted(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Replace all columns but ``keep`` by a digest that still tells different rows apart."""
-    others = [name for name in rows.columns if name not in keep]
-    return rows.withColumns(fingerprint(others)).drop(*others) if others else rows
+    """Replace the text and integer columns outside ``keep`` by one ``_fingerprint``."""
+    exact_as_text = [name for name, kind in rows.dtypes if kind in ("string", "int", "bigint")]
+    others = [name for name in exact_as_text if name not in keep]
+    return rows.withColumn("_fingerprint", fingerprint(others)).drop(*others) if others else rows
 
 
 def drop_duplicates(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Each distinct row once; with ``keep``, only those columns of it.
 
     Spark cannot prune columns below a whole-row distinct. With ``keep``, the other columns cross
-    the shuffle as a 16-byte fingerprint.
+    the shuffle as a 32-byte fingerprint.
     """
     if keep is None:
         return rows.distinct()
@@ -49,27 +50,16 @@ def find_duplicates(
 
     With ``count_column``, only rows with a value in that column count.
     """
+    columns = columns or rows.columns
     occurrences = F.count(count_column or "*").alias("_occurrences")
-    counted = rows.groupBy(*(columns or rows.columns)).agg(occurrences)
+    counted = _with_repeated_hash(rows, columns).groupBy(*columns).agg(occurrences)
     return counted.where(F.col("_occurrences") > 1).drop("_occurrences")
 
 
 def find_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys whose rows disagree, with ``n_rows``, ``n_versions`` and the ``differing_columns``.
-
-    A first pass over hashes finds the few suspect keys; only their rows are compared in full.
-    """
+    """Keys whose rows disagree, with ``n_rows``, ``n_versions`` and the ``differing_columns``."""
     others = [name for name in rows.columns if name not in keys]
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    halves = fingerprint(others)
-    suspects = (
-        hashed.withColumns(halves)
-        .groupBy("_key_hash")
-        .agg(any_of(map(varies, halves)).alias("_varies"))
-        .where("_varies")
-        .drop("_varies")
-    )
-    versions = count_copies(Lookup(suspects, ["_key_hash"]).join(hashed, "semi"))
+    versions = count_copies(_with_repeated_hash(rows, keys))
     # A struct around a null is not null, so null counts as a value like any other.
     differs = {name: varies(F.struct(name)) for name in others}
     summary = versions.groupBy(*keys).agg(
@@ -78,3 +68,10 @@ def find_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         names_where(differs).alias("differing_columns"),
     )
     return summary.where(F.col("n_versions") > 1)
+
+
+def _with_repeated_hash(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The few rows that may share ``columns`` with another; of the rest only a hash is shuffled."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count")
+    return Lookup(repeated, ["_hash"]).join(hashed, "semi").drop("_hash")

@@ -28,7 +28,7 @@ def link_athlete_ids(entries: DataFrame) -> DataFrame:
     """
     dated = filter_not_null(registrations(entries), "birth_year")
     plain_name = F.lower(F.trim("name")).alias("name")
-    members = dated.select("id", plain_name, "sex", "noc", cohorts(max_birth_gap=1))
+    members = dated.select("id", plain_name, "sex", "noc", cohorts(F.col("birth_year"), 1))
     links = links_within_groups(members, ["name", "sex", "noc", "cohort"])
     people = connected_components(filter_not_null(entries, "id"), links)
     return people.toDF("id", "person_id", "n_ids")
@@ -41,10 +41,10 @@ def registrations(entries: DataFrame) -> DataFrame:
     return entries.where(is_complete).select("*", birth_year())
 
 
-def cohorts(max_birth_gap: int, width: int = 1) -> Column:
+def cohorts(born: Column, max_birth_gap: int, width: int = 1) -> Column:
     """One row per ``cohort`` of ``width`` years; birth years at most that far apart share one.
 
     At a width of 1, no other birth years do.
     """
-    years = [F.floor((F.col("birth_year") + later) / width) for later in range(max_birth_gap + 1)]
+    years = [F.floor((born + later) / width) for later in range(max_birth_gap + 1)]
     return F.explode(F.array_distinct(F.array(*years))).alias("cohort")

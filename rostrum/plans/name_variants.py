@@ -27,35 +27,49 @@ def find_variants(entries: DataFrame, max_birth_gap: int = 2) -> DataFrame:
     """Ids that look like a lower ``matched_id`` registered again under another spelling.
 
     Both have the same sex and committee. Their birth years are at most ``max_birth_gap`` apart, or
-    both are unknown and the sport is the same. Their names have the same words, regardless of
-    order, case, accents and punctuation, but for one letter added, dropped, changed or swapped.
-    ``difference`` says how the names differ, and ``same_sport`` is further evidence for whoever
-    checks the list.
+    either is unknown and the sport is the same. Regardless of case, accents and punctuation, their
+    names have the same letters however they are spaced, or the same words in any order but for one
+    letter added, dropped, changed or swapped. ``difference`` says how the names differ, and
+    ``same_sport`` is further evidence for whoever checks the list.
     """
     people = registrations(entries).select(*_OWN, *_SHARED).distinct()
     words = _words_in_slots(people)
+    born = F.when(~F.col("by_sport"), F.col("birth_year"))
     # Few words share a half with a contemporary's. Dropping the others loses no match, and saves
     # making their many typo keys.
-    halves = _with_keys(words, half_keys, cohorts(max_birth_gap, _ROUGH_COHORT_YEARS))
+    halves = _with_keys(words, half_keys, cohorts(born, max_birth_gap, _ROUGH_COHORT_YEARS))
     contested = halves.groupBy("key").agg(_has_rivals()).where("has_rivals").select("key")
     candidates = checkpoint(Lookup(contested, ["key"]).join(halves, "semi").drop("key").distinct())
 
-    keyed = _with_keys(candidates, typo_keys, cohorts(max_birth_gap))
+    keyed = _with_keys(candidates, typo_keys, cohorts(born, max_birth_gap))
     anchors = (
         keyed.groupBy("key")
-        .agg(F.min(F.struct(*_OWN)).alias("anchor"), _has_rivals())
+        .agg(F.min(F.when(_may_anchor(), F.struct(*_OWN))).alias("anchor"), _has_rivals())
         .where("has_rivals")
         .select("key", *[F.col("anchor")[name].alias(f"matched_{name}") for name in _OWN])
     )
     is_variant = (F.col("id") != F.col("matched_id")) & (F.col("name") != F.col("matched_name"))
     pairs = Lookup(anchors, ["key"]).join(keyed).where(is_variant)
-    return _best_evidence(pairs.drop("word", "slot", "key").distinct())
+    return _best_evidence(_lower_id_matched(pairs).distinct())
+
+
+def _may_anchor() -> Column:
+    """Where people meet by sport, the anchor is undated, as two dated ones need not fit."""
+    return ~F.col("by_sport") | F.isnull("birth_year")
+
+
+def _lower_id_matched(pairs: DataFrame) -> DataFrame:
+    matched = [f"matched_{name}" for name in _OWN]
+    is_in_order = F.col("matched_id") < F.col("id")
+    sides = zip([*_OWN, *matched], [*matched, *_OWN])
+    ordered = [F.when(is_in_order, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in sides]
+    return pairs.select(*_SHARED, *ordered)
 
 
 def _has_rivals() -> Column:
     """Whether a key has several ids, and several words or, for the blank word, several names."""
     spelling = F.when(F.col("word") == "", F.col("name")).otherwise(F.col("word"))
-    return (varies("id") & varies(F.xxhash64(spelling))).alias("has_rivals")
+    return (varies("id") & varies(F.xxhash64(spelling)) & F.max(_may_anchor())).alias("has_rivals")
 
 
 def _with_keys(words: DataFrame, keys_of: Callable[[Column], Column], cohort: Column) -> DataFrame:
@@ -67,18 +81,30 @@ def _with_keys(words: DataFrame, keys_of: Callable[[Column], Column], cohort: Co
 def _words_in_slots(people: DataFrame) -> DataFrame:
     """One row per ``word``, with a ``slot`` for all that must be equal, the other words too.
 
-    Every name also gets a blank word, in whose slot the names with the very same words meet.
+    Every name also gets two blank words. In one's slot the names with the very same words meet, and
+    in the other's those with the same letters. People meet ``by_sport``, and the dated by age too.
     """
-    with_blank = F.array_union(name_words(F.col("name")), F.lit([""]))
-    worded = checkpoint(people.withColumn("words", with_blank)).where(F.size("words") > 1)
+    worded = checkpoint(people.withColumn("words", name_words(F.col("name"))))
     all_words = F.aggregate(
-        "words", F.lit(0).cast("bigint"), lambda total, word: total.bitwiseXOR(F.xxhash64(word))
+        F.array_distinct("words"),
+        F.lit(0).cast("bigint"),
+        lambda total, word: total.bitwiseXOR(F.xxhash64(word)),
+    )
+
+    def place(word: Column, rest: Column) -> Column:
+        return F.struct(word.alias("word"), rest.alias("rest"))
+
+    places = F.transform(
+        F.array_union("words", F.lit([""])),
+        lambda word: place(word, F.col("all_words").bitwiseXOR(F.xxhash64(word))),
     )
-    other_words = F.col("all_words").bitwiseXOR(F.xxhash64("word"))
-    sport_if_undated = F.when(F.isnull("birth_year"), F.col("sport"))
-    slot = F.xxhash64(*_SHARED, sport_if_undated, other_words).alias("slot")
-    words = worded.withColumn("all_words", all_words).withColumn("word", F.explode("words"))
-    return words.select(*_OWN, *_SHARED, "word", slot)
+    unspaced = place(F.lit(""), F.xxhash64(F.lit("letters"), F.array_join("words", "")))
+    scopes = F.when(F.isnull("birth_year"), F.lit([True])).otherwise(F.lit([True, False]))
+    # Through a generator the hash is computed once per name, not anew for each of its words.
+    summed = worded.where("size(words) > 0").withColumn("all_words", F.explode(F.array(all_words)))
+    words = summed.select(*_OWN, *_SHARED, F.inline_outer(F.array_append(places, unspaced)))
+    slot = F.xxhash64(*_SHARED, "by_sport", F.when(F.col("by_sport"), F.col("sport")), "rest")
+    return words.withColumn("by_sport", F.explode(scopes)).withColumn("slot", slot).drop("rest")
 
 
 def _best_evidence(pairs: DataFrame) -> DataFrame:
@@ -89,16 +115,17 @@ def _best_evidence(pairs: DataFrame) -> DataFrame:
 
     words, matched_words = F.col("words"), F.col("matched_words")
     n_new_words = F.size(F.array_except(words, matched_words))
+    same_letters = F.array_join(words, "") == F.array_join(matched_words, "")
     distance = (
         F.when(tidied("name") == tidied("matched_name"), 0)
-        .when(words == matched_words, 1)
+        .when(same_letters, 1)
         .when(n_new_words == 0, 2)
         .otherwise(3)
     )
     # Keys are hashes, so unrelated names can meet by chance in a very large archive.
     confirmed = pairs.withColumns(
         {"words": name_words(F.col("name")), "matched_words": name_words(F.col("matched_name"))}
-    ).where(n_new_words <= 1)
+    ).where(same_letters | (n_new_words <= 1))
     other_sport = ~(F.col("sport") == F.col("matched_sport")).eqNullSafe(True)
     shown = ["name", "matched_name", *_SHARED, "birth_year", "matched_birth_year"]
     evidence = F.struct(other_sport.alias("other_sport"), distance.alias("distance"), *shown)

@@ -70,10 +70,9 @@ def test_composite_key_is_null_if_a_part_is(spark):
 
 
 def test_fingerprint_sees_where_values_and_nulls_stand(spark):
-    values = [None, "", "a", "b", "ab"]
+    values = [None, "", "a", "b", "ab", "|", "||", "|-", "|,", ",", "-", "a|,", "|,a"]
     rows = frame(spark, [(a, b) for a in values for b in values], "`a b` string, `c``d` string")
-    for half in fingerprint(rows.columns).values():
-        assert len(set(tuples(rows.select(half)))) == len(values) ** 2
+    assert rows.select(fingerprint(rows.columns)).distinct().count() == len(values) ** 2
 
 
 def test_name_words_ignore_case_accents_and_punctuation(spark):
@@ -82,6 +81,7 @@ def test_name_words_ignore_case_accents_and_punctuation(spark):
         "Zoë  d'Årlø-Łuk, Jr.": ["zoe", "darlo", "luk", "jr"],
         "ZOE\u0308 ИВЁ": ["zoe", "иве"],
         "山田 花": ["山田", "花"],
+        "Strauß STRAẞE Ærø": ["strauss", "strasse", "aero"],
         "?": [],
     }
     assert evaluate(spark, name_words, expected) == list(expected.values())
@@ -92,13 +92,13 @@ def test_typo_keys_meet_for_one_slip_only(spark):
     far = ["mortens", "mart", "netram"]
     keys = [set(found) for found in evaluate(spark, typo_keys, [*near, *far, "li", "lu"])]
     assert [bool(keys[0] & other) for other in keys[:-2]] == [True] * len(near) + [False] * len(far)
-    assert not keys[-2] & keys[-1]
+    assert keys[-2] & keys[-1]
 
 
 def test_half_keys_survive_every_single_slip(spark):
     pairs = [
         (word, slipped)
-        for word in ("abcdefghij"[:length] for length in range(2, 11))
+        for word in ("abcdefghij"[:length] for length in range(1, 11))
         for head, tail in ((word[:at], word[at:]) for at in range(len(word) + 1))
         for slipped in (
             head + "x" + tail,

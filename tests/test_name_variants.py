@@ -50,6 +50,31 @@ def test_without_birth_years_a_match_needs_the_same_sport(spark):
     assert tuples(find_variants(entries_frame(spark, rows)).select("id", "matched_id")) == [(3, 2)]
 
 
+def test_short_words_spacing_and_double_letters(spark):
+    pairs = {
+        ("Tom Berger", "Tmo Berger"): "one letter",
+        ("Anna Maria Berg", "AnnaMaria Berg"): "case or spacing",
+        ("Jan van der Berg", "Jan Vanderberg"): "case or spacing",
+        ("Hans Strauß", "Hans Strauss"): "accents or punctuation",
+    }
+    names = [name for pair in pairs for name in pair] + ["Ed Berger", "Tmo Burger"]
+    found = find_variants(entries_frame(spark, [entry(id=n, name=x) for n, x in enumerate(names)]))
+    expected = [(*pair, difference) for pair, difference in pairs.items()]
+    expected += [("Tmo Berger", "Tmo Burger", "one letter")]
+    assert_same_rows(found.select("matched_name", "name", "difference"), expected)
+
+
+def test_an_undated_athlete_meets_dated_ones_of_the_same_sport(spark):
+    rows = [
+        entry(id=1, name="Renée Kolb"),
+        entry(id=2, name="Kolb Renee", age="NA"),
+        entry(id=3, name="RENEE KOLB", age="50"),
+        entry(id=4, name="Renee Kolb", age="70", sport="Fencing"),
+    ]
+    found = find_variants(entries_frame(spark, rows)).select("id", "matched_id", "birth_year")
+    assert_same_rows(found, [(2, 1, None), (3, 2, 1951)])
+
+
 def test_planted_slips_are_all_found_anywhere_in_a_name(spark):
     chance = random.Random(4)
 
