@@ -13,7 +13,7 @@ _DIGITS_TO_OVERFLOW = 309
 
 # A number or a range of two, perhaps followed by a metric unit or by years.
 _LOOSE_NOTATION = (
-    r"(?i)\A *([0-9]+(?:\.[0-9]+)?)(?: *- *([0-9]+(?:\.[0-9]+)?))? *(?:mm|cm|m|kg|years)? *\z"
+    r"(?i)\A *([0-9]+(?:\.[0-9]+)?)(?: *- *([0-9]+(?:\.[0-9]+)?))? *(mm|cm|m|kg|years)? *\z"
 )
 
 
@@ -48,6 +48,11 @@ def parse_loosely(text: Column) -> Column:
     )
 
 
+def written_unit(text: Column) -> Column:
+    """The unit after a number that :func:`parse_loosely` reads, in lower case; else empty."""
+    return F.lower(F.regexp_extract(F.replace(text, F.lit(","), F.lit(".")), _LOOSE_NOTATION, 3))
+
+
 def bin_start(value: Column, width: float) -> Column:
     """The greatest multiple of ``width`` not above ``value``, also beyond the range of integers."""
     remainder = value.cast("double") % width

@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.plans import body_types, medal_model, recommendations, weight_model
-from rostrum.plans.archive import raw_entries
+from rostrum.plans.archive import Archive, raw_entries
+from rostrum.plans.entries import committee_code
+from rostrum.plans.preparation import known_committees
 from rostrum.sources.checkpoints import checkpoint
 
 log = logging.getLogger(__name__)
@@ -35,5 +37,11 @@ def physique_clusters(spark: SparkSession, data_dir: str, n_types: int = 5) -> D
 
 
 def recommend_sports(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Recommend to each committee the sports where more entries promise the most extra medals."""
-    return recommendations.recommend_sports(raw_entries(spark, data_dir), k)
+    """Recommend to each committee the sports where more entries promise the most extra medals.
+
+    Case and outer spaces of a code do not matter, and a code of no known committee gets no advice.
+    """
+    archive = Archive(spark, data_dir)
+    entries = archive.entries.withColumn("noc", committee_code())
+    advice = recommendations.recommend_sports(entries, k)
+    return advice.join(known_committees(archive.regions), "noc", "semi")

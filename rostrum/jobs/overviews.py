@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rostrum.functions.numbers import ratio
 from rostrum.operators import aggregates
-from rostrum.operators.duplicates import distinct_values
+from rostrum.operators.changes import latest_per_key
 from rostrum.operators.ordering import top_k
 from rostrum.operators.profile import min_max
 from rostrum.plans.archive import Archive, raw_entries
@@ -69,7 +69,8 @@ def ranges_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oldest_medalists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Find the athletes who won a medal at the greatest plausible age."""
+    """Find the athletes who won a medal at the greatest plausible age, each listed once."""
     entries = with_numeric_measures(raw_entries(spark, data_dir))
-    medalists = entries.where(won_medal() & is_plausible("age"))
-    return top_k(distinct_values(medalists, ["id", "name", "games", "sport", "age"]), "age", k)
+    medalists = entries.where(won_medal() & is_plausible("age") & F.isnotnull("id"))
+    appearances = medalists.select("id", "name", "games", "sport", "age")
+    return top_k(latest_per_key(appearances, ["id"], ["age"]), "age", k)

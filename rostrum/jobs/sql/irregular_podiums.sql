@@ -3,8 +3,9 @@ SELECT
     event,
     count(DISTINCT (team, noc)) FILTER (medal = 'Gold') AS gold,
     count(DISTINCT (team, noc)) FILTER (medal = 'Silver') AS silver,
-    count(DISTINCT (team, noc)) FILTER (medal = 'Bronze') AS bronze
+    count(DISTINCT (team, noc)) FILTER (medal = 'Bronze') AS bronze,
+    count(DISTINCT id) AS n_entrants
 FROM athlete_events
 WHERE games IS NOT NULL AND event IS NOT NULL
 GROUP BY games, event
-HAVING [gold, silver, bronze] NOT IN ([0, 0, 0], [1, 1, 1], [1, 1, 2])
+HAVING [gold, silver, bronze] NOT IN ([1, 1, 1], [1, 1, 2])

@@ -2,6 +2,7 @@ WITH loose AS (
     SELECT
         text,
         number,
+        regexp_extract(lower(text), '[a-z]+') AS unit,
         coalesce(
             number,
             list_avg([n::DOUBLE FOR n IN regexp_extract_all(replace(text, ',', '.'), '[0-9.]+')])
@@ -12,13 +13,20 @@ WITH loose AS (
             ' *[0-9]+([.,][0-9]+)?( *- *[0-9]+([.,][0-9]+)?)? *(mm|cm|m|kg|years)? *'
     )
 ),
-plausible AS (
+possible AS (
     SELECT
         text,
         number,
-        [floor(v)::INTEGER FOR v IN [x] IF v BETWEEN 10 AND 80][1] AS as_age,
-        [v FOR v IN [x, x * 100, x / 10] IF v BETWEEN 120 AND 230][1] AS as_height,
-        [v FOR v IN [x, x / 10] IF v BETWEEN 25 AND 220][1] AS as_weight
+        if(unit IN ('', 'years') AND x BETWEEN 5 AND 110, floor(x), NULL)::INTEGER AS as_age,
+        coalesce(
+            [v FOR v IN [x * MAP {'': 1, 'cm': 1, 'm': 100, 'mm': 0.1}[unit]::DOUBLE]
+                IF v BETWEEN 50 AND 275][1],
+            [v FOR v IN [x * 100, x / 10] IF unit = '' AND v BETWEEN 120 AND 230][1]
+        ) AS as_height,
+        coalesce(
+            if(unit IN ('', 'kg') AND x BETWEEN 15 AND 300, x, NULL),
+            if(unit = '' AND x / 10 BETWEEN 25 AND 220, x / 10, NULL)
+        ) AS as_weight
     FROM loose
 )
 SELECT
@@ -34,8 +42,14 @@ SELECT
         if(a.as_age IS NULL AND e.age NOT IN ('', 'NA'), 'age', NULL),
         if(h.as_height IS NULL AND e.height NOT IN ('', 'NA'), 'height', NULL),
         if(w.as_weight IS NULL AND e.weight NOT IN ('', 'NA'), 'weight', NULL)
-    ) AS discarded
+    ) AS discarded,
+    concat_ws(
+        ',',
+        if(a.as_age NOT BETWEEN 10 AND 80, 'age', NULL),
+        if(h.as_height NOT BETWEEN 120 AND 230, 'height', NULL),
+        if(w.as_weight NOT BETWEEN 25 AND 220, 'weight', NULL)
+    ) AS unusual
 FROM athlete_events e
-LEFT JOIN plausible a ON a.text = e.age
-LEFT JOIN plausible h ON h.text = e.height
-LEFT JOIN plausible w ON w.text = e.weight
+LEFT JOIN possible a ON a.text = e.age
+LEFT JOIN possible h ON h.text = e.height
+LEFT JOIN possible w ON w.text = e.weight

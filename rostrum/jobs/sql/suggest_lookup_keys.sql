@@ -7,12 +7,12 @@ WITH usage AS (
         UNION ALL
         SELECT 'city', city, games, city IN (SELECT city FROM host_cities) FROM athlete_events
     )
-    WHERE key_value NOT IN ('', 'NA') AND witness NOT IN ('', 'NA')
+    WHERE key_value NOT IN ('', 'NA')
 ),
 favourites AS (
     SELECT col_name, witness, key_value AS suggestion
     FROM usage
-    WHERE is_listed
+    WHERE is_listed AND witness NOT IN ('', 'NA')
     GROUP BY col_name, witness, key_value
     QUALIFY row_number() OVER (PARTITION BY col_name, witness ORDER BY count(*) DESC, key_value) = 1
 )
@@ -20,10 +20,10 @@ SELECT
     col_name,
     key_value,
     suggestion,
-    count(*) AS n_votes,
-    count(*) / sum(count(*)) OVER (PARTITION BY col_name, key_value) AS vote_share
+    count(suggestion) AS n_votes,
+    n_votes / nullif(sum(n_votes) OVER (PARTITION BY col_name, key_value), 0) AS vote_share
 FROM usage
-JOIN favourites USING (col_name, witness)
+LEFT JOIN favourites USING (col_name, witness)
 WHERE NOT is_listed
 GROUP BY col_name, key_value, suggestion
 QUALIFY row_number() OVER (PARTITION BY col_name, key_value ORDER BY n_votes DESC, suggestion) = 1

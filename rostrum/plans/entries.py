@@ -1,6 +1,7 @@
 """Terms that the analyses share: entries, medals and measures."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,11 @@ def birth_year() -> Column:
     return (F.col("year").cast("bigint") - parse_number(F.col("age"), "int")).alias("birth_year")
 
 
+def committee_code() -> Column:
+    """A raw entry's ``noc`` without outer spaces, and with a-z in upper case."""
+    return F.translate(F.trim("noc"), ascii_lowercase, ascii_uppercase)
+
+
 def is_plausible(measure: str) -> Column:
     """Whether a measure, already a number, lies in its plausible range."""
     return F.col(measure).between(*PLAUSIBLE[measure])

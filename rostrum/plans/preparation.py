@@ -9,6 +9,7 @@ Clearing comes after deduplication, so two rows that differ only by 'NA' against
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rostrum.operators.cleaning import (
     Rule,
@@ -18,6 +19,7 @@ from rostrum.operators.cleaning import (
     select_columns,
 )
 from rostrum.operators.joins import build_lookup, enrich, left_lookup
+from rostrum.operators.reshape import literal_rows
 from rostrum.plans.entries import with_numeric_measures
 
 # Repairs that spell a region like the host country of the same name; the first match wins.
@@ -66,6 +68,14 @@ def present_day_hosts(hosts: DataFrame) -> DataFrame:
     return host_countries(replace_values(hosts, "country", COUNTRY_SUCCESSORS))
 
 
+def known_committees(regions: DataFrame) -> DataFrame:
+    """``noc`` and ``region`` of the listed committees, and of those that a rule gives a region."""
+    ruled = {value: region for column, value, region in REGION_RULES if column == "noc"}
+    listed = regions.select("noc", "region").where(~F.col("noc").isin(*ruled))
+    added = literal_rows(regions.sparkSession, list(ruled.items()), "noc string, region string")
+    return listed.union(added)
+
+
 def join_lookups(entries: DataFrame, regions: DataFrame, countries: DataFrame) -> DataFrame:
     """The joined stage. No entry is lost; a city with two countries doubles its entries."""
     return enrich(entries, [(regions, "noc"), (countries, "city")])

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rostrum.functions.aggregates import value_with_greatest
 from rostrum.functions.conditions import any_missing, names_where, none_null
-from rostrum.functions.numbers import parse_loosely, parse_number
-from rostrum.operators.aggregates import conditional_counts, count_by
+from rostrum.functions.numbers import parse_loosely, parse_number, written_unit
+from rostrum.operators.aggregates import conditional_counts, count_by, count_distinct_by
 from rostrum.operators.duplicates import distinct_values
 from rostrum.operators.filters import filter_not_null
 from rostrum.operators.joins import left_lookup
@@ -23,33 +23,46 @@ from rostrum.plans.entries import (
 from rostrum.plans.standings import AWARD
 from rostrum.sources.checkpoints import checkpoint
 
-# Factors that undo a slip of unit, tried in order: heights in metres or millimetres, and weights
+# Least and greatest values that a person can have, however unlikely they are in an athlete.
+_POSSIBLE = {"age": (5, 110), "height": (50, 275), "weight": (15, 300)}
+# The units in which each measure may be written, with their factors.
+_UNITS = {"age": {"years": 1}, "height": {"mm": 0.1, "cm": 1, "m": 100}, "weight": {"kg": 1}}
+# Factors that are tried on an impossible bare number: heights in metres or millimetres, and weights
 # that lost their decimal point.
-_UNIT_FACTORS = {"age": (1,), "height": (1, 100, 0.1), "weight": (1, 0.1)}
+_SLIPS = {"age": (), "height": (100, 0.1), "weight": (0.1,)}
 
 
 def repair_measures(entries: DataFrame) -> DataFrame:
-    """Every entry with its measures as plausible numbers, or null where none can be made out.
+    """Every entry with its measures as numbers, or null where no possible one can be made out.
 
-    ``repaired`` and ``discarded`` name the measures whose written value was changed or given up.
+    A written unit decides, and one of another measure spoils the value. ``repaired`` and
+    ``discarded`` name the measures whose written value was changed or given up, and ``unusual``
+    those that were kept although they are implausible.
     """
-    numbers, repaired, discarded = {}, {}, {}
+    numbers, repaired, discarded, unusual = {}, {}, {}, {}
     for measure in MEASURE_TYPES:
         reading = f"{measure}_reading"
         entries = entries.withColumn(reading, parse_loosely(F.col(measure)))
-        entries = entries.withColumn(reading, _in_plausible_unit(F.col(reading), measure))
+        entries = entries.withColumn("unit", written_unit(F.col(measure)))
+        entries = entries.withColumn(reading, _in_own_unit(F.col(reading), F.col("unit"), measure))
         numbers[measure] = number = F.col(reading)
         as_written = parse_number(F.col(measure), "double")
         repaired[measure] = number.isNotNull() & ~number.eqNullSafe(as_written)
         discarded[measure] = number.isNull() & ~any_missing(measure)
-    outcome = {**numbers, "repaired": names_where(repaired), "discarded": names_where(discarded)}
-    return entries.withColumns(outcome).drop(*numbers.values())
+        unusual[measure] = ~number.between(*PLAUSIBLE[measure])
+    remarks = {"repaired": repaired, "discarded": discarded, "unusual": unusual}
+    outcome = numbers | {name: names_where(conditions) for name, conditions in remarks.items()}
+    return entries.withColumns(outcome).drop("unit", *numbers.values())
 
 
-def _in_plausible_unit(number: Column, measure: str) -> Column:
-    candidates = [number * factor for factor in _UNIT_FACTORS[measure]]
-    plausible = [F.when(value.between(*PLAUSIBLE[measure]), value) for value in candidates]
-    return F.coalesce(*plausible).cast(MEASURE_TYPES[measure])
+def _in_own_unit(number: Column, unit: Column, measure: str) -> Column:
+    readings = [(name, factor, _POSSIBLE) for name, factor in ({"": 1} | _UNITS[measure]).items()]
+    guesses = [("", factor, PLAUSIBLE) for factor in _SLIPS[measure]]
+    candidates = [
+        F.when((unit == name) & (number * factor).between(*limits[measure]), number * factor)
+        for name, factor, limits in readings + guesses
+    ]
+    return F.coalesce(*candidates).cast(MEASURE_TYPES[measure])
 
 
 def birth_year_conflicts(entries: DataFrame, tolerance: int = 2) -> DataFrame:
@@ -74,9 +87,15 @@ def birth_year_conflicts(entries: DataFrame, tolerance: int = 2) -> DataFrame:
 
 
 def irregular_podiums(entries: DataFrame) -> DataFrame:
-    """Contests with medals other than one gold, one silver, and one or two bronzes."""
-    awards = distinct_values(entries.where(won_medal() & none_null("games", "event")), AWARD)
-    podiums = conditional_counts(awards, ["games", "event"], medal_kinds())
+    """Contests without exactly one gold, one silver, and one or two bronzes.
+
+    ``n_entrants`` counts a contest's athletes, which shows whether it could fill a podium at all.
+    """
+    entries, contest = entries.where(none_null("games", "event")), ["games", "event"]
+    awards = distinct_values(entries.where(won_medal()), AWARD)
+    medals = conditional_counts(awards, contest, medal_kinds())
+    fields = count_distinct_by(entries, contest, "id", "n_entrants")
+    podiums = medals.join(fields, contest, "right").fillna(0)
     return podiums.where("NOT (gold = 1 AND silver = 1 AND bronze IN (1, 2))")
 
 
@@ -84,27 +103,27 @@ def suggest_lookup_keys(entries: DataFrame, regions: DataFrame, hosts: DataFrame
     """For codes and cities that the lookups lack, the listed one that was probably meant.
 
     Each row with an unlisted code votes for the listed code that its team uses most, and each with
-    an unlisted city for the listed city that most rows of its edition name.
+    an unlisted city for the listed city that most rows of its edition name. A key for which no row
+    can vote is listed with a null ``suggestion``.
     """
     codes = _suggest(entries, regions, "noc", witness="team")
     return codes.unionByName(_suggest(entries, hosts, "city", witness="games"))
 
 
 def _suggest(entries: DataFrame, lookup: DataFrame, key: str, witness: str) -> DataFrame:
-    usage = count_by(entries.where(~any_missing(key, witness)), [key, witness])
+    usage = count_by(entries.where(~any_missing(key)), [key, witness])
     listed_keys = distinct_values(lookup, [key]).withColumn("listed_key", F.col(key))
     usage = checkpoint(left_lookup(usage, listed_keys, key))
-    favourites = usage.groupBy(witness).agg(
-        value_with_greatest("listed_key", F.col("count")).alias("suggestion")
-    )
+    favourite = value_with_greatest("listed_key", F.col("count")).alias("suggestion")
+    favourites = usage.where(~any_missing(witness)).groupBy(witness).agg(favourite)
     votes = (
         Lookup(filter_not_null(favourites, "suggestion"), [witness])
-        .join(usage.where(F.isnull("listed_key")))
+        .join(usage.where(F.isnull("listed_key")), "left")
         .groupBy(F.col(key).alias("key_value"), "suggestion")
-        .agg(F.sum("count").alias("n_votes"))
+        .agg(F.sum(F.nvl2("suggestion", "count", F.lit(0))).alias("n_votes"))
     )
     return votes.groupBy(F.lit(key).alias("col_name"), "key_value").agg(
         value_with_greatest("suggestion", F.col("n_votes")).alias("suggestion"),
         F.max("n_votes").alias("n_votes"),
-        (F.max("n_votes") / F.sum("n_votes")).alias("vote_share"),
+        F.try_divide(F.max("n_votes"), F.sum("n_votes")).alias("vote_share"),
     )

@@ -1,7 +1,8 @@
 """Corrections on a few made-up entries with deliberate mistakes."""
 
+from rostrum.jobs import models, overviews
 from rostrum.plans import participation, repairs
-from tests.support import assert_same_rows, entries_frame, entry, frame, tuples
+from tests.support import assert_same_rows, entries_frame, entry, frame, tuples, write_tables
 
 
 def test_measures_are_recovered_where_a_person_could(spark):
@@ -18,6 +19,19 @@ def test_measures_are_recovered_where_a_person_could(spark):
     assert_same_rows(shown, cases.values())
 
 
+def test_a_written_unit_decides_and_a_possible_value_is_only_flagged(spark):
+    cases = {
+        ("84", "170", "250 kg"): (84, 170.0, 250.0, "weight", "", "age,weight"),
+        ("24 kg", "180 kg", "70 cm"): (None, None, None, "", "age,height,weight", ""),
+        ("24", "1750 cm", "705 kg"): (24, None, None, "", "height,weight", ""),
+        ("24 years", "2400 mm", "250"): (24, 240.0, 250.0, "age,height", "", "height,weight"),
+    }
+    rows = [entry(age=age, height=height, weight=weight) for age, height, weight in cases]
+    result = repairs.repair_measures(entries_frame(spark, rows))
+    shown = result.select("age", "height", "weight", "repaired", "discarded", "unusual")
+    assert_same_rows(shown, cases.values())
+
+
 def test_a_year_typed_a_century_early_conflicts_however_often_it_is_copied(spark):
     rows = [entry(year=2001, age="24"), entry(year=2005, age="28"), entry(year=2009, age="33")]
     rows += [entry(year=1913, age="36")] * 5 + [entry(id=2, age="60"), entry(id=None, age="60")]
@@ -28,17 +42,20 @@ def test_a_year_typed_a_century_early_conflicts_however_often_it_is_copied(spark
 def test_crews_and_shared_bronzes_make_regular_podiums(spark):
     regular = [("A", "Gold")] * 4 + [("B", "Silver"), ("C", "Bronze"), ("D", "Bronze")]
     rows = [entry(id=n, team=team, medal=medal) for n, (team, medal) in enumerate(regular)]
-    rows += [entry(event="Tied", team=team, medal="Gold") for team in "AB"] + [entry(event="Void")]
-    irregular = repairs.irregular_podiums(entries_frame(spark, rows))
-    assert tuples(irregular) == [("2001 Summer", "Tied", 2, 0, 0)]
+    rows += [entry(event="Tied", team=team, medal="Gold") for team in "AB"]
+    rows += [entry(id=n, event="Void") for n in (1, 2, 3, 3, None)]
+    irregular = repairs.irregular_podiums(entries_frame(spark, rows)).drop("games")
+    assert_same_rows(irregular, [("Tied", 2, 0, 0, 1), ("Void", 0, 0, 0, 3)])
 
 
 def test_unlisted_keys_get_the_listed_key_of_their_team_or_edition(spark):
     rows = [entry(), *[entry(noc="NRL", city="North Port")] * 3, entry(noc="NEW", team="Newland")]
+    rows += [entry(noc="ANY", team=None), entry(team=None), entry(noc="NRL", team="NA")]
     regions = frame(spark, [("NOR",)], "noc string")
     hosts = frame(spark, [("Northport",)] * 2, "city string")
     suggested = repairs.suggest_lookup_keys(entries_frame(spark, rows), regions, hosts)
     expected = [("noc", "NRL", "NOR", 3, 1.0), ("city", "North Port", "Northport", 3, 1.0)]
+    expected += [("noc", "NEW", None, 0, None), ("noc", "ANY", None, 0, None)]
     assert_same_rows(suggested, expected)
 
 
@@ -46,3 +63,18 @@ def test_an_athlete_who_skips_an_edition_still_returns(spark):
     rows = [entry(id=1), entry(id=1), entry(id=1, year=2009), entry(id=2), entry(id=3, year=2005)]
     retention = participation.athlete_retention(entries_frame(spark, rows)).drop("season")
     assert_same_rows(retention, [(2001, 2, 2, 1, 0.5), (2005, 1, 1, 0, 0.0), (2009, 1, 0, 0, 0.0)])
+
+
+def test_an_athlete_is_among_the_oldest_medalists_only_once(spark, tmp_path):
+    ages = [(1, "60"), (1, "64"), (2, "50"), (3, "40"), (4, "240"), (None, "70")]
+    rows = [entry(id=athlete, age=age, medal="Gold") for athlete, age in ages]
+    oldest = overviews.oldest_medalists(spark, write_tables(tmp_path, athlete_events=rows), k=2)
+    assert tuples(oldest.select("id", "age")) == [(1, 64), (2, 50)]
+
+
+def test_a_misspelt_code_gets_no_advice_of_its_own(spark, tmp_path):
+    codes = ["NOR", "nor", "NOR ", "NRO", "SGP"]
+    rows = [entry(id=n, noc=code, medal="Gold") for n, code in enumerate(codes)]
+    data_dir = write_tables(tmp_path, athlete_events=rows, noc_regions=[("NOR", "North")])
+    advice = models.recommend_sports(spark, data_dir)
+    assert_same_rows(advice.select("noc", "n_entries"), [("NOR", 3), ("SGP", 1)])
