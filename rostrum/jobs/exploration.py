@@ -36,12 +36,12 @@ def team_medal_breakdown(
 
 def medals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count medals of each kind per year."""
-    return analyses.medals_by_year(Archive(spark, data_dir).clean("year", "medal"))
+    return analyses.medals_by_year(Archive(spark, data_dir).of_medalists().clean("year", "medal"))
 
 
 def athlete_medals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank athlete names by medals of each kind."""
-    return analyses.athlete_medals(Archive(spark, data_dir).clean("name", "medal"))
+    return analyses.athlete_medals(Archive(spark, data_dir).of_medalists().clean("name", "medal"))
 
 
 def shared_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,10 @@ def entries_with_listed_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entries_with_continent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw entries with their committee's region and the continent they travelled to."""
+    """List the raw entries with their committee's region and the continent they travelled to.
+
+    A city that is listed on two continents doubles its entries.
+    """
     archive = Archive(spark, data_dir)
     continents = build_lookup(archive.hosts, "city", "continent")
     return enrich(archive.entries, [(archive.regions.drop("notes"), "noc"), (continents, "city")])
@@ -78,12 +81,13 @@ def cleared_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medal_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the clean entries that hold a medal."""
-    return filter_not_null(Archive(spark, data_dir).clean(), "medal")
+    return Archive(spark, data_dir).of_medalists().clean()
 
 
 def gold_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the clean entries that won gold."""
-    return filter_equals(Archive(spark, data_dir).clean(), "medal", "Gold")
+    archive = Archive(spark, data_dir)
+    return archive.of(filter_equals(archive.entries, "medal", "Gold")).clean()
 
 
 def team_entries(

@@ -3,8 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rostrum.functions.conditions import NA
 from rostrum.operators.duplicates import drop_duplicates
+from rostrum.operators.filters import filter_not_null
 from rostrum.plans import preparation
 from rostrum.plans.preparation import FINAL_COLUMNS, REGION_RULES
 from rostrum.sources.schemas import ENTRY_COLUMNS
@@ -37,6 +40,16 @@ class Archive:
         """The list of host cities."""
         return scan_table(self.spark, self.data_dir, "host_cities")
 
+    def of(self, entries: DataFrame) -> "Archive":
+        """The archive of just these raw entries. Filters on raw columns reach the scan."""
+        narrowed = Archive(self.spark, self.data_dir)
+        narrowed.entries = entries
+        return narrowed
+
+    def of_medalists(self) -> "Archive":
+        """The archive of the entries that still hold a medal once they are clean."""
+        return self.of(filter_not_null(self.entries, "medal").where(F.col("medal") != NA))
+
     def host_countries(self) -> DataFrame:
         """The lookup from city to country."""
         return preparation.host_countries(self.hosts)

@@ -79,10 +79,9 @@ def read_rows(data_dir: str, table: str = "athlete_events") -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in schemas.BY_TABLE:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

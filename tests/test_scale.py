@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rostrum.jobs import audits, exploration, files, profiling, reports, updates
+from rostrum.jobs import audits, exploration, extracts, files, profiling, reports, updates
 from rostrum.operators import skew
 from rostrum.operators.joins import left_lookup
 from rostrum.operators.layout import partition_profile
@@ -31,6 +31,9 @@ def columns_read(plan):
     [
         (audits.athlete_lookup, "In(id, [2449,704])"),
         (exploration.team_medal_breakdown, "In(team, ["),
+        (extracts.gold_entries, "EqualTo(medal,Gold)"),
+        (extracts.medal_entries, "IsNotNull(medal), Not(EqualTo(medal,NA))"),
+        (exploration.athlete_medals, "IsNotNull(medal), Not(EqualTo(medal,NA))"),
         (reports.medal_table, "In(medal, [Bronze,Gold,Silver])"),
     ],
 )
