@@ -48,6 +48,12 @@ def athlete_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return participation.athlete_retention(raw_entries(spark, data_dir))
 
 
+def committee_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace athletes' moves between committees, telling successors in one region from others."""
+    archive = Archive(spark, data_dir)
+    return participation.committee_transfers(archive.entries, archive.regions)
+
+
 def approx_athlete_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate athletes per committee and edition, with subtotals that count nobody twice."""
     entries = raw_entries(spark, data_dir)
@@ -75,6 +81,11 @@ def physique_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return physique.trends(raw_entries(spark, data_dir))
 
 
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how strongly age, height and weight go together, by value and by rank."""
+    return physique.measure_correlations(raw_entries(spark, data_dir))
+
+
 def sample_entries_for_charts(
     spark: SparkSession, data_dir: str, per_sex: int = 2_000
 ) -> DataFrame:

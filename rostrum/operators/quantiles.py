@@ -1,4 +1,4 @@
-"""Exact quantiles per group, without sorting any group in one task."""
+"""Exact quantiles and ranks per group, without sorting any group in one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -24,24 +24,14 @@ def exact_quantiles(
     group's bands finds those that hold a wanted position, and only they are looked into.
     """
     value = F.col(column)
-    band = F.signum(value) * F.floor(F.log1p(F.abs(value.cast("double"))) * _BANDS_PER_LOG_UNIT)
     counts = count_by(filter_not_null(rows, column), [*keys, column], alias="_n")
-    values = checkpoint(counts.withColumn("_band", band))
+    values = checkpoint(counts.withColumn("_band", _band(value)))
     positions = {
         name: F.greatest(F.ceil(F.col("_total") * fraction), F.lit(1))
         for name, fraction in fractions.items()
     }
 
-    group = Window.partitionBy(*keys)
-    up_to_band = F.sum("_in_band").over(group.orderBy("_band"))
-    wanted_bands = (
-        values.groupBy(*keys, "_band")
-        .agg(F.sum("_n").alias("_in_band"))
-        .withColumn("_before", up_to_band - F.col("_in_band"))
-        .withColumn("_total", F.sum("_in_band").over(group))
-        .where(any_of(map(_lies_in_band, positions.values())))
-    )
-
+    wanted_bands = _bands(values, keys).where(any_of(map(_lies_in_band, positions.values())))
     within_band = Window.partitionBy(*keys, "_band").orderBy(column)
     ranked = join_nulls_equal(values, wanted_bands, [*keys, "_band"], "inner").withColumn(
         "_last_position", F.col("_before") + F.sum("_n").over(within_band)
@@ -55,5 +45,34 @@ def exact_quantiles(
     )
 
 
+def mean_ranks(rows: DataFrame, keys: Sequence[str], column: str, weight: str) -> DataFrame:
+    """Each distinct value's ``rank`` from 1 among its group's ``n_values``; ties share the mean.
+
+    A row stands for ``weight`` equal values. Each band of values is ranked by itself.
+    """
+    counts = filter_not_null(rows, column).groupBy(*keys, column).agg(F.sum(weight).alias("_n"))
+    values = checkpoint(counts.withColumn("_band", _band(F.col(column))))
+    up_to_value = F.sum("_n").over(Window.partitionBy(*keys, "_band").orderBy(column))
+    rank = F.col("_before") + up_to_value - (F.col("_n") - 1) / 2
+    banded = join_nulls_equal(values, _bands(values, keys), [*keys, "_band"], "inner")
+    return banded.select(*keys, column, rank.alias("rank"), F.col("_total").alias("n_values"))
+
+
+def _band(value: Column) -> Column:
+    return F.signum(value) * F.floor(F.log1p(F.abs(value.cast("double"))) * _BANDS_PER_LOG_UNIT)
+
+
+def _bands(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many values lie in each band, before it, and in its whole group."""
+    group = Window.partitionBy(*keys)
+    up_to_band = F.sum("_in_band").over(group.orderBy("_band"))
+    return (
+        values.groupBy(*keys, "_band")
+        .agg(F.sum("_n").alias("_in_band"))
+        .withColumn("_before", up_to_band - F.col("_in_band"))
+        .withColumn("_total", F.sum("_in_band").over(group))
+    )
+
+
 def _lies_in_band(position: Column) -> Column:
     return (position - F.col("_before")).between(1, F.col("_in_band"))

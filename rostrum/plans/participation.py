@@ -4,14 +4,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.functions.aggregates import value_with_greatest
-from rostrum.functions.conditions import none_null
+from rostrum.functions.conditions import any_missing, none_null
 from rostrum.operators.aggregates import conditional_counts
 from rostrum.operators.duplicates import distinct_values
 from rostrum.operators.filters import filter_not_null
-from rostrum.operators.joins import left_lookup
+from rostrum.operators.joins import enrich, left_lookup
 from rostrum.operators.profile import distinct_counts
-from rostrum.plans.entries import ENTRY_KEY, SEASONS, SEXES, medal_kinds, unique_entries, won_medal
-from rostrum.plans.preparation import present_day_hosts
+from rostrum.plans.entries import (
+    ENTRY_KEY,
+    SEASONS,
+    SEXES,
+    committee_code,
+    medal_kinds,
+    unique_entries,
+    won_medal,
+)
+from rostrum.plans.preparation import known_committees, present_day_hosts
 
 
 def games_summary(entries: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -101,3 +109,31 @@ def athlete_retention(entries: DataFrame) -> DataFrame:
     }
     counts = conditional_counts(appearances, ["season", "year"], figures)
     return counts.withColumn("return_rate", F.col("n_returned") / F.col("n_athletes"))
+
+
+def committee_transfers(entries: DataFrame, regions: DataFrame) -> DataFrame:
+    """How many athletes moved ``from_noc`` ``to_noc``, when, and whether within one region.
+
+    Between two successive years of a career, read from ``games``, an athlete moves from every code
+    dropped to every code gained. Case and outer spaces of a code make no move.
+    """
+    year = F.regexp_extract("games", r"\A([0-9]{4}) (?:Summer|Winter)\z", 1).try_cast("int")
+    memberships = entries.select("id", year.alias("year"), committee_code().alias("noc"))
+    usable = memberships.where(none_null("id", "year") & ~any_missing("noc")).distinct()
+    # An athlete has one row per year here, however many entries they made.
+    years = usable.groupBy("id", "year").agg(F.collect_list("noc").alias("codes"))
+    moves = (
+        years.withColumn("earlier", F.lag("codes").over(Window.partitionBy("id").orderBy("year")))
+        .withColumn("from_noc", F.explode(F.array_except("earlier", "codes")))
+        .withColumn("to_noc", F.explode(F.array_except("codes", "earlier")))
+        .groupBy("from_noc", "to_noc")
+        .agg(
+            F.count_distinct("id").alias("n_athletes"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+        )
+    )
+    known = known_committees(regions).where(~any_missing("region"))
+    ends = [(known.toDF(f"{end}_noc", f"{end}_region"), f"{end}_noc") for end in ("from", "to")]
+    same_region = (F.col("from_region") == F.col("to_region")).eqNullSafe(True)
+    return enrich(moves, ends).select(*moves.columns, same_region.alias("same_region"))

@@ -1,14 +1,18 @@
 """How age, height and weight are distributed, and how they have changed."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.aggregates import varies
 from rostrum.functions.conditions import all_of
 from rostrum.functions.numbers import parse_number
-from rostrum.operators.aggregates import histogram
+from rostrum.operators.aggregates import count_by, histogram
+from rostrum.operators.correlation import correlations
 from rostrum.operators.duplicates import fingerprinted
 from rostrum.operators.quantiles import exact_quantiles
+from rostrum.operators.reshape import fan_out
 from rostrum.operators.sampling import stratified_sample
 from rostrum.operators.skew import Lookup
 from rostrum.plans.entries import (
@@ -74,6 +78,20 @@ def trends(entries: DataFrame) -> DataFrame:
     )
 
 
+def measure_correlations(entries: DataFrame) -> DataFrame:
+    """How each two measures go together per sex and sport; a null ``sport`` is all of that sex."""
+    rows = unique_entries(entries.where(F.col("sex").isin(*SEXES)), *PEERS, *MEASURES)
+    variants = [
+        {"measure_a": a, "measure_b": b, "a": F.col(a).cast("double"), "b": F.col(b).cast("double")}
+        for a, b in combinations(sorted(MEASURES), 2)
+    ]
+    keys = ["sex", "sport", "measure_a", "measure_b"]
+    paired = fan_out(rows, variants, keep=PEERS).dropna(subset=["a", "b"])
+    own_and_all = F.explode(F.array_distinct(F.array("sport", F.lit(None))))
+    pairs = count_by(paired, [*keys, "a", "b"], alias="n").withColumn("sport", own_and_all)
+    return correlations(pairs, keys).withColumnRenamed("n", "n_entries")
+
+
 def chart_sample(entries: DataFrame, per_sex: int = 2_000) -> DataFrame:
     """A repeatable sample of ``per_sex`` distinct entries with height and weight, for each sex."""
     shown = [*ENTRY_KEY, "sex", "height", "weight"]
