@@ -6,13 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostrum.operators.duplicates import drop_duplicates
 from rostrum.operators.gaps import null_counts
 from rostrum.operators.layout import partition_count, partition_profile, repartition_table
+from rostrum.operators.profile import column_profile
 from rostrum.operators.reshape import fan_out, literal_rows, union_all
 from rostrum.plans import analyses, preparation, upkeep
 from rostrum.plans.archive import Archive, raw_entries
 from rostrum.session import run_concurrently
-from rostrum.sources.tables import temp_view
+from rostrum.sources.catalog import qualified
+from rostrum.sources.checkpoints import checkpoint
+from rostrum.sources.tables import publish_table, temp_view
 from rostrum.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,11 +25,11 @@ SPREAD_VIEW = "clean_entries_spread"
 
 
 def snapshot_entries(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, format: str = "parquet"
 ) -> DataFrame:
     """Store the raw entries as they are now, as ``entries_snapshot``."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return warehouse.materialize(raw_entries(spark, data_dir), "entries_snapshot")
+    return warehouse.materialize(raw_entries(spark, data_dir), "entries_snapshot", format)
 
 
 def build_host_countries(
@@ -66,11 +70,57 @@ def build_clean_entries(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Run the whole preparation, storing every stage, and return the clean table."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    log.info("rows per stage: %s", upkeep.build_all_stages(Archive(spark, data_dir), warehouse))
+    archive, warehouse = Archive(spark, data_dir), Warehouse(spark, warehouse_dir)
+    counts = upkeep.build_all_stages(archive.entries, archive.regions, archive.hosts, warehouse)
+    log.info("rows per stage: %s", counts)
     return warehouse.table(upkeep.CLEAN).read()
 
 
+def build_sql_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    database: str = "default",
+    format: str = "parquet",
+) -> DataFrame:
+    """Give the inputs and all stages names in SQL, and describe what it finds under them.
+
+    'NA' is then cleared from the conformed and distinct tables. Each column's nulls are counted
+    before and after that update, both times through the table's name.
+    """
+    archive, warehouse = Archive(spark, data_dir), Warehouse(spark, warehouse_dir, database)
+    store = partial(warehouse.materialize, format=format)
+    inputs = ["athlete_events", "noc_regions", "host_cities"]
+    for name in inputs:
+        publish_table(spark, data_dir, name, database)
+    countries = store(archive.host_countries(), upkeep.HOST_COUNTRIES)
+    joined = preparation.join_lookups(archive.entries, archive.regions, countries)
+    conformed = store(preparation.conform(store(joined, upkeep.JOINED)), upkeep.CONFORMED)
+    store(preparation.clean(store(drop_duplicates(conformed), upkeep.DISTINCT)), upkeep.CLEAN)
+
+    def describe(*names: str) -> DataFrame:
+        profiles = {name: column_profile(spark.table(qualified(database, name))) for name in names}
+        named = [rows.withColumn("table_name", F.lit(name)) for name, rows in profiles.items()]
+        return checkpoint(union_all(named).withColumn("n_null", F.expr("n_rows - non_null")))
+
+    updated = [upkeep.CONFORMED, upkeep.DISTINCT]
+    before = describe(*updated).select("table_name", "col_name", F.col("n_null").alias("earlier"))
+    for name in updated:
+        table = warehouse.table(name, format)
+        table.schema = conformed.schema
+        upkeep.clear_stored_sentinels(table)
+    after = describe(*inputs, upkeep.HOST_COUNTRIES, upkeep.JOINED, *updated, upkeep.CLEAN)
+    return after.join(before, ["table_name", "col_name"], "left").select(
+        "table_name",
+        "col_name",
+        "col_no",
+        "data_type",
+        "n_rows",
+        F.coalesce("earlier", "n_null").alias("null_before"),
+        F.col("n_null").alias("null_after"),
+    )
+
+
 def clear_sentinels(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

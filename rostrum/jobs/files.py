@@ -1,53 +1,87 @@
-"""Loading delivered CSV files and exporting tables as CSV."""
+"""Loading delivered CSV files and exporting tables as CSV.
 
+Deliveries come from the data folder's tables of files or, given a ``csv_dir``, from the real files
+in its subfolders ``entries``, ``regions`` and ``hosts``, of which any may be absent.
+"""
+
+import logging
+import posixpath
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rostrum.operators.filters import filter_equals
 from rostrum.plans import deliveries, upkeep
 from rostrum.plans.archive import Archive
 from rostrum.session import run_concurrently
-from rostrum.sources import schemas
-from rostrum.sources.csv_files import parse_deliveries
+from rostrum.sources import filesystem, schemas
+from rostrum.sources.checkpoints import checkpoint
+from rostrum.sources.csv_files import parse_deliveries, read_deliveries
 from rostrum.sources.tables import scan_table
 from rostrum.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+_SCHEMAS = {"entries": schemas.ENTRIES, "regions": schemas.REGIONS, "hosts": schemas.HOSTS}
+
 
 def load_entry_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Load delivered entry files into ``delivered_entries``, setting malformed records aside."""
-    files = scan_table(spark, data_dir, "entry_files")
-    return _load(files, schemas.ENTRIES, Warehouse(spark, warehouse_dir), "delivered_entries")
+    return _load_and_read(Warehouse(spark, warehouse_dir), data_dir, csv_dir, "entries")
 
 
 def load_region_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Load delivered supplements to the committee list into ``delivered_regions``."""
-    files = filter_equals(scan_table(spark, data_dir, "lookup_files"), "list_kind", "regions")
-    return _load(files, schemas.REGIONS, Warehouse(spark, warehouse_dir), "delivered_regions")
+    return _load_and_read(Warehouse(spark, warehouse_dir), data_dir, csv_dir, "regions")
 
 
 def load_host_city_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Load delivered supplements to the host city list into ``delivered_hosts``."""
-    files = filter_equals(scan_table(spark, data_dir, "lookup_files"), "list_kind", "hosts")
-    return _load(files, schemas.HOSTS, Warehouse(spark, warehouse_dir), "delivered_hosts")
+    return _load_and_read(Warehouse(spark, warehouse_dir), data_dir, csv_dir, "hosts")
 
 
-def entry_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    csv_dir: str | None = None,
+    earlier_lists: bool = True,
+) -> DataFrame:
+    """Take delivered entries and list supplements all the way to a stored clean table.
+
+    The supplements amend the data folder's two lists, or without ``earlier_lists`` make them up
+    alone. The outcomes are stored as ``updated_regions`` and ``updated_hosts``.
+    """
+    archive, warehouse = Archive(spark, data_dir), Warehouse(spark, warehouse_dir)
+    loads = [partial(_load, warehouse, data_dir, csv_dir, kind) for kind in _SCHEMAS]
+    _, regions, hosts = run_concurrently(spark, *loads)
+    if earlier_lists:
+        regions = regions.unionByName(archive.regions, allowMissingColumns=True)
+        hosts = hosts.unionByName(archive.hosts, allowMissingColumns=True)
+    regions = warehouse.materialize(deliveries.latest_committees(regions), "updated_regions")
+    hosts = warehouse.materialize(hosts.select(*schemas.HOSTS.names), "updated_hosts")
+    entries = warehouse.table("delivered_entries").read().drop("file_name")
+    log.info("rows per stage: %s", upkeep.build_all_stages(entries, regions, hosts, warehouse))
+    return warehouse.table(upkeep.CLEAN).read()
+
+
+def entry_file_audit(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Account for every record of every delivered entry file, and spot files delivered twice."""
-    return deliveries.audit_files(scan_table(spark, data_dir, "entry_files"), schemas.ENTRIES)
+    return deliveries.audit_files(_files(spark, data_dir, csv_dir, "entries"), schemas.ENTRIES)
 
 
-def infer_entry_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_entry_file_types(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None
+) -> DataFrame:
     """Infer the type of each field of the delivered entry files from all its values."""
-    files = scan_table(spark, data_dir, "entry_files")
+    files = _files(spark, data_dir, csv_dir, "entries")
     return deliveries.infer_field_types(files, len(schemas.ENTRIES))
 
 
@@ -55,32 +89,47 @@ def export_joined_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Export the joined entries as CSV files and read them back."""
-    joined = Archive(spark, data_dir).joined()
-    return _export(joined, Warehouse(spark, warehouse_dir), upkeep.JOINED)
+    return Warehouse(spark, warehouse_dir).export(Archive(spark, data_dir).joined(), upkeep.JOINED)
 
 
 def export_clean_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Export the clean entries as CSV files and read them back."""
-    return _export(Archive(spark, data_dir).clean(), Warehouse(spark, warehouse_dir), upkeep.CLEAN)
+    return Warehouse(spark, warehouse_dir).export(Archive(spark, data_dir).clean(), upkeep.CLEAN)
+
 
+def _files(spark: SparkSession, data_dir: str, csv_dir: str | None, kind: str) -> DataFrame:
+    if csv_dir is None and kind == "entries":
+        return scan_table(spark, data_dir, "entry_files")
+    if csv_dir is None:
+        return filter_equals(scan_table(spark, data_dir, "lookup_files"), "list_kind", kind)
+    if not filesystem.glob(spark, posixpath.join(csv_dir, f"{{{','.join(_SCHEMAS)}}}")):
+        raise FileNotFoundError(f"{csv_dir} has none of the subfolders {', '.join(_SCHEMAS)}")
+    return read_deliveries(spark, filesystem.glob(spark, posixpath.join(csv_dir, kind)))
 
-def _load(files: DataFrame, schema: StructType, warehouse: Warehouse, name: str) -> DataFrame:
-    """Store sound records as ``name``, and the others, with the reason, as ``<name>_rejected``."""
-    records = parse_deliveries(files, schema)
-    is_sound = F.isnull("problem")
-    accepted = records.where(is_sound).select("file_name", *schema.names)
+
+def _load(warehouse: Warehouse, data_dir: str, csv_dir: str | None, kind: str) -> DataFrame:
+    """Parse the files once, and return the sound records with their ``record_no``.
+
+    They are stored as ``delivered_<kind>``, and the others, with the reason, as ``..._rejected``.
+    """
+    schema, is_sound = _SCHEMAS[kind], F.isnull("problem")
+    parsed = parse_deliveries(_files(warehouse.spark, data_dir, csv_dir, kind), schema)
+    records = checkpoint(parsed.withColumn("record", F.when(~is_sound, F.col("record"))))
+    accepted = records.where(is_sound)
     rejected = records.where(~is_sound).select("file_name", "record_no", "problem", "record")
-    stored, _ = run_concurrently(
+    name = f"delivered_{kind}"
+    run_concurrently(
         warehouse.spark,
-        partial(warehouse.materialize, accepted, name),
+        partial(warehouse.table(name).replace, accepted.select("file_name", *schema.names)),
         partial(warehouse.table(f"{name}_rejected").replace, rejected),
     )
-    return stored
+    return accepted
 
 
-def _export(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    export = warehouse.export(name)
-    export.replace(rows)
-    return export.read()
+def _load_and_read(
+    warehouse: Warehouse, data_dir: str, csv_dir: str | None, kind: str
+) -> DataFrame:
+    _load(warehouse, data_dir, csv_dir, kind)
+    return warehouse.table(f"delivered_{kind}").read()

@@ -114,12 +114,18 @@ delivered_records AS (
     SELECT
         file_name,
         list_kind,
+        record_no,
         [
             nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ] AS f
     FROM (
-        SELECT file_name, list_kind, unnest(regexp_extract_all(content, '[^\r\n]+')[2:]) AS record
+        SELECT
+            file_name,
+            list_kind,
+            regexp_extract_all(content, '[^\r\n]+')[2:] AS records,
+            unnest(records) AS record,
+            generate_subscripts(records, 1) AS record_no
         FROM (SELECT file_name, 'entries' AS list_kind, content FROM entry_files
               UNION ALL
               SELECT file_name, list_kind, content FROM lookup_files)

@@ -8,9 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostrum.plans import feed, upkeep
+from rostrum.plans import feed, standings, upkeep
 from rostrum.plans.archive import Archive, raw_entries
 from rostrum.session import run_concurrently
+from rostrum.sources.checkpoints import checkpoint
 from rostrum.sources.tables import scan_table, stream_table
 from rostrum.sources.warehouse import Warehouse
 from rostrum.streaming import live_tables
@@ -50,6 +51,19 @@ def merge_entry_corrections(
     return table.read()
 
 
+def restate_medal_table(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Carry the feed through to the stored ``medal_table``, and list the standings it changes."""
+    entries, messages = raw_entries(spark, data_dir), scan_table(spark, data_dir, "entry_feed")
+    table = Warehouse(spark, warehouse_dir).table("medal_table")
+    old = checkpoint(standings.medal_table(entries))
+    if not table.exists():
+        table.replace(old)
+    table.replace(standings.medal_table(upkeep.corrected_entries(entries, messages)))
+    return standings.changed_standings(old, table.read())
+
+
 def stream_clean_entries(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -69,7 +83,7 @@ def stream_current_entries(
     table = Warehouse(spark, warehouse_dir).table("current_entries")
     messages = stream_table(spark, data_dir, "entry_feed")
     live_tables.follow_current_entries(messages, table).awaitTermination()
-    return live_tables.read_current_entries(table)
+    return table.read()
 
 
 def stream_daily_feed_quality(

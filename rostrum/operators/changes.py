@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.keys import fingerprint
 from rostrum.operators.skew import Lookup
+from rostrum.sources.checkpoints import checkpoint
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,19 +24,23 @@ def apply_changes(
 ) -> DataFrame:
     """Replace all rows of each changed key by the change, or by nothing where ``is_delete`` holds.
 
-    ``changes`` has one row per key and at least the columns of ``table``.
+    ``changes`` has one row per key and at least the columns of ``table``. It is read twice, since
+    only its keys are joined to the table.
     """
-    changed = Lookup(changes, keys)
-    replacements = changed.rows.where(~is_delete.eqNullSafe(True)).select(*table.columns)
-    return changed.join(table, "anti").unionByName(replacements)
+    replacements = changes.where(~is_delete.eqNullSafe(True)).select(*table.columns)
+    return Lookup(changes.select(*keys), keys).join(table, "anti").unionByName(replacements)
 
 
 def absent_rows(table: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``candidates`` that a ``table`` of distinct rows lacks, nulls being equal.
+    """The ``candidates`` that a ``table`` of distinct rows lacks, each once, nulls being equal.
 
-    Of the table only fingerprints are shuffled, and those of distinct rows spread evenly.
+    A shuffle of bare hashes picks the table's rows that might be candidates. Only those are then
+    compared, column by column.
     """
-    digest = fingerprint(candidates.columns)
+    columns, row_hash = candidates.columns, F.xxhash64(*candidates.columns).alias("_hash")
+    candidates = checkpoint(candidates)
     # Spark takes so narrow a projection for a small table, and would be tempted to broadcast it.
-    present = table.withColumns(digest).select(*digest).hint("merge")
-    return candidates.withColumns(digest).join(present, list(digest), "anti").drop(*digest)
+    present = table.select(row_hash).hint("merge")
+    shared = candidates.select(row_hash).distinct().join(present, "_hash", "semi")
+    suspects = Lookup(shared, ["_hash"]).join(table.select(*columns, row_hash), "semi")
+    return candidates.subtract(suspects.drop("_hash"))

@@ -1,4 +1,4 @@
-"""Examining delivered CSV files before they are loaded."""
+"""Examining delivered CSV files, and what their records mean for the lists."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +7,11 @@ from pyspark.sql.types import StructType
 from rostrum.functions.conditions import NA
 from rostrum.functions.numbers import is_number, parse_number
 from rostrum.operators.aggregates import conditional_counts
+from rostrum.operators.changes import latest_per_key
+from rostrum.operators.filters import filter_not_null
 from rostrum.operators.reshape import literal_rows
 from rostrum.operators.skew import Lookup
-from rostrum.sources import csv_files
+from rostrum.sources import csv_files, schemas
 from rostrum.sources.checkpoints import checkpoint
 
 
@@ -39,6 +41,13 @@ def find_repeat_deliveries(files: DataFrame) -> DataFrame:
     return matched.select("file_name", F.nullif("original", "file_name").alias("copy_of"))
 
 
+def latest_committees(records: DataFrame) -> DataFrame:
+    """One row per code: the last in the greatest ``file_name``; a row of no file is the oldest."""
+    order = ["file_name", "record_no"]
+    listed = filter_not_null(records, "noc").select(*schemas.REGIONS.names, *order)
+    return latest_per_key(listed, ["noc"], order).drop(*order)
+
+
 def infer_field_types(files: DataFrame, n_fields: int) -> DataFrame:
     """Per ``field_no``: the narrowest ``data_type`` that fits all values, and what kinds they are.
 

@@ -23,6 +23,23 @@ def medal_table(entries: DataFrame) -> DataFrame:
     return table.withColumn("place", F.rank().over(best_first))
 
 
+def changed_standings(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The standings that were 'added', 'removed' or 'changed' between two medal tables."""
+    figures = [*medal_kinds(), "place"]
+    before, after = ([f"{side}_{name}" for name in figures] for side in ("old", "new"))
+    old, new = (
+        table.select("games", "noc", *figures).toDF("games", "noc", *names)
+        for table, names in ((old, before), (new, after))
+    )
+    kind = (
+        F.when(F.isnull("old_place"), "added")
+        .when(F.isnull("new_place"), "removed")
+        .when(F.array(*before) != F.array(*after), "changed")
+    )
+    both = old.join(new, ["games", "noc"], "full").where(kind.isNotNull())
+    return both.select("games", "noc", kind.alias("change_kind"), *before, *after)
+
+
 def sport_dominance(entries: DataFrame) -> DataFrame:
     """Per sport: the committee with the most awards, its share, and the summed squared shares."""
     medal_entries = entries.where(won_medal() & none_null("sport", "noc"))

@@ -10,9 +10,9 @@ from rostrum.operators.aggregates import conditional_counts
 from rostrum.operators.changes import absent_rows, apply_changes
 from rostrum.operators.duplicates import drop_duplicates
 from rostrum.plans import analyses, feed, preparation
-from rostrum.plans.archive import Archive
 from rostrum.plans.entries import ENTRY_KEY
 from rostrum.session import run_concurrently
+from rostrum.sources.checkpoints import checkpoint
 from rostrum.sources.warehouse import Table, Warehouse
 
 HOST_COUNTRIES = "host_countries"
@@ -22,7 +22,9 @@ DISTINCT = "distinct_entries"
 CLEAN = "clean_entries"
 
 
-def build_all_stages(archive: Archive, warehouse: Warehouse) -> dict[str, int]:
+def build_all_stages(
+    entries: DataFrame, regions: DataFrame, hosts: DataFrame, warehouse: Warehouse
+) -> dict[str, int]:
     """Store every preparation stage, each from a stored one before it; return the row counts.
 
     The conformed and distinct tables end up with 'NA' cleared. That happens as they are written,
@@ -39,8 +41,8 @@ def build_all_stages(archive: Archive, warehouse: Warehouse) -> dict[str, int]:
         distinct = store(DISTINCT, preparation.clear_sentinels(drop_duplicates(conformed)))
         store(CLEAN, preparation.clean(distinct))
 
-    countries = store(HOST_COUNTRIES, archive.host_countries())
-    joined = store(JOINED, preparation.join_lookups(archive.entries, archive.regions, countries))
+    countries = store(HOST_COUNTRIES, preparation.host_countries(hosts))
+    joined = store(JOINED, preparation.join_lookups(entries, regions, countries))
     conformed = preparation.conform(joined)
     store_conformed = partial(store, CONFORMED, preparation.clear_sentinels(conformed))
     run_concurrently(warehouse.spark, store_conformed, store_distinct_and_clean)
@@ -76,10 +78,15 @@ def append_entries(table: Table, entries: DataFrame, regions: DataFrame, hosts:
     The table must not have had 'NA' cleared, or entries that it holds would not be recognised.
     """
     joined = preparation.join_lookups(entries, regions, preparation.host_countries(hosts))
-    return table.append(absent_rows(table.read(), drop_duplicates(preparation.conform(joined))))
+    return table.append(absent_rows(table.read(), preparation.conform(joined)))
 
 
 def merge_messages(table: Table, messages: DataFrame) -> int:
     """Apply each entry's latest message to a stored table of raw entries; return its new size."""
-    latest = feed.latest_messages(messages)
-    return table.replace(apply_changes(table.read(), latest, ENTRY_KEY, feed.is_withdrawal()))
+    return table.replace(corrected_entries(table.read(), messages))
+
+
+def corrected_entries(entries: DataFrame, messages: DataFrame) -> DataFrame:
+    """Raw entries after each one's latest message has been applied."""
+    latest = checkpoint(feed.latest_messages(messages))
+    return apply_changes(entries, latest, ENTRY_KEY, feed.is_withdrawal())

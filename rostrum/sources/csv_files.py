@@ -1,5 +1,7 @@
 """CSV with a header: in folders, or delivered as rows of ``file_name`` and ``content``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -12,14 +14,16 @@ BAD_NUMBER = "bad_number"
 
 # A file whose values may span lines cannot be split between tasks, so none is left to grow large.
 RECORDS_PER_FILE = 1_000_000
-# Records of a delivered file beyond this size are dealt out to many tasks before they are parsed.
-LARGE_FILE_BYTES = 1 << 20
+# Delivered records are dealt out in runs of this many, so that no task parses a large file alone.
+_RECORDS_PER_RUN = 64
 
 _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# How to read what :func:`write_csv` wrote.
+WRITTEN_CSV_OPTIONS = _DIALECT | {"header": "true", "multiLine": "true", "lineSep": "\n"}
 # One field and the comma after it: quoted with inner quotes doubled, or else plain.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
@@ -36,24 +40,25 @@ def read_csv(
     Empty fields are null and all other text stays as written, 'NA' included. Records may end in
     LF, CRLF or CR. With ``multiline`` they must end in LF, and quoted values may hold line breaks.
     """
-    options = {"multiLine": "true", "lineSep": "\n"} if multiline else {}
-    reader = spark.read.options(**_DIALECT, **options)
+    reader = spark.read.options(**(WRITTEN_CSV_OPTIONS if multiline else _DIALECT))
     return reader.csv(path, schema=schema, header=True, inferSchema=schema is None)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files for :func:`read_csv` to read with ``multiline``.
 
     Every value survives unchanged, except that empty text comes back as null.
     """
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.csv(path, header=True, quoteAll=True, lineSep="\n")
+    writer.partitionBy(*partitions).csv(path, header=True, quoteAll=True, lineSep="\n")
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read a drop folder as one row of ``file_name`` and ``content`` per file that has content."""
     files = spark.read.text(path, wholetext=True)
-    return files.select("_metadata.file_name", F.col("value").alias("content"))
+    # Spark gives the name as in a URL's path, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return files.select(name.alias("file_name"), F.col("value").alias("content"))
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -61,12 +66,9 @@ def split_records(files: DataFrame) -> DataFrame:
 
     Records end in LF, CRLF, CR or with the file. Empty lines are no records.
     """
-    lines = F.posexplode(F.array_remove(F.split("content", r"[\r\n]+"), ""))
-    columns = ["file_name", lines.alias("record_no", "record")]
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    in_place = files.where(~is_large).select(*columns)
-    dealt_out = files.where(is_large).select(*columns).repartition("file_name", "record_no")
-    return in_place.unionByName(dealt_out).where(F.col("record_no") > 0)
+    lines = F.posexplode_outer(F.array_remove(F.split("content", r"[\r\n]+"), ""))
+    records = files.select("file_name", lines.alias("record_no", "record")).where("record_no > 0")
+    return records.repartition("file_name", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
 
 
 def split_fields(records: DataFrame) -> DataFrame:

@@ -9,10 +9,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The summed size of the files under ``folder``."""
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a path that is not taken yet."""
     file_system, path = _resolve(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+    _, new_path = _resolve(spark, target)
+    file_system.mkdirs(new_path.getParent())
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise OSError(f"cannot move {folder} to {target}")
 
 
 def remove(spark: SparkSession, folder: str) -> None:

@@ -4,7 +4,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostrum.sources import schemas
+from rostrum.sources import catalog, filesystem, schemas
 
 
 def scan_table(
@@ -20,6 +20,13 @@ def scan_table(
     return reader.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
+def publish_table(spark: SparkSession, data_dir: str, name: str, database: str) -> None:
+    """Let SQL find an input table by its name, without copying it."""
+    schema = scan_table(spark, data_dir, name).schema
+    (path,) = filesystem.glob(spark, posixpath.join(data_dir, f"{name}.parquet"))
+    catalog.publish(spark, database, name, schema, "parquet", path=path)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

@@ -1,47 +1,67 @@
 """Stored tables that a job can safely rewrite, even while it reads them.
 
 Overwriting a folder deletes the old rows before the new ones exist. Here every write goes to a new
-numbered subfolder, and counts only once Spark has marked it ``_SUCCESS``. A table is its latest
-replacing write plus the appends after it, so a stopped job leaves the old table or the new one,
-and its leftover files are ignored. A table takes one writer at a time.
+numbered subfolder, and counts only once Spark has marked it ``_SUCCESS``. So a stopped job leaves
+the old table or the new one, and its leftover files are ignored. The current folders hold exactly
+the current rows, and after each write the table's name in the session's catalog points at them. A
+table takes one writer at a time.
 """
 
 import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rostrum.sources import filesystem
+from rostrum.sources import catalog, filesystem
 from rostrum.sources.checkpoints import shared_folder
-from rostrum.sources.csv_files import read_csv, write_csv
+from rostrum.sources.csv_files import WRITTEN_CSV_OPTIONS, write_csv
+from rostrum.sources.exports import export_csv
 
 log = logging.getLogger(__name__)
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>replace|append)(-batch(?P<batch>\d+))?-\w+")
+# The storage formats, with the options that it takes to read them.
+FORMATS = {"parquet": {}, "orc": {}, "csv": WRITTEN_CSV_OPTIONS}
+N_BUCKETS = 16
+
+_ALL_BUCKETS = (1 << N_BUCKETS) - 1
+_BUCKET = "_bucket"
+_FOLDER_NAME = re.compile(
+    r"(?P<number>\d+)-(?P<mode>replace|append|buckets)(?P<buckets>[0-9a-f]+)?"
+    r"(-batch(?P<batch>\d+))?-\w+(\.(?P<format>\w+))?"
+)
+# The names, unique in all tables, of the subfolders that this run has written.
+_OWN_WRITES: set[str] = set()
 
 
 class _Write(NamedTuple):
     number: int
     mode: str
+    buckets: int  # one bit for each bucket that the write covers
     batch_id: int
+    format: str
     folder: str
 
 
 class Table:
-    """A Parquet table in one folder."""
+    """A table in one folder, known to SQL by the folder's name; new writes take ``format``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, format: str = "parquet", database: str = "default"
+    ):
+        if format not in FORMATS:
+            raise ValueError(f"cannot store {format}, only {', '.join(FORMATS)}")
         self.spark = spark
         self.path = path
         self.name = posixpath.basename(path)
-        self.schema = schema
-        self._written_here: set[str] = set()
+        self.format = format
+        self.database = database
+        self.schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -49,12 +69,13 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, oldest first."""
-        return [write.folder for write in _current(self._writes())]
+        return self._folders(_current(self._writes()))
 
     def superseded_folders(self) -> list[str]:
         """Complete earlier versions, which a retention policy may remove."""
         writes = self._writes()
-        return [write.folder for write in writes[: len(writes) - len(_current(writes))]]
+        current = _current(writes)
+        return [write.folder for write in writes if write not in current]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the table already reflects this batch of the stream that feeds it."""
@@ -65,49 +86,87 @@ class Table:
 
         A table that has a ``schema`` but was never written is empty.
         """
-        folders = self.folders()
-        if not folders and self.schema is None:
+        current = _current(self._writes())
+        if not current and self.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._load(folders)
+        return self._load(current)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Make ``rows`` the whole table and return their number.
 
         The version just replaced is kept for readers that still use it. Versions before that are
-        removed if this object wrote them, so that a long-lived stream does not pile them up.
+        removed if this run wrote them, so that neither reruns nor streams pile them up.
         """
-        expired = self.superseded_folders()
-        n_rows = self._write(rows, "replace", batch_id)
-        for folder in expired:
-            if posixpath.basename(folder) in self._written_here:
-                filesystem.remove(self.spark, folder)
-        return n_rows
+        return self._write(rows, "replace", batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add ``rows``, all or none of them, and return their number."""
-        latest = self.folders()[-1:]
-        if latest and self._load(latest).dtypes != rows.dtypes:
-            raise ValueError(f"columns {rows.dtypes} do not match those of table {self.name}")
+        if current := _current(self._writes()):
+            if (self._load(current).dtypes, max(current).format) != (rows.dtypes, self.format):
+                raise ValueError(f"{self.format} columns {rows.dtypes} do not match {self.name}")
         return self._write(rows, "append", batch_id)
 
+    def rewrite_buckets(
+        self,
+        touched: DataFrame,
+        update: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+    ) -> None:
+        """Pass those buckets through ``update`` that hold values of ``touched``; the rest stay.
+
+        Rows lie in buckets by a hash of the columns of ``touched``, which must be the same in every
+        call. A table that was last written in another way is rewritten whole.
+        """
+        bucket = F.pmod(F.hash(*touched.columns), F.lit(N_BUCKETS))
+        buckets = sum(1 << number for (number,) in touched.select(bucket).distinct().collect())
+        if not buckets:
+            return
+        writes = self._writes()
+        if any(write.mode != "buckets" for write in _current(writes)):
+            buckets = _ALL_BUCKETS
+        rows = update(self._load(_current(writes, buckets))).withColumn(_BUCKET, bucket)
+        # Unlike repartitioning, rebalancing shares a large bucket between tasks.
+        self._write(rows.hint("rebalance", _BUCKET), f"buckets{buckets:x}", batch_id)
+
     def compact(self) -> int:
-        """Fold all appends into one write, which keeps track of the last batch of a stream."""
+        """Fold all current writes into one, which keeps track of the last batch of a stream."""
         last_batch = max((write.batch_id for write in self._writes()), default=-1)
         return self.replace(self.read(), last_batch if last_batch >= 0 else None)
 
+    def publish(self) -> None:
+        """Point the table's name in the catalog at the current rows, as every write does."""
+        current = _current(self._writes())
+        latest = max(current)
+        root = posixpath.dirname(latest.folder)
+        inside = [folder.removeprefix(f"{root}/") for folder in self._folders(current)]
+        path = posixpath.join(root, inside[0] if len(inside) == 1 else f"{{{','.join(inside)}}}")
+        options = FORMATS[latest.format] | {"path": path}
+        schema = self.schema or self._load(current).schema
+        catalog.publish(self.spark, self.database, self.name, schema, latest.format, **options)
+
     def _write(self, rows: DataFrame, mode: str, batch_id: int | None) -> int:
+        expired = self.superseded_folders()
         number = max((write.number for write in self._writes()), default=0) + 1
         batch = "" if batch_id is None else f"-batch{batch_id}"
-        folder_name = f"{number:08d}-{mode}{batch}-{uuid.uuid4().hex[:12]}"
+        folder_name = f"{number:08d}-{mode}{batch}-{uuid.uuid4().hex[:12]}.{self.format}"
         folder = posixpath.join(self.path, folder_name)
         observation = Observation()
         self._save(rows.observe(observation, F.count("*").alias("n_rows")), folder)
         if not filesystem.glob(self.spark, posixpath.join(folder, "_SUCCESS")):
             raise RuntimeError("tables need mapreduce.fileoutputcommitter.marksuccessfuljobs=true")
-        self._written_here.add(folder_name)
-        self.schema = rows.schema
+        _OWN_WRITES.add(folder_name)
+        self.schema = rows.drop(_BUCKET).schema
         n_rows = observation.get["n_rows"]
         log.info("%s: %s, %d rows of %s", self.name, mode, n_rows, self.schema.simpleString())
+        if not n_rows and not self.folders():
+            # Emptied buckets leave no file that would tell the columns.
+            return self.replace(self.read(), batch_id)
+
+        self.publish()
+        for folder in expired:
+            if posixpath.basename(folder) in _OWN_WRITES:
+                filesystem.remove(self.spark, folder)
+                _OWN_WRITES.remove(posixpath.basename(folder))
         return n_rows
 
     def _writes(self) -> list[_Write]:
@@ -115,60 +174,77 @@ class Table:
         for marker in filesystem.glob(self.spark, posixpath.join(self.path, "*", "_SUCCESS")):
             folder = posixpath.dirname(marker)
             if name := _FOLDER_NAME.fullmatch(posixpath.basename(folder)):
-                batch_id = int(name["batch"] or -1)
-                writes.append(_Write(int(name["number"]), name["mode"], batch_id, folder))
+                number, batch_id = int(name["number"]), int(name["batch"] or -1)
+                buckets = int(name["buckets"], 16) if name["buckets"] else _ALL_BUCKETS
+                format = name["format"] or "parquet"
+                writes.append(_Write(number, name["mode"], buckets, batch_id, format, folder))
         return sorted(writes)
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*folders)
-
-
-class CsvTable(Table):
-    """A table of CSV files with headers, for tools that cannot read Parquet."""
+    def _folders(self, current: dict[_Write, int]) -> list[str]:
+        folders = []
+        for write, buckets in sorted(current.items()):
+            if write.mode == "buckets":
+                parts = filesystem.glob(self.spark, posixpath.join(write.folder, f"{_BUCKET}=*"))
+                folders += [part for part in parts if buckets >> int(part.rpartition("=")[2]) & 1]
+            else:
+                folders.append(write.folder)
+        return folders
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        write_csv(rows, folder)
+        partitions = [_BUCKET] if _BUCKET in rows.columns else []
+        if self.format == "csv":
+            write_csv(rows, folder, partitions)
+        else:
+            rows.write.save(folder, self.format, partitionBy=partitions)
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        return read_csv(self.spark, folders, self.schema, multiline=True)
+    def _load(self, current: dict[_Write, int]) -> DataFrame:
+        format = max(current).format if current else self.format
+        return self.spark.read.load(self._folders(current), format, self.schema, **FORMATS[format])
 
 
 class Warehouse:
-    """A folder of named tables; without a ``root``, a new one in the cluster's shared folder."""
+    """A folder of named tables; without a ``root``, a new one in the cluster's shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    SQL finds the tables in ``database``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str = "default"):
         self.spark = spark
         self.root = root or posixpath.join(shared_folder(spark), f"warehouse-{uuid.uuid4().hex}")
+        self.database = database
 
-    def table(self, name: str) -> Table:
-        """The Parquet table of that name, stored yet or not."""
-        return Table(self.spark, posixpath.join(self.root, name))
-
-    def export(self, name: str, schema: StructType | None = None) -> CsvTable:
-        """The CSV export of that name, stored yet or not."""
-        return CsvTable(self.spark, posixpath.join(self.root, "exports", name), schema)
+    def table(self, name: str, format: str = "parquet") -> Table:
+        """The table of that name, stored yet or not."""
+        return Table(self.spark, posixpath.join(self.root, name), format, self.database)
 
-    def materialize(self, rows: DataFrame, name: str) -> DataFrame:
+    def materialize(self, rows: DataFrame, name: str, format: str = "parquet") -> DataFrame:
         """Store ``rows`` in place of any earlier table of that name, and read them back."""
-        table = self.table(name)
+        table = self.table(name, format)
         table.replace(rows)
         return table.read()
 
+    def export(self, rows: DataFrame, name: str) -> DataFrame:
+        """Make ``rows`` the CSV files in the folder ``exports/<name>``, and read them back."""
+        return export_csv(rows, posixpath.join(self.root, "exports", name))
+
     def table_names(self) -> list[str]:
-        """The names of all stored Parquet tables."""
+        """The names of all stored tables."""
         markers = filesystem.glob(self.spark, posixpath.join(self.root, "*", "*", "_SUCCESS"))
-        return sorted({marker.split("/")[-3] for marker in markers})
+        found = [marker.split("/")[-3:-1] for marker in markers]
+        return sorted({name for name, write in found if _FOLDER_NAME.fullmatch(write)})
 
-    def register_views(self) -> None:
-        """Let SQL in this session read every stored table under its name."""
+    def publish(self) -> None:
+        """Enter the tables of earlier runs into a catalog that does not remember them."""
         for name in self.table_names():
-            self.table(name).read().createOrReplaceTempView(name)
-
-
-def _current(writes: Sequence[_Write]) -> Sequence[_Write]:
-    start = max((i for i, write in enumerate(writes) if write.mode == "replace"), default=0)
-    return writes[start:]
+            self.table(name).publish()
+
+
+def _current(writes: Sequence[_Write], buckets: int = _ALL_BUCKETS) -> dict[_Write, int]:
+    """The writes that hold current rows of ``buckets``, each with the buckets for which it does."""
+    current = {}
+    for write in reversed(writes):
+        if buckets & write.buckets:
+            current[write] = buckets & write.buckets
+        if write.mode != "append":
+            buckets &= ~write.buckets
+    return current

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rostrum.functions.conditions import NA
 from rostrum.operators.duplicates import fingerprinted
 from rostrum.plans import feed, preparation
-from rostrum.plans.entries import medal_kinds
+from rostrum.plans.entries import ENTRY_KEY, medal_kinds
 from rostrum.sources.schemas import ENTRY_COLUMNS
 from rostrum.sources.warehouse import Table
 from rostrum.streaming import sinks
@@ -53,17 +53,11 @@ def follow_daily_quality(
 def follow_current_entries(
     messages: DataFrame, table: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the current version of each reported entry; read it with :func:`read_current_entries`.
+    """Keep the current version of each reported entry in ``table``, with its ``message_id``.
 
-    The stream's state remembers withdrawals, so an older message cannot revive a deleted row.
+    The stream's state remembers withdrawals, so an older message cannot revive a deleted row. Most
+    messages are about the latest edition, so the table is kept in buckets by edition.
     """
-    return sinks.upsert_rows(feed.latest_messages(messages), table, _standing_messages, every)
-
-
-def read_current_entries(table: Table) -> DataFrame:
-    """Each entry that stands in a table fed by :func:`follow_current_entries`, with its message."""
-    return sinks.read_resolved(table, _standing_messages).select("message_id", *ENTRY_COLUMNS)
-
-
-def _standing_messages(messages: DataFrame) -> DataFrame:
-    return feed.latest_messages(messages).where(~feed.is_withdrawal())
+    is_delete = feed.is_withdrawal().alias("is_delete")
+    changes = feed.latest_messages(messages).select("message_id", *ENTRY_COLUMNS, is_delete)
+    return sinks.upsert_rows(changes, table, ENTRY_KEY, "games", every)

@@ -11,20 +11,17 @@ import posixpath
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rostrum.operators.aggregates import conditional_counts
-from rostrum.sources import filesystem
+from rostrum.operators.changes import apply_changes
+from rostrum.sources.checkpoints import checkpoint
 from rostrum.sources.warehouse import Table
 
-Resolver = Callable[[DataFrame], DataFrame]
-
-# A keyed table up to this size is simply rewritten with every batch.
-REWRITE_LIMIT_BYTES = 1 << 30
-
 # State grows with every key ever seen, so it is kept on disk unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,31 +60,27 @@ def keep_counts(
 
 
 def upsert_rows(
-    changes: DataFrame, table: Table, resolve: Resolver, every: str | None = None
+    changes: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    bucket_key: str,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Apply a stream of changes; ``resolve`` reduces rows and their changes to the current rows.
+    """Keep one row per key in ``table``: that of the latest change, unless that ``is_delete``.
 
-    A large table is not rewritten for every batch. Changes are appended to it until they are as
-    large as the rest and then folded in, so the total work stays proportional to the stream.
-    Read such a table with :func:`read_resolved`.
+    A batch must hold at most one change per key. The table lies in buckets by ``bucket_key``, one
+    of the ``keys``, and a batch rewrites only the buckets that it touches.
     """
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        sizes = [filesystem.size_in_bytes(table.spark, folder) for folder in table.folders()]
-        if sizes and sizes[0] > max(REWRITE_LIMIT_BYTES, sum(sizes[1:])):
-            table.append(batch, batch_id)
-        else:
-            table.replace(resolve(batch.unionByName(table.read())), batch_id)
+        batch = checkpoint(batch)
+        update = partial(apply_changes, changes=batch, keys=keys, is_delete=F.col("is_delete"))
+        table.rewrite_buckets(batch.select(bucket_key), update, batch_id)
 
-    table.schema = changes.schema
+    table.schema = changes.drop("is_delete").schema
     return _start(changes, table, upsert_batch, every)
 
 
-def read_resolved(table: Table, resolve: Resolver) -> DataFrame:
-    """The current rows of a table fed by :func:`upsert_rows`."""
-    return resolve(table.read()) if len(table.folders()) > 1 else table.read()
-
-
 def _start(
     updates: DataFrame, table: Table, write: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:

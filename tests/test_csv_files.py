@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from rostrum.jobs import files
 from rostrum.operators.layout import partition_profile
+from rostrum.plans.archive import Archive
 from rostrum.sources import csv_files
-from tests.support import assert_same_rows, frame, settings, tuples
+from rostrum.sources.tables import scan_table
+from tests.support import assert_same_rows, entry, frame, physical_plan, settings, tuples
 
 DELIVERIES = "file_name string, content string"
 
@@ -68,7 +70,7 @@ def test_broken_records_are_told_apart(spark):
 
 
 def test_the_records_of_a_large_file_are_shared_between_tasks(spark):
-    n_records = csv_files.LARGE_FILE_BYTES // 50
+    n_records = 20_000
     delivery = frame(spark, [("large", ("x" * 60 + "\n") * (n_records + 1))], DELIVERIES)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = [size for _, size in tuples(partition_profile(csv_files.split_records(delivery)))]
@@ -88,10 +90,57 @@ def test_a_load_accounts_for_every_record_and_a_rerun_replaces_it(spark, awkward
 
 
 def test_every_exported_file_has_a_header_and_a_rerun_replaces_them(spark, small_dir, warehouse):
-    first, second = (files.export_joined_csv(spark, small_dir, warehouse.root) for _ in range(2))
-    assert first.count() == second.count()
-    (folder,) = warehouse.export("joined_entries").folders()
-    exported = list(Path(folder.removeprefix("file:")).glob("*.csv"))
-    assert exported
+    for _ in range(3):
+        result = files.export_joined_csv(spark, small_dir, warehouse.root)
+    exported = list(Path(warehouse.root).rglob("*.csv"))
+    assert {file.parent for file in exported} == {Path(warehouse.root, "exports", "joined_entries")}
+    n_records = 0
     for file in exported:
-        assert next(csv.reader(file.read_text().splitlines())) == second.columns
+        with file.open(newline="") as text:
+            header, *records = csv.reader(text)
+        assert header == result.columns
+        n_records += len(records)
+    assert n_records == result.count() == Archive(spark, small_dir).joined().count()
+
+
+def test_a_parse_scans_the_contents_once(spark, small_dir):
+    assert physical_plan(files.infer_entry_file_types(spark, small_dir)).count("FileScan") == 1
+
+
+def test_a_load_reads_each_file_once(spark, small_dir, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    delivered = scan_table(spark, small_dir, "entry_files")
+    counted = delivered.mapInArrow(count, delivered.schema)
+    monkeypatch.setattr(files, "scan_table", lambda *_: counted)
+    files.load_entry_files(spark, small_dir).collect()
+    assert n_read.value == delivered.count()
+
+
+def test_a_folder_of_files_goes_all_the_way_to_the_clean_table(spark, tmp_path, warehouse):
+    record = ",".join(map(str, entry().values()))
+    delivered = {
+        "entries/first one+é%.csv": f"header\r{record}\rbroken",
+        "entries/again.csv": f"header\r\n{record}\r\n",
+        "regions/a.csv": "noc,region,notes\rNOR,Earliest,\rNOR,Early,x\rNOR,Early,y",
+        "regions/b.csv": 'noc,region,notes\rNOR,Late,z\rNOR,"North, Far",\r,Nowhere,',
+    }
+    for name, content in delivered.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+    folders = {"data_dir": "unused", "warehouse_dir": warehouse.root, "csv_dir": str(tmp_path)}
+
+    assert files.load_region_files(spark, **folders).count() == 6
+    clean = files.ingest_csv_deliveries(spark, **folders, earlier_lists=False)
+    shown = clean.select("id", "age", "region", "notes", "country", "medal")
+    assert tuples(shown) == [(1, 24, "North, Far", None, None, None)]
+    assert tuples(spark.table("updated_regions")) == [("NOR", "North, Far", None)]
+    rejected = spark.table("delivered_entries_rejected")
+    assert tuples(rejected) == [("first one+é%.csv", 2, "bad_width", "broken")]
+    with pytest.raises(FileNotFoundError):
+        files.load_entry_files(spark, "unused", csv_dir=str(tmp_path / "entries"))

@@ -11,6 +11,8 @@ from rostrum.catalogue import all_jobs, defining_sql
 from tests.support import assert_same_table, physical_plan, run_sql
 
 JOBS = all_jobs()
+# Jobs run side by side here, so one that reads tables by name needs names of its own.
+OPTIONS = {"build_sql_catalog": {"database": "side_by_side"}}
 
 ASCENDING_BY = {
     "athletes_per_season": "year",
@@ -49,7 +51,7 @@ def runs(request, spark, data_dir):
     """The selected jobs, started side by side: on tiny tables each one mostly waits for Spark."""
 
     def run(name):
-        result = JOBS[name](spark, data_dir)
+        result = JOBS[name](spark, data_dir, **OPTIONS.get(name, {}))
         return result.toArrow(), physical_plan(result)
 
     tests = [item for item in request.session.items if "runs" in item.fixturenames]

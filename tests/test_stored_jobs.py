@@ -9,7 +9,16 @@ from rostrum.jobs import audits, build, exploration, extracts, profiling, update
 from rostrum.plans import analyses, upkeep
 from rostrum.plans.archive import Archive
 from rostrum.sources.warehouse import Table
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, run_sql, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    entry,
+    message,
+    read_rows,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -125,3 +134,42 @@ def test_merging_the_same_feed_again_changes_nothing(spark, awkward_dir, warehou
         or None in (row["id"], row["games"], row["event"])
     ]
     assert_same_rows(warehouse.table("unusable_messages").read(), unusable)
+
+
+def test_names_made_to_share_a_hash_are_different_entries(spark, tmp_path):
+    # Made up so that their XXH64 is the same under any seed.
+    filler = "x" * 24
+    first, second = f"U9z99Z99{filler}9999W9y6{filler}", f"9lATaEqi{filler}99999Z9z{filler}"
+    feed = [message(1, "add", name=first), message(2, "add", name=second)]
+    late = write_tables(tmp_path / "late", athlete_events=[entry(name=first)], entry_feed=feed)
+    assert_same_rows(updates.append_late_entries(spark, late).select("name"), [(first,), (second,)])
+
+    both = write_tables(tmp_path / "both", athlete_events=[entry(name=first), entry(name=second)])
+    assert tuples(exploration.entries_per_event(spark, both)) == [("Rowing Single", 2)]
+    assert updates.stream_medals_by_team(spark, both).first().n_entries == 2
+    assert audits.conflicting_entries(spark, both).first().n_versions == 2
+    assert audits.find_duplicates(spark, both).isEmpty()
+
+
+def test_the_catalog_report_describes_all_eight_tables(spark, awkward_dir, warehouse):
+    stages = (upkeep.HOST_COUNTRIES, upkeep.JOINED, upkeep.CONFORMED, upkeep.DISTINCT, upkeep.CLEAN)
+    queries = {name: f"FROM {name}" for name in ("athlete_events", "noc_regions", "host_cities")}
+    queries |= {name: defining_sql(getattr(build, f"build_{name}")) for name in stages}
+    expected = []
+    for name, sql in queries.items():
+        table = run_sql(awkward_dir, sql)
+        for number, field in enumerate(table.schema, 1):
+            values = table[field.name].to_pylist()
+            kind = {"int32": "int", "int64": "bigint"}.get(str(field.type), str(field.type))
+            is_cleared = name in stages[2:4] and field.name in ("medal", "region")
+            nulls = values.count(None), values.count(None) + is_cleared * values.count("NA")
+            expected.append((name, field.name, number, kind, len(values), *nulls))
+
+    assert len(expected) == 100
+    as_csv = build.build_sql_catalog(spark, awkward_dir, warehouse.root, "games", "csv")
+    assert_same_rows([row[:4] for row in tuples(as_csv)], [row[:4] for row in expected])
+    assert_same_rows(build.build_sql_catalog(spark, awkward_dir, warehouse.root, "games"), expected)
+    listed = spark.sql("SHOW TABLES IN games").where("NOT isTemporary").collect()
+    assert {row.tableName for row in listed} == set(queries)
+    conformed = spark.table("games.conformed_entries")
+    assert_matches_sql(conformed, extracts.cleared_entries, awkward_dir)

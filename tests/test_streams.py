@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from rostrum.jobs import updates
 from rostrum.sources.tables import stream_table
 from rostrum.sources.warehouse import Table
-from rostrum.streaming import live_tables, sinks
+from rostrum.streaming import live_tables
 from tests import awkward
 from tests.support import (
     add_file,
@@ -27,6 +27,12 @@ STREAMS = [
 ]
 
 
+def follow(spark, folder, messages, table):
+    add_file(folder, "entry_feed", messages)
+    feed = stream_table(spark, str(folder), "entry_feed")
+    live_tables.follow_current_entries(feed, table).awaitTermination()
+
+
 @pytest.mark.parametrize(("job", "source"), STREAMS)
 def test_a_stream_survives_stops_before_and_after_a_write(spark, tmp_path, warehouse, job, source):
     tables = awkward.tables()
@@ -61,11 +67,8 @@ def test_a_stream_without_files_yet_has_an_empty_table(spark, tmp_path, empty_di
     assert_matches_sql(job(spark, str(tmp_path)), job, empty_dir)
 
 
-@pytest.mark.parametrize("rewrite_limit", [sinks.REWRITE_LIMIT_BYTES, 0], ids=["small", "large"])
-def test_late_messages_neither_overwrite_nor_revive(
-    spark, tmp_path, warehouse, monkeypatch, rewrite_limit
-):
-    monkeypatch.setattr(sinks, "REWRITE_LIMIT_BYTES", rewrite_limit)
+@pytest.mark.parametrize("compact", [False, True], ids=["as written", "compacted"])
+def test_late_messages_neither_overwrite_nor_revive(spark, tmp_path, warehouse, compact):
     table = warehouse.table("current")
     batches = [
         ([message(n, "add", day=5, id=n) for n in (1, 2, 3)], [(1, 1), (2, 2), (3, 3)]),
@@ -78,17 +81,26 @@ def test_late_messages_neither_overwrite_nor_revive(
             [message(8, "add", day=2, id=1), message(9, "add", day=9, id=2)],
             [(3, 3), (7, 4), (9, 2)],
         ),
+        ([message(10 + n, "withdraw", day=20, id=n) for n in (2, 3, 4)], []),
     ]
-    n_folders = []
     for messages, standing in batches:
-        add_file(tmp_path, "entry_feed", messages)
-        feed = stream_table(spark, str(tmp_path), "entry_feed")
-        live_tables.follow_current_entries(feed, table).awaitTermination()
-        current = live_tables.read_current_entries(table)
-        assert_same_rows(current.select("message_id", "id"), standing)
-        n_folders.append(len(table.folders()))
-    assert (max(n_folders) > 1) == (rewrite_limit == 0)
-    assert 1 in n_folders[1:]
+        follow(spark, tmp_path, messages, table)
+        if compact:
+            warehouse.table("current").compact()
+        for current in (warehouse.table("current").read(), spark.table("current")):
+            assert_same_rows(current.select("message_id", "id"), standing)
+
+
+def test_a_batch_rewrites_only_the_editions_that_it_touches(spark, tmp_path, warehouse):
+    table = warehouse.table("current")
+    editions = enumerate(["1901 Summer", "2001 Summer", "2025 Summer"])
+    follow(spark, tmp_path, [message(n, "add", games=games) for n, games in editions], table)
+    before = set(table.folders())
+    follow(spark, tmp_path, [message(3, "withdraw", games="2001 Summer")], table)
+    follow(spark, tmp_path, [message(4, "correct", games="2025 Summer")], table)
+    assert (len(before), len(before & set(table.folders()))) == (3, 1)
+    assert_same_rows(spark.sql("SELECT message_id FROM current"), [(0,), (4,)])
+    assert spark.table("current").columns == table.read().columns == ["message_id", *entry()]
 
 
 def test_a_file_that_arrives_years_late_still_counts(spark, tmp_path, warehouse):

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from rostrum.session import run_concurrently
 from rostrum.sources.checkpoints import CHECKPOINT_SETTING, shared_folder
-from rostrum.sources.warehouse import Warehouse
-from tests.support import tuples
+from rostrum.sources.warehouse import FORMATS, Warehouse
+from tests.support import assert_same_rows, frame, tuples
 
 
 def ids(table):
@@ -74,12 +74,12 @@ def test_files_left_by_a_killed_job_are_ignored(spark, warehouse):
 
 
 def test_only_versions_written_in_this_run_are_ever_removed(spark, warehouse):
-    warehouse.table("numbers").replace(spark.range(1))
     table = warehouse.table("numbers")
+    spark.range(1).write.parquet(f"{table.path}/00000001-replace-earlier")
     (from_earlier_run,) = table.folders()
-    for size in (2, 3, 4):
+    for size in (2, 3, 4, 5):
         (previous,) = table.folders()
-        table.replace(spark.range(size))
+        warehouse.materialize(spark.range(size), "numbers")
     assert table.superseded_folders() == [from_earlier_run, previous]
 
 
@@ -89,12 +89,42 @@ def test_an_append_must_fit_the_table(spark, warehouse):
         warehouse.table("numbers").append(spark.range(1).selectExpr("string(id) AS id"))
 
 
-def test_stored_tables_can_be_queried_in_sql(spark, warehouse):
+@pytest.mark.parametrize("format", FORMATS)
+def test_a_name_in_sql_follows_every_write(spark, warehouse, format):
+    def numbers(*values):
+        return frame(spark, [(n, f' "{n}",\n') for n in values], "id bigint, text string")
+
+    assert_same_rows(warehouse.materialize(numbers(1), "numbers", format), tuples(numbers(1)))
+    assert_same_rows(spark.table("numbers"), tuples(numbers(1)))
+    table = warehouse.table("numbers", format)
+    table.replace(numbers(2))
+    assert_same_rows(spark.table("numbers"), tuples(numbers(2)))
+    table.append(numbers(3))
+    assert_same_rows(spark.sql("SELECT * FROM numbers"), tuples(numbers(2, 3)))
+    assert all(file.endswith(format) for file in warehouse.table("numbers").read().inputFiles())
+
+
+def test_tables_of_an_earlier_run_can_be_entered_into_a_new_catalog(spark, warehouse):
     warehouse.materialize(spark.range(4), "four_numbers")
-    warehouse.export("four_numbers").replace(spark.range(4))
-    warehouse.register_views()
+    warehouse.export(spark.range(4), "four_numbers")
     assert warehouse.table_names() == ["four_numbers"]
-    assert tuples(spark.sql("SELECT sum(id) FROM four_numbers")) == [(6,)]
+    Warehouse(spark, warehouse.root, "later_run").publish()
+    assert tuples(spark.sql("SELECT sum(id) FROM later_run.four_numbers")) == [(6,)]
+
+
+def test_a_catalog_table_of_someone_else_is_left_alone(spark, warehouse):
+    spark.range(2).write.saveAsTable("not_ours")
+    with pytest.raises(ValueError, match="another table"):
+        warehouse.materialize(spark.range(1), "not_ours")
+    assert spark.table("not_ours").count() == 2
+
+
+def test_an_export_sets_the_files_of_an_earlier_run_aside(spark, warehouse):
+    exports = Path(warehouse.root, "exports")
+    (exports / "numbers").mkdir(parents=True)
+    (exports / "numbers" / "earlier.csv").write_text("id\n7\n")
+    assert_same_rows(warehouse.export(spark.range(2), "numbers"), [(0,), (1,)])
+    assert len(list(exports.glob("_superseded/numbers-*/earlier.csv"))) == 1
 
 
 def test_the_default_warehouse_is_new_and_in_the_shared_folder(spark):
