@@ -39,11 +39,12 @@ class Factor(NamedTuple):
     parent: str | None = None
 
 
+# The priors are those that did best on 1993 to 2008 after learning from the years before.
 FACTORS = (
-    Factor("committee", ("noc",), 20),
-    Factor("discipline", ("sport", "sex"), 150),
-    Factor("age", ("age_band",), 150),
-    Factor("build", ("sport", "sex", "height_band"), 200, parent="discipline"),
+    Factor("committee", ("noc",), 10),
+    Factor("discipline", ("sport", "sex"), 100),
+    Factor("age", ("age_band",), 10),
+    Factor("build", ("sport", "sex", "height_band"), 100, parent="discipline"),
 )
 
 
