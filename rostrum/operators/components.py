@@ -39,6 +39,16 @@ def connected_components(ids: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` has two 64-bit id columns, ``a`` and ``b``. An id without links stands alone.
     """
+    labelled = Lookup(linked_components(links), ["id"]).join(ids.select("id").distinct(), "left")
+    return labelled.select(
+        "id",
+        F.coalesce("component", "id").alias("component"),
+        F.coalesce("size", F.lit(1)).alias("size"),
+    )
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Like :func:`connected_components`, for just the ids that have links."""
     steps = []
     links = checkpoint(links)
     while True:
@@ -46,15 +56,7 @@ def connected_components(ids: DataFrame, links: DataFrame) -> DataFrame:
         steps.append(merges.rows)
         links, measured = checkpoint_and_measure(_contract(links, merges), n_links=F.count("*"))
         if not measured["n_links"]:
-            break
-
-    components = _name_components(_undo_contraction(steps))
-    labelled = Lookup(components, ["id"]).join(ids.select("id").distinct(), "left")
-    return labelled.select(
-        "id",
-        F.coalesce("component", "id").alias("component"),
-        F.coalesce("size", F.lit(1)).alias("size"),
-    )
+            return _name_components(_undo_contraction(steps))
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
