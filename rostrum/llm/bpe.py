@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.functions.keys import quoted
 from rostrum.llm.arrays import flatten, in_blocks, unflatten
 from rostrum.llm.frames import whole_text
 from rostrum.llm.pre_tokens import PreTokenizer
@@ -55,7 +56,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     As in the library, unknown ids are skipped and bytes that are no UTF-8 become U+FFFD. Null ids
     give the empty text. Other columns pass through, except one that is itself named ``text``.
     """
-    rows = encoded.drop("text").withColumn("ids", F.coalesce("ids", F.lit(b"")))
+    others = encoded.drop("text", "ids").columns
+    carried = [F.col(quoted(name)).alias(f"other_{n}") for n, name in enumerate(others)]
+    rows = encoded.select(*carried, F.coalesce("ids", F.lit(b"")).alias("ids"))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.concat_arrays([vocabulary.tokens, pa.array([b""])])
@@ -66,7 +69,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             texts = pa.array([raw.decode(errors="replace") for raw in spelt], pa.string())
             yield batch.append_column("text", texts).drop_columns("ids")
 
-    return rows.mapInArrow(decode_batches, rows.withColumn("text", F.lit("")).drop("ids").schema)
+    schema = rows.withColumn("text", F.lit("")).drop("ids").schema
+    return rows.mapInArrow(decode_batches, schema).toDF(*others, "text")
 
 
 def count_ids(ids: Column | str) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rostrum.llm import bk_tree
 from rostrum.llm.frames import store, text_bytes
-from rostrum.operators.components import connected_components
+from rostrum.operators.components import linked_components
 from rostrum.operators.skew import Lookup
 
 SHINGLE_WORDS = 3
@@ -162,7 +162,7 @@ def _group(documents: DataFrame, shingle_words: int, distance: int, tree_size: i
     rows = store(texts.mapInArrow(add_fingerprints, schema))
     distinct = store(rows.select("fingerprint").distinct())
     links = link_fingerprints(distinct, distance, tree_size)
-    linked = connected_components(distinct.toDF("id"), links).where("id != component")
+    linked = linked_components(links).where("id != component")
     moved = Lookup(linked.select(F.col("id").alias("fingerprint"), "component"), ["fingerprint"])
     rows = moved.join(rows, "left").withColumn("component", F.coalesce("component", "fingerprint"))
 

@@ -82,7 +82,9 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     rows = [(n, np.array(ids, "<u4").tobytes(), "stale") for n, ids in enumerate(lists)]
     encoded = frame(spark, [*rows, (-1, None, "stale")], "doc_id bigint, ids binary, text string")
     expected = [(n, library.decode(ids, skip_special_tokens=False)) for n, ids in enumerate(lists)]
-    assert_same_rows(bpe.decode(encoded, vocabulary), [*expected, (-1, "")])
+    decoded = bpe.decode(encoded.withColumnRenamed("doc_id", "odd.name"), vocabulary)
+    assert decoded.columns == ["odd.name", "text"]
+    assert_same_rows(decoded, [*expected, (-1, "")])
 
 
 def test_a_vocabulary_string_that_merges_otherwise_takes_no_shortcut(spark, library, tmp_path):
