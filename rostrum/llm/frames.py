@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,14 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def evaluated_once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, for a ``use`` that takes many slices of a long binary value.
+
+    Inside a function over an array, Spark would copy the whole value anew for every element.
+    """
+    return F.transform(F.array(value), lambda held: use(held))[0]
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

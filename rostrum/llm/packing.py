@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.llm.bpe import ID_BYTES, count_ids
-from rostrum.llm.frames import shuffle_width, store, uniform_draw
+from rostrum.llm.frames import evaluated_once, shuffle_width, store, uniform_draw
 from rostrum.llm.packing_plan import Slot, plan_slots
 
 # Shards are hashed to tasks, so it takes several per task to load the tasks about evenly.
@@ -77,10 +77,12 @@ def _cut_into_windows(encoded: DataFrame, window: int, end_id: int) -> DataFrame
     ended = F.concat(F.coalesce("ids", F.lit(b"")), _one_id(end_id))
     documents = encoded.select("doc_id", ended.alias("whole"))
     doc_tokens = count_ids("whole")
-    windows = F.transform(
-        F.sequence(F.lit(0), doc_tokens - 1, F.lit(window)),
-        lambda start: F.struct(start, _slice_ids("whole", start, F.lit(window))),
-    )
+    starts = F.sequence(F.lit(0), doc_tokens - 1, F.lit(window))
+
+    def cut(ids: Column) -> Column:
+        return F.transform(starts, lambda at: F.struct(at, _slice_ids(ids, at, F.lit(window))))
+
+    windows = evaluated_once("whole", cut)
     pieces = documents.select("doc_id", doc_tokens.alias("doc_tokens"), windows.alias("windows"))
     pieces = pieces.select("doc_id", "doc_tokens", F.inline_outer("windows").alias("start", "ids"))
     return pieces.withColumn("length", count_ids("ids"))
@@ -130,7 +132,7 @@ def _part(skipped: Column, taken: Column) -> Column:
     return F.struct(skipped.cast("bigint").alias("skipped"), taken.alias("taken"))
 
 
-def _slice_ids(ids: str, start: Column, length: Column) -> Column:
+def _slice_ids(ids: Column | str, start: Column, length: Column) -> Column:
     return F.substring(ids, (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
 
 
