@@ -63,11 +63,11 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", spans(whole_text()).alias("spans"))
 
 
-def redact_personal_data(documents: DataFrame) -> DataFrame:
+def redact_personal_data(documents: DataFrame, length_column: str | None = None) -> DataFrame:
     """Replace each span that :func:`find_personal_data` finds by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become one mark, named after the first. A text without personal data stays as
-    it is, null included, and so do all other columns.
+    Overlapping spans become one mark, named after the first. A changed text's new length goes to
+    ``length_column``. Other columns, and rows with no personal data or no text, stay as they are.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -75,7 +75,8 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
         return pa.array([_redacted(text.as_py(), anchors) for text in texts], pa.string())
 
     changed = F.arrow_udf(redact, "string")(whole_text())
-    return documents.withColumn("text", F.coalesce(changed, "text"))
+    updates = {"text": changed} | ({length_column: F.length(changed)} if length_column else {})
+    return documents.withColumns({name: F.coalesce(new, name) for name, new in updates.items()})
 
 
 def build_automaton() -> ahocorasick.Automaton:

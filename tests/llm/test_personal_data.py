@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from rostrum.llm import jobs, personal_data
 from rostrum.llm.personal_data import BASE_KINDS, find_personal_data, redact_personal_data
 from tests.llm.support import documents, prose, sample_texts, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 ANCHORS = personal_data.build_automaton()
 PARTS = [*"@@..+-- ()a_é🙂٣0125", "255", "256", "1.2", "007", "4111 1111", "11111111", "x.y", "+1 "]
@@ -93,6 +93,13 @@ def test_odd_rows_are_searched_and_redacted(spark):
     assert find_personal_data(redact_personal_data(documents(spark, []))).isEmpty()
 
 
+def test_only_a_changed_text_gets_a_new_length_and_each_is_searched_once(spark):
+    given = documents(spark, [(1, "clean"), (2, "a@b.example")]).selectExpr("*", "-1L AS n_chars")
+    redacted = redact_personal_data(given, "n_chars")
+    assert "pythonUDF1" not in physical_plan(redacted) and redacted.dtypes == given.dtypes
+    assert_same_rows(redacted, [(1, "clean", -1), (2, "[EMAIL]", 7)])
+
+
 def test_the_job_matches_scanning_with_patterns(spark, medium_dir):
     expected = []
     for doc_id, text in sample_texts(medium_dir):
