@@ -6,7 +6,6 @@ stays empty, and the operators' docstrings say what becomes of repeated rows and
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rostrum.llm.exact_dedup import drop_exact_copies
 from rostrum.llm.frames import Scratch, store
@@ -34,8 +33,7 @@ def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind, and let ``n_chars`` follow the text."""
-    n_chars = F.coalesce(F.length("text").cast("bigint"), "n_chars")
-    return redact_personal_data(docs).withColumn("n_chars", n_chars)
+    return redact_personal_data(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
