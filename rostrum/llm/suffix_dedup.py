@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rostrum.llm.arrays import flatten
-from rostrum.llm.frames import Scratch, text_bytes
+from rostrum.llm.frames import Scratch, evaluated_once, text_bytes
 from rostrum.llm.prefix_doubling import DOCUMENT, PAIR, POSITION, pair_with_successors, rerank
 from rostrum.operators.skew import Lookup
 
 # At most about this many equally ranked anchors are compared in memory at a time.
 ANCHORS_PER_SLICE = 1_000
 
-# Anchors are chosen in stretches of text whose arrays fit the processor's cache.
+# Text is worked on in stretches whose arrays fit the processor's cache.
 _STRETCH_BYTES = 1 << 17
 _ROWS_PER_BATCH = 10_000
 # An odd multiplier, 2**64 divided by the golden ratio, whose products are well mixed at the top.
@@ -92,16 +92,19 @@ def remove_repeats(
     spans = _repeated_spans(texts, _Sampling.for_window(min_length), anchors_per_slice)
     no_spans = F.array().cast(spans.rows.schema["spans"].dataType)
     marked = spans.join(texts, "left").withColumn("spans", F.coalesce("spans", no_spans))
-    gaps = F.zip_with(
-        F.array_prepend("spans.end", 0),
-        F.array_append("spans.start", F.octet_length("text")),
-        lambda start, end: _bytes_between(start, end).cast("string"),
-    )
+
+    def gaps(text: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend("spans.end", 0),
+            F.array_append("spans.start", F.octet_length(text)),
+            lambda start, end: _bytes_between(text, start, end).cast("string"),
+        )
+
     return marked.select(
         "doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
         "spans",
-        F.array_join(gaps, "").cast("binary").alias("kept"),
+        F.array_join(evaluated_once("text", gaps), "").cast("binary").alias("kept"),
     )
 
 
@@ -209,18 +212,7 @@ def _exact_ends(
     anchors: DataFrame, texts: DataFrame, sampling: _Sampling, scratch: Scratch
 ) -> DataFrame:
     """The spans of those windows around ``anchors`` that are repeated."""
-    fields = ["rank", "n_slices", "start", "length", "before"]
-    listed = anchors.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*fields, "after")).alias("all"))
-
-    def with_flanks(anchor: Column) -> Column:
-        left = _bytes_between(anchor.start - anchor.before, anchor.start)
-        right = _bytes_between(anchor.start + anchor.length, anchor.start + anchor.after)
-        kept = [anchor[name].alias(name) for name in fields]
-        return F.struct(*kept, F.concat(left, right).alias("flanks"))
-
-    flanked = texts.join(listed, DOCUMENT).select(
-        *DOCUMENT, F.inline(F.transform("all", with_flanks))
-    )
+    flanked = _with_flanks(anchors, texts, sampling)
     sliced = flanked.withColumn("slice", F.pmod(F.xxhash64(*DOCUMENT, "start"), "n_slices"))
     grouped = sliced.repartition("rank", "slice").sortWithinPartitions("rank", "slice")
     compare = partial(_compare_slices, sampling.window)
@@ -232,6 +224,40 @@ def _exact_ends(
     return findings.where("digest IS NULL").unionByName(across).drop("digest")
 
 
+def _with_flanks(anchors: DataFrame, texts: DataFrame, sampling: _Sampling) -> DataFrame:
+    """Add ``flanks``: the bytes of an anchor's windows before and after its ranked prefix.
+
+    Texts meet their anchors stretch by stretch, so a very long one is shared between tasks.
+    """
+    stretch = F.floor(F.col("start") / _STRETCH_BYTES).cast("int").alias("stretch")
+    fields = ["rank", "n_slices", "start", "length", "before"]
+    listed = anchors.groupBy(*DOCUMENT, stretch).agg(
+        F.collect_list(F.struct(*fields, "after")).alias("anchors")
+    )
+
+    def origin(stretch: Column) -> Column:
+        return F.greatest(stretch * _STRETCH_BYTES - sampling.reach, F.lit(0))
+
+    def cut(text: Column) -> Column:
+        stretches = F.sequence(F.lit(0), (F.octet_length(text) / _STRETCH_BYTES).cast("int"))
+        size = sampling.reach + _STRETCH_BYTES + sampling.window
+        return F.transform(stretches, lambda stretch: F.substring(text, origin(stretch) + 1, size))
+
+    def add_flanks(excerpt: Column) -> Column:
+        def add(anchor: Column) -> Column:
+            at = anchor.start - origin(F.col("stretch"))
+            left = _bytes_between(excerpt, at - anchor.before, at)
+            right = _bytes_between(excerpt, at + anchor.length, at + anchor.after)
+            kept = [anchor[name].alias(name) for name in fields]
+            return F.struct(*kept, F.concat(left, right).alias("flanks"))
+
+        return F.transform("anchors", add)
+
+    excerpts = F.posexplode(evaluated_once("text", cut)).alias("stretch", "excerpt")
+    met = texts.select(*DOCUMENT, excerpts).join(listed, [*DOCUMENT, "stretch"])
+    return met.select(*DOCUMENT, F.inline(evaluated_once("excerpt", add_flanks)))
+
+
 def _compare_slices(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         parts = [("rank", "slice", "n_slices", "length"), ("before", "flanks"), POSITION]
@@ -276,8 +302,8 @@ def _compare_flanks(
             yield *document, start - lead, start - lead + window, digest
 
 
-def _bytes_between(start: Column, end: Column) -> Column:
-    return F.substring("text", start + 1, end - start)
+def _bytes_between(text: Column, start: Column, end: Column) -> Column:
+    return F.substring(text, start + 1, end - start)
 
 
 def _digest(content: bytes) -> bytes:

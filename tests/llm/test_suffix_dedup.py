@@ -80,6 +80,12 @@ def test_odd_rows(spark):
     assert_same_rows(remove_repeats(given.coalesce(1), 400), expected)
 
 
+def test_a_long_periodic_text_and_a_row_repeated_many_times(spark):
+    rows = [(1, "<" + "ab " * 300_000 + ">"), *[(2, prose(7, 80))] * 700]
+    found = remove_repeats(documents(spark, rows), 400)
+    assert_same_rows(found.select("doc_id", "kept"), [(1, b"<>"), *[(2, b"")] * 700])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, []), 400).isEmpty()
 
