@@ -15,7 +15,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.llm.frames import Scratch
@@ -49,11 +49,11 @@ def rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     schema = pairs.withColumns(added).drop(*PAIR).schema
     ranked = scratch.store(ordered.mapInArrow(_rank_runs, schema))
 
-    whole_run = Window.partitionBy("edge_pair")
-    shared_rank = F.when(F.count("*").over(whole_run) > 1, F.min("rank").over(whole_run))
-    edges = ranked.where("edge_pair IS NOT NULL").select("rank", shared_rank.alias("shared"))
-    # There are at most two rows for each task of the sort.
-    seams = F.broadcast(scratch.store(edges.dropna().distinct()))
+    # There are at most two edges for each task of the sort.
+    edges = ranked.where("edge_pair IS NOT NULL").groupBy("edge_pair")
+    runs = edges.agg(F.collect_set("rank").alias("ranks"), F.min("rank").alias("shared"))
+    seams = runs.where(F.size("ranks") > 1).select(F.explode("ranks").alias("rank"), "shared")
+    seams = F.broadcast(scratch.store(seams))
     tied = ranked.join(seams, "rank", "left").where("is_tied OR shared IS NOT NULL")
     tied = tied.withColumn("rank", F.coalesce("shared", "rank"))
     return tied.drop("shared", "is_tied", "edge_pair")
