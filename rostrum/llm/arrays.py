@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 # A task works on this much text at a time; its arrays take some twenty times as much.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def flatten(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
