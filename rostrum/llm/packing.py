@@ -16,6 +16,8 @@ from rostrum.llm.packing_plan import Slot, plan_slots
 
 # Shards are hashed to tasks, so it takes several per task to load the tasks about evenly.
 _SHARDS_PER_TASK = 8
+# Their starting numbers are broadcast: this many, and one more for each length.
+_MAX_SHARDS = 1 << 19
 
 
 def pack(
@@ -93,13 +95,13 @@ def _number_within_length(pieces: DataFrame, histogram: np.ndarray) -> DataFrame
 
     A frequent length is parted into shards of that order, which are numbered side by side.
     """
-    per_shard = histogram.sum() // (_SHARDS_PER_TASK * shuffle_width(pieces.sparkSession)) + 1
+    wanted = min(_SHARDS_PER_TASK * shuffle_width(pieces.sparkSession), _MAX_SHARDS)
+    per_shard = histogram.sum() // wanted + 1
     n_shards = F.from_json(F.lit(str((histogram // per_shard + 1).tolist())), "array<bigint>")
     sharded = pieces.withColumn("draw", uniform_draw("doc_id", "start")).withColumn(
         "shard", F.floor(F.col("draw") * F.get(n_shards, F.col("length").cast("int")))
     )
     up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
-    # There are no more shards than lengths plus a few per task.
     shards = sharded.groupBy("length", "shard").count()
     shards = shards.select("length", "shard", (up_to_here - F.col("count")).alias("earlier"))
     in_shard = Window.partitionBy("length", "shard").orderBy("draw", "doc_id", "start", "ids")
