@@ -1,10 +1,10 @@
 """SimHash near-deduplication, held against comparing all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pytest
-import regex
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
@@ -15,8 +15,8 @@ from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 
 def plain_fingerprint(text):
-    lowered = regex.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    words = regex.findall(r"[^\x20\x09-\x0D]+", lowered)
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     shingles = [" ".join(words[n : n + 3]) for n in range(max(len(words) - 2, bool(words)))]
     hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
