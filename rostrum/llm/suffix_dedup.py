@@ -85,7 +85,7 @@ def remove_repeats(
         raise ValueError("min_length must be at least 2")
     texts = documents.select(
         "doc_id",
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("doc_key"),
+        F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text_bytes())).alias("doc_key"),
         F.hash(text_bytes()).alias("variant"),
         text_bytes().alias("text"),
     )
