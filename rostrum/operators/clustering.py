@@ -38,7 +38,7 @@ def assign_clusters(rows: DataFrame, columns: Sequence[str], k: int) -> DataFram
         centres, costs = _refine(points, centres)
         if (costs >= (1 - _TOLERANCE) * earlier_costs).all():
             break
-    best = _constant(sorted(centres[costs.argmin()].tolist()))
+    best = _constant([sorted(centres[costs.argmin()].tolist())])[0]
     return rows.withColumn("cluster", _nearest(x, y, best, k)["cluster"])
 
 
@@ -62,21 +62,21 @@ def _slice_means(points: DataFrame, k: int) -> np.ndarray:
 def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One step of Lloyd's algorithm: the new centres, and each start's cost with the old ones."""
     x, y = F.col("x"), F.col("y")
-    variants = [
-        {"start": start, "nearest": _nearest(x, y, _constant(own.tolist()), len(own))}
-        for start, own in enumerate(centres)
-    ]
+    starts = points.select("*", F.posexplode(_constant(centres.tolist())).alias("start", "centres"))
+    nearest = _nearest(x, y, F.col("centres"), centres.shape[1])
+    assigned = starts.withColumn("nearest", nearest)
+    clusters = assigned.groupBy("start", "nearest.cluster")
     cost = F.col("nearest.distance") * F.col("n")
-    clusters = fan_out(points, variants, keep=points.columns).groupBy("start", "nearest.cluster")
-    summary = clusters.agg(F.sum(cost), F.max(F.struct(cost, x, y)), *_means()).collect()
 
-    moved, costs = np.empty_like(centres), np.zeros(len(centres))
-    # A centre that nothing is nearest to restarts at the point that costs most.
-    for start, _, _, (_, *costliest), *_ in sorted(summary, key=lambda row: row[3]):
-        moved[start] = costliest
-    for start, cluster, total, _, *mean in sorted(summary):
+    moved, costs = np.full_like(centres, np.nan), np.zeros(len(centres))
+    for start, cluster, total, *mean in sorted(clusters.agg(F.sum(cost), *_means()).collect()):
         moved[start, cluster] = mean
         costs[start] += total
+    # A centre that nothing is nearest to restarts at the point that costs most.
+    if (is_unused := np.isnan(moved[:, :, 0])).any():
+        costliest = assigned.groupBy("start").agg(F.max(F.struct(cost, x, y)))
+        for start, (_, *point) in costliest.collect():
+            moved[start, is_unused[start]] = point
     return moved, costs
 
 
@@ -90,9 +90,9 @@ def _nearest(x: Column, y: Column, centres: Column, k: int) -> Column:
     return F.array_min(F.array(*options))
 
 
-def _constant(centres: list[list[float]]) -> Column:
+def _constant(centres: list[list[list[float]]]) -> Column:
     """Unlike single numbers, an array stays out of generated code, which every pass can reuse."""
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<array<double>>>")
 
 
 def _means() -> list[Column]:
