@@ -4,6 +4,9 @@ One Aho-Corasick pass over a text finds every anchor: at-signs, plus signs and d
 and cue words such as "IBAN" or "password". A small parser for the anchor's kind then expands it to
 the boundaries of a candidate and validates that. No parser goes back over an earlier candidate of
 its own, so the time taken is in proportion to the text.
+
+A phone or card number that stands right beside another number runs on into it, and the two are no
+valid ``phone`` or ``card``. It is found all the same, as a ``contact`` or an ``account``.
 """
 
 import ipaddress
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rostrum.llm.frames import whole_text
 
-# Kinds that are known by their form alone, then those that take a scheme or a cue.
+# Kinds that are known by their form alone, then those that take a scheme, a cue or a neighbour.
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ipv6", "login", "contact", "account", "secret", "address")
 
@@ -35,6 +38,14 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED_NUMBER = re.compile(r"[0-9]+(?:(?:\.[0-9]+){3})?")
 _GROUPED_DIGITS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# The ways in which cards are printed, and the leading digits that payment networks use.
+_CARD_LAYOUT = re.compile(
+    r"(?=[3-6]|2[2-7])"
+    r"(?:[0-9]{14,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5}))"
+    r"(?![0-9])"
+)
+_GAP_BETWEEN_DIGITS = re.compile(r"(?<=[0-9])[ -][0-9]")
+_UP_TO_A_SPACE = re.compile(r"\+[0-9](?:[ ().-]{0,3}[0-9]){9,14}(?=\.? )")
 _IPV6 = re.compile(r"[0-9A-Fa-f:]+")
 _HOUSE_AND_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z][a-z]{1,20}){1,3} \Z")
 _LONGEST_HOUSE_AND_NAME = 75
@@ -145,6 +156,18 @@ def _phone(text: str, at: int, after: int, floor: int) -> Candidate | None:
     return found and (at, found.end(), 10 <= len(_digits_of(found[0])) <= 15)
 
 
+def _run_on_card(text: str, at: int, after: int, floor: int) -> Candidate | None:
+    if text[at - 1 : at].isdigit() or not (found := _CARD_LAYOUT.match(text, at)):
+        return None
+    runs_on = any(_GAP_BETWEEN_DIGITS.match(text, edge) for edge in (at - 1, found.end()))
+    return (at, found.end(), True) if runs_on and _passes_luhn(_digits_of(found[0])) else None
+
+
+def _run_on_phone(text: str, at: int, after: int, floor: int) -> Candidate | None:
+    found = _UP_TO_A_SPACE.match(text, at)
+    return found and (at, found.end(), len(_digits_of(_PHONE.match(text, at)[0])) > 15)
+
+
 def _ipv6(text: str, at: int, after: int, floor: int) -> Candidate:
     start, end = _IPV6.match(text, _expand_left(text, at, floor, _IPV6_CHARACTERS)).span()
     in_word = text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()
@@ -211,6 +234,8 @@ _PARSERS: list[tuple[str, list[str], Parser]] = [
         ["tel:", "sms:", "phone", "telephone", "mobile", "fax"],
         _after_cue(_THEN + r"(\(?[0-9][ ().0-9-]{5,20}[0-9])\b", _is_dialable),
     ),
+    ("contact", ["+"], _run_on_phone),
+    ("account", list("23456"), _run_on_card),
     ("account", ["iban"], _after_cue(_THEN + _IBAN, _is_iban)),
     (
         "account",

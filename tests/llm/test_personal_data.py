@@ -2,6 +2,7 @@
 
 import re
 from hashlib import sha256
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -56,6 +57,9 @@ def test_anchors_find_just_what_scanning_with_patterns_does(text):
         ("🙂 192.0.2.001, not 999.192.0.2.1", [("ip", "192.0.2.001")]),
         ("4111-1111-1111-1111, not 4111111111111112", [("card", "4111-1111-1111-1111")]),
         ("+1 (202) 555-0100.", [("phone", "+1 (202) 555-0100")]),
+        ("+1 202 555 0100 192.0.2.1", [("contact", "+1 202 555 0100"), ("ip", "192.0.2.1")]),
+        ("4111 1111 1111 1111 12/30", [("account", "4111 1111 1111 1111")]),
+        ("4111111111111112 2030, in 1990 1991 1992 1993 1994", []),
         ("at 2001:db8::7, 12:30:45, in std::add", [("ipv6", "2001:db8::7")]),
         ("ftp://ann:made-up@localhost/", [("login", "ann:made-up")]),
         ("Phone: (202) 555-0100, saxophone 1234567", [("contact", "(202) 555-0100")]),
@@ -72,6 +76,19 @@ def test_examples_and_look_alikes(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in spans] == expected
 
 
+@pytest.mark.parametrize("gap", [" ", ". "])
+def test_numbers_side_by_side_are_all_redacted(spark, gap):
+    numbers = ["+1 (202) 555-0100", "192.0.2.1", "4111111111111111", "3782-822463-10005"]
+    texts = [f"see {gap.join(three)} there" for three in product(numbers, repeat=3)]
+    redacted = redact_personal_data(documents(spark, enumerate(texts)))
+    assert [row.text for row in redacted.collect() if digits(row.text)] == []
+
+
+@pytest.mark.parametrize("unit", ["4", "4111 ", "+1 202 555 01 "])
+def test_long_runs_of_look_alike_numbers_are_left_alone(unit):
+    assert personal_data.find_spans(unit * 50_000, ANCHORS) == []
+
+
 @pytest.mark.parametrize("unit", ["1", "1 ", "999.", "a@", "+", "+1(", ":", "://", "token "])
 def test_a_long_text_made_of_anchors_is_searched_in_linear_time(unit):
     assert personal_data.find_spans(unit * 200_000, ANCHORS) == []
