@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from rostrum.sources import filesystem
 from rostrum.sources.checkpoints import shared_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DRAWS = 1 << 52
 
 
@@ -52,6 +54,14 @@ def bounded_sample(rows: DataFrame, max_rows: int, by: Sequence[Column | str]) -
     return rows.where(draw < share).orderBy(draw).limit(max_rows)
 
 
+def fixed_width_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, batches for Python are bounded by their number of rows alone.
+
+    For rows of a few numbers that is enough, and spares Spark weighing the batch after each row.
+    """
+    return _setting(spark, _BYTES_PER_BATCH, str(2**31 - 1))
+
+
 class Scratch:
     """Intermediate Parquet tables in the cluster's shared folder, which outlive any executor.
 
@@ -71,15 +81,21 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and read them back. The shuffle files behind them are released."""
         table = posixpath.join(self._folder, uuid.uuid4().hex)
-        before = self._spark.conf.get(_DROP_SHUFFLE_FILES)
-        self._spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-        try:
+        with _setting(self._spark, _DROP_SHUFFLE_FILES, "true"):
             rows.write.parquet(table, compression="zstd")
-        finally:
-            self._spark.conf.set(_DROP_SHUFFLE_FILES, before)
         return self._spark.read.schema(rows.schema).parquet(table)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder for good, because a lazy result will read them."""
     return Scratch(rows.sparkSession).store(rows)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.llm.frames import Scratch
+from rostrum.llm.frames import Scratch, fixed_width_batches
 
 DOCUMENT = ["doc_key", "variant"]
 POSITION = [*DOCUMENT, "start"]
@@ -47,7 +47,8 @@ def rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     edge_pair = F.lit(None).cast("struct<first_rank: bigint, second_rank: bigint>")
     added = {"rank": F.lit(0).cast("bigint"), "is_tied": F.lit(True), "edge_pair": edge_pair}
     schema = pairs.withColumns(added).drop(*PAIR).schema
-    ranked = scratch.store(ordered.mapInArrow(_rank_runs, schema))
+    with fixed_width_batches(pairs.sparkSession):
+        ranked = scratch.store(ordered.mapInArrow(_rank_runs, schema))
 
     # There are at most two edges for each task of the sort.
     edges = ranked.where("edge_pair IS NOT NULL").groupBy("edge_pair")
