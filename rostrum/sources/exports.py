@@ -3,20 +3,22 @@
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.sources import filesystem
 from rostrum.sources.csv_files import read_csv, write_csv
 
-# The files of each export that this run has written.
-_OWN_FILES: dict[str, list[str]] = {}
+_MARKER = "_SUCCESS"
+# The names, unique in all exports, of the data files that this run has written.
+_OWN_FILES: set[str] = set()
 
 
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Make ``rows`` the whole content of ``folder``, and read them back.
 
-    They are written beside it first, so a stopped job never leaves half an export. An earlier
-    export of this run is removed; anything else in the folder is kept, under ``_superseded``.
+    They are written beside it first, and the folder holds ``_SUCCESS`` only while it is one whole
+    export. The files of an earlier export of this run are removed. A folder with anything else in
+    it is kept, under ``_superseded``.
     """
     spark = rows.sparkSession
     parent, name = posixpath.split(folder)
@@ -24,11 +26,22 @@ def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     unfinished = posixpath.join(parent, "_unfinished", version)
     write_csv(rows, unfinished)
 
-    every_file = posixpath.join(folder, "*")
-    if filesystem.glob(spark, every_file) == _OWN_FILES.get(folder):
-        filesystem.remove(spark, folder)
-    elif filesystem.glob(spark, folder):
-        filesystem.move(spark, folder, posixpath.join(parent, "_superseded", version))
-    filesystem.move(spark, unfinished, folder)
-    _OWN_FILES[folder] = filesystem.glob(spark, every_file)
+    earlier, written = _data_files(spark, folder), _data_files(spark, unfinished)
+    _OWN_FILES.update(written)
+    if earlier and _OWN_FILES.issuperset(earlier):
+        for file in [_MARKER, *earlier]:
+            filesystem.remove(spark, posixpath.join(folder, file))
+        _OWN_FILES.difference_update(earlier)
+        for file in [*written, _MARKER]:
+            filesystem.move(spark, posixpath.join(unfinished, file), posixpath.join(folder, file))
+        filesystem.remove(spark, unfinished)
+    else:
+        if filesystem.glob(spark, folder):
+            filesystem.move(spark, folder, posixpath.join(parent, "_superseded", version))
+        filesystem.move(spark, unfinished, folder)
     return read_csv(spark, folder, rows.schema, multiline=True)
+
+
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    names = map(posixpath.basename, filesystem.glob(spark, posixpath.join(folder, "*")))
+    return [name for name in names if name != _MARKER]

@@ -9,18 +9,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def move(spark: SparkSession, folder: str, target: str) -> None:
-    """Give a folder a path that is not taken yet."""
-    file_system, path = _resolve(spark, folder)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, path = _resolve(spark, source)
     _, new_path = _resolve(spark, target)
     file_system.mkdirs(new_path.getParent())
     if file_system.exists(new_path) or not file_system.rename(path, new_path):
-        raise OSError(f"cannot move {folder} to {target}")
+        raise OSError(f"cannot move {source} to {target}")
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a folder. Callers pass only folders that they wrote themselves in this run."""
-    file_system, path = _resolve(spark, folder)
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder. Callers pass only what they wrote themselves in this run."""
+    file_system, path = _resolve(spark, location)
     file_system.delete(path, True)
 
 

@@ -127,6 +127,18 @@ def test_an_export_sets_the_files_of_an_earlier_run_aside(spark, warehouse):
     assert len(list(exports.glob("_superseded/numbers-*/earlier.csv"))) == 1
 
 
+def test_a_repeated_export_removes_only_its_own_files(spark, warehouse):
+    folder = Path(warehouse.root, "exports", "numbers")
+    warehouse.export(spark.range(3), "numbers")
+    identity = folder.stat().st_ino
+    assert_same_rows(warehouse.export(spark.range(1), "numbers"), [(0,)])
+    assert folder.stat().st_ino == identity and (folder / "_SUCCESS").exists()
+
+    (folder / "added.csv").write_text("id\n7\n")
+    assert_same_rows(warehouse.export(spark.range(1), "numbers"), [(0,)])
+    assert len(list(folder.parent.glob("_superseded/numbers-*/added.csv"))) == 1
+
+
 def test_the_default_warehouse_is_new_and_in_the_shared_folder(spark):
     first, second = Warehouse(spark), Warehouse(spark)
     assert first.root != second.root
