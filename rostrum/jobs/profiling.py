@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rostrum.operators import gaps, profile, sketches
 from rostrum.operators.duplicates import distinct_values
 from rostrum.operators.layout import partition_profile
-from rostrum.operators.reshape import union_all
-from rostrum.plans import preparation
+from rostrum.operators.reshape import fan_out, union_all
+from rostrum.plans import preparation, quality
 from rostrum.plans.archive import Archive, raw_entries
 from rostrum.plans.entries import MEASURES, with_numeric_measures
 from rostrum.sources.tables import scan_table
@@ -48,17 +48,22 @@ def entry_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the width and row count of the inputs and of each stage."""
     archive = Archive(spark, data_dir)
-    return profile.table_inventory(
-        {
-            "athlete_events": archive.entries,
-            "noc_regions": archive.regions,
-            "host_cities": archive.hosts,
-            "host_countries": archive.host_countries(),
-            "joined": archive.joined(),
-            "conformed": archive.conformed(),
-            "distinct": archive.distinct(),
-        }
+    lookups = {
+        "noc_regions": archive.regions,
+        "host_cities": archive.hosts,
+        "host_countries": archive.host_countries(),
+    }
+    stages = (
+        {"table_name": name, "n_columns": len(columns), "n_rows": F.col(size)}
+        for name, columns, size in (
+            ("athlete_events", archive.entries.columns, "raw"),
+            ("joined", archive.joined().columns, "joined"),
+            ("conformed", preparation.FINAL_COLUMNS, "joined"),
+            ("distinct", preparation.FINAL_COLUMNS, "distinct"),
+        )
     )
+    sizes = quality.stage_sizes(archive.entries, archive.hosts)
+    return profile.table_inventory(lookups).unionByName(fan_out(sizes, stages))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

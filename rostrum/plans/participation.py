@@ -10,8 +10,8 @@ from rostrum.operators.duplicates import distinct_values
 from rostrum.operators.filters import filter_not_null
 from rostrum.operators.joins import enrich, left_lookup
 from rostrum.operators.profile import distinct_counts
+from rostrum.operators.reshape import fan_out
 from rostrum.plans.entries import (
-    ENTRY_KEY,
     SEASONS,
     SEXES,
     committee_code,
@@ -77,21 +77,30 @@ def female_share_trend(entries: DataFrame) -> DataFrame:
 def athlete_careers(entries: DataFrame) -> DataFrame:
     """One row per athlete: latest name and committee, years, breadth and medals.
 
-    Its three parts are all aggregated by id, so joining them needs no further shuffle.
+    The entries are read once and reduced to each athlete's different facts, with their years. That
+    shuffle is by fact, so it spreads even an id that holds most entries.
     """
-    entries = filter_not_null(entries, "id")
-    span = entries.groupBy("id").agg(
-        value_with_greatest("name", F.col("year")).alias("latest_name"),
-        value_with_greatest("noc", F.col("year")).alias("latest_noc"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
+    no_event = F.lit(None).cast("string")
+    told = [(name, F.col(name), no_event) for name in ("name", "noc", "games", "sport")]
+    told.append((F.when(won_medal(), F.col("medal")), F.col("games"), F.col("event")))
+    variants = [dict(zip(("kind", "value", "event"), fact)) for fact in told]
+    facts = (
+        fan_out(filter_not_null(entries, "id"), variants, keep=["id", "year"])
+        .where(F.isnotnull("kind"))
+        .groupBy("id", "kind", "value", "event")
+        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    )
+    kind, counted = F.col("kind"), {"games": "n_games", "sport": "n_sports", "noc": "n_committees"}
+    values = {name: F.when(kind == name, F.col("value")) for name in ("name", *counted)}
+    careers = facts.withColumns(values | {"medal": kind}).groupBy("id")
+    return careers.agg(
+        value_with_greatest("name", F.col("last_year")).alias("latest_name"),
+        value_with_greatest("noc", F.col("last_year")).alias("latest_noc"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        *[F.count(name).alias(heading) for name, heading in counted.items()],
+        *[F.count_if(is_won).alias(name) for name, is_won in medal_kinds().items()],
     )
-    counted = {"games": "n_games", "sport": "n_sports", "noc": "n_committees"}
-    breadth = distinct_counts(entries, list(counted), by=["id"]).withColumnsRenamed(counted)
-    won = distinct_values(entries.where(won_medal()), [*ENTRY_KEY, "medal"])
-    kinds = medal_kinds()
-    medals = conditional_counts(won, ["id"], kinds)
-    return span.join(breadth, "id").join(medals, "id", "left").fillna(0, list(kinds))
 
 
 def athlete_retention(entries: DataFrame) -> DataFrame:

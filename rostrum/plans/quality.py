@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from rostrum.functions.conditions import NA, all_of, any_missing, names_where
 from rostrum.functions.keys import composite_key
 from rostrum.functions.numbers import is_number, parse_number
-from rostrum.operators.aggregates import check_dependency, count_by
-from rostrum.operators.duplicates import distinct_values
+from rostrum.operators.aggregates import count_by
+from rostrum.operators.duplicates import count_copies, distinct_values, fingerprinted
 from rostrum.operators.filters import filter_not_null
 from rostrum.operators.joins import enrich
-from rostrum.operators.reshape import fan_out, union_all
+from rostrum.operators.reshape import fan_out
 from rostrum.plans import preparation
 from rostrum.plans.entries import MEDALS, SEXES
 
@@ -56,14 +56,37 @@ def _validity_rules() -> dict[str, Column]:
 
 def dependency_violations(entries: DataFrame) -> DataFrame:
     """Per ``dependency``, each ``key_value`` that has ``n_values`` where one is expected."""
-    return union_all(
-        check_dependency(entries, [key], column).select(
-            F.lit(f"{key}_{column}").alias("dependency"),
-            F.col(key).cast("string").alias("key_value"),
-            "n_values",
-        )
+    # A dependency and its reverse are both counted from one list of different pairs.
+    pairs = sorted({tuple(sorted(dependency)) for dependency in DEPENDENCIES})
+    as_text = entries.select([F.col(name).cast("string") for name in sorted(set().union(*pairs))])
+    listed = ({"pair": n, "a": F.col(a), "b": F.col(b)} for n, (a, b) in enumerate(pairs))
+    readings = (
+        {
+            "applies": F.col("pair") == pairs.index(tuple(sorted((key, column)))),
+            "dependency": f"{key}_{column}",
+            "key_value": F.col("a" if key < column else "b"),
+            "value": F.col("b" if key < column else "a"),
+        }
         for key, column in DEPENDENCIES
     )
+    values = fan_out(fan_out(as_text, listed).distinct(), readings).where("applies")
+    counts = count_by(values, ["dependency", "key_value"], "value", "n_values")
+    return counts.where(F.col("n_values") > 1)
+
+
+def stage_sizes(entries: DataFrame, hosts: DataFrame) -> DataFrame:
+    """One row with the numbers of ``raw``, ``joined`` and ``distinct`` entries, from one scan.
+
+    No stage is built: a code has one region, so only a city's countries multiply its entries.
+    """
+    countries = {
+        "n_listed": preparation.host_countries(hosts),
+        "n_today": preparation.present_day_hosts(hosts),
+    }
+    factors = [(count_by(rows, ["city"], alias=name), "city") for name, rows in countries.items()]
+    rows = enrich(count_copies(fingerprinted(entries, ["city"])), factors).fillna(1, [*countries])
+    sizes = {"raw": "copies", "joined": F.col("copies") * F.col("n_listed"), "distinct": "n_today"}
+    return rows.agg(*[F.zeroifnull(F.sum(size)).alias(name) for name, size in sizes.items()])
 
 
 def unmatched_lookup_keys(entries: DataFrame, regions: DataFrame, hosts: DataFrame) -> DataFrame:

@@ -66,6 +66,13 @@ def test_deduplicating_reports_scan_once_and_shuffle_no_names(spark, small_dir,
     assert not re.search(r"Exchange .*\bname#", plan)
 
 
+@pytest.mark.parametrize(
+    "job", [reports.athlete_careers, audits.dependency_violations, profiling.table_inventory]
+)
+def test_reports_of_several_parts_scan_the_entries_once(spark, small_dir, job):
+    assert physical_plan(job(spark, small_dir)).count("athlete_events.parquet") == 1
+
+
 def test_each_task_trims_its_groups_before_a_top_k_shuffle(spark, small_dir):
     plan = physical_plan(reports.top_athletes_per_sport(spark, small_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
