@@ -25,6 +25,7 @@ from rostrum.llm.vocabulary import Vocabulary
 ID_BYTES = 4
 _ID_TYPE = "<u4"
 _NO_MERGE = np.iinfo(np.int32).max
+_REMEMBERED_BYTES = 12 << 20
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -36,11 +37,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = PreTokenizer(vocabulary.special_ids)
+        splitter, memo = PreTokenizer(vocabulary.special_ids), PreTokenMemo(vocabulary)
         for batch in in_blocks(batches, "text"):
             parts, sizes = [np.empty(0, np.uint8)], np.zeros(len(batch), np.int64)
             for words in splitter.split(batch["text"]):
-                encoded = encode_pre_tokens(words.distinct, vocabulary)
+                encoded = memo.encode(words.distinct)
                 parts.append(flatten(encoded.take(words.sequence))[0])
                 sizes += words.sum_by_text(pc.binary_length(encoded).to_numpy())
             ids = unflatten(np.concatenate(parts), np.concatenate([[0], sizes.cumsum()]))
@@ -78,6 +79,28 @@ def count_ids(ids: Column | str) -> Column:
     return (F.octet_length(ids) / ID_BYTES).cast("bigint")
 
 
+class PreTokenMemo:
+    """Remembers the ids of the pre-tokens that a task has met, and starts over at ``max_bytes``."""
+
+    def __init__(self, vocabulary: Vocabulary, max_bytes: int = _REMEMBERED_BYTES):
+        self._vocabulary = vocabulary
+        self._max_bytes = max_bytes
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The same as :func:`encode_pre_tokens`, which only the new ``words`` go through."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        is_new = places < 0
+        places = np.where(is_new, len(self._words) - 1 + is_new.cumsum(), places)
+        if len(new := words.filter(is_new)):
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, encode_pre_tokens(new, self._vocabulary)])
+        encoded = self._ids.take(places)
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._words, self._ids = words, encoded
+        return encoded
+
+
 def encode_pre_tokens(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The ids of each pre-token: cut at forced boundaries, merge the fragments, concatenate."""
     data, offsets = flatten(words)

@@ -48,7 +48,9 @@ class PreTokenizer:
         data, offsets = flatten(texts)
         start = 0
         while start < len(data):
-            earliest = min(start + block_bytes, len(data))
+            # A short remainder joins the stretch before it.
+            is_last = len(data) - start <= 1.25 * block_bytes
+            earliest = len(data) if is_last else start + block_bytes
             text_end = offsets[np.searchsorted(offsets, earliest)]
             found = _CERTAIN_START.search(data, earliest, text_end)
             end = found.end() if found else text_end

@@ -118,3 +118,11 @@ def test_the_jobs_agree_with_the_library(spark, small_dir, library):
         jobs.document_tokens(spark, small_dir),
         [(n, len(text), len(ids) // 4, len(ids) // 4 > 512) for n, text, ids in rows],
     )
+
+
+@pytest.mark.parametrize("max_bytes", [0, 3_000, 1 << 20])
+def test_remembered_pre_tokens_keep_their_ids(vocabulary, max_bytes):
+    memo = bpe.PreTokenMemo(vocabulary, max_bytes)
+    for seed in [0, 0, 1, 2, 3, 1, 4]:
+        words = pa.array([*prose(seed).encode().split(), b"<|endoftext|>"])
+        assert memo.encode(words) == bpe.encode_pre_tokens(words, vocabulary)
