@@ -2,8 +2,9 @@
 
 Equal fingerprints are folded into one first. Two fingerprints that differ in few bits agree on some
 blocks of bits, so each is filed under every choice of such blocks, and needs to search only the
-shards that it is filed in. A shard is one BK-tree, or several if it is crowded. The trees are
-broadcast to their probes while their measured size allows it, and joined to them beyond that.
+shards that it is filed in. A large group of near copies crowds its shards, whose members are then
+filed again, by blocks of the bits in which they do differ. A shard is one BK-tree or a few. The
+trees are broadcast to their probes while their measured size allows it, and joined to them beyond.
 
 Each search is reduced to a spanning forest before it leaves its task, so no group's pairs are ever
 listed, and the links are then closed into connected components.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from rostrum.llm import bk_tree
 from rostrum.llm.frames import store, text_bytes
 from rostrum.operators.components import linked_components
+from rostrum.operators.reshape import union_all
 from rostrum.operators.skew import Lookup
 
 SHINGLE_WORDS = 3
@@ -30,6 +32,8 @@ MAX_DISTANCE = 3
 # A shard with more fingerprints than this is split into trees of about this size.
 TREE_SIZE = 512
 
+# Up to this many trees, searching them all is cheaper than filing their members again.
+_TREES_PER_SHARD = 16
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 # A row is known by these, so that rows whose id is null or shared are still told apart.
 _ROW_KEY = ["doc_id", "variant"]
@@ -109,10 +113,9 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, tree_size: int) ->
         for mask in masks
     ]
     filed = distinct.withColumn("shard", F.explode(F.array_distinct(F.array(*shards))))
-    sizes = filed.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("n_trees"))
-    filed = Lookup(sizes.where("n_trees > 1"), ["shard"]).join(filed, "left").fillna({"n_trees": 1})
     members = (
-        filed.withColumn("number", F.pmod(F.xxhash64("fingerprint"), "n_trees"))
+        split_crowded_shards(filed, max_distance, tree_size)
+        .withColumn("number", F.pmod(F.xxhash64("fingerprint"), "n_trees"))
         .groupBy("shard", "n_trees", "number")
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
     )
@@ -129,6 +132,37 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, tree_size: int) ->
     return searches.mapInArrow(partial(_search_trees, max_distance), "a bigint, b bigint")
 
 
+def split_crowded_shards(filed: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
+    """File each ``fingerprint`` of a crowded ``shard`` in smaller ones, and add their ``n_trees``.
+
+    Fingerprints within ``max_distance`` that shared a shard still share one. A shard that no split
+    would make cheaper stays as it is, with as many trees as it takes.
+    """
+
+    def choose_masks(shares: pa.Array) -> pa.Array:
+        masks = [_telling_masks(each.values.to_numpy(), max_distance) for each in shares]
+        return pa.array(masks, pa.list_(pa.int64()))
+
+    is_crowded = F.col("n_trees") > _TREES_PER_SHARD
+    settled = []
+    while True:
+        sizes = filed.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("n_trees"))
+        large = Lookup(sizes.where("n_trees > 1"), ["shard"], n_crowded=F.count_if(is_crowded))
+        filed = large.join(filed, "left").fillna({"n_trees": 1})
+        if not large.totals["n_crowded"]:
+            return union_all([*settled, filed])
+
+        shares = F.array(*[F.avg(F.getbit("fingerprint", F.lit(bit))) for bit in range(64)])
+        crowded = filed.where(is_crowded).groupBy("shard").agg(shares.alias("shares"))
+        masks = F.arrow_udf(choose_masks, "array<bigint>")("shares").alias("masks")
+        filed = Lookup(crowded.select("shard", masks), ["shard"]).join(filed, "left")
+        settled.append(filed.where("masks IS NULL").drop("masks"))
+
+        block = F.xxhash64("shard", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        smaller = F.xxhash64("shard", "mask", F.pmod(block, 2 * F.col("n_trees"))).alias("shard")
+        filed = store(filed.withColumn("mask", F.explode("masks")).select("fingerprint", smaller))
+
+
 def block_masks(max_distance: int, n_keys: float) -> list[int]:
     """Signed masks such that fingerprints within ``max_distance`` agree under at least one.
 
@@ -143,6 +177,20 @@ def block_masks(max_distance: int, n_keys: float) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _telling_masks(shares: np.ndarray, max_distance: int) -> list[int] | None:
+    """Masks that deal out evenly the bits that vary, given the share of ones in each bit.
+
+    There are none if, going by those shares, they would not halve the pairs that meet.
+    """
+    agreement = shares**2 + (1 - shares) ** 2
+    most_varied = np.argsort(agreement, kind="stable").tolist()
+    blocks = [most_varied[n :: max_distance + 1] for n in range(max_distance + 1)]
+    if sum(agreement[block].prod() for block in blocks) > 0.5:
+        return None
+    masks = [sum(1 << bit for bit in block) for block in blocks]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
 def _row_key() -> list[Column]:
     return [F.col("doc_id").cast("bigint"), F.xxhash64(text_bytes()).alias("variant")]
 

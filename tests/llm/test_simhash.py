@@ -87,6 +87,22 @@ def test_links_connect_just_what_all_pairs_would(spark, request, radius, tree_si
     assert links.count() < len(pairs) / 2
 
 
+@pytest.mark.parametrize("radius, is_split", [(3, True), (12, False)])
+def test_a_crowded_shard_is_split_without_parting_near_fingerprints(spark, radius, is_split):
+    draw = np.random.default_rng(0)
+    flips = draw.random((1_500, 64)) < np.where(np.arange(64) % 3, 0.002, 0.3)
+    prints = np.unique(np.packbits(flips, axis=1).view(np.int64))
+    filed = frame(spark, [(n, 0) for n in prints.tolist()], "fingerprint bigint, shard bigint")
+    split = simhash.split_crowded_shards(filed, radius, tree_size=8).toPandas()
+
+    meet = np.zeros((len(prints), len(prints)), bool)
+    for _, members in split.groupby("shard").fingerprint:
+        places = prints.searchsorted(members)
+        meet[np.ix_(places, places)] = True
+    assert meet[np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= radius].all()
+    assert (split.n_trees.max() <= 16 and meet.mean() < 0.25) == is_split
+
+
 def test_odd_rows(spark):
     long = prose(0, 70_000)
     rows = [(1, None), (2, " \n"), (3, "Two words"), (3, "Two words"), (None, "two  WORDS")]
