@@ -2,7 +2,8 @@
 
 Every vector is filed by its direction in one bucket of each table, and the tables get more buckets
 as the collection grows. Queries are shuffled to the buckets that they probe, where the candidates
-are scored exactly on the original vectors. A crowded bucket is cut into blocks on both sides.
+are scored exactly on the original vectors. A crowded bucket is cut into blocks on both sides, and
+a vector that occurs many times is represented by the few ids that can win a tie.
 
 How many buckets to probe depends on the data. It is measured: a bounded sample of the queries is
 answered by brute force, and the probes are widened until they find enough of those neighbours.
@@ -69,7 +70,7 @@ def nearest_neighbours(
     dimensions = max(longest, longest_query)
     tables = CrossPolytopeTables(dimensions, n_vectors // ROWS_PER_BUCKET, n_tables, seed)
     with Scratch(spark) as scratch:
-        index = scratch.store(_with_buckets(vectors, tables, n_probes=1))
+        index = scratch.store(_with_buckets(fold_copies(vectors, k), tables, n_probes=1))
         sample = bounded_sample(queries, max_tuning_queries, by=["vec_id"]).toArrow()
         n_probes = _tune_probes(index, sample, tables, k, target_recall)
         while True:
@@ -84,6 +85,22 @@ def nearest_neighbours(
             n_probes = min(8 * n_probes, tables.n_buckets)
 
 
+def fold_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among anyone's ``k`` nearest, which leaves every answer as it is.
+
+    Equal vectors tie, and ties go to the smaller id. So only their ``k + 1`` smallest ids can be
+    returned, the last where another is the query's own. Spark cuts a group down to those in each
+    task before it is shuffled, and of all other vectors only a hash is shuffled.
+    """
+    hashed = vectors.select("vec_id", "embedding", F.xxhash64("embedding").alias("hash"))
+    counts = hashed.groupBy("hash").count()
+    frequent = Lookup(counts.where(F.col("count") > k + 1).drop("count"), ["hash"])
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    copies = frequent.join(hashed, "semi").withColumn("place", place)
+    contenders = copies.where(F.col("place") <= k + 1).select("vec_id", "embedding").distinct()
+    return frequent.join(hashed, "anti").drop("hash").union(contenders)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)

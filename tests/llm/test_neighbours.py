@@ -1,6 +1,7 @@
 """Nearest neighbours, held against brute force."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,9 +9,9 @@ import pytest
 
 from rostrum.llm import jobs
 from rostrum.llm.cross_polytope import CrossPolytopeTables, hadamard
-from rostrum.llm.neighbours import nearest_neighbours
+from rostrum.llm.neighbours import fold_copies, nearest_neighbours
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_same_rows, frame, read_rows, tuples
+from tests.support import assert_same_rows, frame, physical_plan, read_rows, tuples
 
 
 def vectors(spark, rows):
@@ -59,6 +60,16 @@ def test_recall_with_uneven_lengths_and_a_third_of_all_rows_in_one_bucket(spark,
     assert_recall(tuples(found), rows, range(0, 3_000, 20), 10)
 
 
+def test_copies_are_folded_before_the_shuffle_and_no_answer_changes(spark):
+    rows = [(n, [1.0, 2.0] if n % 3 else [1.0, n / 100]) for n in range(90)]
+    table = vectors(spark, rows + [rows[1]] * 50)
+    folded = fold_copies(table, k=3)
+    assert re.search("WindowGroupLimit.*Partial", physical_plan(folded))
+    assert sorted(row.vec_id for row in folded.collect()) == sorted([1, 2, 4, 5, *range(0, 90, 3)])
+    found = nearest_neighbours(table, table, 3, target_recall=1)
+    assert_same_rows(found, brute_force(rows, range(90), 3))
+
+
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     usable = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [0.0, 2.0]), (4, [0.0, 2.0]), (5, [3.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
