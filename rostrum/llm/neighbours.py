@@ -5,6 +5,9 @@ as the collection grows. Queries are shuffled to the buckets that they probe, wh
 are scored exactly on the original vectors. A crowded bucket is cut into blocks on both sides, and
 a vector that occurs many times is represented by the few ids that can win a tie.
 
+The tables are searched in passes, so that only a few copies of the vectors are on disk at a time.
+Each query carries its ``k``-th best score into the next pass, which reports nothing below that.
+
 How many buckets to probe depends on the data. It is measured: a bounded sample of the queries is
 answered by brute force, and the probes are widened until they find enough of those neighbours.
 """
@@ -16,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rostrum.llm.cross_polytope import CrossPolytopeTables
@@ -39,6 +42,7 @@ def nearest_neighbours(
     k: int,
     *,
     n_tables: int = 8,
+    tables_per_pass: int = 2,
     target_recall: float = 0.97,
     max_tuning_queries: int = 256,
     block_rows: int = BLOCK_ROWS,
@@ -49,21 +53,24 @@ def nearest_neighbours(
     Both inputs have the columns ``vec_id`` and ``embedding``; others are ignored. The score is the
     inner product in double precision, and ties go to the smaller id. A query never finds its own
     id, and gets fewer than ``k`` rows only if there are no more vectors. The probes are tuned to
-    ``target_recall`` on at most ``max_tuning_queries`` queries, and that recall is logged.
+    ``target_recall`` on at most ``max_tuning_queries`` queries, and that recall is logged. More
+    ``tables_per_pass`` give the same answers in fewer jobs, with more scratch space.
 
     A row takes no part if its id or vector is null, or if the vector is empty, zero, or holds a
     null or non-finite component. Shorter vectors count as padded with zeros. Rows that share an id
     count as one, with their best score.
     """
-    if k < 1 or not 0 < target_recall <= 1:
-        raise ValueError("k must be at least 1, and target_recall above 0 and at most 1")
+    if min(k, n_tables, tables_per_pass) < 1:
+        raise ValueError("k, n_tables and tables_per_pass must be at least 1")
+    if not 0 < target_recall <= 1:
+        raise ValueError("target_recall must be above 0 and at most 1")
     spark = vectors.sparkSession
     vectors, queries = _usable(vectors), _usable(queries)
     extent = F.count("*"), F.max(F.size("embedding"))
     (n_vectors, longest), (n_queries, longest_query) = (
         side.agg(*extent).first() for side in (vectors, queries)
     )
-    answers = _top(spark.createDataFrame([], _SCORES).limit(0), k)
+    answers = nothing = _top(spark.createDataFrame([], _SCORES).limit(0), k)
     if not n_vectors or not n_queries:
         return answers
 
@@ -75,7 +82,13 @@ def nearest_neighbours(
         n_probes = _tune_probes(index, sample, tables, k, target_recall)
         while True:
             probes = scratch.store(_with_buckets(queries, tables, n_probes))
-            found = store(_top(_score_buckets(index, probes, tables.width, k, block_rows), k))
+            grid, found = _count_blocks(index, probes, block_rows), nothing
+            for numbers in _passes(n_tables, tables_per_pass):
+                sides = (_with_floor(probes, found, k), index)
+                asking, filed = (_in_tables(side, numbers, n_tables) for side in sides)
+                scores = _score_buckets(asking, filed, grid, tables.width, k)
+                keep = store if numbers.stop == n_tables else scratch.store
+                found = keep(_top(scores.unionByName(found.drop("rank")), k))
             filled = found.where(F.col("rank") == k).select("query_id")
             queries = queries.join(filled.toDF("vec_id"), "vec_id", "anti")
             if n_probes >= tables.n_buckets or queries.isEmpty():
@@ -145,45 +158,69 @@ def _tune_probes(
     return n_probes
 
 
-def _score_buckets(
-    index: DataFrame, probes: DataFrame, width: int, k: int, block_rows: int
-) -> DataFrame:
-    """The ``k`` best scores of each query in each block of each bucket that it probes."""
-    sides = {
-        name: rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
-        for name, rows in {"query": probes, "vector": index}.items()
-    }
+def _passes(n_tables: int, per_pass: int) -> list[range]:
+    return [range(first, min(first + per_pass, n_tables)) for first in range(0, n_tables, per_pass)]
+
+
+def _in_tables(rows: DataFrame, numbers: range, n_tables: int) -> DataFrame:
+    """Each row once for every ``bucket`` that it has in the tables with these ``numbers``."""
+    per_table = (F.size("buckets") / n_tables).cast("int")
+    buckets = F.slice("buckets", numbers.start * per_table + 1, len(numbers) * per_table)
+    return rows.withColumn("bucket", F.explode(buckets)).drop("buckets")
+
+
+def _with_floor(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add the ``floor`` that a score must reach: the ``k``-th best so far, if there is one yet."""
+    floors = found.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+    return queries.join(floors, "vec_id", "left").fillna({"floor": -np.inf})
+
+
+def _count_blocks(index: DataFrame, probes: DataFrame, block_rows: int) -> Lookup:
+    """Into how many ``query_blocks`` and ``vector_blocks`` each probed ``bucket`` is cut."""
     query_counts, vector_counts = (
-        rows.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}_blocks"))
-        for name, rows in sides.items()
+        rows.select(F.explode("buckets").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.ceil(F.count("*") / block_rows).alias(f"{name}_blocks"))
+        for name, rows in {"query": probes, "vector": index}.items()
     )
-    grid = Lookup(query_counts.join(vector_counts, "bucket"), ["bucket"])
+    return Lookup(query_counts.join(vector_counts, "bucket"), ["bucket"])
+
 
-    def in_blocks(name: str, other: str):
+def _score_buckets(
+    queries: DataFrame, vectors: DataFrame, grid: Lookup, width: int, k: int
+) -> DataFrame:
+    """Each query's ``k`` best scores from its floor up, in each block of each of its buckets."""
+
+    def in_blocks(rows: DataFrame, name: str, other: str) -> GroupedData:
         own = F.pmod(F.xxhash64("vec_id"), f"{name}_blocks")
         every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
         blocks = own.alias(f"{name}_block"), every.alias(f"{other}_block")
-        rows = grid.join(sides[name]).select("vec_id", "embedding", "bucket", *blocks)
+        rows = grid.join(rows).select(*rows.columns, *blocks)
         return rows.groupBy("bucket", "query_block", "vector_block")
 
-    pairs = in_blocks("query", "vector").cogroup(in_blocks("vector", "query"))
-    score = partial(_score_block, width=width, k=k)
-    return pairs.applyInArrow(lambda queries, vectors: score(queries, vectors), _SCORES)
+    def score(asking: pa.Table, filed: pa.Table) -> pa.Table:
+        return _score_block(asking, filed, width, k, asking["floor"].to_numpy())
+
+    pairs = in_blocks(queries, "query", "vector").cogroup(in_blocks(vectors, "vector", "query"))
+    return pairs.applyInArrow(score, _SCORES)
 
 
-def _score_block(queries: pa.Table, vectors: pa.Table, width: int, k: int) -> pa.Table:
-    """The exact ``k`` best scores of each query, to vectors with another id."""
+def _score_block(
+    queries: pa.Table, vectors: pa.Table, width: int, k: int, floor: np.ndarray | float = -np.inf
+) -> pa.Table:
+    """The exact ``k`` best scores of each query that may reach its ``floor``, to other ids."""
     query_ids, left = queries["vec_id"].to_numpy(), _matrix(queries["embedding"], width)
     vec_ids, right = vectors["vec_id"].to_numpy(), _matrix(vectors["embedding"], width)
-    contends = query_ids[:, None] != vec_ids
+    is_other = query_ids[:, None] != vec_ids
     # Rows that repeat an id must not use up places.
     places = k + len(vec_ids) - len(np.unique(vec_ids))
+    # A matrix product rounds differently from place to place, so it only draws up a shortlist.
+    rough = np.where(is_other, left @ right.T, -np.inf)
+    magnitude = np.abs(left).sum(axis=1) * np.abs(right).max(initial=0)
+    error = 4 * width * np.finfo(float).eps * magnitude
     if len(vec_ids) > places:
-        # A matrix product rounds differently from place to place, so it only draws up a shortlist.
-        rough = np.where(contends, left @ right.T, -np.inf)
-        error = 4 * width * np.finfo(float).eps * np.abs(left).sum(axis=1) * np.abs(right).max()
-        contends &= ~(rough < (np.partition(rough, -places, axis=1)[:, -places] - error)[:, None])
-    query, vector = np.nonzero(contends)
+        floor = np.maximum(floor, np.partition(rough, -places, axis=1)[:, -places])
+    query, vector = np.nonzero(is_other & ~(rough < (floor - error)[:, None]))
     score = np.zeros(len(query))
     for query_axis, vector_axis in zip(left.T.copy(), right.T.copy()):
         score += query_axis[query] * vector_axis[vector]

@@ -70,6 +70,16 @@ def test_copies_are_folded_before_the_shuffle_and_no_answer_changes(spark):
     assert_same_rows(found, brute_force(rows, range(90), 3))
 
 
+def test_searching_in_passes_changes_no_answer_even_among_ties(spark):
+    points = np.random.default_rng(3).integers(-2, 3, (600, 8)).astype(float)
+    table = vectors(spark, enumerate(points.tolist()))
+    in_passes, at_once = (
+        nearest_neighbours(table, table.where("vec_id % 5 = 0"), 5, tables_per_pass=n)
+        for n in (3, 8)
+    )
+    assert_same_rows(in_passes, tuples(at_once))
+
+
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     usable = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [0.0, 2.0]), (4, [0.0, 2.0]), (5, [3.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
