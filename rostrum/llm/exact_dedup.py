@@ -4,8 +4,9 @@ Splitters drawn from a sample part the normalised bytes into ranges. Spark's ext
 equal texts of a range side by side, and each text is compared in full with its neighbour; no hash
 ever decides that two texts are equal.
 
-A text that fills ranges by itself is dealt over as many slices. The first rows of its slices are
-then sorted and compared once more, which joins the slices into one group again.
+A text that fills ranges by itself is dealt over as many slices, also where its rows share an id or
+have none. The first rows of its slices are then sorted and compared once more, which joins the
+slices into one group again.
 """
 
 from collections import Counter
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.llm.frames import bounded_sample, shuffle_width
+from rostrum.sources.checkpoints import checkpoint
 
 Normaliser = Callable[[Column], Column]
 Keep = Literal["smallest", "largest"]
@@ -26,6 +28,7 @@ _RANGES_PER_TASK = 8
 _MAX_RANGES = 1 << 16
 _SAMPLED_PER_RANGE = 8
 _SPLITTER_BYTES = 16
+_PART = ["range", "slice"]
 
 
 def fold_case_and_spacing(text: Column) -> Column:
@@ -61,39 +64,61 @@ def _mark_copies(documents: DataFrame, normalise: Normaliser | None, keep: Keep)
     text = F.coalesce("document.text", F.lit(""))
     content = (normalise(text) if normalise else text).cast("binary")
 
-    rows = documents.select("doc_id", F.struct("*").alias("document"))
-    ranged = _assign_ranges(rows, content).repartition("range", "slice")
-    # The content is derived after the shuffle, so that each text is shuffled only once.
-    ranged = ranged.withColumns({"content": content, "group_size": F.lit(1)})
-    runs = _merge_neighbours(
-        ranged.withColumn("text_sha256", F.sha2("content", 256)), ["range", "slice"], best_first
-    )
+    def sort_into_runs(rows: DataFrame) -> DataFrame:
+        # The content is derived after the shuffle, so that each text is shuffled only once.
+        dealt = rows.repartition(*_PART).withColumns({"content": content, "group_size": F.lit(1)})
+        digested = dealt.withColumn("text_sha256", F.sha2("content", 256))
+        return _merge_neighbours(digested, _PART, best_first).drop("content")
 
-    run_key = ["range", "slice", "run"]
-    slice_heads = runs.where((F.col("range") < 0) & F.col("kept")).select(
-        F.struct(*run_key).alias("key"), "range", "content", "doc_id", "group_size"
+    rows = documents.select("doc_id", F.struct("*").alias("document"))
+    splitters = _sample_splitters(rows, content)
+    ranged = _assign_ranges(rows, content, splitters)
+    ordinary = sort_into_runs(ranged.where(F.col("range") >= 0))
+    if max(splitters.values()) == 1:
+        return ordinary
+    # The slices are read twice, and have to hold the same rows both times.
+    sliced = checkpoint(sort_into_runs(ranged.where(F.col("range") < 0)))
+    return ordinary.unionByName(_join_slices(sliced, content, best_first))
+
+
+def _join_slices(runs: DataFrame, content: Column, best_first: Column) -> DataFrame:
+    """Make one group of the equal runs that lie in different slices of a range."""
+    run_key = [*_PART, "run"]
+    slice_heads = runs.where("kept").select(
+        F.struct(*run_key).alias("key"), "range", content.alias("content"), "doc_id", "group_size"
     )
     verdict = F.struct("keep_id", "group_size", "kept").alias("whole")
     # There is one row per slice, and there are no more slices than splitters.
     joined_slices = _merge_neighbours(slice_heads, ["range"], best_first).select("key.*", verdict)
-    return runs.join(F.broadcast(joined_slices), run_key, "left").withColumns(
+    joined = runs.join(F.broadcast(joined_slices), run_key).withColumns(
         {
-            "keep_id": F.coalesce("whole.keep_id", "keep_id"),
-            "group_size": F.coalesce("whole.group_size", "group_size"),
-            "kept": F.col("kept") & F.coalesce("whole.kept", F.lit(True)),
+            "keep_id": F.col("whole.keep_id"),
+            "group_size": F.col("whole.group_size"),
+            "kept": F.col("kept") & F.col("whole.kept"),
         }
     )
+    return joined.drop("whole")
 
 
-def _assign_ranges(rows: DataFrame, content: Column) -> DataFrame:
-    """Add each row's ``range`` and ``slice``. The ranges of very frequent texts are negative."""
+def _range_key(content: Column) -> Column:
     # A hash stands in for all but the first bytes. So splitters stay short, and still part the
     # texts that begin with the same boilerplate.
-    key = F.concat(F.hex(F.substring(content, 1, _SPLITTER_BYTES)), F.hex(F.xxhash64(content)))
-    keyed = rows.withColumn("key", key)
+    return F.concat(F.hex(F.substring(content, 1, _SPLITTER_BYTES)), F.hex(F.xxhash64(content)))
+
+
+def _sample_splitters(rows: DataFrame, content: Column) -> Counter[str]:
+    """The keys at which ranges start, in order, each with the number of ranges that it fills."""
     n_ranges = min(_RANGES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_RANGES)
-    sample = bounded_sample(keyed, n_ranges * _SAMPLED_PER_RANGE, by=["doc_id"]).select("key")
-    chosen = Counter(["", *sorted(row.key for row in sample.collect())[::_SAMPLED_PER_RANGE]])
+    # Drawn by their ids, rows that share one would be sampled all or none.
+    numbered = rows.withColumn("place", F.monotonically_increasing_id())
+    keyed = numbered.select("place", _range_key(content).alias("key"))
+    sample = bounded_sample(keyed, n_ranges * _SAMPLED_PER_RANGE, by=["place"]).select("key")
+    return Counter(["", *sorted(row.key for row in sample.collect())[::_SAMPLED_PER_RANGE]])
+
+
+def _assign_ranges(rows: DataFrame, content: Column, chosen: Counter[str]) -> DataFrame:
+    """Add each row's ``range`` and ``slice``. The ranges of very frequent texts are negative."""
+    keyed = rows.withColumn("key", _range_key(content))
     splitters = F.split(F.lit(",".join(chosen)), ",")
     widths = F.split(F.lit(",".join(map(str, chosen.values()))), ",").cast("array<int>")
 
@@ -103,7 +128,8 @@ def _assign_ranges(rows: DataFrame, content: Column) -> DataFrame:
     steps = F.lit([1 << n for n in reversed(range(len(chosen).bit_length()))])
     number = F.col("range")
     is_frequent = (F.get(splitters, number) == F.col("key")) & (F.get(widths, number) > 1)
-    spread = F.pmod(F.xxhash64(F.lit("slice"), "doc_id"), F.get(widths, number))
+    # The source partition separates even identical rows, and a retried task repeats its slices.
+    spread = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.get(widths, number))
     return keyed.withColumn("range", F.aggregate(steps, F.lit(0), bisect)).select(
         *rows.columns,
         F.when(is_frequent, -number).otherwise(number).alias("range"),

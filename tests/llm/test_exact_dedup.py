@@ -52,6 +52,16 @@ def test_a_text_with_a_third_of_all_rows_is_spread_but_stays_one_group(spark):
     assert max(load for _, load in loads) < len(rows) / 4
 
 
+@pytest.mark.parametrize("shared_id", [None, -1])
+def test_a_row_repeated_for_half_the_table_is_spread_and_kept_once(spark, shared_id):
+    rows = [(n, f"text {n}") if n % 2 else (shared_id, "page not found") for n in range(6_000)]
+    with settings(spark, SCATTERED):
+        found = find_exact_copies(documents(spark, rows).repartition(48))
+        assert_same_rows(found, brute_force(rows, min))
+        loads = found.where("group_size > 1").groupBy(F.spark_partition_id()).count().collect()
+    assert max(load for _, load in loads) < len(rows) / 4
+
+
 def test_texts_with_the_same_hash_stay_apart(spark):
     # Made up so that their XXH64 is the same under any seed.
     filler = "x" * 24
