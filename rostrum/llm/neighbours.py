@@ -32,6 +32,7 @@ ROWS_PER_BUCKET = 512
 # No task scores more than about this many queries against this many vectors at once.
 BLOCK_ROWS = 1_024
 
+_MIN_BLOCK_ROWS = 128
 _SCORES = "query_id bigint, vec_id bigint, score double"
 _VALUES_AT_ONCE = 1 << 21
 
@@ -76,6 +77,8 @@ def nearest_neighbours(
 
     dimensions = max(longest, longest_query)
     tables = CrossPolytopeTables(dimensions, n_vectors // ROWS_PER_BUCKET, n_tables, seed)
+    # A block is at most twice an average bucket, so crowded buckets load tasks like the others.
+    block_rows = min(block_rows, max(2 * n_vectors // tables.n_buckets, _MIN_BLOCK_ROWS))
     with Scratch(spark) as scratch:
         index = scratch.store(_with_buckets(fold_copies(vectors, k), tables, n_probes=1))
         sample = bounded_sample(queries, max_tuning_queries, by=["vec_id"]).toArrow()
