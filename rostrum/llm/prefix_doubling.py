@@ -67,9 +67,7 @@ def _pair_up(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         own = {name: rows[name].to_numpy() for name in rows.column_names}
         is_new = np.any([own[name][1:] != own[name][:-1] for name in DOCUMENT], axis=0)
         place = (np.append(0, np.cumsum(is_new)) << 32) + own["start"]
-        # Two copies of a repeated row are enough to stay tied.
-        is_needed = np.arange(len(place)) - place.searchsorted(place) < 2
-        recent = rows.filter(is_needed & (place + own["hop"] > place[-1]))
+        recent = rows.filter(place + own["hop"] > place[-1])
 
         later = place[:-1].searchsorted(place + own["hop"])
         is_found = (place[later] == place + own["hop"]) & (later >= len(rows) - len(batch))
@@ -81,7 +79,7 @@ def _pair_up(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             "second_rank": rank[later],
         }
         is_short = own["length"] < threshold
-        yield pa.record_batch(own | paired).filter(is_needed & is_found & is_short)
+        yield pa.record_batch(own | paired).filter(is_found & is_short)
 
 
 def _rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -108,9 +108,25 @@ def remove_repeats(
     )
 
 
+def fold_repeated_rows(texts: DataFrame) -> DataFrame:
+    """Each document's key and ``text`` at most twice, which already makes all of it a repeat.
+
+    Further copies would find nothing more, but would all meet in the task that has the document.
+    Spark drops them before they are shuffled, and of all other rows only the key is shuffled.
+    """
+    counts = texts.groupBy(*DOCUMENT).count()
+    frequent = Lookup(counts.where("count > 2").drop("count"), DOCUMENT, n_rows=F.count("*"))
+    texts = texts.select(*DOCUMENT, "text")
+    if not frequent.totals["n_rows"]:
+        return texts
+    number = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy(F.octet_length("text")))
+    twice = frequent.join(texts, "semi").withColumn("number", number).where("number <= 2")
+    return frequent.join(texts, "anti").union(twice.drop("number"))
+
+
 def _repeated_spans(texts: DataFrame, sampling: _Sampling, anchors_per_slice: int) -> Lookup:
     """The sorted ``spans`` of each document that has any."""
-    texts = texts.select(*DOCUMENT, "text").where(F.octet_length("text") >= sampling.window)
+    texts = fold_repeated_rows(texts.where(F.octet_length("text") >= sampling.window))
     is_past = F.col("length") >= sampling.window
     with Scratch(texts.sparkSession) as scratch:
         with Scratch(texts.sparkSession) as unranked:

@@ -8,9 +8,9 @@ from hashlib import sha256
 import pytest
 
 from rostrum.llm import jobs
-from rostrum.llm.suffix_dedup import remove_repeats
+from rostrum.llm.suffix_dedup import fold_repeated_rows, remove_repeats
 from tests.llm.support import SCATTERED, documents, prose, sample_texts, with_clashing_columns
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, frame, physical_plan, settings
 
 
 def brute_force(rows, size):
@@ -86,6 +86,14 @@ def test_a_long_periodic_text_and_a_row_repeated_many_times(spark):
     assert_same_rows(found.select("doc_id", "kept"), [(1, b"<>"), *[(2, b"")] * 700])
 
 
+def test_a_repeated_row_is_cut_to_two_copies_before_the_shuffle(spark):
+    expected = [*[(1, 7, "often")] * 2, *[(1, 8, "twice")] * 2, (2, 7, "once")]
+    rows = frame(spark, expected + [expected[0]] * 500, "doc_key bigint, variant int, text string")
+    folded = fold_repeated_rows(rows)
+    assert re.search("WindowGroupLimit.*Partial", physical_plan(folded))
+    assert_same_rows(folded, expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, []), 400).isEmpty()
 
