@@ -17,6 +17,8 @@ from rostrum.sources.checkpoints import checkpoint
 
 # Ways in which two spellings of a name differ, from the surest match to the least sure.
 DIFFERENCES = ("case or spacing", "accents or punctuation", "word order", "one letter")
+# Marks an id that belongs to a group of variants and is spelled like the id it is paired with.
+SAME_SPELLING = "same spelling"
 
 _SHARED = ("sex", "noc")
 _OWN = ("id", "name", "birth_year", "sport")
@@ -31,6 +33,10 @@ def find_variants(entries: DataFrame, max_birth_gap: int = 2) -> DataFrame:
     names have the same letters however they are spaced, or the same words in any order but for one
     letter added, dropped, changed or swapped. ``difference`` says how the names differ, and
     ``same_sport`` is further evidence for whoever checks the list.
+
+    Where several spellings meet, all ids are paired with one of them, so two variants are linked
+    directly or through that id. Ids written exactly like it are listed as 'same spelling'.
+    Namesakes that meet no other spelling are not listed.
     """
     people = registrations(entries).select(*_OWN, *_SHARED).distinct()
     words = _words_in_slots(people)
@@ -48,8 +54,7 @@ def find_variants(entries: DataFrame, max_birth_gap: int = 2) -> DataFrame:
         .where("has_rivals")
         .select("key", *[F.col("anchor")[name].alias(f"matched_{name}") for name in _OWN])
     )
-    is_variant = (F.col("id") != F.col("matched_id")) & (F.col("name") != F.col("matched_name"))
-    pairs = Lookup(anchors, ["key"]).join(keyed).where(is_variant)
+    pairs = Lookup(anchors, ["key"]).join(keyed).where(F.col("id") != F.col("matched_id"))
     return _best_evidence(_lower_id_matched(pairs).distinct())
 
 
@@ -108,7 +113,10 @@ def _words_in_slots(people: DataFrame) -> DataFrame:
 
 
 def _best_evidence(pairs: DataFrame) -> DataFrame:
-    """One row per pair of ids, showing the two registrations that match best."""
+    """One row per pair of ids, showing the two registrations that match best.
+
+    Equal names are shown only if there are no others, as they would hide the variant spelling.
+    """
 
     def tidied(name: str) -> Column:
         return F.regexp_replace(F.lower(name), r"\s", "")
@@ -128,12 +136,14 @@ def _best_evidence(pairs: DataFrame) -> DataFrame:
     ).where(same_letters | (n_new_words <= 1))
     other_sport = ~(F.col("sport") == F.col("matched_sport")).eqNullSafe(True)
     shown = ["name", "matched_name", *_SHARED, "birth_year", "matched_birth_year"]
-    evidence = F.struct(other_sport.alias("other_sport"), distance.alias("distance"), *shown)
+    alike = (F.col("name") == F.col("matched_name")).alias("alike")
+    evidence = F.struct(alike, other_sport.alias("other_sport"), distance.alias("distance"), *shown)
     best = confirmed.groupBy("id", "matched_id").agg(F.min(evidence).alias("best"))
+    difference = F.lit(list(DIFFERENCES))[F.col("best.distance")]
     return best.select(
         "id",
         "matched_id",
         *[f"best.{name}" for name in shown],
-        F.lit(list(DIFFERENCES))[F.col("best.distance")].alias("difference"),
+        F.when(F.col("best.alike"), SAME_SPELLING).otherwise(difference).alias("difference"),
         (~F.col("best.other_sport")).alias("same_sport"),
     )

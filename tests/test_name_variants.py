@@ -37,7 +37,33 @@ def test_each_kind_of_variant_is_found_and_lookalikes_are_not(spark):
     expected = [(number, 1, kind, True) for number, kind in enumerate(variants.values(), 10)]
     assert_same_rows(
         found.select("id", "matched_id", "difference", "same_sport"),
-        [*expected, (20, 1, "one letter", False)],
+        [*expected, (20, 1, "one letter", False), (30, 1, "same spelling", True)],
+    )
+
+
+def test_ids_spelled_like_the_lowest_are_listed_only_beside_another_spelling(spark):
+    rows = [
+        entry(id=1, name=NAME),
+        entry(id=2, name=NAME),
+        entry(id=3, name=NAME.upper()),
+        entry(id=4, name=NAME, age="50"),
+        entry(id=5, name=NAME, age="50"),
+        entry(id=6, name="Tom Berger"),
+        entry(id=7, name="Tom Berger", age="NA"),
+        entry(id=8, name="Tmo Berger", age="NA"),
+    ]
+    found = find_variants(entries_frame(spark, rows)).select("id", "matched_id", "difference")
+    dated = [(2, 1, "same spelling"), (3, 1, "case or spacing")]
+    assert_same_rows(found, [*dated, (7, 6, "same spelling"), (8, 7, "one letter")])
+
+
+def test_a_shared_spelling_hides_neither_a_pair_nor_its_other_spelling(spark):
+    names = [(1, NAME), (2, NAME), (2, NAME.upper())]
+    names += [(3, "Tom Berger"), (3, "Tom Bergre"), (4, "Tom Berger")]
+    found = find_variants(entries_frame(spark, [entry(id=n, name=name) for n, name in names]))
+    assert_same_rows(
+        found.select("id", "matched_id", "difference"),
+        [(2, 1, "case or spacing"), (4, 3, "same spelling")],
     )
 
 
@@ -100,7 +126,7 @@ def test_a_very_long_name_is_matched_as_a_whole(spark):
     assert tuples(find_variants(entries_frame(spark, rows)).select("id", "matched_id")) == [(1, 0)]
 
 
-def test_a_name_held_by_many_ids_gives_one_row_per_variant(spark):
+def test_a_name_held_by_many_ids_gives_one_row_per_further_id(spark):
     rows = [entry(id=number, name=NAME.upper() if number % 2 else NAME) for number in range(2_000)]
     found = tuples(find_variants(entries_frame(spark, rows)).select("id", "matched_id"))
-    assert sorted(found) == [(number, 0) for number in range(1, 2_000, 2)]
+    assert sorted(found) == [(number, 0) for number in range(1, 2_000)]
