@@ -1,12 +1,14 @@
 """Aggregate expressions that keep a fixed amount of state per group."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
-def varies(value: Column | str) -> Column:
-    """Whether a group has several non-null values. Far cheaper than counting them."""
-    return F.min(value) < F.max(value)
+def varies(value: Column | str, window: WindowSpec | None = None) -> Column:
+    """Whether a group or ``window`` has several non-null values. Far cheaper than counting them."""
+    if window is None:
+        return F.min(value) < F.max(value)
+    return F.min(value).over(window) < F.max(value).over(window)
 
 
 def value_with_greatest(column: str, number: Column) -> Column:

@@ -2,18 +2,22 @@
 
 Names that match share a hash key, and each is paired only with the least id under that key. So no
 names are compared pairwise, and a name held by a million ids gives about a million rows.
+
+A name has dozens of keys but only a few words, and words can share a key only if they stand in the
+same ``place``: beside the same other words, under one sex and committee. So words are shuffled by
+place, and their keys are made and compared within the task.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rostrum.functions.aggregates import varies
 from rostrum.functions.names import half_keys, name_words, typo_keys
-from rostrum.operators.skew import Lookup
+from rostrum.operators.skew import Lookup, salts_of_hot_keys, tasks_for
 from rostrum.plans.identity import cohorts, registrations
-from rostrum.sources.checkpoints import checkpoint
+from rostrum.sources.checkpoints import checkpoint, checkpoint_and_measure
 
 # Ways in which two spellings of a name differ, from the surest match to the least sure.
 DIFFERENCES = ("case or spacing", "accents or punctuation", "word order", "one letter")
@@ -23,6 +27,10 @@ SAME_SPELLING = "same spelling"
 _SHARED = ("sex", "noc")
 _OWN = ("id", "name", "birth_year", "sport")
 _ROUGH_COHORT_YEARS = 6
+# For the keys that are made of it, a word counts as this many of a task's rows.
+_ROWS_PER_WORD = 8
+# Every word carries its name along, so a longer name than this travels under a stand-in.
+_CARRIED_LETTERS = 100
 
 
 def find_variants(entries: DataFrame, max_birth_gap: int = 2) -> DataFrame:
@@ -39,23 +47,82 @@ def find_variants(entries: DataFrame, max_birth_gap: int = 2) -> DataFrame:
     Namesakes that meet no other spelling are not listed.
     """
     people = registrations(entries).select(*_OWN, *_SHARED).distinct()
-    words = _words_in_slots(people)
-    born = F.when(~F.col("by_sport"), F.col("birth_year"))
-    # Few words share a half with a contemporary's. Dropping the others loses no match, and saves
-    # making their many typo keys.
-    halves = _with_keys(words, half_keys, cohorts(born, max_birth_gap, _ROUGH_COHORT_YEARS))
+    is_long = F.length("name") > _CARRIED_LETTERS
+    worded, totals = checkpoint_and_measure(
+        people.withColumns({"words": name_words(F.col("name")), "spelling": F.xxhash64("name")}),
+        n_words=F.sum(F.size("words") + 2),
+        n_long=F.count_if(is_long),
+    )
+    long = _with_stand_ins(worded.where(is_long))
+    words = _words_in_places(worded.where(~is_long).unionByName(long.drop("full_name")))
+    crowded = list(salts_of_hot_keys(words, F.col("place"), _ROWS_PER_WORD))
+    is_crowded = F.col("place").isin(crowded)
+    n_tasks = tasks_for(entries.sparkSession, (totals["n_words"] or 0) * _ROWS_PER_WORD)
+    pairs = _pair_within_tasks(words.where(~is_crowded), max_birth_gap, n_tasks)
+    if crowded:
+        pairs = pairs.unionByName(_pair_across_tasks(words.where(is_crowded), max_birth_gap))
+    pairs = _lower_id_matched(pairs.where(F.col("id") != F.col("matched_id"))).distinct()
+    return _best_evidence(_with_full_names(pairs, long) if totals["n_long"] else pairs)
+
+
+def _with_stand_ins(people: DataFrame) -> DataFrame:
+    """Keep ``full_name`` aside, for a short ``name`` that sorts alike among the names of its id."""
+    rank = F.dense_rank().over(Window.partitionBy("id").orderBy("name"))
+    stand_in = F.format_string("%s%010d", F.left("name", F.lit(_CARRIED_LETTERS)), rank)
+    return people.withColumn("full_name", F.col("name")).withColumn("name", stand_in)
+
+
+def _with_full_names(pairs: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    names = stand_ins.select("id", "name", "full_name").distinct()
+    for id_column, name in (("id", "name"), ("matched_id", "matched_name")):
+        named = Lookup(names.toDF(id_column, name, "full"), [id_column, name]).join(pairs, "left")
+        pairs = named.withColumn(name, F.coalesce("full", name)).drop("full")
+    return pairs
+
+
+def _pair_within_tasks(words: DataFrame, max_birth_gap: int, n_tasks: int) -> DataFrame:
+    """Each word beside the anchors of its keys. One shuffle by place serves all the windows."""
+    same_slot, same_key = (Window.partitionBy(name, "place") for name in ("slot", "key"))
+
+    def contested(rows: DataFrame, group: WindowSpec) -> DataFrame:
+        return rows.select("*", _has_rivals(group)).where("has_rivals").drop("has_rivals")
+
+    slotted = contested(_in_slots(words.repartition(n_tasks, "place")), same_slot)
+    candidates = contested(_halves(slotted, max_birth_gap), same_key).drop("key").distinct()
+    keyed = contested(_typos(candidates, max_birth_gap), same_key)
+    return keyed.withColumn("anchor", _anchor().over(same_key)).select(*keyed.columns, *_matched())
+
+
+def _pair_across_tasks(words: DataFrame, max_birth_gap: int) -> DataFrame:
+    """The same pairs for places too crowded for one task, whose keys are aggregated and joined."""
+    halves = _halves(_in_slots(checkpoint(words)), max_birth_gap)
     contested = halves.groupBy("key").agg(_has_rivals()).where("has_rivals").select("key")
     candidates = checkpoint(Lookup(contested, ["key"]).join(halves, "semi").drop("key").distinct())
 
-    keyed = _with_keys(candidates, typo_keys, cohorts(born, max_birth_gap))
-    anchors = (
-        keyed.groupBy("key")
-        .agg(F.min(F.when(_may_anchor(), F.struct(*_OWN))).alias("anchor"), _has_rivals())
-        .where("has_rivals")
-        .select("key", *[F.col("anchor")[name].alias(f"matched_{name}") for name in _OWN])
-    )
-    pairs = Lookup(anchors, ["key"]).join(keyed).where(F.col("id") != F.col("matched_id"))
-    return _best_evidence(_lower_id_matched(pairs).distinct())
+    keyed = _typos(candidates, max_birth_gap)
+    anchors = keyed.groupBy("key").agg(_anchor().alias("anchor"), _has_rivals()).where("has_rivals")
+    return Lookup(anchors.select("key", *_matched()), ["key"]).join(keyed)
+
+
+def _halves(words: DataFrame, max_birth_gap: int) -> DataFrame:
+    """Rough keys. A word that shares none has no match, and is spared its many typo keys."""
+    return _with_keys(words, half_keys, cohorts(_born(), max_birth_gap, _ROUGH_COHORT_YEARS))
+
+
+def _typos(words: DataFrame, max_birth_gap: int) -> DataFrame:
+    return _with_keys(words, typo_keys, cohorts(_born(), max_birth_gap))
+
+
+def _born() -> Column:
+    return F.when(~F.col("by_sport"), F.col("birth_year"))
+
+
+def _anchor() -> Column:
+    return F.min(F.when(_may_anchor(), F.struct(*_OWN)))
+
+
+def _matched() -> list[Column]:
+    return [F.col("anchor")[name].alias(f"matched_{name}") for name in _OWN]
 
 
 def _may_anchor() -> Column:
@@ -71,10 +138,10 @@ def _lower_id_matched(pairs: DataFrame) -> DataFrame:
     return pairs.select(*_SHARED, *ordered)
 
 
-def _has_rivals() -> Column:
+def _has_rivals(group: WindowSpec | None = None) -> Column:
     """Whether a key has several ids, and several words or, for the blank word, several names."""
-    spelling = F.when(F.col("word") == "", F.col("name")).otherwise(F.col("word"))
-    return (varies("id") & varies(F.xxhash64(spelling)) & F.max(_may_anchor())).alias("has_rivals")
+    has_anchor = F.max(_may_anchor()) if group is None else F.max(_may_anchor()).over(group)
+    return (varies("id", group) & varies("spelling", group) & has_anchor).alias("has_rivals")
 
 
 def _with_keys(words: DataFrame, keys_of: Callable[[Column], Column], cohort: Column) -> DataFrame:
@@ -83,13 +150,12 @@ def _with_keys(words: DataFrame, keys_of: Callable[[Column], Column], cohort: Co
     return expanded.withColumn("key", F.xxhash64("slot", "cohort", "key")).drop("cohort")
 
 
-def _words_in_slots(people: DataFrame) -> DataFrame:
-    """One row per ``word``, with a ``slot`` for all that must be equal, the other words too.
+def _words_in_places(worded: DataFrame) -> DataFrame:
+    """One row per ``word``, with a ``place`` for all that must be equal, the other words too.
 
-    Every name also gets two blank words. In one's slot the names with the very same words meet, and
-    in the other's those with the same letters. People meet ``by_sport``, and the dated by age too.
+    Every name also gets two blank words. In one's place the names with the very same words meet,
+    and in the other's those with the same letters.
     """
-    worded = checkpoint(people.withColumn("words", name_words(F.col("name"))))
     all_words = F.aggregate(
         F.array_distinct("words"),
         F.lit(0).cast("bigint"),
@@ -104,12 +170,20 @@ def _words_in_slots(people: DataFrame) -> DataFrame:
         lambda word: place(word, F.col("all_words").bitwiseXOR(F.xxhash64(word))),
     )
     unspaced = place(F.lit(""), F.xxhash64(F.lit("letters"), F.array_join("words", "")))
-    scopes = F.when(F.isnull("birth_year"), F.lit([True])).otherwise(F.lit([True, False]))
     # Through a generator the hash is computed once per name, not anew for each of its words.
     summed = worded.where("size(words) > 0").withColumn("all_words", F.explode(F.array(all_words)))
-    words = summed.select(*_OWN, *_SHARED, F.inline_outer(F.array_append(places, unspaced)))
-    slot = F.xxhash64(*_SHARED, "by_sport", F.when(F.col("by_sport"), F.col("sport")), "rest")
-    return words.withColumn("by_sport", F.explode(scopes)).withColumn("slot", slot).drop("rest")
+    words = summed.select("*", F.inline_outer(F.array_append(places, unspaced)))
+    spelling = F.when(F.col("word") == "", F.col("spelling")).alias("spelling")
+    where = F.xxhash64(*_SHARED, "rest").alias("place")
+    return words.select(*_OWN, *_SHARED, "word", spelling, where)
+
+
+def _in_slots(words: DataFrame) -> DataFrame:
+    """One row per ``slot`` of a place: people meet ``by_sport``, and the dated by age too."""
+    scopes = F.when(F.isnull("birth_year"), F.lit([True])).otherwise(F.lit([True, False]))
+    slot = F.xxhash64("place", "by_sport", F.when(F.col("by_sport"), F.col("sport")))
+    spelled = words.withColumn("spelling", F.coalesce("spelling", F.xxhash64("word")))
+    return spelled.withColumn("by_sport", F.explode(scopes)).withColumn("slot", slot)
 
 
 def _best_evidence(pairs: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.ui.showConsoleProgress": "false",
+            # Task metrics are totalled at once, so that tests can read them.
+            "spark.ui.liveUpdate.period": "0",
             "spark.driver.memory": "4g",
             # Inputs are tiny, so optimising generated code would cost more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

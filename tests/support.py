@@ -1,7 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -115,6 +115,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
+    """What all shuffles write while a result is built and then computed in full."""
+    context = spark.sparkContext._jsc.sc()
+
+    def written_so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written_so_far()
+    build().write.format("noop").mode("overwrite").save()
+    return written_so_far() - before
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -3,8 +3,18 @@
 import random
 import string
 
+from rostrum.operators.skew import ROWS_PER_TASK_SETTING
+from rostrum.plans.archive import raw_entries
 from rostrum.plans.name_variants import find_variants
-from tests.support import assert_same_rows, entries_frame, entry, tuples
+from tests.support import (
+    assert_same_rows,
+    entries_frame,
+    entry,
+    physical_plan,
+    settings,
+    shuffled_bytes,
+    tuples,
+)
 
 NAME = "Renée Maria Kolbrück"
 
@@ -130,3 +140,30 @@ def test_a_name_held_by_many_ids_gives_one_row_per_further_id(spark):
     rows = [entry(id=number, name=NAME.upper() if number % 2 else NAME) for number in range(2_000)]
     found = tuples(find_variants(entries_frame(spark, rows)).select("id", "matched_id"))
     assert sorted(found) == [(number, 0) for number in range(1, 2_000)]
+
+
+def test_the_many_keys_of_a_name_are_not_shuffled(spark, medium_dir, no_broadcasts):
+    entries = raw_entries(spark, medium_dir)
+    all_entries = shuffled_bytes(spark, entries.distinct)
+    assert shuffled_bytes(spark, lambda: find_variants(entries)) < 2 * all_entries
+
+
+def test_names_too_common_for_one_task_are_paired_like_the_others(spark):
+    names = ["Tom Berger", "Tom Bergre", "TOM BERGER", "Tom Kolb"] * 50 + [NAME, NAME.upper()]
+    ages = ["24", "NA", "26", "40", "25", "24", "23"]
+    rows = [entry(id=n, name=name, age=ages[n % 7]) for n, name in enumerate(names)]
+    expected = tuples(find_variants(entries_frame(spark, rows)))
+    with settings(spark, {ROWS_PER_TASK_SETTING: 800}):
+        found = find_variants(entries_frame(spark, rows))
+    assert "Union" in physical_plan(found)
+    assert (201, 200) in [row[:2] for row in expected]
+    assert_same_rows(found, expected)
+
+
+def test_long_names_are_shown_in_full_but_not_shuffled_with_every_word(spark):
+    name = " ".join(f"word{number}" for number in range(2_000))
+    names = [(1, f"{name} BERGER"), (1, f"{name} Berger"), (2, f"{name} Bergre")]
+    entries = entries_frame(spark, [entry(id=n, name=text) for n, text in names])
+    found = find_variants(entries)
+    assert tuples(found.select("id", "name", "matched_id", "matched_name")) == [names[2] + names[0]]
+    assert shuffled_bytes(spark, lambda: found) < 100 * len(name)
