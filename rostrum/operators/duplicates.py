@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from rostrum.functions.aggregates import varies
 from rostrum.functions.conditions import names_where
-from rostrum.functions.keys import fingerprint
-from rostrum.operators.skew import Lookup
+from rostrum.functions.keys import fingerprint, quoted
+from rostrum.operators.sieve import BLOCK_BYTES, PLAIN_TYPES, sift
+from rostrum.operators.skew import Lookup, broadcast_limit
 
 
 def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,12 +31,14 @@ def fingerprinted(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 def drop_duplicates(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Each distinct row once; with ``keep``, only those columns of it.
 
-    Spark cannot prune columns below a whole-row distinct. With ``keep``, the other columns cross
-    the shuffle as a 32-byte fingerprint.
+    Spark cannot prune columns below a whole-row distinct. Where at most half of them are kept, the
+    others cross the shuffle as a 32-byte fingerprint. Wider rows cross it only if their hash may
+    repeat; that reads ``rows`` three times, so they must be the same every time.
     """
-    if keep is None:
-        return rows.distinct()
-    return fingerprinted(rows, keep).distinct().select(*keep)
+    if keep is not None and 2 * len(keep) <= len(rows.columns):
+        return fingerprinted(rows, keep).distinct().select(*keep)
+    unrepeated = _distinct_wide_rows(rows)
+    return unrepeated if keep is None else unrepeated.select(*keep)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -70,6 +73,18 @@ def find_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summary.where(F.col("n_versions") > 1)
 
 
+def _distinct_wide_rows(rows: DataFrame) -> DataFrame:
+    """A row with a hash of its own stays where it is. The others are compared column by column."""
+    hashed = [quoted(name) for name, kind in rows.dtypes if kind in PLAIN_TYPES]
+    limit = broadcast_limit(rows.sparkSession)
+    if rows.isStreaming or not hashed or limit < BLOCK_BYTES:
+        return rows.distinct()
+    row_hash = F.xxhash64(*hashed)
+    repeated = rows.groupBy(row_hash.alias("_hash")).count().where(F.col("count") > 1)
+    suspects, single = sift(rows, row_hash, repeated.select("_hash"), limit)
+    return single.union(suspects.distinct())
+
+
 def _with_repeated_hash(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The few rows that may share ``columns`` with another; of the rest only a hash is shuffled."""
     hashed = rows.withColumn("_hash", F.xxhash64(*columns))
