@@ -25,6 +25,7 @@ JOBS = all_jobs()
 # The most that a job may shuffle, as a multiple of what it takes to shuffle every entry once.
 SHUFFLE_SHARES = {
     "build_sql_catalog": 0.4,
+    "build_clean_entries": 0.4,
 }
 
 
