@@ -28,7 +28,7 @@ def apply_changes(
     only its keys are joined to the table.
     """
     replacements = changes.where(~is_delete.eqNullSafe(True)).select(*table.columns)
-    return Lookup(changes.select(*keys), keys).join(table, "anti").unionByName(replacements)
+    return Lookup(changes.select(*keys), keys).filter_few(table, "anti").unionByName(replacements)
 
 
 def absent_rows(table: DataFrame, candidates: DataFrame) -> DataFrame:

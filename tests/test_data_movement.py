@@ -48,3 +48,12 @@ def test_copies_are_removed_exactly_whatever_room_the_filter_has(spark, limit):
     repeated = frame(spark, rows + rows[3::5] * 2, "x string, y string, z double")
     with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
         assert_same_rows(drop_duplicates(repeated), rows)
+
+
+def test_changes_too_many_to_broadcast_leave_other_entries_in_place(
+    spark, medium_dir, whole_shuffle
+):
+    job = JOBS["merge_entry_corrections"]
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 16_384}):
+        assert shuffled_bytes(spark, lambda: job(spark, medium_dir)) < 0.4 * whole_shuffle
+        assert_matches_sql(job(spark, medium_dir), job, medium_dir)
