@@ -26,6 +26,7 @@ JOBS = all_jobs()
 SHUFFLE_SHARES = {
     "build_sql_catalog": 0.4,
     "build_clean_entries": 0.4,
+    "export_clean_csv": 0.4,
 }
 
 
