@@ -12,6 +12,7 @@ from rostrum.operators.filters import filter_equals, filter_in, filter_not_null
 from rostrum.operators.joins import build_lookup, enrich, left_lookup
 from rostrum.operators.layout import repartition_table
 from rostrum.operators.ordering import sort_by
+from rostrum.operators.skew import tasks_for
 from rostrum.plans import preparation
 from rostrum.plans.analyses import FEATURED_TEAMS
 from rostrum.plans.archive import Archive, raw_entries
@@ -42,9 +43,13 @@ def entries_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def evenly_spread_entries(
     spark: SparkSession, data_dir: str, n_partitions: int | None = None
 ) -> DataFrame:
-    """List the raw entries in even partitions, by default one per core of the cluster."""
-    n_partitions = n_partitions or spark.sparkContext.defaultParallelism
-    return repartition_table(raw_entries(spark, data_dir), n_partitions)
+    """List the raw entries in even partitions.
+
+    By default each core of the cluster gets one, or as many as keep them within
+    ``spark.rostrum.rowsPerTask``.
+    """
+    entries = raw_entries(spark, data_dir)
+    return repartition_table(entries, n_partitions or tasks_for(spark, entries.count()))
 
 
 def start_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,12 @@ def test_changes_too_many_to_broadcast_leave_other_entries_in_place(
     with settings(spark, {BROADCAST_LIMIT_SETTING: 16_384}):
         assert shuffled_bytes(spark, lambda: job(spark, medium_dir)) < 0.4 * whole_shuffle
         assert_matches_sql(job(spark, medium_dir), job, medium_dir)
+
+
+def test_even_partitions_grow_in_number_not_in_size(spark, medium_dir):
+    job = JOBS["evenly_spread_entries"]
+    with settings(spark, {ROWS_PER_TASK_SETTING: 500}):
+        spread, chosen = job(spark, medium_dir), job(spark, medium_dir, 3)
+    assert partition_profile(spread).agg(F.max("n_rows")).first()[0] <= 510
+    assert partition_profile(chosen).count() == 3
+    assert_matches_sql(spread, job, medium_dir)
