@@ -27,6 +27,7 @@ SHUFFLE_SHARES = {
     "build_sql_catalog": 0.4,
     "build_clean_entries": 0.4,
     "export_clean_csv": 0.4,
+    "publish_analyses": 1.5,
 }
 
 
