@@ -28,6 +28,7 @@ SHUFFLE_SHARES = {
     "build_clean_entries": 0.4,
     "export_clean_csv": 0.4,
     "publish_analyses": 1.5,
+    "impute_weights": 0.4,
 }
 
 
