@@ -29,6 +29,7 @@ SHUFFLE_SHARES = {
     "export_clean_csv": 0.4,
     "publish_analyses": 1.5,
     "impute_weights": 0.4,
+    "clear_sentinels": 0.4,
 }
 
 
