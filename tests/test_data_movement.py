@@ -30,6 +30,7 @@ SHUFFLE_SHARES = {
     "publish_analyses": 1.5,
     "impute_weights": 0.4,
     "clear_sentinels": 0.4,
+    "entries_in_time_order": 1.3,
 }
 
 
