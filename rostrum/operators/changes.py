@@ -42,5 +42,5 @@ def absent_rows(table: DataFrame, candidates: DataFrame) -> DataFrame:
     # Spark takes so narrow a projection for a small table, and would be tempted to broadcast it.
     present = table.select(row_hash).hint("merge")
     shared = candidates.select(row_hash).distinct().join(present, "_hash", "semi")
-    suspects = Lookup(shared, ["_hash"]).join(table.select(*columns, row_hash), "semi")
+    suspects = Lookup(shared, ["_hash"]).filter_few(table.select(*columns, row_hash), "semi")
     return candidates.subtract(suspects.drop("_hash"))

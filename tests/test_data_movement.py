@@ -31,6 +31,7 @@ SHUFFLE_SHARES = {
     "impute_weights": 0.4,
     "clear_sentinels": 0.4,
     "entries_in_time_order": 1.3,
+    "append_late_entries": 0.6,
 }
 
 
