@@ -32,6 +32,7 @@ SHUFFLE_SHARES = {
     "clear_sentinels": 0.4,
     "entries_in_time_order": 1.3,
     "append_late_entries": 0.6,
+    "build_distinct_entries": 0.4,
 }
 
 
