@@ -11,6 +11,7 @@ from rostrum.operators.duplicates import count_copies, distinct_values, fingerpr
 from rostrum.operators.filters import filter_not_null
 from rostrum.operators.joins import enrich
 from rostrum.operators.reshape import fan_out
+from rostrum.operators.skew import varying_keys
 from rostrum.plans import preparation
 from rostrum.plans.entries import MEDALS, SEXES
 
@@ -56,22 +57,14 @@ def _validity_rules() -> dict[str, Column]:
 
 def dependency_violations(entries: DataFrame) -> DataFrame:
     """Per ``dependency``, each ``key_value`` that has ``n_values`` where one is expected."""
-    # A dependency and its reverse are both counted from one list of different pairs.
-    pairs = sorted({tuple(sorted(dependency)) for dependency in DEPENDENCIES})
-    as_text = entries.select([F.col(name).cast("string") for name in sorted(set().union(*pairs))])
-    listed = ({"pair": n, "a": F.col(a), "b": F.col(b)} for n, (a, b) in enumerate(pairs))
-    readings = (
-        {
-            "applies": F.col("pair") == pairs.index(tuple(sorted((key, column)))),
-            "dependency": f"{key}_{column}",
-            "key_value": F.col("a" if key < column else "b"),
-            "value": F.col("b" if key < column else "a"),
-        }
+    columns = sorted(set().union(*DEPENDENCIES))
+    as_text = entries.select([F.col(name).cast("string") for name in columns])
+    readings = [
+        {"dependency": f"{key}_{column}", "key_value": F.col(key), "value": F.col(column)}
         for key, column in DEPENDENCIES
-    )
-    values = fan_out(fan_out(as_text, listed).distinct(), readings).where("applies")
-    counts = count_by(values, ["dependency", "key_value"], "value", "n_values")
-    return counts.where(F.col("n_values") > 1)
+    ]
+    n_rows = entries.count() * len(readings)
+    return varying_keys(fan_out(as_text, readings), ["dependency", "key_value"], "value", n_rows)
 
 
 def stage_sizes(entries: DataFrame, hosts: DataFrame) -> DataFrame:

@@ -73,3 +73,14 @@ def test_even_partitions_grow_in_number_not_in_size(spark, medium_dir):
     assert partition_profile(spread).agg(F.max("n_rows")).first()[0] <= 510
     assert partition_profile(chosen).count() == 3
     assert_matches_sql(spread, job, medium_dir)
+
+
+def test_dependencies_are_counted_in_small_tasks_and_exactly_for_hot_keys(spark, tmp_path):
+    rows = [entry(id=n % 700, name=f"Name {n % 300}" if n % 2 else None) for n in range(2_000)]
+    job, data_dir = JOBS["dependency_violations"], write_tables(tmp_path, athlete_events=rows)
+    write_tables(tmp_path, athlete_events=[*rows, entry(id=None), entry(sex="M", city="Elsewhere")])
+    with settings(spark, {ROWS_PER_TASK_SETTING: 250}):
+        found = job(spark, data_dir)
+    (n_tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(found))
+    assert int(n_tasks) * 250 >= 4 * 4_002
+    assert_matches_sql(found, job, data_dir)
