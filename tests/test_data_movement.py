@@ -33,6 +33,7 @@ SHUFFLE_SHARES = {
     "entries_in_time_order": 1.3,
     "append_late_entries": 0.6,
     "build_distinct_entries": 0.4,
+    "repartition_clean_entries": 0.6,
 }
 
 
