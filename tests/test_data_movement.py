@@ -34,6 +34,7 @@ SHUFFLE_SHARES = {
     "append_late_entries": 0.6,
     "build_distinct_entries": 0.4,
     "repartition_clean_entries": 0.6,
+    "unrepeated_entries": 0.4,
 }
 
 
