@@ -47,10 +47,13 @@ def read_csv(
 def write_csv(rows: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files for :func:`read_csv` to read with ``multiline``.
 
-    Every value survives unchanged, except that empty text comes back as null.
+    Every value survives unchanged, except that empty text comes back as null. Values are quoted
+    only where they need it.
     """
+    # A record's only value must be quoted, or a blank one would be skipped as an empty line.
+    is_one_field = len(rows.columns) - len(partitions) == 1
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.partitionBy(*partitions).csv(path, header=True, quoteAll=True, lineSep="\n")
+    writer.partitionBy(*partitions).csv(path, header=True, quoteAll=is_one_field, lineSep="\n")
 
 
 def read_deliveries(spark: SparkSession, path: str | list[str]) -> DataFrame:

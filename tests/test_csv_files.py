@@ -47,6 +47,24 @@ def test_an_export_preserves_every_short_mix_of_special_characters(spark, tmp_pa
     assert_same_rows(back, [(text or None, text or None) for text in texts])
 
 
+def test_an_export_quotes_only_the_values_that_need_it(spark, tmp_path):
+    values = [(1, "plain", None, "a,b", 'a"b', "a\rb", "a\nb")]
+    rows = frame(spark, values, "a int, b string, c string, d string, e string, f string, g string")
+    csv_files.write_csv(rows.coalesce(1), str(tmp_path / "export"))
+    (file,) = (tmp_path / "export").glob("*.csv")
+    assert file.read_bytes() == b'a,b,c,d,e,f,g\n1,plain,,"a,b","a""b","a\rb","a\nb"\n'
+
+
+@pytest.mark.parametrize("partitions", [[], ["part"]])
+def test_an_export_of_one_column_keeps_its_blank_records(spark, tmp_path, partitions):
+    texts = [None, "", " ", "\t", "a"]
+    rows = frame(spark, [(text, 1) for text in texts], "text string, part int")
+    csv_files.write_csv(rows.select("text", *partitions), str(tmp_path / "export"), partitions)
+    written = [str(file) for file in tmp_path.rglob("*.csv")]
+    back = csv_files.read_csv(spark, written, rows.select("text").schema, multiline=True)
+    assert_same_rows(back, [(text or None,) for text in texts])
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_deliveries_are_parsed_as_python_wrote_them(spark, quoting):
     texts = all_texts('a ,"\\', 4) + all_texts("#\t\0\ufeff\uffff\u2028😀", 2)
