@@ -18,6 +18,9 @@ from rostrum.plans.analyses import FEATURED_TEAMS
 from rostrum.plans.archive import Archive, raw_entries
 from rostrum.plans.entries import with_numeric_measures
 
+# A sort holds whole entries in memory, so each counts as this many rows of a task.
+_SORT_WEIGHT = 3
+
 
 def all_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw entries as they are."""
@@ -36,8 +39,13 @@ def typed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entries_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct raw entries by year, edition, event and athlete."""
-    entries = drop_duplicates(raw_entries(spark, data_dir))
-    return sort_by(entries, "year", tie_break=["games", "event", "id", "name"])
+    entries = raw_entries(spark, data_dir)
+    return sort_by(
+        drop_duplicates(entries),
+        "year",
+        tie_break=["games", "event", "id", "name"],
+        n_partitions=tasks_for(spark, _SORT_WEIGHT * entries.count()),
+    )
 
 
 def evenly_spread_entries(

@@ -1,6 +1,7 @@
 """Jobs over all entries move few of them between tasks, and give no task a growing share."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,18 @@ def test_even_partitions_grow_in_number_not_in_size(spark, medium_dir):
     assert_matches_sql(spread, job, medium_dir)
 
 
+def test_sorted_ranges_grow_in_number_not_in_size(spark, tmp_path):
+    rows = [entry(id=n * 7 % 6_000, year=2001 + (n % 10 == 0)) for n in range(6_000)]
+    job = JOBS["entries_in_time_order"]
+    data_dir = write_tables(tmp_path, athlete_events=rows + rows[::50])
+    with settings(spark, {ROWS_PER_TASK_SETTING: 500}):
+        ordered = job(spark, data_dir)
+    listed = ordered.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in listed).values()) <= 500
+    assert [(row.year, row.id) for row in listed] == sorted((r["year"], r["id"]) for r in rows)
+    assert_matches_sql(ordered, job, data_dir)
+
+
 def test_dependencies_are_counted_in_small_tasks_and_exactly_for_hot_keys(spark, tmp_path):
     rows = [entry(id=n % 700, name=f"Name {n % 300}" if n % 2 else None) for n in range(2_000)]
     job, data_dir = JOBS["dependency_violations"], write_tables(tmp_path, athlete_events=rows)
