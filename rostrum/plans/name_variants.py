@@ -74,6 +74,8 @@ def _with_stand_ins(people: DataFrame) -> DataFrame:
 
 def _with_full_names(pairs: DataFrame, stand_ins: DataFrame) -> DataFrame:
     names = stand_ins.select("id", "name", "full_name").distinct()
+    # A lookup too large to broadcast samples the pairs first, which would repeat all the matching.
+    pairs = checkpoint(pairs)
     for id_column, name in (("id", "name"), ("matched_id", "matched_name")):
         named = Lookup(names.toDF(id_column, name, "full"), [id_column, name]).join(pairs, "left")
         pairs = named.withColumn(name, F.coalesce("full", name)).drop("full")
